@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import clock, frames
+from skyledger.functions.dates import parse_compact_day
 from skyledger.operators import gaps, responses
 from skyledger.plans import rollups
 from skyledger.schemas import DOCUMENT_KEY, DOCUMENT_VERSION
-from skyledger.sources import storage, tables
+from skyledger.sources import files, json_files, storage, tables
 from skyledger.sources.provider import Provider
 
 
@@ -65,6 +66,25 @@ def fetch_day(
     return fetch_range(spark, stations, provider, raw_folder, day, day)
 
 
+def import_files(
+    spark: SparkSession, source: str, raw_folder: str, station: str | None = None
+) -> DataFrame:
+    """Land saved answers, one per file whose name ends in <yyyyMMdd>.json.
+
+    They belong to `station` or, without it, to the station that their subfolder is named after.
+    """
+    saved = json_files.read_documents(spark, source, "file_modification_time")
+    answers = saved.select(
+        F.xxhash64("path").alias("response_id"),
+        (files.folder_of(F.col("path")) if station is None else F.lit(station)).alias("station"),
+        parse_compact_day(F.regexp_extract("path", r"([0-9]{8})\.json$", 1)).alias("request_date"),
+        F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(responses.HTTP_OK).alias("status"),
+        "body",
+    ).dropna(subset="request_date")
+    return land(spark, answers.select(*DOCUMENT_KEY).distinct(), answers, raw_folder)
+
+
 def backfill(
     spark: SparkSession,
     stations: DataFrame,

@@ -41,11 +41,18 @@ def roll_up_raw_folder(
     return append_new_days(spark, documents, daily_table).select(DAILY.names)
 
 
-def roll_up_archives(spark: SparkSession, archive_folder: str, daily_table: str) -> DataFrame:
-    """Replace the daily table by the historical rollup of a folder of monthly documents."""
+def roll_up_archives(
+    spark: SparkSession, archive_folder: str, daily_table: str, station: str | None = None
+) -> DataFrame:
+    """Replace the daily table by the historical rollup of a folder of monthly documents.
+
+    Documents that name no station belong to `station`.
+    """
     storage.require_apart(spark, archive_folder, daily_table)
+    archives = tables.read_archives(spark, archive_folder)
+    named = archives.withColumn("station", F.coalesce("station", F.lit(station)))
     table = tables.daily_table(spark, daily_table)
-    table.overwrite(archive_operators.historical_rollup(tables.read_archives(spark, archive_folder)))
+    table.overwrite(archive_operators.historical_rollup(named))
     return table.read().select(DAILY.names)
 
 

@@ -5,3 +5,27 @@ The dataset is never changed. A job that writes does so in a new folder under
 stated exactly, a `..._SQL` constant beside the function states it again, for DuckDB, and the
 tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries of this package."""
+    signature = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+    modules = [
+        importlib.import_module(f"{__name__}.{module.name}")
+        for module in pkgutil.iter_modules(__path__)
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and inspect.get_annotations(function) == signature
+    }

@@ -12,9 +12,10 @@ SUFFIX = ".json"
 _OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": f"*{SUFFIX}"}
 
 
-def _documents(texts: DataFrame, root: str) -> DataFrame:
+def _documents(texts: DataFrame, root: str, *file_facts: str) -> DataFrame:
     path = files.relative_path(texts.sparkSession, root)
-    return texts.select(path.alias("path"), F.col("value").alias("body"))
+    facts = [f"_metadata.{name}" for name in file_facts]
+    return texts.select(path.alias("path"), F.col("value").alias("body"), *facts)
 
 
 def empty_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -23,9 +24,9 @@ def empty_documents(spark: SparkSession, root: str) -> DataFrame:
     return listing.where(F.col("size_bytes") == 0).select("path", F.lit("").alias("body"))
 
 
-def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """One row per non-empty file, at any depth."""
-    return _documents(spark.read.format("text").options(**_OPTIONS).load(root), root)
+def read_documents(spark: SparkSession, root: str, *file_facts: str) -> DataFrame:
+    """One row per non-empty file at any depth, with any named fields of Spark's file metadata."""
+    return _documents(spark.read.format("text").options(**_OPTIONS).load(root), root, *file_facts)
 
 
 def watch_documents(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:

@@ -103,3 +103,13 @@ def watch(table: FolderTable) -> DataFrame:
     """The rows of a table's files as they appear. A rewritten partition shows its rows again."""
     reader = table.spark.readStream.format(table.file_format).schema(table.schema)
     return reader.options(**table.read_options, ignoreMissingFiles=True).load(table.location)
+
+
+def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    """Read hourly snapshots from JSON lines."""
+    return spark.read.options(**formats.JSON_READ).json(location, schemas.SNAPSHOTS)
+
+
+def watch_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly snapshots from files of JSON lines, as those appear."""
+    return spark.readStream.options(**formats.JSON_READ).json(location, schemas.SNAPSHOTS)
