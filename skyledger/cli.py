@@ -158,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--output", help="store the result as Parquet instead of previewing it")
+        command.add_argument("--output", help="store the result as Parquet; without it, preview it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name != "spark":
                 _add_option(command, parameter)

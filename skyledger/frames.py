@@ -19,7 +19,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     After a plain `withColumn`, Spark copies the expression into every later filter on it. It
     cannot do so through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -44,6 +44,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hashed_rows.join(hashed_lookup, ["_hash", *keys], how).drop("_hash")
 
 
+def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+    """Deal small rows out to all cores, before a step that makes much work of each."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, at_least), *keys)
+
+
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort globally. Ties are ordered by input partition, so they need not share one task."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())

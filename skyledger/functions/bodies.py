@@ -155,7 +155,8 @@ def stamp_body(body: Column, stamp: Column, extra_fields: dict[str, Column]) ->
     date_member = F.concat(F.lit('"date":"'), stamp, F.lit('"'))
 
     def stamp_reading(reading: Column) -> Column:
-        undated = F.when(reading.contains('"date":'), _without(reading, ["date"])).otherwise(reading)
+        may_have_date = reading.contains('"date":')
+        undated = F.when(may_have_date, _without(reading, ["date"])).otherwise(reading)
         return _object(_members(undated), date_member)
 
     readings = F.array_join(F.transform(_observations(body, "string"), stamp_reading), ",")

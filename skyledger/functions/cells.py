@@ -29,7 +29,7 @@ def parse_integer(cell: Column) -> Column:
 def parse_decimal(cell: Column) -> Column:
     """A finite decimal number, with optional exponent and spaces around it, else null."""
     number = cell.try_cast("double")
-    return F.when(cell.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
+    return F.when(cell.rlike(DECIMAL), F.when(F.abs(number) < float("inf"), number))
 
 
 def parse_digits(cell: Column) -> Column:

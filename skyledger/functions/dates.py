@@ -12,8 +12,8 @@ def _day_from_digits(digits: Column) -> Column:
     # pattern. The leading 1 makes the cast refuse signs, and leaves padded text a digit short.
     number = F.concat(F.lit("1"), digits).try_cast("int") - 100_000_000
     year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(year >= 1, midnight.cast("date"))
+    reached = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    return F.when((year >= 1) & month.between(1, 12), F.when(F.dayofmonth(reached) == day, reached))
 
 
 def parse_compact_day(text: Column) -> Column:

@@ -3,7 +3,6 @@
 Cards show the table as it is: a day that is stored twice is shown or counted twice.
 """
 
-import calendar
 import datetime
 from collections.abc import Callable, Sequence
 
@@ -46,8 +45,8 @@ def past_week_start(today: datetime.date) -> datetime.date:
 def past_month_start(today: datetime.date) -> datetime.date:
     """One month before tomorrow, or that month's last day if it is too short."""
     tomorrow = today + ONE_DAY
-    year, month = divmod(tomorrow.year * 12 + tomorrow.month - 2, 12)
-    return datetime.date(year, month + 1, min(tomorrow.day, calendar.monthrange(year, month + 1)[1]))
+    end_of_last_month = tomorrow.replace(day=1) - ONE_DAY
+    return end_of_last_month.replace(day=min(tomorrow.day, end_of_last_month.day))
 
 
 def day_weather(daily: DataFrame, day: datetime.date) -> DataFrame:

@@ -71,7 +71,8 @@ def record_days(daily: DataFrame) -> DataFrame:
             "high": F.max_by(holder, F.struct(temperature, -F.unix_date("date"))).over(earlier),
         }
     )
-    is_low, is_high = temperature < F.col("low.temperature"), temperature > F.col("high.temperature")
+    is_low = temperature < F.col("low.temperature")
+    is_high = temperature > F.col("high.temperature")
     broken = F.when(is_low, F.col("low")).otherwise(F.col("high"))
     return standing.where(is_low | is_high).select(
         *STATION_DAY,

@@ -44,12 +44,13 @@ def _distance(centre: Centre) -> Column:
 
 
 def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the nearest `cluster` and the `distance` to it. Renumbering does not change a tie."""
     choices = [
-        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("cluster"))
+        F.struct(_distance(centre), F.lit(sorted(centres).index(centre)), F.lit(number))
         for number, centre in enumerate(centres)
     ]
-    nearest = F.array_min(F.array(*choices).cast("array<struct<distance: double, cluster: int>>"))
-    return profiles.select("*", F.inline(F.array(nearest)))
+    named = F.array(*choices).cast("array<struct<distance: double, tie: int, cluster: int>>")
+    return profiles.select("*", F.inline(F.array(F.array_min(named))))
 
 
 def _centres(assigned: DataFrame) -> DataFrame:

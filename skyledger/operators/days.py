@@ -35,7 +35,7 @@ def dated(rows: DataFrame) -> DataFrame:
 
 def undated(rows: DataFrame) -> DataFrame:
     """The rows that `dated` leaves out, unchanged."""
-    return rows.where(day_of(rows).isNull())
+    return frames.with_computed(rows, "_day", day_of(rows)).where(F.isnull("_day")).drop("_day")
 
 
 def _skip_other_months(rows: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger import frames
 from skyledger.functions import bodies
 from skyledger.functions.arrays import let
 from skyledger.functions.cells import csv_record

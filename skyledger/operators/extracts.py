@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger import frames
 from skyledger.functions import cells
 from skyledger.functions.dates import compact_text, dashed_text, parse_day
 from skyledger.schemas import INT, MEASURE_TYPES, MEASURES, TEXT_MEASURES
@@ -45,27 +44,25 @@ def cast_leniently(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "station", dashed_text(F.col("date")).alias("date"), *measures)
 
 
-def cast_strictly(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into typed rows, and rejected lines with their cells and first `bad_column`.
+def _strict(name: str) -> Column:
+    if name == "date":
+        return parse_day(F.col(name))
+    if name in TEXT_MEASURES:
+        return F.coalesce(name, F.lit(""))
+    # Reporting tools average temperatures, so the extract holds them as doubles.
+    return _number(name).cast("double") if name == "temperature" else _number(name)
 
-    An empty cell is null, or empty text. Any other cell must fit its column.
-    """
 
-    def strict(name: str) -> Column:
-        if name == "date":
-            return parse_day(F.col(name))
-        return F.coalesce(name, F.lit("")) if name in TEXT_MEASURES else _number(name)
+def cast_strictly(lines: DataFrame) -> DataFrame:
+    """Type every line's cells. An empty cell is null, or empty text; any other must fit.
 
-    typed = F.struct(*[strict(name).alias(name) for name in CELLS])
-    failures = [F.when((F.col(name) != "") & F.col("typed")[name].isNull(), name) for name in CELLS]
-    judged = frames.with_computed(lines, "typed", typed).withColumn(
-        "bad_column", F.coalesce(*failures)
-    )
-    others = [name for name in lines.columns if name not in CELLS]
-    good = judged.where(F.col("bad_column").isNull()).select(*others, "typed.*")
-    rejected = judged.where(F.col("bad_column").isNotNull()).drop("typed")
-    # Reporting tools average temperatures, so the extract holds them as doubles.
-    return good.withColumn("temperature", F.col("temperature").cast("double")), rejected
+    A line with a cell that does not fit names the first such in `bad_column`, and keeps its
+    original `cells`. Both are null on a good line.
+    """
+    typed = lines.withColumns({"cells": F.struct(*CELLS)} | {name: _strict(name) for name in CELLS})
+    failures = [F.when((F.col("cells")[name] != "") & F.isnull(name), name) for name in CELLS]
+    judged = typed.withColumn("bad_column", F.coalesce(*failures))
+    return judged.withColumn("cells", F.when(F.isnotnull("bad_column"), F.col("cells")))
 
 
 def export_record() -> Column:

@@ -83,14 +83,14 @@ def backtest(
     `actual` is the stored temperature, and `naive` repeats the last training day's.
     """
     keys = ["station", "cutoff"]
-    days_ahead = F.datediff("date", "cutoff")
-
-    def per_cutoff(rows: DataFrame) -> DataFrame:
-        return days.day_temperatures(rows).withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-
-    models = model.fit(_as_history(per_cutoff(daily).where(days_ahead <= 0)), keys)
-    held_out = per_cutoff(days.since(daily, min(cutoffs))).where(days_ahead.between(1, horizon))
-    scored = model.with_prediction(held_out.withColumnRenamed("date", "ds").join(models, keys))
+    models = model.fit(_as_history(days.day_temperatures(daily)), cutoffs)
+    held_out = (
+        days.day_temperatures(days.since(daily, min(cutoffs)))
+        .withColumnRenamed("date", "ds")
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .where(F.datediff("ds", "cutoff").between(1, horizon))
+    )
+    scored = model.with_prediction(held_out.join(models, keys))
     return scored.select(
         *keys,
         "ds",

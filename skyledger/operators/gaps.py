@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger import frames
 from skyledger.functions.dates import compact_text, days_between
 from skyledger.operators import days
 from skyledger.schemas import STATION_DAY
@@ -13,7 +14,8 @@ from skyledger.schemas import STATION_DAY
 def station_days(stations: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
     """One row per station and day from `first` to `last` inclusive; none if `first` is later."""
     calendar = days_between(F.lit(first), F.lit(last))
-    return stations.select("station", F.explode(calendar).alias("date"))
+    codes = frames.spread(stations.select("station"), "station")
+    return codes.withColumn("date", F.explode(calendar))
 
 
 def missing_days(

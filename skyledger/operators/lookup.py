@@ -45,3 +45,18 @@ def answer_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
 def answer_object() -> Column:
     """The part of an answer that goes to the caller."""
     return F.struct("date", *ANSWER_NAMES.values())
+
+
+def unmet_demand(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """The station-days that callers asked for and the table lacks, and how often they did.
+
+    Requests made before their day had begun in UTC are left out, as no fetch could have met them.
+    """
+    asked = frames.with_computed(requests, "date", parse_compact_day(F.col("date")))
+    demand = (
+        asked.where(F.isnotnull("station") & (F.col("date") <= F.col("requested_at").cast("date")))
+        .groupBy(*STATION_DAY)
+        .agg(F.count("*").alias("n_requests"), F.max("requested_at").alias("last_requested_at"))
+    )
+    stored = days.dated(daily).select(*STATION_DAY).distinct()
+    return demand.join(stored, list(STATION_DAY), "left_anti")

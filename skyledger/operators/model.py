@@ -1,10 +1,11 @@
-"""An additive temperature model per series: piecewise-linear trend plus yearly and weekly waves.
+"""An additive temperature model per station: piecewise-linear trend plus yearly and weekly waves.
 
 The form follows Taylor and Letham, "Forecasting at Scale" (2018), fitted by ridge regression.
 Spark first reduces a series to one row per day, so the task that fits it never holds more rows
 than the calendar has days. A model is a plain row, and scoring is a column expression.
 """
 
+import datetime
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -12,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from skyledger.schemas import DATE, DOUBLE, LONG, struct
+from skyledger.schemas import DATE, DOUBLE, LONG, TEXT, struct
 
 YEAR = 365.25
 WEEK = 7.0
@@ -42,7 +43,14 @@ TYPICAL_ERROR = 6.0
 # Standard deviations on either side of the mean that hold 80% of a normal distribution.
 Z_80 = 1.2815515655446004
 
+EPOCH = datetime.date(1970, 1, 1)
+
+# `level` and `trend_per_year` give the trend at `last_day`; each bend adds its slope going back
+# from its place. `spread` and `rmse` are over the history's rows, `sigma` is the error of a day,
+# and `persistence` is the share of a day's error that is still there on the next.
 MODEL = struct(
+    station=TEXT,
+    cutoff=DATE,
     n_rows=LONG,
     n_days=LONG,
     first_day=DATE,
@@ -93,12 +101,9 @@ def _ridge(
     return coefficients, np.sum(inverse * gram)
 
 
-def _fit_series(day_rows: pa.Table) -> dict:
-    ordered = day_rows.sort_by("ds")
-    day = ordered["ds"].cast(pa.int32()).to_numpy()
-    y, n_rows, variance = (ordered[name].to_numpy() for name in ("y", "n_rows", "variance"))
+def _fit_series(day: np.ndarray, y: np.ndarray, n_rows: np.ndarray, variance: np.ndarray) -> dict:
+    """The `MODEL` values of one series, given in order of `day`, which counts from 1970."""
     n_days = len(day)
-
     years_ago = (day[-1] - day) / YEAR
     n_bends = min(n_days // DAYS_PER_BEND, MAX_BENDS)
     bends_ago = years_ago[np.linspace(0, BEND_RANGE * n_days, n_bends + 1).astype(int)[1:]]
@@ -142,19 +147,29 @@ def _fit_series(day_rows: pa.Table) -> dict:
     }
 
 
-def fit(day_rows: DataFrame, keys: Sequence[str] = ("station",), min_days: int = 2) -> DataFrame:
-    """One `MODEL` row per series of `history` rows. Series under `min_days` days are skipped."""
-    schema = StructType([*(day_rows.schema[key] for key in keys), *MODEL])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_group(rows: pa.Table) -> pa.Table:
-        if rows.num_rows < min_days:
-            return arrow_schema.empty_table()
-        identity = {key: rows[key][0].as_py() for key in keys}
-        return pa.Table.from_pylist([identity | _fit_series(rows)], arrow_schema)
-
-    series = day_rows.select(*keys, "ds", "y", "n_rows", "variance").groupBy(*keys)
-    return series.applyInArrow(fit_group, schema)
+def fit(
+    day_rows: DataFrame, cutoffs: Sequence[datetime.date] = (datetime.date.max,), min_days: int = 2
+) -> DataFrame:
+    """One `MODEL` row per station and cutoff, learned from its `history` rows up to that day.
+
+    A station with fewer than `min_days` such days is skipped.
+    """
+    arrow_schema = to_arrow_schema(MODEL)
+    last_numbers = [(cutoff - EPOCH).days for cutoff in cutoffs]
+
+    def fit_station(rows: pa.Table) -> pa.Table:
+        order = np.argsort(rows["day"].to_numpy())
+        columns = [rows[name].to_numpy()[order] for name in ("day", "y", "n_rows", "variance")]
+        models = [
+            {"station": rows["station"][0].as_py(), "cutoff": cutoff}
+            | _fit_series(*(column[:n_days] for column in columns))
+            for cutoff, n_days in zip(cutoffs, np.searchsorted(columns[0], last_numbers, "right"))
+            if n_days >= min_days
+        ]
+        return pa.Table.from_pylist(models, arrow_schema)
+
+    series = day_rows.select("station", F.unix_date("ds").alias("day"), "y", "n_rows", "variance")
+    return series.groupBy("station").applyInArrow(fit_station, MODEL)
 
 
 def _total(items: str, term: Callable[[Column], Column]) -> Column:

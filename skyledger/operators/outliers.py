@@ -49,21 +49,31 @@ def _clip_once(bins: Column) -> Column:
     return let(_mean(bins), around)
 
 
-def _clip_in_rows(bins: DataFrame) -> DataFrame:
-    def state(kept: Column, passes: Column, settled: Column) -> Column:
-        return F.struct(kept.alias("kept"), passes.alias("passes"), settled.alias("settled"))
+def _progress(start: Column, length: Column, passes: Column, settled: Column) -> Column:
+    """How far clipping has got. What it keeps is always one stretch of the sorted bins."""
+    fields = {"start": start, "length": length, "passes": passes, "settled": settled}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    def next_pass(before: Column, _: Column) -> Column:
-        after = let(
-            _clip_once(before["kept"]),
-            lambda kept: state(kept, before["passes"] + 1, F.size(kept) == F.size(before["kept"])),
-        )
-        return F.when(before["settled"], before).otherwise(after)
 
-    # Every pass but the last removes a bin, so one pass per bin is always enough.
-    clipped = F.aggregate("bins", state(F.col("bins"), F.lit(0), F.lit(False)), next_pass)
+def _kept(progress: Column) -> Column:
+    return F.slice("bins", progress["start"], progress["length"])
+
+
+def _next_pass(before: Column, _: Column) -> Column:
+    def after(kept: Column) -> Column:
+        start = F.array_position(F.col("bins.value"), kept[0]["value"]).cast("int")
+        length = F.size(kept)
+        return _progress(start, length, before["passes"] + 1, length == before["length"])
+
+    return F.when(before["settled"], before).otherwise(let(_clip_once(_kept(before)), after))
+
+
+def _clip_in_rows(bins: DataFrame) -> DataFrame:
     histogram = F.sort_array(F.collect_list(F.struct("value", "n"))).alias("bins")
-    kept = F.col("clipped.kept")
+    untouched = _progress(F.lit(1), F.size("bins"), F.lit(0), F.lit(False))
+    # Every pass but the last removes a bin, so one pass per bin is always enough.
+    clipped = F.aggregate("bins", untouched, _next_pass)
+    kept = _kept(F.col("clipped"))
     return frames.with_computed(bins.groupBy(*GROUP).agg(histogram), "clipped", clipped).select(
         *GROUP,
         _count(F.col("bins")).alias("n_values"),

@@ -105,5 +105,6 @@ def approx_coverage(daily: DataFrame) -> DataFrame:
     sketches = ["n_stations", "n_station_days"]
     by_year = years.select(F.format_string("%04d", "year").alias("period"), "n_rows", *sketches)
     overall = years.agg(F.lit("all"), F.sum("n_rows"), *map(F.hll_union_agg, sketches))
-    estimates = {name: F.hll_sketch_estimate(name) for name in sketches}
+    # A sketch that has been through a union gives an estimate that ignores the order of its rows.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in sketches}
     return by_year.union(overall).withColumns(estimates).fillna(0)

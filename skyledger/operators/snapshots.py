@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from skyledger import frames
 from skyledger.functions.dates import two_digits
-from skyledger.operators import gaps
+from skyledger.operators import days, gaps
 from skyledger.schemas import SNAPSHOTS, STATION_DAY
 
 STATION_HOUR = ("station", "date", "hour")
@@ -37,7 +38,9 @@ def flatten(snapshots: DataFrame) -> DataFrame:
     Only the first entry of a list is kept. Missing text becomes empty; missing numbers stay null.
     """
     columns = [
-        leaf for field in SNAPSHOTS for leaf in _leaves(F.col(field.name), field.dataType, field.name)
+        leaf
+        for field in SNAPSHOTS
+        for leaf in _leaves(F.col(field.name), field.dataType, field.name)
     ]
     return snapshots.select(*columns).fillna("").distinct()
 
@@ -76,3 +79,25 @@ def hour_coverage(
         F.bit_count("bits").alias("n_hours"),
         F.concat_ws(",", *missed).alias("missing_hours"),
     )
+
+
+def feed_agreement(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per station and local day, the hourly feed's mean temperature against the stored one.
+
+    The two come from different services, so a lasting `difference` points to a faulty sensor or
+    a misplaced station. Each hour of observation counts once, with its latest snapshot.
+    """
+    local_seconds = F.try_add("current.dt", "timezone_offset")
+    observed = snapshots.select(
+        "station", *SNAPSHOT_VERSION, "current.temp", F.floor(local_seconds / 3600).alias("hour")
+    ).dropna()
+    local_day = F.date_from_unix_date(F.floor(F.col("hour") / 24).try_cast("int")).alias("date")
+    hourly = (
+        frames.latest(observed, ["station", "hour"], SNAPSHOT_VERSION)
+        .groupBy("station", local_day)
+        .agg(F.count("*").alias("n_hours"), F.avg("temp").alias("hourly_temperature"))
+    )
+    stored = days.day_temperatures(days.on_days_in(daily, observed.select(local_day)))
+    return hourly.join(stored, list(STATION_DAY)).withColumn(
+        "difference", F.col("hourly_temperature") - F.col("temperature")
+    )

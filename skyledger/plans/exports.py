@@ -31,15 +31,18 @@ def export_typed_extract(
     """Replace a typed Parquet extract by the good lines of a CSV one, keeping bad lines aside."""
     for folder in (target, rejects_folder):
         storage.require_apart(spark, source, folder)
-    good, rejected = extracts.cast_strictly(formats.read_downloaded_csv(spark, source))
-    rejected.write.parquet(rejects_folder, mode="overwrite")
-    good.write.parquet(target, mode="overwrite")
+    # A download is often one file that cannot be split, so its lines are spread before typing.
+    lines = formats.read_downloaded_csv(spark, source).hint("rebalance")
+    judged = storage.checkpoint(extracts.cast_strictly(lines))
+    is_good = judged["bad_column"].isNull()
+    judged.where(~is_good).drop(*extracts.CELLS).write.parquet(rejects_folder, mode="overwrite")
+    judged.where(is_good).drop("bad_column", "cells").write.parquet(target, mode="overwrite")
 
 
 def answer_lookups(
     spark: SparkSession, requests: DataFrame, daily: DataFrame, target: str
 ) -> DataFrame:
-    """Write one JSON line per request: its id, its status and the `answer` object for the caller."""
+    """Write one JSON line per request: its id, its status and the caller's `answer` object."""
     replies = lookup.answer_requests(requests, daily).select(
         "request_id", "status", lookup.answer_object().alias("answer")
     )

@@ -18,7 +18,9 @@ def _as_requests(station_days: DataFrame) -> DataFrame:
     return station_days.withColumnRenamed("date", "request_date")
 
 
-def land(spark: SparkSession, requests: DataFrame, answers: DataFrame, raw_folder: str) -> DataFrame:
+def land(
+    spark: SparkSession, requests: DataFrame, answers: DataFrame, raw_folder: str
+) -> DataFrame:
     """Land each request's latest usable answer, and report every request's `outcome`.
 
     A document replaces only an older one of its station and day, so neither a failure nor a

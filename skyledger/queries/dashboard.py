@@ -221,8 +221,28 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(spark, _daily(spark, data_dir), storage.new_folder(spark), TODAY)
 
 
+_CARD_STATEMENTS = {
+    "today_raw": TODAY_RAW_SQL,
+    "today_summary": TODAY_SUMMARY_SQL,
+    "today_humidity": TODAY_HUMIDITY_SQL,
+    "today_temp_gauge": TODAY_TEMP_GAUGE_SQL,
+    "today_rain_snow": TODAY_RAIN_SNOW_SQL,
+    "yesterday_summary": YESTERDAY_SUMMARY_SQL,
+    "yesterday_humidity": YESTERDAY_HUMIDITY_SQL,
+    "yesterday_temp_gauge": YESTERDAY_TEMP_GAUGE_SQL,
+    "yesterday_rain_snow": YESTERDAY_RAIN_SNOW_SQL,
+    "conditions_past_week": CONDITIONS_PAST_WEEK_SQL,
+    "conditions_past_month": CONDITIONS_PAST_MONTH_SQL,
+    "today_temp_vs_record": TODAY_TEMP_VS_RECORD_SQL,
+    "yearly_temperatures": YEARLY_TEMPERATURES_SQL,
+    "yearly_metrics": YEARLY_METRICS_SQL,
+    "conditions_all_time": CONDITIONS_ALL_TIME_SQL,
+    "humidity_vs_pressure": HUMIDITY_VS_PRESSURE_SQL,
+    "temperature_vs_uv": TEMPERATURE_VS_UV_SQL,
+    "wind_speed_vs_chill": WIND_SPEED_VS_CHILL_SQL,
+}
 DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
     f"""SELECT '{card}' AS card, count(*) AS n_rows, count(DISTINCT station) AS n_stations
-    FROM ({globals()[f"{card.upper()}_SQL"]})"""
-    for card in cards.RECENT_CARDS | cards.HISTORY_CARDS
+    FROM ({statement})"""
+    for card, statement in _CARD_STATEMENTS.items()
 )

@@ -75,7 +75,8 @@ def json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         convert.convert_folder(spark, raw, processed)
     written = spark.read.text(processed, wholetext=True, recursiveFileLookup=True)
     records = F.posexplode(csv_records(F.col("value"))).alias("line_no", "line")
-    return written.select(_response_id("_metadata.file_name"), "value").select("response_id", records)
+    contents = written.select(_response_id("_metadata.file_name"), "value")
+    return contents.select("response_id", records)
 
 
 JSON_TO_CSV_SQL = f"""
@@ -90,11 +91,13 @@ JSON_TO_CSV_SQL = f"""
 
 def stream_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the documents as a stream of arriving files, and report on each."""
-    work = storage.new_folder(spark)
-    processed, report, state = (storage.join(work, name) for name in ("processed", "report", "state"))
+    processed = storage.join(storage.new_folder(spark), "processed")
+    report, state = storage.new_folder(spark), storage.new_folder(spark)
     with _raw_files(spark, data_dir) as raw:
-        streaming_convert.stream_json_to_csv(spark, raw, processed, report, state).awaitTermination()
-    return streaming_convert.report_table(spark, report).read().select(
+        stream = streaming_convert.stream_json_to_csv(spark, raw, processed, report, state)
+        stream.awaitTermination()
+    reported = streaming_convert.report_table(spark, report).read()
+    return reported.select(
         _response_id("path"),
         (F.col("verdict") == "ok").alias("converted"),
         "header",

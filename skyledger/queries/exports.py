@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import extracts
+from skyledger.operators import extracts, lookup
 from skyledger.plans import exports
 from skyledger.queries import sql
 from skyledger.queries.common import TODAY
 from skyledger.schemas import DAILY, INT, MEASURE_TYPES, MEASURES, TEXT_MEASURES
 from skyledger.sources import formats, storage
 from skyledger.sources.csv_export import CsvExport
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_table, read_tables
 
 EXPORTED_MEASURES = ", ".join(
     f"coalesce(trim({name}, {sql.WHITE_SPACE}), '') AS {name}" if name in TEXT_MEASURES else name
@@ -26,7 +26,7 @@ def _decimal_sql(cell: str) -> str:
 def _number_sql(name: str) -> str:
     if MEASURE_TYPES[name] != INT:
         return _decimal_sql(name)
-    return f"CASE WHEN regexp_full_match({name}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({name} AS INT) END"
+    return f"if(regexp_full_match({name}, ' *[+-]?[0-9]+ *'), TRY_CAST({name} AS INT), NULL)"
 
 
 def _lenient_sql(name: str) -> str:
@@ -110,8 +110,7 @@ COERCE_CSV_CELLS_SQL = f"""
 
 def lookup_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the lookup requests as JSON, and read the answers back."""
-    requests = read_table(spark, data_dir, "lookup_requests")
-    daily = read_table(spark, data_dir, "daily_weather")
+    requests, daily = read_tables(spark, data_dir, "lookup_requests", "daily_weather")
     return exports.answer_lookups(spark, requests, daily, storage.new_folder(spark))
 
 
@@ -122,4 +121,17 @@ LOOKUP_BY_DATE_SQL = f"""
         asked.date, temperature, relative_humidity AS humidity, wind_speed,
         forecast_desc AS description
     FROM (SELECT *, if(length(date) = 8, {sql.day("date")}, NULL) AS day FROM lookup_requests) asked
-    LEFT JOIN {sql.ONE_ROW_PER_DAY} stored ON stored.station = asked.station AND stored.date = day"""
+    LEFT JOIN {sql.ONE_ROW_PER_DAY} stored
+        ON stored.station = asked.station AND stored.date = day"""
+
+
+def unanswered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing station-days that callers asked for, which are the ones to backfill first."""
+    return lookup.unmet_demand(*read_tables(spark, data_dir, "lookup_requests", "daily_weather"))
+
+
+UNANSWERED_LOOKUPS_SQL = f"""
+    SELECT station, date, count(*) AS n_requests, max(requested_at) AS last_requested_at
+    FROM (SELECT * REPLACE ({sql.day("date")} AS date) FROM lookup_requests WHERE length(date) = 8)
+    ANTI JOIN {sql.DATED} USING (station, date)
+    WHERE station IS NOT NULL AND date <= requested_at GROUP BY station, date"""

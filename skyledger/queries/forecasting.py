@@ -16,7 +16,8 @@ from skyledger.sources.dataset import read_table
 BACKTEST_CUTOFFS = [TODAY - datetime.timedelta(weeks=weeks) for weeks in (4, 3, 2, 1)]
 
 _FINAL_RUNS = """(
-    SELECT * FROM forecast_runs QUALIFY run_id = max(run_id) OVER (PARTITION BY station, run_date))"""
+    SELECT * FROM forecast_runs
+    QUALIFY run_id = max(run_id) OVER (PARTITION BY station, run_date))"""
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,8 @@ def publish_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the earlier runs as CSV by run date, and read them all as one table."""
     folder = storage.new_folder(spark)
     name = catalog.name_for(spark, "forecast", folder)
-    return forecasting.publish_runs(spark, read_table(spark, data_dir, "forecast_runs"), folder, name)
+    earlier_runs = read_table(spark, data_dir, "forecast_runs")
+    return forecasting.publish_runs(spark, earlier_runs, folder, name)
 
 
 PUBLISH_FORECAST_TABLE_SQL = f"""
@@ -117,7 +119,8 @@ PUBLISH_FORECAST_TABLE_SQL = f"""
 
 def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast of each coming day, with its change since the run before."""
-    return runs.latest_forecast(runs.final_runs(read_table(spark, data_dir, "forecast_runs")), TODAY)
+    published = runs.final_runs(read_table(spark, data_dir, "forecast_runs"))
+    return runs.latest_forecast(published, TODAY)
 
 
 LATEST_FORECAST_SQL = f"""

@@ -11,7 +11,7 @@ from skyledger.queries import sql
 from skyledger.queries.common import TODAY
 from skyledger.schemas import SNAPSHOTS
 from skyledger.sources import catalog, storage, tables
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_table, read_tables
 
 ARCHIVED_SNAPSHOTS = """(
     SELECT *, fetched_at::DATE AS date, strftime(fetched_at, '%H') AS hour,
@@ -24,7 +24,8 @@ ARCHIVED_SNAPSHOTS = """(
 def land_hourly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive one snapshot per station and hour as JSON, and read the archive back."""
     archive = tables.snapshot_archive(spark, storage.new_folder(spark))
-    hourly.archive_snapshots(spark, read_table(spark, data_dir, "hourly_snapshots"), archive.location)
+    polls = read_table(spark, data_dir, "hourly_snapshots")
+    hourly.archive_snapshots(spark, polls, archive.location)
     return archive.read().select(
         *snapshots.STATION_HOUR,
         "snapshot_id",
@@ -70,7 +71,7 @@ FLAT_SNAPSHOTS_SQL = f"""
 
 def snapshot_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that each station missed on each of the last three days."""
-    stations, polls = (read_table(spark, data_dir, name) for name in ("stations", "hourly_snapshots"))
+    stations, polls = read_tables(spark, data_dir, "stations", "hourly_snapshots")
     return snapshots.hour_coverage(stations, polls, TODAY - datetime.timedelta(days=2), TODAY)
 
 
@@ -85,3 +86,22 @@ SNAPSHOT_HOUR_COVERAGE_SQL = f"""
         SELECT station, fetched_at::DATE AS date, count(DISTINCT snapshot_id) AS n_snapshots,
             list(DISTINCT hour(fetched_at)) FILTER ("current".dt IS NOT NULL) AS covered
         FROM hourly_snapshots GROUP BY ALL) USING (station, date)"""
+
+
+def hourly_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the hourly feed's temperature lies from the daily table's, per station and day."""
+    polls = read_table(spark, data_dir, "hourly_snapshots")
+    return snapshots.feed_agreement(polls, read_table(spark, data_dir, "daily_weather"))
+
+
+HOURLY_FEED_AGREEMENT_SQL = f"""
+    SELECT station, date, count(*) AS n_hours, avg(degrees) AS hourly_temperature, temperature,
+        avg(degrees) - temperature AS difference
+    FROM (
+        SELECT station, "current".temp AS degrees,
+            date_trunc('hour', make_timestamp(("current".dt + timezone_offset) * 1000000)) AS hour,
+            hour::DATE AS date
+        FROM hourly_snapshots WHERE degrees IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY station, hour ORDER BY fetched_at DESC, snapshot_id DESC) = 1)
+    JOIN {sql.DAY_TEMPERATURES} USING (station, date) GROUP BY station, date, temperature"""

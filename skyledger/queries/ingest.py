@@ -12,7 +12,7 @@ from skyledger.queries import sql
 from skyledger.queries.common import TODAY, YEAR_START, new_daily_table
 from skyledger.schemas import DOCUMENT_KEY, STATION_DAY
 from skyledger.sources import storage, tables
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_table, read_tables
 from skyledger.sources.provider import RecordedProvider
 
 HISTORY_START = datetime.date(2024, 1, 1)
@@ -81,7 +81,7 @@ FETCH_AND_LAND_HISTORY_SQL = f"""
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of this year for which a station has no stored row."""
-    stations, daily = (read_table(spark, data_dir, name) for name in ("stations", "daily_weather"))
+    stations, daily = read_tables(spark, data_dir, "stations", "daily_weather")
     return gaps.missing_dates(stations, daily, YEAR_START, TODAY)
 
 

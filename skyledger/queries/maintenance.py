@@ -7,7 +7,7 @@ from skyledger.plans import maintenance
 from skyledger.queries import sql
 from skyledger.schemas import MEASURES, STATION_DAY
 from skyledger.sources import catalog, parquet_files, storage
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_table, read_tables
 
 
 def create_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ COMPACT_DAILY_TABLE_SQL = f"""
 
 def route_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored file's number of days, and where the reorganisation sends it."""
-    listing, rows = (read_table(spark, data_dir, name) for name in ("stored_files", "daily_weather"))
+    listing, rows = read_tables(spark, data_dir, "stored_files", "daily_weather")
     return routing.route_files(listing, rows).drop("path", "only_day")
 
 
@@ -58,7 +58,7 @@ ROUTE_PARQUET_FILES_SQL = f"""
 
 def partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored files' rows to day folders and historical/, and read them back."""
-    listing, rows = (read_table(spark, data_dir, name) for name in ("stored_files", "daily_weather"))
+    listing, rows = read_tables(spark, data_dir, "stored_files", "daily_weather")
     target = storage.new_folder(spark)
     maintenance.partition_rows(listing, rows, target)
     written = parquet_files.read_with_folder(spark, target, rows.schema)
@@ -66,8 +66,8 @@ def partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARTITION_BY_DATE_SQL = f"""
-    SELECT coalesce(strftime(
-            CASE route WHEN 'day' THEN max(day) OVER (PARTITION BY file_id) WHEN 'split' THEN day END,
+    SELECT coalesce(strftime(CASE route
+            WHEN 'day' THEN max(day) OVER (PARTITION BY file_id) WHEN 'split' THEN day END,
             'year=%Y/month=%m/day=%d'), 'historical') AS folder,
         file_id, station, date, {sql.MEASURES}
     FROM (SELECT *, {sql.day("date")} AS day FROM daily_weather)
@@ -76,7 +76,7 @@ PARTITION_BY_DATE_SQL = f"""
 
 def daily_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's defects that distort the dashboard and the forecast."""
-    stations, daily = (read_table(spark, data_dir, name) for name in ("stations", "daily_weather"))
+    stations, daily = read_tables(spark, data_dir, "stations", "daily_weather")
     return quality.audit_stations(stations, daily)
 
 
@@ -97,7 +97,7 @@ DAILY_QUALITY_AUDIT_SQL = f"""
 
 def reconcile_raw_with_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed day, whether the daily table stores it, once, with its temperature."""
-    documents, daily = (read_table(spark, data_dir, name) for name in ("raw_days", "daily_weather"))
+    documents, daily = read_tables(spark, data_dir, "raw_days", "daily_weather")
     return quality.reconcile(documents, daily)
 
 

@@ -11,7 +11,7 @@ from skyledger.queries import sql
 from skyledger.queries.common import new_daily_table
 from skyledger.schemas import DAILY, STATION_DAY
 from skyledger.sources import storage, tables
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_table, read_tables
 
 _HEADLINE_MEASURES = ("temperature", "gust", "total_precipitation")
 _EARLIEST_FIRST = "ORDER BY r.valid_time_gmt NULLS LAST, doc_id, position"
@@ -22,7 +22,7 @@ def _zero_filled(aggregate: str, field: str) -> str:
 
 
 def _strict(aggregate: str, field: str) -> str:
-    return f"CASE WHEN count(r.{field}) = count(*) THEN {aggregate}(r.{field} ORDER BY position) END"
+    return f"if(count(r.{field}) = count(*), {aggregate}(r.{field} ORDER BY position), NULL)"
 
 
 def _whole_sum(field: str) -> str:
@@ -143,7 +143,7 @@ UPSERT_DAILY_TABLE_SQL = f"""
 
 def rebuild_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new daily table with one row per station-day of both raw sources."""
-    documents, months = (read_table(spark, data_dir, name) for name in ("raw_days", "raw_months"))
+    documents, months = read_tables(spark, data_dir, "raw_days", "raw_months")
     timeline = rollups.rebuild_timeline(spark, documents, months, storage.new_folder(spark))
     return timeline.select(
         *STATION_DAY, "source", "n_readings", "temperature", "total_precipitation"
@@ -252,7 +252,8 @@ def rank_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 RANK_BY_FREQUENCY_SQL = f"""
     SELECT station, date, field,
         row_number() OVER (
-            PARTITION BY station, date, field ORDER BY count(*) DESC, value NULLS LAST)::INT AS rank,
+            PARTITION BY station, date, field ORDER BY count(*) DESC, value NULLS LAST
+        )::INT AS rank,
         value, count(*) AS n_readings
     FROM (
         SELECT station, {sql.day("r.date")} AS date,

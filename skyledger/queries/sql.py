@@ -98,7 +98,7 @@ JUDGED_RESPONSES = f"""(
     FROM (
         SELECT *, CASE WHEN json_type(document, '$.observations') = 'ARRAY'
             THEN json_extract(document, '$.observations[*]') END AS readings
-        FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM api_responses)))"""
+        FROM (SELECT *, if(json_valid(body), body, NULL) AS document FROM api_responses)))"""
 
 LATEST_USABLE = f"""(
     SELECT * FROM {JUDGED_RESPONSES}

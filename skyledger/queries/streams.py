@@ -31,8 +31,8 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     target, state = storage.new_folder(spark), storage.new_folder(spark)
     documents = stream_table(spark, data_dir, "raw_days")
     daily.stream_distinct_readings(spark, documents, target, state).awaitTermination()
-    stored = daily.readings_table(spark, target).read()
-    return stored.select(*readings.READING_KEY, "doc_id", "first_doc_id", *readings.CORRECTED_FIELDS)
+    columns = [*readings.READING_KEY, "doc_id", "first_doc_id", *readings.CORRECTED_FIELDS]
+    return daily.readings_table(spark, target).read().select(columns)
 
 
 STREAM_DISTINCT_READINGS_SQL = """

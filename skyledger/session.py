@@ -12,6 +12,10 @@ SETTINGS = {
     # Adaptive execution splits the join and write partitions that a busy station overfills.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep state for every station, which may not fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Streams checkpoint every batch; let Spark drop checkpoints that nothing points to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column doubles the time to build wide plans.

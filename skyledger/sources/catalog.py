@@ -1,6 +1,7 @@
 """Declare folders of files as external tables, so that SQL can name them."""
 
 import hashlib
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
@@ -46,4 +47,7 @@ def declare_table(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) "
         f"USING {file_format} OPTIONS ({pairs}) {partitioning}"
     )
+    declared = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])["location"]
+    if storage.qualified(spark, declared) != settings["path"]:
+        raise ValueError(f"the table {name} is already declared at {declared}")
     spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS" if partition_by else f"REFRESH TABLE {table}")

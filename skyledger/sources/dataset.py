@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(storage.join(data_dir, f"{name}.parquet"))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table as a stream of the files that it has and gains."""
     # A file stream takes a plain path for a folder. A pattern also matches a single file.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger import frames
 from skyledger.schemas import LONG, TEXT, struct
 from skyledger.sources import storage
 
@@ -52,7 +53,8 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder.open(location)
-        results = (out for batch in batches for row in batch.to_pylist() for out in work(folder, row))
+        given = (row for batch in batches for row in batch.to_pylist())
+        results = (result for row in given for result in work(folder, row))
         for some in batched(results, ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
@@ -79,14 +81,16 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
 
     start = spark.range(1, numPartitions=1)
     top = map_rows(start, root, lambda folder, _: _entries(folder, "", False), LISTING)
-    spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    return map_rows(spread, root, descend, LISTING).where(F.col("path").endswith(suffix))
+    found = map_rows(frames.spread(top, "path"), root, descend, LISTING)
+    return found.where(F.col("path").endswith(suffix))
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
     """For a frame that Spark reads from `root`, the relative path of each row's file."""
     prefix = storage.qualified(spark, root).split(":", 1)[1] + "/"
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    location = F.when(uri.contains("%"), decoded).otherwise(uri)
     return F.substr(location, F.instr(location, prefix) + len(prefix))
 
 

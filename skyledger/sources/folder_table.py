@@ -12,6 +12,7 @@ from skyledger.sources import catalog, storage
 
 PENDING = "_pending"
 REPLAYED = "_REPLAYED"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,7 @@ class FolderTable:
         # Spark drops each old partition just before it moves the new one in. A full copy of the
         # new rows is kept until that is over, so that a stop in between loses nothing.
         with storage.scratch_folder(self.spark, storage.join(self.location, PENDING)) as copy:
-            self._spread(rows).write.mode("append").parquet(copy)
+            self._spread(rows).write.options(**_MARK_SUCCESS).parquet(copy, mode="append")
             new_rows = self._read_copy(copy)
             self._swap_in(new_rows)
             if may_empty:
@@ -157,7 +158,8 @@ class FolderTable:
 
     def _writer(self, rows: DataFrame, overwrite_mode: str = "dynamic") -> DataFrameWriter:
         writer = rows.write.format(self.file_format).partitionBy(*self.partitions)
-        return writer.options(**self.write_options, partitionOverwriteMode=overwrite_mode)
+        options = {**self.write_options, **_MARK_SUCCESS, "partitionOverwriteMode": overwrite_mode}
+        return writer.options(**options)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.partitions)).select(self.schema.names)

@@ -30,7 +30,7 @@ def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFram
 
 
 def read_downloaded_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files from elsewhere, with either line ending, as text under their header's names."""
+    """Read CSV files from elsewhere, with either line ending, as text named by their header."""
     options = {name: value for name, value in CSV_READ.items() if name != "lineSep"}
     cells = spark.read.options(**options).csv(location, enforceSchema=False)
     return cells.toDF(*[name.lower() for name in cells.columns])

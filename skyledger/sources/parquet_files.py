@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from skyledger import frames
 from skyledger.schemas import INT, LONG, TEXT, struct
 from skyledger.sources import files, storage
 
 SOURCE_FILE = "source_file"
 BYTES_PER_TASK = 32 * 2**20
+TINY_FILE_BYTES = 2**20
 MAX_SCHEMAS = 1000
 
 _FOOTER = struct(
     path=TEXT, size_bytes=LONG, date_type=TEXT, n_groups=INT, columns=BinaryType(), error=TEXT
 )
+_DAMAGE = struct(path=TEXT, damage=TEXT)
 _UNREADABLE = (pa.ArrowInvalid, OSError)
 
 
@@ -65,9 +68,9 @@ def _find_damage(folder: files.Folder, group: dict) -> list[dict]:
 def _row_groups(footers: DataFrame) -> DataFrame:
     readable = footers.where(F.col("error").isNull() & (F.col("n_groups") > 0))
     total_bytes = readable.agg(F.sum("size_bytes")).first()[0] or 0
-    n_tasks = max(footers.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    group = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias("group")
-    return readable.select("path", group).repartition(n_tasks, "path", "group")
+    numbers = F.sequence(F.lit(0), F.col("n_groups") - 1)
+    groups = readable.select("path", F.explode(numbers).alias("group"))
+    return frames.spread(groups, "path", "group", at_least=total_bytes // BYTES_PER_TASK)
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -76,10 +79,9 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     `date_type` is string, timestamp or absent. It is null, and `error` says why, if the footer
     or any page cannot be read.
     """
-    listing = files.list_files(spark, root, ".parquet")
-    spread = listing.repartition(spark.sparkContext.defaultParallelism, "path")
-    footers = storage.checkpoint(files.map_rows(spread, root, _read_footer, _FOOTER))
-    damage = files.map_rows(_row_groups(footers), root, _find_damage, struct(path=TEXT, damage=TEXT))
+    listing = frames.spread(files.list_files(spark, root, ".parquet"), "path")
+    footers = storage.checkpoint(files.map_rows(listing, root, _read_footer, _FOOTER))
+    damage = files.map_rows(_row_groups(footers), root, _find_damage, _DAMAGE)
     damaged = damage.groupBy("path").agg(F.min("damage").alias("damage"))
     checked = footers.join(damaged, "path", "left").withColumns(
         {
@@ -137,4 +139,8 @@ def read_rows(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame:
 def read_with_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read what `storage.write_folders` wrote, with each row's relative `folder`."""
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(root)
-    return rows.select(files.folder_of(files.relative_path(spark, root)).alias("folder"), "*")
+    # Next to many tiny files, Spark packs the large ones into few tasks. So it scans them apart.
+    is_tiny = F.col("_metadata.file_size") < TINY_FILE_BYTES
+    path = files.relative_path(spark, root).alias("folder")
+    tiny, large = (rows.where(size).select(path, "*") for size in (is_tiny, ~is_tiny))
+    return large.union(tiny).withColumn("folder", files.folder_of(F.col("folder")))

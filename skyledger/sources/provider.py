@@ -95,10 +95,11 @@ class HttpProvider:
         """
         lanes = requests.select(*DOCUMENT_KEY).repartition(self.max_requests, *DOCUMENT_KEY)
         answers = lanes.mapInArrow(self._ask, RESPONSES)
-        return checkpoint(answers.withColumn("response_id", F.xxhash64(*DOCUMENT_KEY, "fetched_at")))
+        response_id = F.xxhash64(*DOCUMENT_KEY, "fetched_at")
+        return checkpoint(answers.withColumn("response_id", response_id))
 
     def fetch_until_usable(self, requests: DataFrame) -> DataFrame:
-        """Ask again for only what failed, after a pause that doubles, `max_attempts` times in all."""
+        """Ask up to `max_attempts` times, each time for only what failed, with doubling pauses."""
         received = newest = self.fetch(requests)
         for attempt in range(self.max_attempts - 1):
             failed = responses.with_reading_count(newest).where(~responses.is_usable())

@@ -117,6 +117,8 @@ def _readings(offset: int) -> list:
 def _rows() -> dict[str, list[dict]]:
     lists = [_readings(0), None, [], _readings(1), [None], _readings(58), _readings(16)]
     temperatures = [None, -40, 0, 0, 3, 130]
+    fractional = "pressure", "relative_humidity", "wind_speed"
+    run_dates = ["2025-03-28", "2025-03-31"]
     return {
         "stations": [{"station": code} for code in STATIONS[:-1]],
         "api_responses": [
@@ -141,7 +143,7 @@ def _rows() -> dict[str, list[dict]]:
         "daily_weather": 2
         * [
             stored_row(date, code, number % -9, temperature=degrees, forecast_desc=text, uv=text)
-            | dict.fromkeys(("pressure", "relative_humidity", "wind_speed"), degrees and 1 / degrees)
+            | dict.fromkeys(fractional, degrees and 1 / degrees)
             for number, date, code, text, degrees in _cycled(
                 400, DATES, STATIONS, TEXTS, temperatures
             )
@@ -163,7 +165,9 @@ def _rows() -> dict[str, list[dict]]:
         ],
         "hourly_snapshots": 2
         * [
-            snapshot(number, at, code, dt=dt, temp=1e-7, weather=[{"main": text, "icon": text}, None])
+            snapshot(
+                number, at, code, dt=dt, temp=1e-7, weather=[{"main": text, "icon": text}, None]
+            )
             for number, at, code, text, dt in _cycled(
                 60,
                 ["2025-03-30 02:30:00.000002", "2025-03-30 02:30:00.000001", "2025-03-09 02:00"],
@@ -177,7 +181,7 @@ def _rows() -> dict[str, list[dict]]:
             {"run_id": number, "station": code, "run_date": day(made), "ds": day("2025-03-30")}
             | {"yhat": yhat, "yhat_lower": lower, "yhat_upper": 0.1}
             for number, code, made, yhat, lower in _cycled(
-                30, STATIONS, ["2025-03-28", "2025-03-31"], [None, 1e-5, 3e9], [None, 0.0, 9.0, -50.0]
+                30, STATIONS, run_dates, [None, 1e-5, 3e9], [None, 0.0, 9.0, -50.0]
             )
         ],
         "extract_lines": [

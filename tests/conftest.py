@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

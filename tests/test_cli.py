@@ -26,7 +26,8 @@ def test_from_fetching_to_sql(spark, at, sample_dir):
         os.path.join(sample_dir, f"{name}.parquet") for name in ("stations", "api_responses")
     )
     raw, daily = ["--raw-folder", at("raw")], ["--daily-table", at("daily")]
-    cli.main(["fetch-day", "--stations", stations, "--provider", recording, "--day", "20250330", *raw])
+    network = ["--stations", stations, "--provider", recording]
+    cli.main(["fetch-day", *network, *raw, "--day", "20250330"])
     cli.main(["daily-rollup", *raw, *daily])
     question = "SELECT DISTINCT CAST(date AS STRING) FROM fetched"
     cli.main(["sql", *daily, "--name", "fetched", "--sql", question, "--output", at("answer")])

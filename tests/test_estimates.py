@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skyledger.operators import clusters, outliers, scatter
+from skyledger.operators import clusters, outliers, quality, scatter
 from skyledger.plans import forecasting
 from skyledger.queries import climate, maintenance, sql
 from skyledger.sources.dataset import read_table
@@ -31,6 +31,13 @@ def test_coverage_estimates_are_within_five_percent(spark, network_dir, exact):
     assert [row[2:] for row in estimates] == [pytest.approx(row[2:], rel=0.05) for row in truth]
 
 
+def test_repeating_and_reordering_rows_leaves_the_estimates_alone(spark, network_dir):
+    daily = read_table(spark, network_dir, "daily_weather")
+    once, twice = daily.coalesce(1), daily.union(daily).repartition(7)
+    estimates = [values(quality.approx_coverage(rows).drop("n_rows")) for rows in (once, twice)]
+    assert estimates[0] == estimates[1]
+
+
 def test_quantiles_are_within_one_percent_of_their_rank(spark, network_dir, exact):
     years = dict(exact(f"SELECT year(date), list(temperature) FROM {sql.TEMPERATURES} GROUP BY 1"))
     rows = climate.yearly_temperature_quantiles(spark, network_dir).collect()
@@ -125,4 +132,5 @@ def test_clipping_gives_the_same_in_one_row_and_across_tasks(spark, max_bins_in_
     }
     rows = [stored_row(None, name, pressure=x) for name, xs in groups.items() for x in [*xs, None]]
     ranges = outliers.plausible_ranges(stored(spark, *rows), max_bins_in_row=max_bins_in_row)
-    assert_same_rows(ranges.collect(), [(name, "pressure", *clip(xs)) for name, xs in groups.items()])
+    expected = [(name, "pressure", *clip(numbers)) for name, numbers in groups.items()]
+    assert_same_rows(ranges.collect(), expected)

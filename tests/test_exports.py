@@ -67,11 +67,14 @@ def test_a_downloaded_extract_keeps_its_good_lines(spark, at, tmp_path):
     loaded = spark.read.parquet(at("extract"))
     assert values(loaded, "date", "temperature", "feels_like", "uv") == [(TODAY, 7.0, 3, "")]
     rejected = spark.read.parquet(at("rejects"))
-    assert values(rejected, "bad_column", "temperature", "gust") == [("temperature", "12.0", "n/a")]
+    assert values(rejected, "bad_column", "cells.temperature", "cells.gust") == [
+        ("temperature", "12.0", "n/a")
+    ]
 
 
 def test_an_answer_is_a_json_object_with_all_five_fields(spark, at):
-    requests = frame(spark, [{"request_id": 1, "station": "A", "date": "20250330"}], LOOKUP_REQUESTS)
+    request = {"request_id": 1, "station": "A", "date": "20250330"}
+    requests = frame(spark, [request], LOOKUP_REQUESTS)
     daily = stored(
         spark,
         stored_row("20250330", temperature=90, wind_speed=9),

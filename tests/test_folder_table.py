@@ -60,7 +60,8 @@ def test_upsert_can_empty_a_partition(table, points):
 
 
 def test_only_newer_versions_are_stored(table, points):
-    table.upsert_newer(points(on20250101=0, on20250102=5, on20250301=0), STATION_DAY, ["temperature"])
+    rows = points(on20250101=0, on20250102=5, on20250301=0)
+    table.upsert_newer(rows, STATION_DAY, version=["temperature"])
     assert temperatures(table) == [1, 5, 3, 0]
 
 
@@ -87,5 +88,4 @@ def test_scratch_is_removed_without_touching_its_parent(spark, tmp_path):
 
 
 def test_new_folders_lie_in_the_sessions_checkpoint_folder(spark):
-    session = spark.newSession()
-    assert storage.new_folder(session).startswith(storage.shared_folder(spark))
+    assert storage.new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))

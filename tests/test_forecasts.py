@@ -1,4 +1,4 @@
-"""The temperature model: on planted series, and on days of a real-sized network that it has not seen."""
+"""The temperature model: on planted series, and on days of a network that it has not seen."""
 
 import datetime
 
@@ -10,7 +10,7 @@ from skyledger.operators import forecasts
 from skyledger.plans import forecasting
 from skyledger.queries import forecasting as queries
 from skyledger.queries import sql
-from skyledger.queries.common import TODAY
+from skyledger.queries.common import TODAY, YESTERDAY
 from skyledger.schemas import FORECAST_RUNS, SERIES
 from skyledger.sources import catalog, tables
 from tests.builders import day, frame, values
@@ -21,7 +21,7 @@ LONG_HISTORY = 730
 
 def series(spark, last_day=TODAY, **temperatures):
     rows = [
-        {"station": code, "date": last_day - datetime.timedelta(days=ago), "temperature": round(value)}
+        {"station": code, "date": last_day - datetime.timedelta(ago), "temperature": round(value)}
         for code, history in temperatures.items()
         for ago, value in enumerate(reversed(history))
     ]
@@ -66,7 +66,7 @@ def test_stations_do_not_affect_each_other(spark):
 
 
 def test_a_rerun_replaces_the_days_run_and_older_runs_stay(spark, at):
-    forecasting.publish_forecast(spark, series(spark, A=[1, 1], B=[1, 1]), at("runs"), day("20250329"))
+    forecasting.publish_forecast(spark, series(spark, A=[1, 1], B=[1, 1]), at("runs"), YESTERDAY)
     forecasting.publish_forecast(spark, series(spark, A=[2, 2], B=[2, 2]), at("runs"), TODAY)
     forecasting.publish_forecast(spark, series(spark, A=[3, 3]), at("runs"), TODAY)
     published = tables.forecast_table(spark, at("runs")).read()
@@ -78,8 +78,8 @@ def test_a_published_run_replaces_only_its_stations_run_of_that_day(spark, at):
 
     def publish(*runs):
         rows = [
-            {"run_id": run_id, "station": code, "run_date": day(made), "ds": day(ds), "yhat": run_id}
-            for run_id, code, made, days in runs
+            {"run_id": run, "station": code, "run_date": day(made), "ds": day(ds), "yhat": run}
+            for run, code, made, days in runs
             for ds in days
         ]
         table = forecasting.publish_runs(spark, frame(spark, rows, FORECAST_RUNS), at("runs"), name)
@@ -181,7 +181,8 @@ def test_a_check_day_does_not_inform_its_own_estimate(spark):
 
 
 def test_hidden_days_are_estimated_better_than_by_monthly_means(spark, network_dir, history):
-    rows = queries.impute_missing_temperatures(spark, network_dir).where("kind = 'check'").toPandas()
+    imputed = queries.impute_missing_temperatures(spark, network_dir)
+    rows = imputed.where("kind = 'check'").toPandas()
     visible = history[~history.date.dt.day.isin(forecasts.CHECK_DAYS)]
     monthly = visible.groupby(["station", "month"]).temperature.mean().reset_index()
     rows = rows.assign(month=pd.to_datetime(rows.date).dt.month).merge(monthly)
@@ -191,7 +192,8 @@ def test_hidden_days_are_estimated_better_than_by_monthly_means(spark, network_d
 
 def test_the_daily_run_learns_from_stored_and_fetched_days(spark, awkward_dir):
     from_provider = f"""
-        SELECT station, request_date AS date, round(avg({sql.json_number("r", "temp")})) AS temperature
+        SELECT station, request_date AS date,
+            round(avg({sql.json_number("r", "temp")})) AS temperature
         FROM (SELECT *, unnest(readings) AS r FROM {sql.LATEST_USABLE})
         WHERE request_date = '2025-03-30' GROUP BY ALL"""
     expected = f"""

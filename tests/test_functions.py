@@ -54,7 +54,7 @@ def test_dashes_are_added_without_checking(check):
 
 def test_a_backwards_range_has_no_days(check):
     last = day("2024-03-01")
-    pairs = [("2024-02-29", [day("2024-02-29"), last]), ("2024-03-01", [last]), ("2024-03-02", None)]
+    pairs = [("2024-02-29", [day("20240229"), last]), ("2024-03-01", [last]), ("2024-03-02", None)]
     check(lambda first: dates.days_between(first, F.lit(last)), pairs, "date")
 
 

@@ -52,8 +52,8 @@ def test_a_bad_date_is_refused_and_a_backwards_range_asks_nothing(spark, at):
     network = stations(spark, "A"), recorded(spark, response(1, "20250330", body(1)))
     with pytest.raises(ValueError):
         ingest.fetch_day(spark, *network, at("raw"), "20250230")
-    assert ingest.fetch_range(spark, *network, at("raw"), day("20250331"), day("20250329")).isEmpty()
-    assert landed(at("raw")) == []
+    report = ingest.fetch_range(spark, *network, at("raw"), day("20250331"), day("20250329"))
+    assert report.isEmpty() and landed(at("raw")) == []
 
 
 def test_retries_ask_only_for_days_that_are_still_missing(spark, at, tmp_path):
@@ -63,8 +63,8 @@ def test_retries_ask_only_for_days_that_are_still_missing(spark, at, tmp_path):
     def service(url):
         with log.open("a") as requests:
             requests.write(url + "\n")
-        tries = log.read_text().count(url)
-        answers = {"A%201/20250102": (200, good), "A%201/20250103": (200 if tries > 1 else 429, good)}
+        busy_at_first = 429 if log.read_text().count(url) == 1 else 200
+        answers = {"A%201/20250102": (200, good), "A%201/20250103": (busy_at_first, good)}
         return answers.get(url, (None, None))
 
     provider = HttpProvider("{station}/{date}", 2, max_attempts=3, pause_seconds=0, get=service)
@@ -80,7 +80,8 @@ def test_retries_ask_only_for_days_that_are_still_missing(spark, at, tmp_path):
     assert sorted(backfill()) == [(2, "landed", 1), (3, "landed", 2), (4, "failed", 3)]
     assert backfill() == [(4, "failed", 3)]
     assert len(log.read_text().splitlines()) == 9
-    assert values(tables.daily_table(spark, at("daily")).read(), "temperature") == [(1,), (7,), (7,)]
+    table = tables.daily_table(spark, at("daily")).read()
+    assert values(table, "temperature") == [(1,), (7,), (7,)]
 
 
 def test_no_more_tasks_ask_than_the_request_limit(spark):

@@ -108,6 +108,8 @@ def test_creating_the_table_again_keeps_its_rows(spark, at):
     answer = maintenance.query_daily_table(spark, at("daily"), f"SELECT year FROM {name}", name)
     assert values(answer) == [(2025,), (2025,)]
     assert values(spark.read.parquet(at("rejects")), "date") == [("20250230",)]
+    with pytest.raises(ValueError, match="already declared"):
+        maintenance.query_daily_table(spark, at("elsewhere"), "SELECT 1", name)
 
 
 def test_the_daily_table_compacts_in_place(spark, at):

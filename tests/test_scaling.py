@@ -33,7 +33,8 @@ def rows_per_task(rows):
 def test_a_days_card_scans_once_for_few_columns_with_a_pushed_filter(spark, sample_dir, plan):
     text = plan(dashboard.yesterday_humidity(spark, sample_dir))
     assert lines(text, "PushedFilters") == ["[In(date, [2025-03-29,20250329])]"]
-    assert lines(text, "ReadSchema") == ["struct<station:string,date:string,relative_humidity:float>"]
+    (read,) = lines(text, "ReadSchema")
+    assert read == "struct<station:string,date:string,relative_humidity:float>"
     assert "Exchange" not in text
 
 

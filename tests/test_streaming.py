@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.operators import readings, rollup, snapshots
 from skyledger.plans import hourly, maintenance
-from skyledger.schemas import DAILY, RAW_DAYS, SNAPSHOTS
+from skyledger.schemas import DAILY, RAW_DAYS
 from skyledger.sources import catalog, tables
 from skyledger.sources.dataset import TABLES, read_table
 from skyledger.sources.folder_table import FolderTable
@@ -123,8 +123,8 @@ def test_fanout_stopped_between_its_two_writes(spark, at, deliver):
         (hourly, "archive_snapshots"),
     )
     hourly.archive_snapshots(spark, everything, at("at once"))
-    streamed, at_once = (tables.snapshot_archive(spark, at(x)).read() for x in ("archive", "at once"))
-    assert values(streamed, *SNAPSHOTS.names) == values(at_once, *SNAPSHOTS.names)
+    at_once = tables.snapshot_archive(spark, at("at once")).read()
+    assert values(tables.snapshot_archive(spark, at("archive")).read()) == values(at_once)
     assert values(spark.table(name).drop("id", "day")) == values(snapshots.flatten(everything))
 
 
