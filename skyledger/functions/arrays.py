@@ -55,18 +55,11 @@ def whole_number_sum(values: Column) -> Column:
 def most_frequent(texts: Column) -> Column:
     """The most frequent text. Null competes; a tie goes to the smallest text, null last."""
 
-    def state(text: Column, run: Column, best: Column, best_run: Column) -> Column:
-        return F.struct(
-            text.alias("text"), run.alias("run"), best.alias("best"), best_run.alias("best_run")
-        )
-
-    def extend(seen: Column, text: Column) -> Column:
-        run = F.when(text.eqNullSafe(seen["text"]), seen["run"] + 1).otherwise(1)
-        leads = (run > seen["best_run"]) | ((run == seen["best_run"]) & seen["best"].isNull())
-        return F.when(leads, state(text, run, text, run)).otherwise(
-            state(text, run, seen["best"], seen["best_run"])
-        )
-
-    nothing = F.lit(None).cast("string")
-    start = state(nothing, F.lit(0), nothing, F.lit(0))
-    return F.aggregate(F.sort_array(texts), start, extend, lambda seen: seen["best"])
+    def winner(values: Column) -> Column:
+        def standing(text: Column) -> Column:
+            others = F.coalesce(F.array_remove(values, text), F.array_compact(values))
+            return F.struct(F.array_size(others), text.isNull(), text.alias("text"))
+
+        return F.array_min(F.transform(F.array_distinct(values), standing))["text"]
+
+    return let(texts, winner)

@@ -118,6 +118,15 @@ def _summarize_day(text: Column, readings: Column, formulas: dict[str, Formula])
     return arrays.let((earliest - 1).cast("int"), summary)
 
 
+def _summarize_days(readings: Column, formulas: dict[str, Formula]) -> Column:
+    def summarize(text: Column) -> Column:
+        of_day = F.filter(readings, lambda reading: reading["date"] == text)
+        return arrays.let(of_day, lambda bound: _summarize_day(text, bound, formulas))
+
+    summaries = F.transform(F.array_distinct(readings["date"]), summarize)
+    return F.coalesce(F.filter(summaries, lambda summary: summary["date"].isNotNull()), F.array())
+
+
 def summarize_documents(documents: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Replace each document's readings by `days`, one summary per valid date text in them."""
     formulas = {name: FORMULAS[name] for name in measures}
@@ -127,17 +136,8 @@ def summarize_documents(documents: DataFrame, measures: Sequence[str] = MEASURES
         F.transform("observations.date", lambda _, index: index).alias("position"),
         *[F.col("observations")[field].alias(field) for field in fields],
     )
-    texts = F.filter(F.array_distinct("readings.date"), lambda text: parse_day(text).isNotNull())
-    days = F.transform(
-        texts,
-        lambda text: arrays.let(
-            F.filter("readings", lambda reading: reading["date"] == text),
-            lambda of_day: _summarize_day(text, of_day, formulas),
-        ),
-    )
-    zipped = frames.with_computed(documents, "readings", readings)
-    identity = [*DOCUMENT_KEY, *DOCUMENT_VERSION]
-    return zipped.select(*identity, F.coalesce(days, F.array()).alias("days"))
+    days = arrays.let(readings, lambda bound: _summarize_days(bound, formulas))
+    return documents.select(*DOCUMENT_KEY, *DOCUMENT_VERSION, days.alias("days"))
 
 
 def current_day_summaries(summaries: DataFrame) -> DataFrame:

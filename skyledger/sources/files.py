@@ -6,6 +6,7 @@ relative to a root folder, on any file system that Arrow can open.
 """
 
 import posixpath
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from typing import NamedTuple
@@ -102,9 +103,13 @@ def folder_of(path: Column) -> Column:
 def _write_file(folder: Folder, row: dict) -> Iterable[dict]:
     if row["content"] is not None:
         target = folder.locate(row["target"])
-        folder.filesystem.create_dir(posixpath.dirname(target))
-        with folder.filesystem.open_output_stream(target, compression=None) as stream:
+        parent = posixpath.dirname(target)
+        folder.filesystem.create_dir(parent)
+        # The file gets its name only when it is whole, so a task that dies leaves no half file.
+        unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}")
+        with folder.filesystem.open_output_stream(unfinished) as stream:
             stream.write(row["content"])
+        folder.filesystem.move(unfinished, target)
     return [row]
 
 
