@@ -26,17 +26,20 @@ def _observations(body: Column, element_type: str) -> Column:
 
 
 def _parse_whole(body: Column, value_type: str, seal_of: Callable[[Column], Column]) -> Column:
-    """A one-element array holding the parsed body; null unless it is exactly one JSON value.
+    """A one-element array holding the parsed body; null unless it is one value of that type.
 
     Spark stops parsing after the first value and ignores what follows. So the body is put in a
     list before a seal, its own hash, which is only reached if nothing else follows the value.
     """
     seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return let(
-        F.from_json(sealed, f"array<{value_type}>", STRICT_JSON),
-        lambda items: F.when(seal_of(F.get(items, 1)) == seal, F.slice(items, 1, 1)),
-    )
+    sealed = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
+
+    def if_whole(parsed: Column) -> Column:
+        is_whole = parsed["corrupt"].isNull() & (seal_of(F.get(parsed["items"], 1)) == seal)
+        return F.when(is_whole, F.slice(parsed["items"], 1, 1))
+
+    return let(F.from_json(sealed, f"items array<{value_type}>, corrupt string", options), if_whole)
 
 
 def count_good_readings(body: Column) -> Column:

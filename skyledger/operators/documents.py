@@ -53,17 +53,17 @@ def with_csv(documents: DataFrame) -> DataFrame:
     return converted.fillna(0, ["n_records", "n_filled"])
 
 
-def discover_fields(documents: DataFrame, document_key: str = "path") -> DataFrame:
-    """Count the values, documents and stations that have each field with each kind of value."""
+def discover_fields(documents: DataFrame) -> DataFrame:
+    """Count the values, `path`s and `station`s that have each field with each kind of value."""
     good = with_verdict(documents).where(is_accepted())
     readings = F.explode(bodies.readings_as_variants(F.col("body"))).alias("reading")
     values = (
-        good.select("station", document_key, readings)
-        .select("station", document_key, F.explode("reading").alias("field", "value"))
+        good.select("station", "path", readings)
+        .select("station", "path", F.explode("reading").alias("field", "value"))
         .withColumn("type_name", F.schema_of_variant("value"))
         .withColumn("kind", bodies.value_kind(F.col("value"), F.col("type_name")))
     )
-    per_document = values.groupBy("field", "kind", "station", document_key).count()
+    per_document = values.groupBy("field", "kind", "station", "path").count()
     per_station = per_document.groupBy("field", "kind", "station").agg(
         F.sum("count").alias("n_values"), F.count("*").alias("n_documents")
     )

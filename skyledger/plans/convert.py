@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import documents as document_operators
-from skyledger.sources import files, json_files, storage
+from skyledger.sources import files, json_files, outputs, storage
 
 LINE_END = "\r\n"
 
@@ -15,14 +15,14 @@ def quarantine(bodies: DataFrame, rejects_folder: str) -> DataFrame:
     judged = document_operators.with_verdict(bodies)
     # Good bodies are dropped before the checkpoint, so each body is parsed once and few are kept.
     verdicts = storage.checkpoint(judged.withColumn("body", F.when(~accepted, F.col("body"))))
-    verdicts.where(~accepted).hint("rebalance").write.parquet(rejects_folder, mode="overwrite")
+    outputs.set_aside(verdicts.where(~accepted), rejects_folder)
     return verdicts.drop("body")
 
 
 def converting(documents: DataFrame, target: str) -> DataFrame:
     """A report on each document. Computing it writes a good a/b.json to a/b.csv under `target`."""
     csv_path = F.concat(F.regexp_replace("path", r"\.json\z", ""), F.lit(".csv"))
-    outputs = document_operators.with_csv(documents).select(
+    results = document_operators.with_csv(documents).select(
         "path",
         "verdict",
         "header",
@@ -32,7 +32,7 @@ def converting(documents: DataFrame, target: str) -> DataFrame:
         F.concat(F.array_join("records", LINE_END), F.lit(LINE_END)).alias("content"),
     )
     storage.make_folder(documents.sparkSession, target)
-    return files.writing_files(outputs, target)
+    return files.writing_files(results, target)
 
 
 def convert_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -43,9 +43,11 @@ def convert_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     )
 
 
-def discover_fields(spark: SparkSession, source: str) -> DataFrame:
-    """Count the fields and kinds of value in a folder of JSON files, one subfolder per station."""
-    documents = json_files.read_documents(spark, source)
-    return document_operators.discover_fields(
-        documents.withColumn("station", files.folder_of(F.col("path")))
-    )
+def discover_fields(spark: SparkSession, source: str, station_pattern: str = "(.*)/") -> DataFrame:
+    """Count the fields and kinds of value in a folder of JSON files.
+
+    `station_pattern` captures a file's station from its relative path; by default its subfolder.
+    """
+    station = F.regexp_extract("path", station_pattern, 1)
+    documents = json_files.read_documents(spark, source).withColumn("station", station)
+    return document_operators.discover_fields(documents)

@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import cards, days
-from skyledger.sources import storage
+from skyledger.sources import outputs, storage
 
 CARDS_AT_ONCE = 6
 
 
+def _store(spark: SparkSession, results: dict[str, DataFrame], target: str) -> None:
+    @inheritable_thread_target(spark)
+    def store_card(name: str) -> None:
+        outputs.replace_parquet(results[name], storage.join(target, f"card={name}"))
+
+    with ThreadPoolExecutor(CARDS_AT_ONCE) as threads:
+        list(threads.map(store_card, results))
+
+
 def refresh_dashboard(
     spark: SparkSession, daily: DataFrame, target: str, today: datetime.date
 ) -> DataFrame:
@@ -21,16 +30,10 @@ def refresh_dashboard(
     All cards come from `daily`, which stands for the files that it found when it was read, so
     they see one state of the table. The cards of recent days share a single scan.
     """
-    recent = storage.checkpoint(days.since(daily, cards.past_month_start(today)))
-    results = {name: card(daily, today) for name, card in cards.HISTORY_CARDS.items()}
-    results |= {name: card(recent, today) for name, card in cards.RECENT_CARDS.items()}
-
-    @inheritable_thread_target(spark)
-    def store(name: str) -> None:
-        results[name].write.parquet(storage.join(target, f"card={name}"), mode="overwrite")
-
-    with ThreadPoolExecutor(CARDS_AT_ONCE) as threads:
-        list(threads.map(store, results))
+    with storage.staged(spark, days.since(daily, cards.past_month_start(today))) as recent:
+        results = {name: card(daily, today) for name, card in cards.HISTORY_CARDS.items()}
+        results |= {name: card(recent, today) for name, card in cards.RECENT_CARDS.items()}
+        _store(spark, results, target)
 
     stored = spark.read.schema("station string, card string").parquet(target)
     counts = stored.groupBy("card").agg(

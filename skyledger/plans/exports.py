@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import frames
 from skyledger.operators import days, extracts, lookup
-from skyledger.sources import formats, storage
+from skyledger.sources import formats, outputs, storage
 from skyledger.sources.csv_export import CsvExport
 
 
@@ -29,14 +29,13 @@ def export_typed_extract(
     spark: SparkSession, source: str, target: str, rejects_folder: str
 ) -> None:
     """Replace a typed Parquet extract by the good lines of a CSV one, keeping bad lines aside."""
-    for folder in (target, rejects_folder):
-        storage.require_apart(spark, source, folder)
+    storage.require_apart(spark, source, target)
     # A download is often one file that cannot be split, so its lines are spread before typing.
     lines = formats.read_downloaded_csv(spark, source).hint("rebalance")
     judged = storage.checkpoint(extracts.cast_strictly(lines))
     is_good = judged["bad_column"].isNull()
-    judged.where(~is_good).drop(*extracts.CELLS).write.parquet(rejects_folder, mode="overwrite")
-    judged.where(is_good).drop("bad_column", "cells").write.parquet(target, mode="overwrite")
+    outputs.set_aside(judged.where(~is_good).drop(*extracts.CELLS), rejects_folder)
+    outputs.replace_parquet(judged.where(is_good).drop("bad_column", "cells"), target)
 
 
 def answer_lookups(
@@ -46,5 +45,5 @@ def answer_lookups(
     replies = lookup.answer_requests(requests, daily).select(
         "request_id", "status", lookup.answer_object().alias("answer")
     )
-    replies.write.json(target, mode="overwrite", ignoreNullFields=False)
+    outputs.replace(spark, replies.write.format("json").option("ignoreNullFields", False), target)
     return spark.read.json(target, replies.schema).select("request_id", "status", "answer.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import clusters, forecasts, series
 from skyledger.operators import runs as run_operators
 from skyledger.schemas import FORECAST, SERIES, STATION_DAY
-from skyledger.sources import storage, tables
+from skyledger.sources import outputs, storage, tables
 
 
 def refresh_series(
@@ -26,7 +26,7 @@ def refresh_series(
 def fit_models(spark: SparkSession, daily: DataFrame, model_folder: str) -> DataFrame:
     """Train one model per station and store them all, for `score_models` to use later."""
     models = forecasts.fit_stations(daily)
-    models.write.parquet(model_folder, mode="overwrite")
+    outputs.replace_parquet(models, model_folder)
     return spark.read.schema(models.schema).parquet(model_folder)
 
 
@@ -61,5 +61,5 @@ def publish_runs(
 def cluster_climates(daily: DataFrame, target: str, k: int = clusters.CLUSTERS) -> DataFrame:
     """Group stations by climate, store the cluster centres at `target`, and return the members."""
     clustering = clusters.cluster_stations(daily, k)
-    clustering.centres.write.parquet(target, mode="overwrite")
+    outputs.replace_parquet(clustering.centres, target)
     return clustering.members

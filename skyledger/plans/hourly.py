@@ -8,7 +8,7 @@ from skyledger import frames
 from skyledger.operators import snapshots as snapshot_operators
 from skyledger.operators.snapshots import SNAPSHOT_VERSION, STATION_HOUR
 from skyledger.schemas import LONG, SNAPSHOTS, struct
-from skyledger.sources import formats, snapshot_table, storage, tables
+from skyledger.sources import formats, outputs, snapshot_table, storage, tables
 
 TABLE_NAME = "snapshots"
 # New rows are numbered in this many interleaved lanes, which share the work between tasks.
@@ -56,7 +56,7 @@ def load_snapshots(
 ) -> DataFrame:
     """Flatten snapshots to a new CSV backup, and load the table at `address` from that backup."""
     flat = snapshot_operators.flatten(snapshots)
-    backup = storage.new_folder(spark, backup_folder)
+    backup = outputs.new_run_folder(backup_folder)
     formats.write_csv(flat, backup)
     table = open_table(spark, address, name)
     load_flat_rows(table, formats.read_csv(spark, backup, flat.schema))

@@ -50,9 +50,16 @@ def fetch_range(
     raw_folder: str,
     start: datetime.date,
     end: datetime.date,
+    skip_landed: bool = False,
 ) -> DataFrame:
-    """Fetch and land every station's days from `start` to `end` inclusive, skipping failures."""
+    """Fetch and land every station's days from `start` to `end` inclusive, skipping failures.
+
+    With `skip_landed`, days that the raw folder holds are not asked for, which resumes a load.
+    """
     requests = _as_requests(gaps.station_days(stations, start, end))
+    if skip_landed:
+        landed = tables.raw_lines(spark, raw_folder).read_beside(requests).select(*DOCUMENT_KEY)
+        requests = storage.checkpoint(requests.subtract(landed))
     return land(spark, requests, provider.fetch(requests), raw_folder)
 
 

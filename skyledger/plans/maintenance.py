@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import days, quality, routing
-from skyledger.sources import files, parquet_files, storage, tables
+from skyledger.sources import files, outputs, parquet_files, storage, tables
 from skyledger.sources.parquet_files import SOURCE_FILE
 
 
-def _set_aside_undated(stored: DataFrame, rejects_folder: str) -> None:
-    days.undated(stored).hint("rebalance").write.parquet(rejects_folder, mode="overwrite")
-
-
 def load_daily_table(
     spark: SparkSession, stored: DataFrame, daily_table: str, rejects_folder: str
 ) -> None:
@@ -21,7 +17,7 @@ def load_daily_table(
     """
     table = tables.daily_table(spark, daily_table)
     if not table.is_loaded():
-        _set_aside_undated(stored, rejects_folder)
+        outputs.set_aside(days.undated(stored), rejects_folder)
         table.overwrite(days.dated(stored))
 
 
@@ -49,7 +45,7 @@ def compact_daily_table(
 
     `stored` may be the daily table itself.
     """
-    _set_aside_undated(stored, rejects_folder)
+    outputs.set_aside(days.undated(stored), rejects_folder)
     rows = quality.compact(stored)
     table = tables.monthly_table(spark, daily_table, rows.schema)
     table.replace_partitions(rows)
@@ -64,7 +60,7 @@ def partition_rows(
     Returns each file's route; see `routing.route_files`.
     """
     routes = storage.checkpoint(routing.route_files(listing, rows, key))
-    storage.write_folders(routing.with_folder(rows, routes, key), target)
+    outputs.replace_folders(routing.with_folder(rows, routes, key), target)
     return routes
 
 
@@ -89,5 +85,5 @@ def repair_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     listing = parquet_files.inventory(spark, source)
     rows = parquet_files.read_rows(spark, source, listing)
     placed = rows.withColumn("folder", files.folder_of(F.col(SOURCE_FILE)))
-    storage.write_folders(placed.drop(SOURCE_FILE), target)
+    outputs.replace_folders(placed.drop(SOURCE_FILE), target)
     return listing.select("path", "size_bytes", "date_type", "error")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import archives as archive_operators
 from skyledger.operators import rollup
 from skyledger.schemas import DAILY, LONG, STATION_DAY, TEXT
-from skyledger.sources import formats, storage, tables
+from skyledger.sources import formats, outputs, storage, tables
 
 
 def append_new_days(spark: SparkSession, documents: DataFrame, daily_table: str) -> DataFrame:
@@ -72,6 +72,6 @@ def split_archives(spark: SparkSession, archives: DataFrame, target: str) -> Dat
     """
     documents = archive_operators.split_into_days(archives)
     by_year = documents.withColumn("year", F.year("request_date")).hint("rebalance", "year")
-    writer = by_year.write.partitionBy("year").option("partitionOverwriteMode", "static")
-    writer.options(**formats.JSON_WRITE).json(target, mode="overwrite")
+    writer = by_year.write.format("json").options(**formats.JSON_WRITE).partitionBy("year")
+    outputs.replace(spark, writer, target)
     return spark.read.json(target, documents.schema).select(documents.columns)

@@ -25,8 +25,8 @@ _RECORDS = f"""(
 
 @contextmanager
 def _raw_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """A folder with each body as <response_id>.json, in one subfolder per station."""
-    path = F.format_string("%s/%d.json", F.md5("station"), "response_id")
+    """A folder with each body in a file named <station hash>_<response_id>.json."""
+    path = F.format_string("%1$.1s/%1$s_%2$d.json", F.md5("station"), "response_id")
     with storage.scratch_folder(spark) as folder:
         responses = read_table(spark, data_dir, "api_responses")
         json_files.write_documents(responses.withColumn("path", path), folder)
@@ -52,7 +52,7 @@ VALIDATE_ENVELOPE_SQL = f"""
 def discover_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and kinds of value that the readings hold, which reveals drift."""
     with _raw_files(spark, data_dir) as raw:
-        return storage.checkpoint(convert.discover_fields(spark, raw))
+        return storage.checkpoint(convert.discover_fields(spark, raw, station_pattern="(.*)_"))
 
 
 DISCOVER_JSON_FIELDS_SQL = f"""

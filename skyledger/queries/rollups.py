@@ -10,7 +10,7 @@ from skyledger.plans import rollups
 from skyledger.queries import sql
 from skyledger.queries.common import new_daily_table
 from skyledger.schemas import DAILY, STATION_DAY
-from skyledger.sources import storage, tables
+from skyledger.sources import formats, storage, tables
 from skyledger.sources.dataset import read_table, read_tables
 
 _HEADLINE_MEASURES = ("temperature", "gust", "total_precipitation")
@@ -41,7 +41,8 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw daily documents as JSON and roll that folder up into a new daily table."""
     table = tables.daily_table(spark, storage.new_folder(spark))
     with storage.scratch_folder(spark) as raw_folder:
-        tables.raw_documents(spark, raw_folder).append(read_table(spark, data_dir, "raw_days"))
+        documents = read_table(spark, data_dir, "raw_days")
+        documents.write.options(**formats.JSON_WRITE).json(raw_folder, mode="append")
         rollups.roll_up_raw_folder(spark, raw_folder, table.location)
     return table.read().select(DAILY.names)
 

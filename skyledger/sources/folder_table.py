@@ -1,6 +1,6 @@
 """A table kept as partition folders of plain files, with writes that are safe to repeat."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import frames
-from skyledger.sources import catalog, storage
+from skyledger.sources import catalog, outputs, storage
 
 PENDING = "_pending"
-REPLAYED = "_REPLAYED"
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+APPLIED = "_APPLIED"
 
 
 @dataclass(frozen=True)
@@ -20,7 +19,8 @@ class FolderTable:
     """A partitioned folder with one writer at a time.
 
     `partitions` derives each partition column from a row. Partitions are calendar periods or a
-    fixed number of buckets, so their names stay few however large the table grows.
+    fixed number of buckets, so their names stay few however large the table grows. `decode` may
+    add columns to what is read.
 
     The keyed writes read their input more than once; checkpoint it if it is costly.
     """
@@ -32,6 +32,7 @@ class FolderTable:
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    decode: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -39,19 +40,16 @@ class FolderTable:
 
     def is_loaded(self) -> bool:
         """Whether a write has run to its end, which an interrupted first load has not."""
-        return storage.exists(self.spark, storage.join(self.location, "_SUCCESS"))
+        return storage.exists(self.spark, storage.join(self.location, outputs.SUCCESS))
 
     def read(self) -> DataFrame:
         """The rows stored now, with the partition columns; none if the folder is absent."""
-        if not self.exists():
-            return frames.empty(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).options(**self.read_options)
-        return reader.schema(self.schema).load(self.location)
+        return self._load([self.location])
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions in which `rows` would fall, for the writer."""
+        """For the writer: the stored rows of the partitions in which `rows` would fall."""
         self.recover()
-        return self._read_folders(self._folders_of(rows))
+        return self._read_folders(self._folders_of(rows) if self.exists() else ())
 
     def declare(self, name: str) -> None:
         """Declare the table in the catalog if it is absent, and register its partitions."""
@@ -61,7 +59,7 @@ class FolderTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(self._spread(rows), "static").mode("overwrite").save(self.location)
+        outputs.replace(self.spark, self._writer(self._rebalanced(rows)), self.location)
 
     def overwrite_partition(self, folder: str, rows: DataFrame) -> None:
         """Replace one partition, such as `date=2025-03-30`, even by no rows."""
@@ -79,7 +77,7 @@ class FolderTable:
     def append(self, rows: DataFrame) -> None:
         """Add all rows, whatever is stored."""
         self.recover()
-        self._writer(self._spread(rows)).mode("append").save(self.location)
+        self._writer(self._rebalanced(rows)).save(self.location, mode="append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. No file is rewritten."""
@@ -106,12 +104,12 @@ class FolderTable:
         held = self._read_folders(touched).select(*keys).distinct()
         replaced = storage.checkpoint(held.join(outdated.distinct(), list(keys), "left_semi"))
         stale = self._folders_of(replaced)
-        rows = self._conform(rows)
+        rows, in_stale = self._conform(rows), self._folder().isin(sorted(stale))
         if stale:
             kept = frames.join_lookup(self._read_folders(stale), replaced, keys, "left_anti")
-            self._rewrite(self._conform(kept).union(rows.where(self._in(stale))), stale)
+            self._rewrite(self._conform(kept).union(rows.where(in_stale)), may_empty=stale)
         if touched - stale:
-            self.append(rows.where(~self._in(stale)))
+            self.append(rows.where(~in_stale))
         return replaced
 
     def upsert_newer(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
@@ -128,43 +126,43 @@ class FolderTable:
         pending = storage.join(self.location, PENDING)
         for name in storage.names_in(self.spark, pending):
             copy = storage.join(pending, name)
-            complete = storage.exists(self.spark, storage.join(copy, "_SUCCESS"))
-            if complete and not storage.exists(self.spark, storage.join(copy, REPLAYED)):
-                self._swap_in(self._read_copy(copy))
-                storage.make_folder(self.spark, storage.join(copy, REPLAYED))
+            if storage.exists(self.spark, storage.join(copy, outputs.SUCCESS)):
+                self._apply(copy)
 
     def _rewrite(self, rows: DataFrame, may_empty: set[str] | None = None) -> None:
         # Spark drops each old partition just before it moves the new one in. A full copy of the
         # new rows is kept until that is over, so that a stop in between loses nothing.
         with storage.scratch_folder(self.spark, storage.join(self.location, PENDING)) as copy:
-            self._spread(rows).write.options(**_MARK_SUCCESS).parquet(copy, mode="append")
-            new_rows = self._read_copy(copy)
-            self._swap_in(new_rows)
+            writer = self._rebalanced(rows).write.options(**outputs.MARK_SUCCESS)
+            writer.parquet(copy, mode="append")
+            new_rows = self._apply(copy)
             if may_empty:
                 for emptied in may_empty - self._folders_of(new_rows):
                     self._overwrite_folder(emptied, new_rows.limit(0))
 
     def _overwrite_folder(self, folder: str, rows: DataFrame) -> None:
         columns = [name for name in self.schema.names if name not in self.partitions]
-        writer = rows.select(columns).hint("rebalance").write.format(self.file_format)
-        target = storage.join(self.location, folder)
-        writer.options(**self.write_options).mode("overwrite").save(target)
-
-    def _read_copy(self, copy: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(copy)
+        writer = rows.select(columns).hint("rebalance").write.options(**self.write_options)
+        writer.save(storage.join(self.location, folder), self.file_format, mode="overwrite")
+
+    def _apply(self, copy: str) -> DataFrame:
+        """Swap a complete copy in, and change its marker so that it is never applied again."""
+        rows = self.spark.read.schema(self.schema).parquet(copy)
+        self._swap_in(rows)
+        storage.rename(self.spark, storage.join(copy, outputs.SUCCESS), storage.join(copy, APPLIED))
+        return rows
 
     def _swap_in(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").save(self.location)
+        self._writer(rows).save(self.location, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str = "dynamic") -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).partitionBy(*self.partitions)
-        options = {**self.write_options, **_MARK_SUCCESS, "partitionOverwriteMode": overwrite_mode}
-        return writer.options(**options)
+        return writer.options(**self.write_options, **outputs.MARK_SUCCESS)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(self.partitions)).select(self.schema.names)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         return self._conform(rows).hint("rebalance", *self.partitions)
 
@@ -174,10 +172,14 @@ class FolderTable:
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         folders = rows.withColumns(dict(self.partitions)).select(self._folder()).distinct()
-        return {folder for (folder,) in folders.collect()}
-
-    def _in(self, folders: Collection[str]) -> Column:
-        return self._folder().isin(sorted(folders))
+        return {folder for (folder,) in folders.collect() if folder}
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        return self.read().where(self._in(folders))
+        return self._load([storage.join(self.location, folder) for folder in sorted(folders)])
+
+    def _load(self, locations: list[str]) -> DataFrame:
+        present = [location for location in locations if storage.exists(self.spark, location)]
+        if not present:
+            return self.decode(frames.empty(self.spark, self.schema))
+        reader = self.spark.read.options(**self.read_options, basePath=self.location)
+        return self.decode(reader.load(present, self.file_format, self.schema))

@@ -12,16 +12,22 @@ CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# An empty cell is always null. Naming another text as null keeps a quoted "" from being one too.
-CSV_READ = {**CSV_WRITE, "multiLine": "true", "nullValue": "\N{SYMBOL FOR NULL}"}
+CSV_READ = {
+    **CSV_WRITE,
+    "multiLine": "true",
+    # Unless this is named, the parser takes NUL for it and drops any NUL next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    # An empty cell is always null. Naming another text as null keeps a quoted "" from being one.
+    "nullValue": "\N{SYMBOL FOR NULL}" * 8,
+}
 
 JSON_WRITE = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 JSON_READ = STRICT_JSON
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder by the rows as CSV files with headers."""
-    rows.write.options(**CSV_WRITE).csv(folder, mode="overwrite")
+    """Add the rows to the folder as CSV files with headers."""
+    rows.write.options(**CSV_WRITE).csv(folder, mode="append")
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

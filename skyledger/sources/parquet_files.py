@@ -137,7 +137,7 @@ def read_rows(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame:
 
 
 def read_with_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Read what `storage.write_folders` wrote, with each row's relative `folder`."""
+    """Read what `outputs.replace_folders` wrote, with each row's relative `folder`."""
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(root)
     # Next to many tiny files, Spark packs the large ones into few tasks. So it scans them apart.
     is_tiny = F.col("_metadata.file_size") < TINY_FILE_BYTES

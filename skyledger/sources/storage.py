@@ -5,10 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 join = posixpath.join
 
@@ -96,19 +94,9 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
     filesystem.delete(path, True)
 
 
-def write_folders(rows: DataFrame, root: str) -> None:
-    """Replace `root` by the rows as Snappy Parquet, each in the relative `folder` that it names.
-
-    Spark only writes folders named column=value, so they get their real names afterwards.
-    """
-    spark = rows.sparkSession
-    tagged = rows.withColumn("folder", F.concat(F.lit("/"), "folder")).hint("rebalance", "folder")
-    writer = tagged.write.partitionBy("folder").option("partitionOverwriteMode", "static")
-    writer.parquet(root, mode="overwrite", compression="snappy")
-    prefix = "folder=%2F"
-    for name in [name for name in names_in(spark, root) if name.startswith(prefix)]:
-        if name != prefix:
-            rename(spark, join(root, name), join(root, unquote(name.removeprefix(prefix))))
-            continue
-        for file_name in names_in(spark, join(root, name)):
-            rename(spark, join(root, name, file_name), join(root, file_name))
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a scratch Parquet table read by `spark`, for the length of the block."""
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(folder, mode="append")
+        yield spark.read.schema(rows.schema).parquet(folder)

@@ -74,17 +74,16 @@ def raw_documents(spark: SparkSession, location: str) -> FolderTable:
     return FolderTable(spark, location, schemas.RAW_DAYS_JSON, _as_given("request_date"), **_JSON)
 
 
-class _RawLines(FolderTable):
-    def read(self) -> DataFrame:
-        identity = struct(doc_id=LONG, station=TEXT, landed_at=TIMESTAMP)
-        lines = frames.with_computed(super().read(), "identity", F.from_json("document", identity))
-        return lines.select("identity.*", "request_date", "document")
+def _with_identity(lines: DataFrame) -> DataFrame:
+    identity = F.from_json("document", struct(doc_id=LONG, station=TEXT, landed_at=TIMESTAMP))
+    return frames.with_computed(lines, "identity", identity).select("identity.*", *lines.columns)
 
 
 def raw_lines(spark: SparkSession, location: str) -> FolderTable:
     """The raw folder with each `document` as text, so that a rewrite keeps undeclared fields."""
     schema = struct(document=TEXT, request_date=DATE)
-    return _RawLines(spark, location, schema, _as_given("request_date"), "text")
+    partitions = _as_given("request_date")
+    return FolderTable(spark, location, schema, partitions, "text", decode=_with_identity)
 
 
 def read_raw_documents(spark: SparkSession, location: str, name: str | None = None) -> DataFrame:

@@ -52,9 +52,8 @@ def _publish(
     def handle(changed: DataFrame, _: int) -> None:
         # Passing through files updates the state once, and gives the write to the caller's
         # session, since a stateful stream's own has adaptive execution switched off.
-        with storage.scratch_folder(table.spark) as scratch:
-            changed.write.parquet(scratch, mode="append")
-            table.upsert(table.spark.read.schema(totals.schema).parquet(scratch), keys)
+        with storage.staged(table.spark, changed) as rows:
+            table.upsert(rows, keys)
 
     return runner.start(totals, handle, checkpoint_folder, interval)
 

@@ -1,11 +1,13 @@
 """The files that exports, conversions and lookups write. Bad inputs are made up for the tests."""
 
 import csv
+import itertools
 import json
 from pathlib import Path
 
 from skyledger.plans import convert, exports
 from skyledger.schemas import LOOKUP_REQUESTS, MEASURES, RESPONSES
+from skyledger.sources import formats
 from skyledger.sources.csv_export import CsvExport
 from skyledger.sources.dataset import read_table
 from tests.builders import day, frame, response, stored, stored_row, values
@@ -17,6 +19,20 @@ def csv_files(folder):
     return sorted(Path(folder).rglob("*.csv"))
 
 
+def test_any_text_survives_csv(spark, at):
+    pieces = ["a", " ", ",", '"', "\\", "\r", "\n", "\t", "\0", "#", "'", "é", "\x85", "\ufeff"]
+    texts = ["".join(some) for n in range(4) for some in itertools.product(pieces, repeat=n)]
+    rows = stored(spark, *[stored_row(None, text, uv=text, temperature=1) for text in texts])
+
+    pairs = rows.select("station", "date", "uv")
+    formats.write_csv(pairs, at("plain"))
+    assert values(formats.read_csv(spark, at("plain"), pairs.schema)) == values(pairs)
+
+    exports.export_csv(spark, rows, at("export"), TODAY)
+    exported = values(CsvExport(spark, at("export")).read(), "station", "uv")
+    assert sorted(exported) == sorted((text, text.strip(" \t\r\n")) for text in texts)
+
+
 def test_text_is_quoted_and_numbers_are_bare(spark, at):
     row = stored_row("2025-03-30", " A", temperature=-6, forecast_desc=' a "b"\n', dew_point=1.5)
     exports.export_csv(spark, stored(spark, row), at("export"), TODAY)

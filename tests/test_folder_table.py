@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.schemas import SERIES, STATION_DAY
-from skyledger.sources import storage, tables
+from skyledger.sources import outputs, storage, tables
 from skyledger.sources.folder_table import FolderTable
 from tests.builders import day, frame, values
 
@@ -80,6 +80,19 @@ def test_a_stop_during_the_swap_loses_nothing(table, points, monkeypatch):
     assert temperatures(table) == [1, 8, 3, 4]
 
 
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path, points):
+    (tmp_path / "notes.txt").write_text("")
+    with pytest.raises(FileExistsError):
+        tables.monthly_table(spark, str(tmp_path), SERIES).overwrite(points())
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_rows_set_aside_by_earlier_runs_stay(spark, at, points):
+    outputs.set_aside(points(on20250101=1), at("rejects"))
+    outputs.set_aside(points(), at("rejects"))
+    assert spark.read.parquet(at("rejects")).count() == 1
+
+
 def test_scratch_is_removed_without_touching_its_parent(spark, tmp_path):
     (tmp_path / "keep").write_text("")
     with storage.scratch_folder(spark, str(tmp_path)) as scratch:

@@ -48,6 +48,15 @@ def test_a_refetch_replaces_only_its_station_and_a_failure_nothing(spark, at):
     assert set(Path(at("raw")).glob("*/part-*")) == files
 
 
+def test_a_resumed_load_asks_only_for_days_that_have_not_landed(spark, at):
+    network = stations(spark, "A"), recorded(spark, response(1, "20250329", body(1)))
+    for _ in range(2):
+        span = day("20250329"), day("20250330")
+        report = ingest.fetch_range(spark, *network, at("raw"), *span, skip_landed=True)
+    assert values(report, "request_date", "outcome") == [(day("20250330"), "failed")]
+    assert len(landed(at("raw"))) == 1
+
+
 def test_a_bad_date_is_refused_and_a_backwards_range_asks_nothing(spark, at):
     network = stations(spark, "A"), recorded(spark, response(1, "20250330", body(1)))
     with pytest.raises(ValueError):
