@@ -38,9 +38,11 @@ def converting(documents: DataFrame, target: str) -> DataFrame:
 def convert_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Convert every good JSON file of a folder to a CSV file of its name, and report on all."""
     documents = json_files.read_documents(spark, source)
-    return storage.checkpoint(
-        converting(documents.union(json_files.empty_documents(spark, source)), target)
-    )
+    empty = json_files.empty_documents(spark, source)
+    report = storage.checkpoint(converting(documents.union(empty), target))
+    rejected = report.where(~document_operators.is_accepted())
+    outputs.record_failures(rejected.select("path", "verdict"), target)
+    return report
 
 
 def discover_fields(spark: SparkSession, source: str, station_pattern: str = "(.*)/") -> DataFrame:

@@ -10,7 +10,7 @@ from skyledger.functions.dates import parse_compact_day
 from skyledger.operators import gaps, responses
 from skyledger.plans import rollups
 from skyledger.schemas import DOCUMENT_KEY, DOCUMENT_VERSION
-from skyledger.sources import files, json_files, storage, tables
+from skyledger.sources import files, json_files, outputs, storage, tables
 from skyledger.sources.provider import Provider
 
 
@@ -24,7 +24,8 @@ def land(
     """Land each request's latest usable answer, and report every request's `outcome`.
 
     A document replaces only an older one of its station and day, so neither a failure nor a
-    repeated run changes what has landed. The report's columns are those of `responses.outcomes`.
+    repeated run changes what has landed. The report's columns are those of `responses.outcomes`,
+    and its failed requests are also recorded in the raw folder.
     """
     outcomes = storage.checkpoint(responses.outcomes(answers))
     documents = outcomes.where(responses.is_usable()).withColumnsRenamed(
@@ -33,7 +34,10 @@ def land(
     tables.raw_lines(spark, raw_folder).upsert_newer(documents, DOCUMENT_KEY, DOCUMENT_VERSION)
     report = requests.join(outcomes.drop("document"), list(DOCUMENT_KEY), "left")
     outcome = F.when(responses.is_usable(), "landed").otherwise("failed")
-    return report.withColumn("outcome", outcome).fillna(0, ["n_responses", "n_readings"])
+    report = report.withColumn("outcome", outcome).fillna(0, ["n_responses", "n_readings"])
+    failed = report.where(F.col("outcome") == "failed")
+    outputs.record_failures(failed.select(*DOCUMENT_KEY, "n_responses", "last_status"), raw_folder)
+    return report
 
 
 def landed_documents(spark: SparkSession, raw_folder: str, report: DataFrame) -> DataFrame:

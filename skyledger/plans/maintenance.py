@@ -61,6 +61,7 @@ def partition_rows(
     """
     routes = storage.checkpoint(routing.route_files(listing, rows, key))
     outputs.replace_folders(routing.with_folder(rows, routes, key), target)
+    outputs.record_failures(routes.where(F.col("route") == "error").select("path"), target)
     return routes
 
 
@@ -86,4 +87,5 @@ def repair_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     rows = parquet_files.read_rows(spark, source, listing)
     placed = rows.withColumn("folder", files.folder_of(F.col(SOURCE_FILE)))
     outputs.replace_folders(placed.drop(SOURCE_FILE), target)
+    outputs.record_failures(listing.select("path", "error").dropna(), target)
     return listing.select("path", "size_bytes", "date_type", "error")

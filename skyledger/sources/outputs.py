@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.sources import storage
 
+FAILURES = "_reports/failures"
 SUCCESS = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -55,3 +56,8 @@ def new_run_folder(parent: str) -> str:
 def set_aside(rows: DataFrame, rejects_folder: str) -> None:
     """Keep rejected rows as Parquet in a new run folder."""
     rows.hint("rebalance").write.parquet(new_run_folder(rejects_folder))
+
+
+def record_failures(failures: DataFrame, output_folder: str) -> None:
+    """Keep the list of what a run had to skip inside its output, where readers do not look."""
+    set_aside(failures, storage.join(output_folder, FAILURES))

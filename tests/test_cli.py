@@ -1,12 +1,71 @@
 """The command line."""
 
 import os
+import shlex
 
 import pytest
 
 from skyledger import cli
+from skyledger.sources import formats
+from skyledger.sources.dataset import TABLES, read_table
 from tests.builders import stored, stored_row, values
 
+# One lake's life. Later commands read what earlier ones wrote.
+SCRIPT = """
+create-table --stored {daily_weather} --daily-table {daily} --rejects-folder {new} --name lake
+fetch-day --stations {stations} --provider {api_responses} --raw-folder {raw} --day 20250329
+fetch-range --stations {stations} --provider {api_responses} --raw-folder {raw} \
+    --start 20250101 --end 20250329 --skip-landed
+daily-rollup --raw-folder {raw} --daily-table {daily}
+upsert-days --documents {raw} --daily-table {daily}
+compact --stored {daily} --daily-table {daily} --rejects-folder {new}
+sql --daily-table {daily} --name lake --sql "SELECT * FROM lake"
+missing-dates --stations {stations} --daily {daily} --start 20250101 --today 20250330
+missing-runs --daily {daily} --today 20250330
+audit --stations {stations} --daily {daily}
+reconcile --documents {raw} --daily {daily}
+corrected-rollup --documents {raw}
+monthly-summary --daily {daily}
+cluster-climates --daily {daily} --target {new} --k 2
+impute --daily {daily} --start 20250101 --today 20250330
+lookup --requests {lookup_requests} --daily {daily} --target {new}
+export-csv --daily {daily} --target {lake}/export --today 20250330
+export-extract --source {lake}/export --target {new}/good --rejects-folder {new}/bad
+refresh-series --daily {daily} --series-folder {new} --today 20250330
+fit-models --daily {daily} --model-folder {lake}/models
+score-models --daily {daily} --model-folder {lake}/models
+publish-runs --runs {forecast_runs} --forecast-folder {lake}/forecast --name lake_forecast
+forecast --daily {daily} --forecast-folder {lake}/forecast --today 20250330
+forecast-accuracy --forecasts {lake}/forecast --daily {daily}
+latest-forecast --forecasts {lake}/forecast --today 20250330
+validate --bodies {api_responses} --rejects-folder {new}
+rebuild-timeline --documents {raw} --archives {lake}/raw_months --daily-table {new}
+hour-coverage --stations {stations} --snapshots {polls} --first 20250329 --last 20250330
+stream-distinct-readings --arriving-documents {raw} --target {new} --checkpoint-folder {state}
+stream-condition-counts --arriving-rows {daily} --target {new} --checkpoint-folder {state}
+query --name today_temp_gauge --data-dir {data}
+"""
+
+
+def test_commands_work_on_each_others_output(spark, tmp_path):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    places = {name: os.path.join(data, f"{name}.parquet") for name in TABLES}
+    places |= {"data": data, "lake": tmp_path, "polls": tmp_path / "hourly_snapshots"}
+    places |= {"raw": tmp_path / "raw", "daily": tmp_path / "daily"}
+    for name in ("raw_months", "hourly_snapshots"):
+        writer = read_table(spark, data, name).write.options(**formats.JSON_WRITE)
+        writer.json(str(tmp_path / name))
+
+    for command, *options in map(shlex.split, SCRIPT.strip().splitlines()):
+        own = {name: tmp_path / command / name for name in ("new", "state", "result")}
+        filled = [option.format(**places, **own) for option in options]
+        cli.main([command, *filled, "--output", str(own["result"])])
+        if not command.startswith("export"):
+            written = own["new"] if command.startswith("stream") else own["result"]
+            assert not spark.read.parquet(str(written)).isEmpty(), command
+    extract = spark.read.parquet(str(tmp_path / "export-extract/new/good"))
+    assert extract.count() == spark.table("lake").count()
+
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_command_explains_itself(command, capsys):
@@ -21,19 +80,6 @@ def test_a_bad_date_is_refused(capsys):
     assert "20250230" in capsys.readouterr().err
 
 
-def test_from_fetching_to_sql(spark, at, sample_dir):
-    stations, recording = (
-        os.path.join(sample_dir, f"{name}.parquet") for name in ("stations", "api_responses")
-    )
-    raw, daily = ["--raw-folder", at("raw")], ["--daily-table", at("daily")]
-    network = ["--stations", stations, "--provider", recording]
-    cli.main(["fetch-day", *network, *raw, "--day", "20250330"])
-    cli.main(["daily-rollup", *raw, *daily])
-    question = "SELECT DISTINCT CAST(date AS STRING) FROM fetched"
-    cli.main(["sql", *daily, "--name", "fetched", "--sql", question, "--output", at("answer")])
-    assert values(spark.read.parquet(at("answer"))) == [("2025-03-30",)]
-
-
 def test_rows_without_a_station_column_get_the_given_station(spark, at):
     stored(spark, stored_row("20250328")).drop("station", "file_id").write.parquet(at("single"))
     options = ["--daily", at("single"), "--station", "HOME", "--today", "20250330"]
@@ -41,6 +87,6 @@ def test_rows_without_a_station_column_get_the_given_station(spark, at):
     assert values(spark.read.parquet(at("runs")), "station", "n_days") == [("HOME", 2)]
 
 
-def test_a_named_query_is_previewed(spark, sample_dir, capsys):
+def test_a_result_without_an_output_location_is_previewed(spark, sample_dir, capsys):
     cli.main(["query", "--name", "today_temp_gauge", "--data-dir", sample_dir])
     assert "adjusted_temp" in capsys.readouterr().out

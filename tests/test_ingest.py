@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.plans import forecasting, ingest, maintenance, refresh
 from skyledger.schemas import RESPONSES
-from skyledger.sources import tables
+from skyledger.sources import outputs, tables
 from skyledger.sources.provider import HttpProvider, RecordedProvider, http_get
 from tests.builders import day, frame, response, stations, stored, stored_row, values
 
@@ -38,6 +38,8 @@ def test_a_refetch_replaces_only_its_station_and_a_failure_nothing(spark, at):
         ("B", "failed", 1),
         ("C", "failed", 0),
     ]
+    failures = spark.read.parquet(at(f"raw/{outputs.FAILURES}"))
+    assert values(failures, "station", "last_status") == [("B", 200), ("C", None), ("C", None)]
     first, second = landed(at("raw"))
     assert first["observations"] == [{"temp": 3, "x": 1, "date": "20250330"}]
     assert second["observations"] == [{"temp": 2, "x": 1, "date": "20250330"}]
