@@ -57,13 +57,13 @@ def test_commands_work_on_each_others_output(spark, tmp_path):
         writer.json(str(tmp_path / name))
 
     for command, *options in map(shlex.split, SCRIPT.strip().splitlines()):
-        own = {name: tmp_path / command / name for name in ("new", "state", "result")}
+        own = {name: tmp_path / "own" / command / name for name in ("new", "state", "result")}
         filled = [option.format(**places, **own) for option in options]
         cli.main([command, *filled, "--output", str(own["result"])])
         if not command.startswith("export"):
             written = own["new"] if command.startswith("stream") else own["result"]
             assert not spark.read.parquet(str(written)).isEmpty(), command
-    extract = spark.read.parquet(str(tmp_path / "export-extract/new/good"))
+    extract = spark.read.parquet(str(tmp_path / "own/export-extract/new/good"))
     assert extract.count() == spark.table("lake").count()
 
 
