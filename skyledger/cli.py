@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger import clock, queries
 from skyledger.operators import climate, forecasts, gaps, quality, readings, runs, snapshots
 from skyledger.plans import (
+    climates,
     convert,
     dashboard,
     exports,
@@ -72,7 +73,7 @@ COMMANDS: dict[str, Callable] = {
     "lookup": exports.answer_lookups,
     "dashboard": dashboard.refresh_dashboard,
     "monthly-summary": climate.monthly_summary,
-    "cluster-climates": forecasting.cluster_climates,
+    "cluster-climates": climates.cluster_climates,
     "refresh-series": forecasting.refresh_series,
     "fit-models": forecasting.fit_models,
     "score-models": forecasting.score_models,

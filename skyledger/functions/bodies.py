@@ -14,11 +14,14 @@ from skyledger.functions.cells import is_blank, strip
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Group 1 runs up to the next number outside strings that a parser might spell differently
-# (one with a fraction or an exponent, or minus zero), and group 2 is that number.
-_NEXT_FRACTION = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)([0-9-][0-9.eE+-]*+)'
-)
+_TEXT_FIELDS = "map<string, string>"
+
+# Each pattern continues from its last match, and group 1 is all that lies before its next target.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The target is a string that is a value, not a field name.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+# The target, group 2, is a number that a parser might respell: any but a plain integer.
+_NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING}|(?!-0)-?[0-9]++(?![.eE]))*+)([0-9-][0-9.eE+-]*+)'
 
 
 def _observations(body: Column, element_type: str) -> Column:
@@ -84,27 +87,24 @@ def judge_body(body: Column) -> Column:
     )
 
 
-def readings_as_variants(body: Column) -> Column:
-    """Each reading as a map from field name to variant."""
-    return _observations(body, "map<string, variant>")
+def readings_with_blank_strings(body: Column) -> Column:
+    """Each reading as a map from field name to JSON text, in which every string is emptied.
+
+    So a string cannot pass for the number or the list that it spells.
+    """
+    return _observations(F.regexp_replace(body, _NEXT_STRING_VALUE, '$1""'), _TEXT_FIELDS)
 
 
-def value_kind(value: Column, type_name: Column) -> Column:
-    """Name the kind of a variant, given its `schema_of_variant`. 10.0 is a whole number."""
-    number = value.try_cast("double")
-    whole = (
-        (type_name == "BIGINT")
-        | type_name.endswith(",0)")
-        | ((type_name == "DOUBLE") & (number == F.rint(number)))
-    )
+def value_kind(text: Column) -> Column:
+    """Name the kind of a value of `readings_with_blank_strings`. 10.0 is a whole number."""
     return (
-        F.when(type_name.isNull() | (type_name == "VOID"), "null")
-        .when(type_name == "STRING", "string")
-        .when(type_name == "BOOLEAN", "boolean")
-        .when(type_name.startswith("ARRAY"), "list")
-        .when(type_name.startswith("OBJECT"), "object")
-        .when(whole, "whole")
-        .otherwise("fraction")
+        F.when(text.isNull(), "null")
+        .when(text == "", "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("["), "list")
+        .when(text.startswith("{"), "object")
+        .when(text.contains(".") & (text.try_cast("double") % 1 != 0), "fraction")
+        .otherwise("whole")
     )
 
 
@@ -114,7 +114,6 @@ def readings_as_text(body: Column) -> Column:
     Strings are decoded and numbers keep their spelling: 1.10 and 1e2 are quoted before parsing
     so that they do not come back as 1.1 and 100.0. Lists and objects become compact JSON.
     """
-    as_text = "map<string, string>"
 
     def is_nested(text: Column) -> Column:
         return text.startswith("{") | text.startswith("[")
@@ -126,10 +125,11 @@ def readings_as_text(body: Column) -> Column:
 
     def finish(readings: Column) -> Column:
         has_nested = F.exists(readings, lambda reading: F.exists(F.map_values(reading), is_nested))
-        mended = F.zip_with(readings, _observations(body, as_text), unquote_nested)
+        mended = F.zip_with(readings, _observations(body, _TEXT_FIELDS), unquote_nested)
         return F.when(has_nested, mended).otherwise(readings)
 
-    return let(_observations(F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"'), as_text), finish)
+    quoted = F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')
+    return let(_observations(quoted, _TEXT_FIELDS), finish)
 
 
 def _members(json_object: Column) -> Column:

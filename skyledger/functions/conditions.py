@@ -16,12 +16,12 @@ FAIR = "Fair"
 
 # The icon shown after each label on the summary cards.
 ICONS = {
-    "Stormy": "\N{THUNDER CLOUD AND RAIN}",
-    "Snowy": "\N{SNOWFLAKE}\N{VARIATION SELECTOR-16}",
-    "Rainy": "\N{CLOUD WITH RAIN}",
-    "Windy": "\N{DASH SYMBOL}",
-    "Cloudy": "\N{CLOUD}\N{VARIATION SELECTOR-16}",
-    "Fair": "\N{BLACK SUN WITH RAYS}\N{VARIATION SELECTOR-16}",
+    "Stormy": "⛈",
+    "Snowy": "❄️",
+    "Rainy": "🌧",
+    "Windy": "💨",
+    "Cloudy": "☁️",
+    "Fair": "☀️",
 }
 
 

@@ -82,9 +82,10 @@ def historical_rollup(archives: DataFrame) -> DataFrame:
     A day that is listed twice gives two rows. Besides the measures, rows carry `n_readings`,
     `archive_id` and `day_position`.
     """
-    return day_lists(archives).select(
-        "station",
-        parse_day(F.get("readings", 0)["date"]).alias("date"),
+    first_day = parse_day(F.get("readings", 0)["date"])
+    lists = frames.with_computed(day_lists(archives), "date", first_day)
+    return lists.select(
+        *STATION_DAY,
         *[_as_stored(measure).alias(measure) for measure in MEASURES],
         F.array_size("readings").cast("bigint").alias("n_readings"),
         *LIST_VERSION,

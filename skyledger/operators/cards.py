@@ -130,6 +130,20 @@ def condition_counts(daily: DataFrame, since: datetime.date | None = None) -> Da
     )
 
 
+def condition_totals(daily: DataFrame, today: datetime.date) -> DataFrame:
+    """The three condition cards side by side, from a table or from a stream."""
+    rows = daily.select(
+        "station",
+        condition_label(F.col("forecast_desc")).alias("forecast"),
+        days.day_of(daily).alias("day"),
+    )
+    return rows.groupBy("station", "forecast").agg(
+        F.count("*").alias("all_time"),
+        F.count_if(F.col("day") >= past_month_start(today)).alias("past_month"),
+        F.count_if(F.col("day") >= past_week_start(today)).alias("past_week"),
+    )
+
+
 def humidity_vs_pressure(daily: DataFrame) -> DataFrame:
     """Scatter points, without the zeros that stand for unknown values."""
     known = daily.where((F.col("relative_humidity") > 0) & (F.col("pressure") > 0))

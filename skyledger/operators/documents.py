@@ -56,12 +56,11 @@ def with_csv(documents: DataFrame) -> DataFrame:
 def discover_fields(documents: DataFrame) -> DataFrame:
     """Count the values, `path`s and `station`s that have each field with each kind of value."""
     good = with_verdict(documents).where(is_accepted())
-    readings = F.explode(bodies.readings_as_variants(F.col("body"))).alias("reading")
+    readings = F.explode(bodies.readings_with_blank_strings(F.col("body"))).alias("reading")
     values = (
         good.select("station", "path", readings)
         .select("station", "path", F.explode("reading").alias("field", "value"))
-        .withColumn("type_name", F.schema_of_variant("value"))
-        .withColumn("kind", bodies.value_kind(F.col("value"), F.col("type_name")))
+        .withColumn("kind", bodies.value_kind(F.col("value")))
     )
     per_document = values.groupBy("field", "kind", "station", "path").count()
     per_station = per_document.groupBy("field", "kind", "station").agg(

@@ -10,7 +10,7 @@ LINE_END = "\r\n"
 
 
 def quarantine(bodies: DataFrame, rejects_folder: str) -> DataFrame:
-    """Judge every document, keep the rejected ones aside unchanged, and return the verdicts."""
+    """Check every document, keep the rejected ones aside unchanged, and return the verdicts."""
     accepted = document_operators.is_accepted()
     judged = document_operators.with_verdict(bodies)
     # Good bodies are dropped before the checkpoint, so each body is parsed once and few are kept.

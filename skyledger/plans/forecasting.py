@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import clusters, forecasts, series
+from skyledger.operators import forecasts, series
 from skyledger.operators import runs as run_operators
 from skyledger.schemas import FORECAST, SERIES, STATION_DAY
 from skyledger.sources import outputs, storage, tables
@@ -56,10 +56,3 @@ def publish_runs(
     table.upsert(storage.checkpoint(run_operators.final_runs(runs)), run_operators.RUN_KEY)
     table.declare(name)
     return spark.table(name).select(FORECAST.names)
-
-
-def cluster_climates(daily: DataFrame, target: str, k: int = clusters.CLUSTERS) -> DataFrame:
-    """Group stations by climate, store the cluster centres at `target`, and return the members."""
-    clustering = clusters.cluster_stations(daily, k)
-    outputs.replace_parquet(clustering.centres, target)
-    return clustering.members

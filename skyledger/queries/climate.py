@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import climate, scatter
-from skyledger.plans import forecasting
+from skyledger.plans import climates
 from skyledger.queries import sql
 from skyledger.sources import storage
 from skyledger.sources.dataset import read_table
@@ -112,7 +112,7 @@ def yearly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into five climates, whose centres are stored."""
     daily = read_table(spark, data_dir, "daily_weather")
-    return forecasting.cluster_climates(daily, storage.new_folder(spark))
+    return climates.cluster_climates(daily, storage.new_folder(spark))
 
 
 def scatter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

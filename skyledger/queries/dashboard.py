@@ -23,8 +23,8 @@ def _summary_sql(rows: str) -> str:
         SELECT * REPLACE (CASE
             WHEN kind = 'Stormy' THEN 'Stormy ⛈'
             WHEN kind = 'Snowy' THEN 'Snowy ❄️'
-            WHEN kind = 'Rainy' THEN 'Rainy \U0001f327'
-            WHEN kind = 'Windy' THEN 'Windy \U0001f4a8'
+            WHEN kind = 'Rainy' THEN 'Rainy 🌧'
+            WHEN kind = 'Windy' THEN 'Windy 💨'
             WHEN kind = 'Cloudy' THEN 'Cloudy ☁️'
             WHEN upper(kind) LIKE '%FAIR%' THEN 'Fair ☀️'
             ELSE kind END AS forecast_desc)

@@ -25,8 +25,9 @@ _RECORDS = f"""(
 
 @contextmanager
 def _raw_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """A folder with each body in a file named <station hash>_<response_id>.json."""
-    path = F.format_string("%1$.1s/%1$s_%2$d.json", F.md5("station"), "response_id")
+    """A folder with each body as <station hash>_<response_id>.json, in one of 16 subfolders."""
+    station = F.md5("station")
+    path = F.format_string("%s/%s_%d.json", station.substr(1, 1), station, "response_id")
     with storage.scratch_folder(spark) as folder:
         responses = read_table(spark, data_dir, "api_responses")
         json_files.write_documents(responses.withColumn("path", path), folder)

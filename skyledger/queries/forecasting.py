@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import forecasts, model, runs, series
 from skyledger.plans import forecasting, refresh
 from skyledger.queries import sql
-from skyledger.queries.common import TODAY, YEAR_START, new_daily_table
-from skyledger.queries.ingest import network
+from skyledger.queries.common import TODAY, YEAR_START, network, new_daily_table
 from skyledger.sources import catalog, storage, tables
 from skyledger.sources.dataset import read_table
 

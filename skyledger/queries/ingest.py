@@ -9,15 +9,14 @@ from skyledger import frames
 from skyledger.operators import days, gaps, responses
 from skyledger.plans import ingest
 from skyledger.queries import sql
-from skyledger.queries.common import TODAY, YEAR_START, new_daily_table
+from skyledger.queries.common import TODAY, YEAR_START, network, new_daily_table
 from skyledger.schemas import DOCUMENT_KEY, STATION_DAY
 from skyledger.sources import storage, tables
 from skyledger.sources.dataset import read_table, read_tables
-from skyledger.sources.provider import RecordedProvider
 
 HISTORY_START = datetime.date(2024, 1, 1)
 
-LANDED_READINGS = f"""(
+_LANDED_READINGS = f"""(
     SELECT station, request_date, position, response_id,
         trunc({sql.json_number("r", "valid_time_gmt")})::BIGINT AS valid_time_gmt,
         {sql.json_number("r", "temp")} AS temp, {sql.json_number("r", "gust")} AS gust,
@@ -29,12 +28,6 @@ LANDED_READINGS = f"""(
         FROM {sql.LATEST_USABLE}))"""
 
 
-def network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedProvider]:
-    """The dataset's stations, and the provider that replays its responses."""
-    provider = RecordedProvider(read_table(spark, data_dir, "api_responses"))
-    return read_table(spark, data_dir, "stations"), provider
-
-
 def fetch_and_land_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and land today for every station, and report on each."""
     raw = tables.raw_documents(spark, storage.new_folder(spark))
@@ -76,7 +69,7 @@ def fetch_and_land_history(spark: SparkSession, data_dir: str) -> DataFrame:
 FETCH_AND_LAND_HISTORY_SQL = f"""
     SELECT station, request_date, position, response_id, strftime(request_date, '%Y%m%d') AS date,
         valid_time_gmt, temp, wx_phrase
-    FROM {LANDED_READINGS} WHERE request_date BETWEEN '2024-01-01' AND '2025-03-30'"""
+    FROM {_LANDED_READINGS} WHERE request_date BETWEEN '2024-01-01' AND '2025-03-30'"""
 
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +134,8 @@ BACKFILL_MISSING_SQL = f"""
             max(coalesce(gust, 0))::FLOAT AS gust,
             {sql.two_places("sum(coalesce(precip_total, 0)::FLOAT)")} AS total_precipitation,
             first(wx_phrase ORDER BY valid_time_gmt NULLS LAST, position) AS forecast_desc
-        FROM {LANDED_READINGS} GROUP BY station, request_date, response_id) USING (station, date)"""
+        FROM {_LANDED_READINGS} GROUP BY station, request_date, response_id)
+    USING (station, date)"""
 
 
 def backfill_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,18 @@ SETTINGS = {
     # Adaptive execution splits the join and write partitions that a busy station overfills.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Old months and raw answers are tiny files. At the default of 4 MB each, they fill most tasks
+    # and leave the large files to a few.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streams keep state for every station, which may not fit in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # Streams checkpoint every batch; let Spark drop checkpoints that nothing points to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A dashboard refresh or a stream's batch generates more classes than the default 100, and
+    # would compile and warm them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,6 +31,22 @@ SETTINGS = {
 }
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def _size_shuffles_for_one_machine(spark: SparkSession) -> None:
+    """One partition per core, even for little data, unless the user chose otherwise."""
+    sizes = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    for name, value in sizes.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def build_session(
     app_name: str = "skyledger",
     master: str | None = None,
@@ -32,4 +54,16 @@ def build_session(
 ) -> SparkSession:
     """Return a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_on_one_machine(spark):
+        _size_shuffles_for_one_machine(spark)
+    return spark
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some SQL settings. `spark` itself does not change."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -6,10 +6,12 @@ Documents are read as text, in `path` and `body`, so no schema is declared or in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import with_settings
 from skyledger.sources import files, storage
 
 SUFFIX = ".json"
 _OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": f"*{SUFFIX}"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _documents(texts: DataFrame, root: str, *file_facts: str) -> DataFrame:
@@ -31,9 +33,12 @@ def read_documents(spark: SparkSession, root: str, *file_facts: str) -> DataFram
 
 def watch_documents(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
     """A stream of the non-empty files as they appear. Each must appear whole."""
-    reader = spark.readStream.format("text").options(**_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    # Spark would look a batch's files up with one task per file, which outlasts reading them.
+    cores = str(spark.sparkContext.defaultParallelism)
+    session = with_settings(spark, {_LISTING_TASKS: cores})
     # By default a file much older than the newest one is ignored, however late it was copied in.
-    return _documents(reader.option("maxFileAge", "36500d").load(root), root)
+    options = {**_OPTIONS, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return _documents(session.readStream.format("text").options(**options).load(root), root)
 
 
 def write_documents(documents: DataFrame, root: str) -> None:

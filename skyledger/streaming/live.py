@@ -3,11 +3,9 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.conditions import condition_label
-from skyledger.operators import cards, days, snapshots
+from skyledger.operators import cards, snapshots
 from skyledger.schemas import DOUBLE, INT, LONG, TEXT, struct
 from skyledger.sources import storage, tables
 from skyledger.sources.folder_table import FolderTable
@@ -28,20 +26,6 @@ CURRENT_CONDITIONS = struct(
 )
 
 
-def condition_totals(daily: DataFrame, today: datetime.date) -> DataFrame:
-    """The three condition cards side by side, from a table or from a stream."""
-    rows = daily.select(
-        "station",
-        condition_label(F.col("forecast_desc")).alias("forecast"),
-        days.day_of(daily).alias("day"),
-    )
-    return rows.groupBy("station", "forecast").agg(
-        F.count("*").alias("all_time"),
-        F.count_if(F.col("day") >= cards.past_month_start(today)).alias("past_month"),
-        F.count_if(F.col("day") >= cards.past_week_start(today)).alias("past_week"),
-    )
-
-
 def _publish(
     totals: DataFrame,
     table: FolderTable,
@@ -68,11 +52,12 @@ def stream_condition_counts(
 ) -> StreamingQuery:
     """Keep the condition counts live as daily rows are appended.
 
-    The past week and month end on `today`, so each day's stream takes its own checkpoint folder.
+    The past week and month move with `today`, so a stream started on a new day counts afresh.
     """
-    totals = condition_totals(arriving_rows, today)
+    totals = cards.condition_totals(arriving_rows, today)
     table = tables.station_table(spark, target, CONDITION_COUNTS)
-    return _publish(totals, table, ["station", "forecast"], checkpoint_folder, interval)
+    state = storage.join(checkpoint_folder, today.isoformat())
+    return _publish(totals, table, ["station", "forecast"], state, interval)
 
 
 def stream_current_conditions(

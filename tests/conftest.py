@@ -31,7 +31,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def network_dir():
-    """A network that is large enough to judge estimates by."""
+    """A network that is large enough to measure estimates on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

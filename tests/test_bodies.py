@@ -5,6 +5,7 @@ The bodies are made up for these tests: random documents, most of them then corr
 
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -83,6 +84,19 @@ def test_verdicts(answers):
         assert row.verdict == expected_verdict(row.body), row.body
 
 
+def test_discovered_fields(answers):
+    names = {type(None): "null", bool: "boolean", str: "string", list: "list", dict: "object"}
+    expected = Counter(
+        (field, names.get(type(value)) or ("fraction" if value % 1 else "whole"))
+        for row in answers.collect()
+        if expected_verdict(row.body) == "ok"
+        for reading in json.loads(row.body)["observations"]
+        for field, value in reading.items()
+    )
+    found = documents.discover_fields(answers.withColumnRenamed("response_id", "path")).collect()
+    assert {(row.field, row.kind): row.n_values for row in found} == expected
+
+
 def cell(value):
     if not isinstance(value, str):
         value = "" if value is None else json.dumps(value, separators=",:", ensure_ascii=False)

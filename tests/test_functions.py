@@ -109,6 +109,11 @@ def test_the_first_keyword_in_order_of_precedence_labels_a_phrase(check):
     check(conditions.condition_with_icon, with_icons)
 
 
+def test_icons_have_their_exact_code_points():
+    points = [" ".join(f"{ord(sign):X}" for sign in icon) for icon in conditions.ICONS.values()]
+    assert points == ["26C8", "2744 FE0F", "1F327", "1F4A8", "2601 FE0F", "2600 FE0F"]
+
+
 def test_number_cells(check):
     check(cells.parse_integer, [(" +7 ", 7), ("12.0", None), ("2147483648", None), ("7\n", None)])
     check(cells.parse_decimal, [(".5", 0.5), ("1e2", 100.0), ("41F", None), ("1e400", None)])
@@ -154,9 +159,11 @@ def test_values_keep_their_spelling_as_text(check):
 def test_kinds_of_value(check):
     kinds = {"10": "whole", "10.0": "whole", "1e2": "whole", "1e-2": "fraction", "0.5": "fraction"}
     kinds |= {'"1"': "string", "true": "boolean", "[]": "list", "{}": "object", "null": "null"}
+    kinds |= {'"[\\":"': "string", '{"a": 1, "a": 2}': "object", "1.5e30": "whole"}
 
     def kind(text):
-        return bodies.value_kind(F.parse_json(text), F.schema_of_variant(F.parse_json(text)))
+        body = F.concat(F.lit('{"observations": [{"w": "a", "x" : '), text, F.lit("}]}"))
+        return bodies.value_kind(bodies.readings_with_blank_strings(body)[0]["x"])
 
     check(kind, list(kinds.items()))
 

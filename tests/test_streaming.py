@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skyledger.operators import readings, rollup, snapshots
+from skyledger.operators import cards, readings, rollup, snapshots
 from skyledger.plans import hourly, maintenance
 from skyledger.schemas import DAILY, RAW_DAYS
 from skyledger.sources import catalog, tables
@@ -101,7 +101,7 @@ def test_condition_counts(spark, at, deliver):
         (FolderTable, "upsert"),
     )
     table = tables.station_table(spark, at("live"), live.CONDITION_COUNTS).read().drop("bucket")
-    assert values(table) == values(live.condition_totals(everything, TODAY))
+    assert values(table) == values(cards.condition_totals(everything, TODAY))
 
 
 def test_current_conditions(spark, at, deliver):
