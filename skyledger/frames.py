@@ -1,5 +1,6 @@
 """DataFrame idioms shared by all jobs. Each stays even when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,9 +46,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
-    """Deal small rows out to all cores, before a step that makes much work of each."""
+    """Deal small rows out evenly to all cores, before a step that makes much work of each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, at_least), *keys)
+    return rows.repartition(cores * math.ceil(at_least / cores), *keys)
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -31,15 +31,12 @@ def converting(documents: DataFrame, target: str) -> DataFrame:
         F.when(document_operators.is_accepted(), csv_path).alias("target"),
         F.concat(F.array_join("records", LINE_END), F.lit(LINE_END)).alias("content"),
     )
-    storage.make_folder(documents.sparkSession, target)
     return files.writing_files(results, target)
 
 
 def convert_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Convert every good JSON file of a folder to a CSV file of its name, and report on all."""
-    documents = json_files.read_documents(spark, source)
-    empty = json_files.empty_documents(spark, source)
-    report = storage.checkpoint(converting(documents.union(empty), target))
+    report = storage.checkpoint(converting(json_files.read_documents(spark, source), target))
     rejected = report.where(~document_operators.is_accepted())
     outputs.record_failures(rejected.select("path", "verdict"), target)
     return report

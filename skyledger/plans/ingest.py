@@ -86,12 +86,12 @@ def import_files(
 
     They belong to `station` or, without it, to the station that their subfolder is named after.
     """
-    saved = json_files.read_documents(spark, source, "file_modification_time")
+    saved = json_files.read_documents(spark, source)
     answers = saved.select(
         F.xxhash64("path").alias("response_id"),
         (files.folder_of(F.col("path")) if station is None else F.lit(station)).alias("station"),
         parse_compact_day(F.regexp_extract("path", r"([0-9]{8})\.json$", 1)).alias("request_date"),
-        F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("modified_at").alias("fetched_at"),
         F.lit(responses.HTTP_OK).alias("status"),
         "body",
     ).dropna(subset="request_date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.cells import csv_records
 from skyledger.plans import convert
 from skyledger.queries import sql
-from skyledger.sources import json_files, storage
+from skyledger.sources import files, json_files, storage
 from skyledger.sources.dataset import read_table
 from skyledger.streaming import convert as streaming_convert
 
@@ -34,8 +34,8 @@ def _raw_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield folder
 
 
-def _response_id(path: str) -> Column:
-    return F.regexp_extract(path, r"(-?[0-9]+)\.[a-z]+$", 1).cast("bigint").alias("response_id")
+def _response_id() -> Column:
+    return F.regexp_extract("path", r"(-?[0-9]+)\.[a-z]+$", 1).cast("bigint").alias("response_id")
 
 
 def validate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +74,9 @@ def json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     processed = storage.join(storage.new_folder(spark), "processed")
     with _raw_files(spark, data_dir) as raw:
         convert.convert_folder(spark, raw, processed)
-    written = spark.read.text(processed, wholetext=True, recursiveFileLookup=True)
-    records = F.posexplode(csv_records(F.col("value"))).alias("line_no", "line")
-    contents = written.select(_response_id("_metadata.file_name"), "value")
-    return contents.select("response_id", records)
+    written = files.read_texts(spark, processed, ".csv").select(_response_id(), "body")
+    records = F.posexplode(csv_records(F.col("body"))).alias("line_no", "line")
+    return written.select("response_id", records)
 
 
 JSON_TO_CSV_SQL = f"""
@@ -99,7 +98,7 @@ def stream_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         stream.awaitTermination()
     reported = streaming_convert.report_table(spark, report).read()
     return reported.select(
-        _response_id("path"),
+        _response_id(),
         (F.col("verdict") == "ok").alias("converted"),
         "header",
         "n_records",

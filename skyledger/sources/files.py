@@ -1,8 +1,9 @@
 """Work on individual files from inside tasks.
 
-Spark's own readers pass over empty files, and its writers choose their own file names. Jobs
-that must account for every file, or name their outputs, use these helpers. Paths in frames are
-relative to a root folder, on any file system that Arrow can open.
+Spark's own readers pass over empty files and spend milliseconds opening each of the others, and
+its writers choose their own file names. Jobs that must account for every one of very many small
+files, or name their outputs, use these helpers. Paths in frames are relative to a root folder,
+on any file system that Arrow can open.
 """
 
 import posixpath
@@ -20,11 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger import frames
-from skyledger.schemas import LONG, TEXT, struct
+from skyledger.schemas import LONG, TEXT, TIMESTAMP, struct
 from skyledger.sources import storage
 
-LISTING = struct(path=TEXT, size_bytes=LONG)
-ROWS_PER_BATCH = 4096
+LISTING = struct(path=TEXT, size_bytes=LONG, modified_at=TIMESTAMP)
+TEXTS = struct(path=TEXT, modified_at=TIMESTAMP, body=TEXT)
+BYTES_PER_TASK = 32 * 2**20
+FILES_PER_BATCH = 256
 
 
 class Folder(NamedTuple):
@@ -56,23 +59,27 @@ def map_rows(
         folder = Folder.open(location)
         given = (row for batch in batches for row in batch.to_pylist())
         results = (result for row in given for result in work(folder, row))
-        for some in batched(results, ROWS_PER_BATCH):
+        for some in batched(results, FILES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
 def _entries(folder: Folder, path: str, recursive: bool) -> Iterator[dict]:
+    """The visible files under a path; unless `recursive`, also its folders, which have no size."""
     selector = fs.FileSelector(folder.locate(path), recursive=recursive)
     for entry in folder.filesystem.get_file_info(selector):
         relative = entry.path.removeprefix(folder.root).lstrip("/")
-        hidden = any(name.startswith(("_", ".")) for name in relative.split("/"))
-        if not hidden and (entry.is_file or not recursive):
-            yield {"path": relative, "size_bytes": entry.size if entry.is_file else None}
+        if any(name.startswith(("_", ".")) for name in relative.split("/")):
+            continue
+        if entry.is_file:
+            yield {"path": relative, "size_bytes": entry.size, "modified_at": entry.mtime}
+        elif not recursive:
+            yield {"path": relative}
 
 
 def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    """The `path` and `size_bytes` of the files at any depth whose names end in `suffix`.
+    """A `LISTING`, taken now, of the files at any depth whose names end in `suffix`.
 
     Subfolders are listed in parallel. As in Spark, names that start with _ or . are hidden.
     """
@@ -83,24 +90,27 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     start = spark.range(1, numPartitions=1)
     top = map_rows(start, root, lambda folder, _: _entries(folder, "", False), LISTING)
     found = map_rows(frames.spread(top, "path"), root, descend, LISTING)
-    return found.where(F.col("path").endswith(suffix))
+    return storage.checkpoint(found.where(F.col("path").endswith(suffix)))
 
 
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """For a frame that Spark reads from `root`, the relative path of each row's file."""
-    prefix = storage.qualified(spark, root).split(":", 1)[1] + "/"
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    location = F.when(uri.contains("%"), decoded).otherwise(uri)
-    return F.substr(location, F.instr(location, prefix) + len(prefix))
+def tasks_for(listing: DataFrame) -> int:
+    """How many tasks it takes to give none more than `BYTES_PER_TASK` of the listed files."""
+    return (listing.agg(F.sum("size_bytes")).first()[0] or 0) // BYTES_PER_TASK + 1
 
 
-def folder_of(path: Column) -> Column:
-    """A relative path without its file name; empty for a file in the root."""
-    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
+def _read_text(folder: Folder, listed: dict) -> list[dict]:
+    with folder.filesystem.open_input_file(folder.locate(listed["path"])) as file:
+        return [listed | {"body": file.read().decode("utf-8", errors="replace")}]
 
 
-def _write_file(folder: Folder, row: dict) -> Iterable[dict]:
+def read_texts(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """The whole `body` of every file that `list_files` finds."""
+    listing = list_files(spark, root, suffix)
+    shares = frames.spread(listing, "path", at_least=tasks_for(listing))
+    return map_rows(shares, root, _read_text, TEXTS)
+
+
+def _write_file(folder: Folder, row: dict) -> list[dict]:
     if row["content"] is not None:
         target = folder.locate(row["target"])
         parent = posixpath.dirname(target)
@@ -118,5 +128,20 @@ def writing_files(rows: DataFrame, root: str) -> DataFrame:
 
     A repeated task writes the same names again, so nothing is doubled.
     """
+    storage.make_folder(rows.sparkSession, root)
     files = rows.withColumn("content", F.col("content").cast("binary"))
     return map_rows(files, root, _write_file, rows.drop("content").schema)
+
+
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """For a frame that Spark reads from `root`, the relative path of each row's file."""
+    prefix = storage.qualified(spark, root).split(":", 1)[1] + "/"
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    location = F.when(uri.contains("%"), decoded).otherwise(uri)
+    return F.substr(location, F.instr(location, prefix) + len(prefix))
+
+
+def folder_of(path: Column) -> Column:
+    """A relative path without its file name; empty for a file in the root."""
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)

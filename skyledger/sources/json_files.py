@@ -7,44 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import with_settings
-from skyledger.sources import files, storage
+from skyledger.sources import files
 
 SUFFIX = ".json"
-_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": f"*{SUFFIX}"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_WATCH_OPTIONS = {
+    "wholetext": "true",
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": f"*{SUFFIX}",
+    # By default a file much older than the newest one is ignored, however late it was copied in.
+    "maxFileAge": "36500d",
+}
 
 
-def _documents(texts: DataFrame, root: str, *file_facts: str) -> DataFrame:
-    path = files.relative_path(texts.sparkSession, root)
-    facts = [f"_metadata.{name}" for name in file_facts]
-    return texts.select(path.alias("path"), F.col("value").alias("body"), *facts)
-
-
-def empty_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The files of no bytes, for which Spark's readers give no row."""
-    listing = files.list_files(spark, root, SUFFIX)
-    return listing.where(F.col("size_bytes") == 0).select("path", F.lit("").alias("body"))
+def read_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file at any depth, with the time that it was `modified_at`."""
+    return files.read_texts(spark, root, SUFFIX)
 
 
-def read_documents(spark: SparkSession, root: str, *file_facts: str) -> DataFrame:
-    """One row per non-empty file at any depth, with any named fields of Spark's file metadata."""
-    return _documents(spark.read.format("text").options(**_OPTIONS).load(root), root, *file_facts)
+def write_documents(documents: DataFrame, root: str) -> None:
+    """Write each `body` to its `path`. A null body makes an empty file."""
+    contents = documents.select(
+        F.col("path").alias("target"), F.coalesce("body", F.lit("")).alias("content")
+    )
+    files.writing_files(contents, root).write.save(format="noop", mode="append")
 
 
 def watch_documents(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
     """A stream of the non-empty files as they appear. Each must appear whole."""
     # Spark would look a batch's files up with one task per file, which outlasts reading them.
-    cores = str(spark.sparkContext.defaultParallelism)
-    session = with_settings(spark, {_LISTING_TASKS: cores})
-    # By default a file much older than the newest one is ignored, however late it was copied in.
-    options = {**_OPTIONS, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _documents(session.readStream.format("text").options(**options).load(root), root)
+    session = with_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+    reader = session.readStream.options(**_WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    path = files.relative_path(spark, root)
+    return reader.load(root, "text").select(path.alias("path"), F.col("value").alias("body"))
 
 
-def write_documents(documents: DataFrame, root: str) -> None:
-    """Write each `body` to its `path`. A null body makes an empty file."""
-    storage.make_folder(documents.sparkSession, root)
-    contents = documents.select(
-        F.col("path").alias("target"), F.coalesce("body", F.lit("")).alias("content")
-    )
-    files.writing_files(contents, root).write.save(format="noop", mode="append")
+def empty_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The files of no bytes, for which `watch_documents` gives no row."""
+    listing = files.list_files(spark, root, SUFFIX)
+    return listing.where(F.col("size_bytes") == 0).select("path", F.lit("").alias("body"))

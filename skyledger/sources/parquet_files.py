@@ -19,7 +19,7 @@ from skyledger.schemas import INT, LONG, TEXT, struct
 from skyledger.sources import files, storage
 
 SOURCE_FILE = "source_file"
-BYTES_PER_TASK = 32 * 2**20
+ROWS_PER_BATCH = 10_000
 TINY_FILE_BYTES = 2**20
 MAX_SCHEMAS = 1000
 
@@ -67,10 +67,9 @@ def _find_damage(folder: files.Folder, group: dict) -> list[dict]:
 
 def _row_groups(footers: DataFrame) -> DataFrame:
     readable = footers.where(F.col("error").isNull() & (F.col("n_groups") > 0))
-    total_bytes = readable.agg(F.sum("size_bytes")).first()[0] or 0
     numbers = F.sequence(F.lit(0), F.col("n_groups") - 1)
     groups = readable.select("path", F.explode(numbers).alias("group"))
-    return frames.spread(groups, "path", "group", at_least=total_bytes // BYTES_PER_TASK)
+    return frames.spread(groups, "path", "group", at_least=files.tasks_for(readable))
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +130,7 @@ def read_rows(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame:
         for batch in batches:
             for group in batch.to_pylist():
                 table = _conform(_read_group(folder, group), group["path"], arrow_schema)
-                yield from table.to_batches(files.ROWS_PER_BATCH)
+                yield from table.to_batches(ROWS_PER_BATCH)
 
     return _row_groups(listed).mapInArrow(read, schema)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from skyledger.operators import clusters, outliers, quality, scatter
-from skyledger.plans import forecasting
+from skyledger.plans import climates
 from skyledger.queries import climate, maintenance, sql
 from skyledger.sources.dataset import read_table
 from tests.builders import stored, stored_row, values
@@ -83,7 +83,7 @@ def test_every_station_is_nearest_to_the_mean_of_its_own_cluster(spark, at, netw
             GROUP BY station HAVING count(*) = 12""")
     )
     daily = read_table(spark, network_dir, "daily_weather")
-    members = forecasting.cluster_climates(daily, at("centres")).toPandas()
+    members = climates.cluster_climates(daily, at("centres")).toPandas()
     assert sorted(members.station) == sorted(profiles)
     points = np.array([profiles[station] for station in members.station])
     centres = np.array([points[members.cluster == number].mean(axis=0) for number in range(5)])
