@@ -14,6 +14,16 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """Void the size estimate of rows that are generated from a far smaller input.
+
+    Spark takes them for as small as that input, and would broadcast them and whatever comes of
+    them. Without an estimate, it does so only after it has measured them.
+    """
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

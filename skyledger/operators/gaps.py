@@ -15,7 +15,7 @@ def station_days(stations: DataFrame, first: datetime.date, last: datetime.date)
     """One row per station and day from `first` to `last` inclusive; none if `first` is later."""
     calendar = days_between(F.lit(first), F.lit(last))
     codes = frames.spread(stations.select("station"), "station")
-    return codes.withColumn("date", F.explode(calendar))
+    return frames.of_unknown_size(codes.withColumn("date", F.explode(calendar)))
 
 
 def missing_days(

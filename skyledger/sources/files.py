@@ -90,7 +90,7 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     start = spark.range(1, numPartitions=1)
     top = map_rows(start, root, lambda folder, _: _entries(folder, "", False), LISTING)
     found = map_rows(frames.spread(top, "path"), root, descend, LISTING)
-    return storage.checkpoint(found.where(F.col("path").endswith(suffix)))
+    return storage.checkpoint(frames.of_unknown_size(found.where(F.col("path").endswith(suffix))))
 
 
 def tasks_for(listing: DataFrame) -> int:

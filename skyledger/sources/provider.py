@@ -45,9 +45,7 @@ class RecordedProvider:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Every recorded answer to the requests."""
-        # Requests are generated from the stations, so Spark underrates them and would broadcast.
-        wanted = requests.select(*DOCUMENT_KEY).hint("merge")
-        return frames.join_lookup(self.recorded, wanted, DOCUMENT_KEY, "left_semi")
+        return frames.join_lookup(self.recorded, requests, DOCUMENT_KEY, "left_semi")
 
     def fetch_until_usable(self, requests: DataFrame) -> DataFrame:
         """A recording already holds each repeat's answer, so all repeats take a single pass."""

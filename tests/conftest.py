@@ -15,7 +15,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        # With tables this small, most time goes to listing jobs, compiling and describing plans.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "5",
     }
     session = build_session("skyledger tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import frames
-from skyledger.operators import archives, cards, days, rollup
+from skyledger.operators import archives, cards, days, gaps, rollup
 from skyledger.queries import dashboard
-from skyledger.sources import tables
+from skyledger.sources import files, storage, tables
 from skyledger.sources.dataset import read_table
 from tests.builders import day, stored, stored_row
 
@@ -70,6 +70,14 @@ def test_copies_of_a_day_are_dropped_before_the_shuffle(spark, sample_dir, plan)
     assert "row_number(), 1, Partial" in text
 
 
+def test_generated_rows_are_not_broadcast_on_the_estimate_of_their_source(spark, sample_dir, plan):
+    stations = read_table(spark, sample_dir, "stations")
+    requests = gaps.station_days(stations, day("20240101"), day("20250330"))
+    texts = files.read_texts(spark, sample_dir, ".json")
+    for rows in (storage.checkpoint(requests), texts):
+        assert "Broadcast" not in plan(rows.join(rows.distinct(), rows.columns))
+
+
 @pytest.fixture
 def crowded(spark):
     """Rows of which half share one key, in a session that treats kilobytes as large."""
