@@ -15,6 +15,9 @@ from skyledger import frames
 from skyledger.functions.dates import parse_day
 from skyledger.schemas import MEASURES, STATION_DAY, TEXT
 
+# Days 1 to 28 of any month: most rows can be passed over as dated without being parsed.
+PLAINLY_REAL_DAY = r"\A[12][0-9]{3}(-?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|1[0-9]|2[0-8])\z"
+
 
 def has_text_dates(rows: DataFrame) -> bool:
     """Whether `date` is still text."""
@@ -35,6 +38,8 @@ def dated(rows: DataFrame) -> DataFrame:
 
 def undated(rows: DataFrame) -> DataFrame:
     """The rows that `dated` leaves out, unchanged."""
+    if has_text_dates(rows):
+        rows = rows.where(F.isnull("date") | ~F.col("date").rlike(PLAINLY_REAL_DAY))
     return frames.with_computed(rows, "_day", day_of(rows)).where(F.isnull("_day")).drop("_day")
 
 
