@@ -18,6 +18,12 @@ def _as_requests(station_days: DataFrame) -> DataFrame:
     return station_days.withColumnRenamed("date", "request_date")
 
 
+def _report(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    answered = requests.join(outcomes.drop("document"), list(DOCUMENT_KEY), "left")
+    outcome = F.when(responses.is_usable(), "landed").otherwise("failed")
+    return answered.withColumn("outcome", outcome).fillna(0, ["n_responses", "n_readings"])
+
+
 def land(
     spark: SparkSession, requests: DataFrame, answers: DataFrame, raw_folder: str
 ) -> DataFrame:
@@ -27,14 +33,12 @@ def land(
     repeated run changes what has landed. The report's columns are those of `responses.outcomes`,
     and its failed requests are also recorded in the raw folder.
     """
-    outcomes = storage.checkpoint(responses.outcomes(answers))
-    documents = outcomes.where(responses.is_usable()).withColumnsRenamed(
-        {"response_id": "doc_id", "fetched_at": "landed_at"}
-    )
-    tables.raw_lines(spark, raw_folder).upsert_newer(documents, DOCUMENT_KEY, DOCUMENT_VERSION)
-    report = requests.join(outcomes.drop("document"), list(DOCUMENT_KEY), "left")
-    outcome = F.when(responses.is_usable(), "landed").otherwise("failed")
-    report = report.withColumn("outcome", outcome).fillna(0, ["n_responses", "n_readings"])
+    with storage.staged(spark, responses.outcomes(answers)) as outcomes:
+        documents = outcomes.where(responses.is_usable()).withColumnsRenamed(
+            {"response_id": "doc_id", "fetched_at": "landed_at"}
+        )
+        tables.raw_lines(spark, raw_folder).upsert_newer(documents, DOCUMENT_KEY, DOCUMENT_VERSION)
+        report = storage.checkpoint(_report(requests, outcomes))
     failed = report.where(F.col("outcome") == "failed")
     outputs.record_failures(failed.select(*DOCUMENT_KEY, "n_responses", "last_status"), raw_folder)
     return report
