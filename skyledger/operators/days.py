@@ -7,6 +7,9 @@ row groups and partitions.
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,10 @@ from skyledger.schemas import MEASURES, STATION_DAY, TEXT
 
 # Days 1 to 28 of any month: most rows can be passed over as dated without being parsed.
 PLAINLY_REAL_DAY = r"\A[12][0-9]{3}(-?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|1[0-9]|2[0-8])\z"
+# A scan is given at most this many ranges of days. More are joined, and a few more rows read.
+PUSHED_SPANS = 6
+
+Span = tuple[datetime.date, datetime.date]
 
 
 def has_text_dates(rows: DataFrame) -> bool:
@@ -43,8 +50,12 @@ def undated(rows: DataFrame) -> DataFrame:
     return frames.with_computed(rows, "_day", day_of(rows)).where(F.isnull("_day")).drop("_day")
 
 
+def _has_month_columns(rows: DataFrame) -> bool:
+    return {"year", "month"} <= set(rows.columns)
+
+
 def _skip_other_months(rows: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    if not {"year", "month"} <= set(rows.columns):
+    if not _has_month_columns(rows):
         return rows
     month = F.col("year") * 12 + F.col("month")
     return rows.where(month.between(first.year * 12 + first.month, last.year * 12 + last.month))
@@ -58,16 +69,20 @@ def on_day(rows: DataFrame, day: datetime.date) -> DataFrame:
     return found.withColumn("date", F.lit(day))
 
 
+def _may_lie_between(rows: DataFrame, first: datetime.date, last: datetime.date) -> Column:
+    date = F.col("date")
+    if not has_text_dates(rows):
+        return date.between(first, last)
+    # Either spelling sorts like its days, so text comparisons spare most rows the parsing.
+    low, high = first.isoformat(), last.isoformat()
+    compact = date.between(low.replace("-", ""), high.replace("-", ""))
+    return compact | (date.between(low, high) & date.contains("-"))
+
+
 def between(rows: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
     """The rows from `first` to `last` inclusive, with `date` as their day."""
-    date = F.col("date")
-    if has_text_dates(rows):
-        # Either spelling sorts like its days, so text comparisons spare most rows the parsing.
-        low, high = first.isoformat(), last.isoformat()
-        compact = date.between(low.replace("-", ""), high.replace("-", ""))
-        dashed = date.between(low, high) & date.contains("-")
-        rows = rows.where(compact | dashed)
-    return dated(_skip_other_months(rows, first, last)).where(date.between(first, last))
+    near = _skip_other_months(rows, first, last).where(_may_lie_between(rows, first, last))
+    return dated(near).where(F.col("date").between(first, last))
 
 
 def since(rows: DataFrame, first: datetime.date) -> DataFrame:
@@ -75,11 +90,28 @@ def since(rows: DataFrame, first: datetime.date) -> DataFrame:
     return between(rows, first, datetime.date.max)
 
 
-def on_days_in(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows whose day occurs in the `date` column of `days`, with `date` as that day."""
-    # Four-digit years have under 3.7 million days, which bounds the broadcast.
-    wanted = days.select("date").where(F.year("date").between(1, 9999)).distinct()
-    return dated(rows).join(F.broadcast(wanted), "date", "left_semi")
+def _fewer_spans(spans: list[Span]) -> list[Span]:
+    """Join ascending spans across all but the widest gaps between them."""
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    starts = [0, *sorted(by_gap[: PUSHED_SPANS - 1]), len(spans)]
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(starts)]
+
+
+def around(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of every day in the `date` column of `days`, and few others, dated.
+
+    The months of those days are looked up now, so that the scan can skip all other partitions and
+    row groups. The calendar bounds their number.
+    """
+    months = days.where(F.year("date").between(1, 9999)).groupBy(F.trunc("date", "month"))
+    spans = sorted(row[1:] for row in months.agg(F.min("date"), F.max("date")).collect())
+    if not spans:
+        return dated(rows).limit(0)
+    if _has_month_columns(rows):
+        numbers = ", ".join(str(first.year * 12 + first.month) for first, _ in spans)
+        rows = rows.where(f"year * 12 + month IN ({numbers})")
+    near = [_may_lie_between(rows, *span) for span in _fewer_spans(spans)]
+    return dated(rows.where(reduce(or_, near)))
 
 
 def _newest_file_first(rows: DataFrame) -> list[str]:

@@ -27,7 +27,7 @@ def answer_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
         requests.withColumnRenamed("date", "asked"), "date", parse_compact_day(F.col("asked"))
     )
     wanted = asked.select(*STATION_DAY).distinct()
-    stored = frames.join_lookup(days.dated(daily), wanted, STATION_DAY, "left_semi")
+    stored = frames.join_lookup(days.around(daily, asked), wanted, STATION_DAY, "left_semi")
     rows = days.one_row_per_day(stored, list(ANSWER_NAMES)).withColumn("found", F.lit(True))
     status = (
         F.when(F.col("station").isNull() | F.col("date").isNull(), "bad_request")
@@ -58,5 +58,5 @@ def unmet_demand(requests: DataFrame, daily: DataFrame) -> DataFrame:
         .groupBy(*STATION_DAY)
         .agg(F.count("*").alias("n_requests"), F.max("requested_at").alias("last_requested_at"))
     )
-    stored = days.dated(daily).select(*STATION_DAY).distinct()
+    stored = days.around(daily, asked).select(*STATION_DAY).distinct()
     return demand.join(stored, list(STATION_DAY), "left_anti")

@@ -66,7 +66,7 @@ def reconcile(documents: DataFrame, daily: DataFrame) -> DataFrame:
         *STATION_DAY, F.col("temperature").alias("raw_temperature")
     )
     raw_dates = documents.select(F.explode(F.array_distinct("observations.date")).alias("date"))
-    stored = days.on_days_in(daily, days.dated(raw_dates))
+    stored = days.around(daily, days.dated(raw_dates))
     counts = stored.groupBy(*STATION_DAY, "temperature").agg(F.count("*").alias("n"))
 
     n_rows = F.coalesce("n", F.lit(0))

@@ -38,7 +38,7 @@ def latest_forecast(forecasts: DataFrame, today: datetime.date) -> DataFrame:
 def accuracy(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Errors and interval coverage against the stored temperatures, by station and days ahead."""
     made = forecasts.where(F.col("yhat").isNotNull()).withColumn("date", F.col("ds"))
-    pairs = made.join(days.day_temperatures(days.on_days_in(daily, made)), list(STATION_DAY))
+    pairs = made.join(days.day_temperatures(days.around(daily, made)), list(STATION_DAY))
     temperature, lower, upper = (
         F.col(name).cast("double") for name in ("temperature", "yhat_lower", "yhat_upper")
     )

@@ -97,7 +97,7 @@ def feed_agreement(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
         .groupBy("station", local_day)
         .agg(F.count("*").alias("n_hours"), F.avg("temp").alias("hourly_temperature"))
     )
-    stored = days.day_temperatures(days.on_days_in(daily, observed.select(local_day)))
+    stored = days.day_temperatures(days.around(daily, observed.select(local_day)))
     return hourly.join(stored, list(STATION_DAY)).withColumn(
         "difference", F.col("hourly_temperature") - F.col("temperature")
     )
