@@ -4,6 +4,7 @@ import argparse
 import datetime
 import inspect
 import os
+import sys
 import typing
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import clock, queries
-from skyledger.operators import climate, forecasts, gaps, quality, readings, runs, snapshots
+from skyledger.operators import climate, filing, forecasts, gaps, quality, readings, runs, snapshots
 from skyledger.plans import (
     climates,
     convert,
@@ -27,18 +28,19 @@ from skyledger.plans import (
     rollups,
 )
 from skyledger.session import build_session
-from skyledger.sources import tables
+from skyledger.sources import raw, tables
 from skyledger.sources.provider import HttpProvider, Provider, RecordedProvider
 from skyledger.streaming import convert as streaming_convert
 from skyledger.streaming import daily, fanout, live
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+def run_query(spark: SparkSession, name: str, data_dir: str, today: datetime.date) -> DataFrame:
     """Run one of the named queries over a dataset folder."""
     known = queries.by_name()
     if name not in known:
         raise SystemExit(f"no query {name}; choose from {', '.join(sorted(known))}")
-    return known[name](spark, data_dir)
+    is_dated = "today" in inspect.signature(known[name]).parameters
+    return known[name](spark, data_dir, today) if is_dated else known[name](spark, data_dir)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -46,10 +48,12 @@ COMMANDS: dict[str, Callable] = {
     "fetch-day": ingest.fetch_day,
     "fetch-range": ingest.fetch_range,
     "import-files": ingest.import_files,
+    "find-misfiled": filing.find_misfiled,
     "missing-dates": gaps.missing_dates,
     "missing-runs": gaps.missing_runs,
     "backfill": ingest.backfill,
     "daily-rollup": rollups.roll_up_raw_folder,
+    "rollup-files": rollups.roll_up_files,
     "upsert-days": rollups.upsert_days,
     "historical-rollup": rollups.roll_up_archives,
     "rebuild-timeline": rollups.rebuild_timeline,
@@ -60,10 +64,12 @@ COMMANDS: dict[str, Callable] = {
     "json-to-csv": convert.convert_folder,
     "archive-snapshots": hourly.archive_snapshots,
     "load-snapshots": hourly.load_snapshots,
+    "restore-snapshots": hourly.restore_snapshots,
     "hour-coverage": snapshots.hour_coverage,
     "create-table": maintenance.create_daily_table,
     "sql": maintenance.query_daily_table,
     "compact": maintenance.compact_daily_table,
+    "scan-files": maintenance.scan_folder,
     "partition": maintenance.partition_folder,
     "repair": maintenance.repair_folder,
     "audit": quality.audit_stations,
@@ -104,6 +110,14 @@ def _parquet(spark: SparkSession, location: str) -> DataFrame:
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 
+def _usable(folder: raw.RawFolder) -> DataFrame:
+    documents, failures = folder.read()
+    if failures is not None:
+        some = ", ".join(f"{path} ({problem})" for path, problem, _ in failures.take(10))
+        print(f"skipping {failures.count()} in {folder.location}, such as {some}", file=sys.stderr)
+    return documents
+
+
 INPUTS = {
     "stations": Input("Parquet table of stations", _parquet),
     "daily": Input("Parquet daily rows, with real or text dates", _parquet),
@@ -111,8 +125,14 @@ INPUTS = {
     "runs": Input("Parquet table of forecast runs", _parquet),
     "requests": Input("Parquet table of lookup requests", _parquet),
     "bodies": Input("Parquet table with JSON documents in its body column", _parquet),
-    "documents": Input("raw folder of daily JSON documents", tables.read_raw_documents),
-    "archives": Input("folder of monthly JSON documents", tables.read_archives),
+    "documents": Input(
+        "raw folder of daily JSON documents",
+        lambda spark, location: _usable(raw.daily_documents(spark, location)),
+    ),
+    "archives": Input(
+        "folder of monthly JSON documents",
+        lambda spark, location: _usable(raw.archives(spark, location)),
+    ),
     "snapshots": Input("hourly snapshots as JSON lines", tables.read_snapshots),
     "forecasts": Input(
         "folder of published forecasts",
@@ -124,7 +144,7 @@ INPUTS = {
         lambda spark, location: tables.watch(tables.raw_documents(spark, location)),
     ),
     "arriving_rows": Input(
-        "daily table that is only appended to",
+        "daily table to watch",
         lambda spark, location: tables.watch(tables.daily_table(spark, location)),
     ),
 }
@@ -133,15 +153,19 @@ INPUTS = {
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kinds = typing.get_args(parameter.annotation) or (parameter.annotation,)
-    presence = {"required": parameter.default is parameter.empty, "default": parameter.default}
-    if parameter.name == "today":
+    has_default = parameter.default is not parameter.empty
+    required = not has_default and type(None) not in kinds
+    presence = {"required": required, "default": parameter.default if has_default else None}
+    if parameter.name == "today" and required:
         parser.add_argument(flag, type=clock.run_day, default=clock.today(), metavar="yyyyMMdd")
     elif parameter.name == "provider":
         about = "URL with {station}, {date} and any $VARIABLES, or a Parquet table of responses"
         parser.add_argument(flag, required=True, help=about)
         parser.add_argument("--max-requests", type=int, default=HttpProvider.max_requests)
+        parser.add_argument("--max-attempts", type=int, help="budget of a retry; by default none")
+        parser.add_argument("--slice-requests", type=int, default=HttpProvider.slice_requests)
     elif DataFrame in kinds:
-        parser.add_argument(flag, required=True, help=INPUTS[parameter.name].help)
+        parser.add_argument(flag, required=required, help=INPUTS[parameter.name].help)
         if parameter.name in ("daily", "stored"):
             parser.add_argument("--station", help="the station, if the rows have no such column")
     elif datetime.date in kinds:
@@ -166,9 +190,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open_provider(spark: SparkSession, address: str, max_requests: int) -> Provider:
+def _open_provider(spark: SparkSession, address: str, options: dict) -> Provider:
     if address.startswith(("http://", "https://")):
-        return HttpProvider(os.path.expandvars(address), max_requests)
+        limits = [options[name] for name in ("max_requests", "max_attempts", "slice_requests")]
+        return HttpProvider(os.path.expandvars(address), *limits)
     return RecordedProvider(_parquet(spark, address))
 
 
@@ -176,8 +201,8 @@ def _argument(spark: SparkSession, name: str, options: dict) -> object:
     if name == "spark":
         return spark
     if name == "provider":
-        return _open_provider(spark, options[name], options["max_requests"])
-    if name not in INPUTS:
+        return _open_provider(spark, options[name], options)
+    if name not in INPUTS or options[name] is None:
         return options[name]
     rows = INPUTS[name].read(spark, options[name])
     if options.get("station") and "station" not in rows.columns:

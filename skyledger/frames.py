@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+WRITE_LANES = 16
+TASKS_PER_WRITE_LANE = 8
+
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any join or union."""
@@ -14,6 +17,11 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def of_unknown_size(rows: DataFrame) -> DataFrame:
     """Void the size estimate of rows that are generated from a far smaller input.
 
@@ -61,6 +69,18 @@ def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     return rows.repartition(cores * math.ceil(at_least / cores), *keys)
 
 
+def rebalanced(rows: DataFrame, *partitions: str) -> DataFrame:
+    """Deal rows out for a write, so that a small partition gets few files and a large one many.
+
+    Adaptive execution splits by compressed size, which copies of one row barely have. So rows from
+    different input tasks are also kept in separate lanes, whatever they hold.
+    """
+    if not partitions:
+        return rows.hint("rebalance")
+    lane = F.floor(F.spark_partition_id() / TASKS_PER_WRITE_LANE) % WRITE_LANES
+    return rows.withColumn("_lane", lane).hint("rebalance", *partitions, "_lane").drop("_lane")
+
+
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort globally. Ties are ordered by input partition, so they need not share one task."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())

@@ -1,7 +1,7 @@
 """Inspect and edit the provider's JSON bodies without declaring what a reading holds.
 
 A good body is an object whose `observations` is a non-empty list of objects. All functions but
-`count_good_readings` and `judge_body` expect a good one.
+`is_one_value`, `count_good_readings` and `judge_body` expect a good one.
 """
 
 from collections.abc import Callable
@@ -10,18 +10,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.arrays import let
-from skyledger.functions.cells import is_blank, strip
+from skyledger.functions.cells import is_blank, quoted, strip
+from skyledger.schemas import JSON_READINGS
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _TEXT_FIELDS = "map<string, string>"
 
 # Each pattern continues from its last match, and group 1 is all that lies before its next target.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# The target is a string that is a value, not a field name.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_STRING = f'"{_REST_OF_STRING}'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+)'
+# The target is a string that is a value, not a field name. Group 2 follows its opening quote.
+_NEXT_STRING_VALUE = f'{_UP_TO_STRING_VALUE}"({_REST_OF_STRING})'
 # The target, group 2, is a number that a parser might respell: any but a plain integer.
 _NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING}|(?!-0)-?[0-9]++(?![.eE]))*+)([0-9-][0-9.eE+-]*+)'
+# The target is a value of `_marked`. Group 2 is a number, or else groups 3 and 4 are a string.
+_NEXT_MARKED_VALUE = f'{_UP_TO_STRING_VALUE}(?:"#([^"]*+)"|(")s({_REST_OF_STRING}))'
+
+
+def _marked(json_text: Column) -> Column:
+    """Put an s before the text of each string value, and turn fractions into strings led by #.
+
+    Spark can then take the JSON apart as text. It respells no number, such as 1.10 or 1e2, and no
+    string can pass for the list or number that it spells.
+    """
+    strings = F.regexp_replace(json_text, _NEXT_STRING_VALUE, '$1"s$2')
+    return F.regexp_replace(strings, _NEXT_FRACTION, '$1"#$2"')
+
+
+def _unmarked(json_text: Column) -> Column:
+    return F.regexp_replace(json_text, _NEXT_MARKED_VALUE, "$1$2$3$4")
+
+
+def _has_mark(value: Column) -> Column:
+    return value.startswith("s") | value.startswith("#")
 
 
 def _observations(body: Column, element_type: str) -> Column:
@@ -29,12 +52,12 @@ def _observations(body: Column, element_type: str) -> Column:
 
 
 def _parse_whole(body: Column, value_type: str, seal_of: Callable[[Column], Column]) -> Column:
-    """A one-element array holding the parsed body; null unless it is one value of that type.
+    """A one-element array holding the parsed body; null unless it is one UTF-8 value of that type.
 
     Spark stops parsing after the first value and ignores what follows. So the body is put in a
     list before a seal, its own hash, which is only reached if nothing else follows the value.
     """
-    seal = F.xxhash64(body).cast("string")
+    seal = F.when(F.is_valid_utf8(body), F.xxhash64(body).cast("string"))
     sealed = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
 
@@ -45,6 +68,11 @@ def _parse_whole(body: Column, value_type: str, seal_of: Callable[[Column], Colu
     return let(F.from_json(sealed, f"items array<{value_type}>, corrupt string", options), if_whole)
 
 
+def is_one_value(body: Column) -> Column:
+    """Whether any text is exactly one well-formed JSON value in valid UTF-8."""
+    return _parse_whole(body, "string", lambda last: F.get_json_object(last, "$.seal")).isNotNull()
+
+
 def count_good_readings(body: Column) -> Column:
     """The number of readings in a good body, null for any other. Parses the body once."""
     shape = "struct<observations: array<struct<>>, seal: string>"
@@ -76,12 +104,11 @@ def judge_body(body: Column) -> Column:
             .otherwise(verdict("bad_element", length))
         )
 
-    any_value = _parse_whole(body, "string", lambda last: F.get_json_object(last, "$.seal"))
     return let(
         count_good_readings(body),
         lambda n_good: F.when(n_good.isNotNull(), verdict("ok", n_good))
         .when(is_blank(body), verdict("empty"))
-        .when(any_value.isNull(), verdict("malformed"))
+        .when(~is_one_value(body), verdict("malformed"))
         .when(~strip(body).startswith("{"), verdict("not_object"))
         .otherwise(let(F.array_size(_observations(body, "string")), judge_list)),
     )
@@ -111,31 +138,22 @@ def value_kind(text: Column) -> Column:
 def readings_as_text(body: Column) -> Column:
     """Each reading as a map from field name to text, in the body's field order.
 
-    Strings are decoded and numbers keep their spelling: 1.10 and 1e2 are quoted before parsing
-    so that they do not come back as 1.1 and 100.0. Lists and objects become compact JSON.
+    Strings are decoded. Other values keep their spelling at any depth, less the white space.
     """
 
-    def is_nested(text: Column) -> Column:
-        return text.startswith("{") | text.startswith("[")
+    def as_text(_: Column, value: Column) -> Column:
+        is_nested = value.startswith("{") | value.startswith("[")
+        scalar = F.when(_has_mark(value), F.substr(value, F.lit(2)))
+        return scalar.when(is_nested, _unmarked(value)).otherwise(value)
 
-    def unquote_nested(spelled: Column, plain: Column) -> Column:
-        return F.transform_values(
-            spelled, lambda name, text: F.when(is_nested(text), plain[name]).otherwise(text)
-        )
+    readings = _observations(_marked(body), _TEXT_FIELDS)
+    return F.transform(readings, lambda reading: F.transform_values(reading, as_text))
 
-    def finish(readings: Column) -> Column:
-        has_nested = F.exists(readings, lambda reading: F.exists(F.map_values(reading), is_nested))
-        mended = F.zip_with(readings, _observations(body, _TEXT_FIELDS), unquote_nested)
-        return F.when(has_nested, mended).otherwise(readings)
 
-    quoted = F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')
-    return let(_observations(quoted, _TEXT_FIELDS), finish)
-
-
-def _members(json_object: Column) -> Column:
-    """The text between the braces of a compact JSON object; null if it has no members."""
+def _inside(json_text: Column) -> Column:
+    """The text between the brackets of a compact list or object; null for an empty object."""
     return let(
-        json_object, lambda text: F.when(text != "{}", text.substr(F.lit(2), F.length(text) - 2))
+        json_text, lambda text: F.when(text != "{}", text.substr(F.lit(2), F.length(text) - 2))
     )
 
 
@@ -143,29 +161,64 @@ def _object(*members: Column) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def _without(json_object: Column, names: list[str]) -> Column:
-    """The object without some fields. Values with repeated names inside them become strings."""
+def _members(marked_object: Column, dropped: list[str]) -> Column:
+    """Each `"name":value` of an object, but for `dropped` names and those that come again later."""
+
+    def as_json(text: Column) -> Column:
+        is_plain = text.rlike(r'\A[^"\\\x00-\x1f]*+\z')
+        return F.when(is_plain, quoted(text)).otherwise(_inside(F.to_json(F.array(text))))
 
-    def keep_others(value_type: str) -> Column:
-        fields = F.from_json(json_object, f"map<string, {value_type}>", STRICT_JSON)
-        return F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(names)))
+    def spell(entry: Column) -> Column:
+        value = entry["value"]
+        spelled = F.coalesce(F.when(_has_mark(value), as_json(value)), value, F.lit("null"))
+        return F.concat_ws(":", as_json(entry["key"]), spelled)
 
-    return F.coalesce(keep_others("variant"), keep_others("string"))
+    def last_ones(fields: Column) -> Column:
+        def counts(entry: Column, index: Column) -> Column:
+            later = F.slice(F.map_keys(fields), index + 2, F.size(fields))
+            return ~entry["key"].isin(dropped) & ~F.array_contains(later, entry["key"])
+
+        return F.transform(F.filter(F.map_entries(fields), counts), spell)
+
+    return let(F.from_json(marked_object, _TEXT_FIELDS, STRICT_JSON), last_ones)
+
+
+def _has_repeats(names: Column) -> Column:
+    return F.array_size(F.array_distinct(names)) < F.array_size(names)
+
+
+def without_repeated_names(json_object: Column) -> Column:
+    """An object with only the last of the direct fields that share a name."""
+    repeats = let(F.json_object_keys(json_object), _has_repeats)
+    rebuilt = _unmarked(_object(_members(_marked(json_object), [])))
+    return F.when(repeats, rebuilt).otherwise(json_object)
+
+
+def typed_readings(body: Column) -> Column:
+    """The declared fields of each reading. A non-number in a numeric field is null."""
+
+    def parse(reading: Column) -> Column:
+        return F.from_json(without_repeated_names(reading), JSON_READINGS.elementType, STRICT_JSON)
+
+    return F.transform(_observations(body, "string"), parse)
 
 
 def stamp_body(body: Column, stamp: Column, extra_fields: dict[str, Column]) -> Column:
-    """The body on one line, with `date` set on every reading and `extra_fields` at its top."""
-    date_member = F.concat(F.lit('"date":"'), stamp, F.lit('"'))
+    """The body on one line, with `date` set on every reading and `extra_fields` at its top.
+
+    All other values keep their spelling. Of fields that share a name, the last stays.
+    """
+    date_member = F.concat(F.lit('"date":"s'), stamp, F.lit('"'))
 
     def stamp_reading(reading: Column) -> Column:
-        may_have_date = reading.contains('"date":')
-        undated = F.when(may_have_date, _without(reading, ["date"])).otherwise(reading)
-        return _object(_members(undated), date_member)
+        clashes = let(F.array_append(F.json_object_keys(reading), "date"), _has_repeats)
+        others = F.when(clashes, _members(reading, ["date"])).otherwise(F.array(_inside(reading)))
+        return _object(others, date_member)
+
+    def stamp_all(marked: Column) -> Column:
+        readings = F.array_join(F.transform(_observations(marked, "string"), stamp_reading), ",")
+        listed = F.concat(F.lit('"observations":['), readings, F.lit("]"))
+        return F.concat_ws(",", _members(marked, [*extra_fields, "observations"]), listed)
 
-    readings = F.array_join(F.transform(_observations(body, "string"), stamp_reading), ",")
     extras = F.to_json(F.struct(*[value.alias(name) for name, value in extra_fields.items()]))
-    return _object(
-        _members(extras),
-        _members(_without(body, [*extra_fields, "observations"])),
-        F.concat(F.lit('"observations":['), readings, F.lit("]")),
-    )
+    return _object(_inside(extras), _unmarked(let(_marked(body), stamp_all)))

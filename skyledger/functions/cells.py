@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 WHITE_SPACE = " \t\r\n"
 
@@ -10,6 +11,10 @@ DIGITS = r"\A[0-9]++\z"
 INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+# A cell is in quotes, with its own quotes doubled, or else does not start with one.
+_IN_QUOTES = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_IN_QUOTES}"|(?!")(?:[^,\r\n]++|\r(?!\z))*+)'
+
 
 def strip(text: Column) -> Column:
     """The text without the spaces, tabs and line breaks around it."""
@@ -37,6 +42,15 @@ def parse_digits(cell: Column) -> Column:
     return F.when(cell.rlike(DIGITS), cell.try_cast("bigint"))
 
 
+def parse_as(cell: Column, kind: DataType) -> Column:
+    """A cell as text, which is empty for null, or as a number or time, which is null if bad."""
+    if isinstance(kind, StringType):
+        return F.coalesce(cell, F.lit(""))
+    if isinstance(kind, IntegralType):
+        return F.when(cell.rlike(INTEGER), cell.try_cast(kind))
+    return parse_decimal(cell) if isinstance(kind, DoubleType) else cell.try_cast(kind)
+
+
 def quoted(text: Column) -> Column:
     """The text in double quotes, with its own quotes doubled."""
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -58,3 +72,24 @@ def csv_record(cells: Column) -> Column:
 def csv_records(content: Column) -> Column:
     """Split a CSV file at its CRLF line endings, leaving line breaks inside quotes alone."""
     return F.regexp_extract_all(content, F.lit(r'((?:[^"\r\n]++|"[^"]*+")*+)\r\n'), 1)
+
+
+def is_record(line: Column) -> Column:
+    """Whether a line, without its line feed, is valid UTF-8 and a whole number of sound cells."""
+    return F.is_valid_utf8(line) & line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\r?\z")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is the start of a record that goes on in the next one."""
+    return line.rlike(rf"\A(?:{_CELL},)*+{_IN_QUOTES}\z")
+
+
+def split_record(line: Column) -> Column:
+    """The cells of a sound record, else null. An empty cell is null unless it is in quotes."""
+
+    def content(cell: Column) -> Column:
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).when(cell != "", cell)
+
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_CELL})"), 1)
+    return F.when(is_record(line), F.transform(found, content))

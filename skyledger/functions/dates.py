@@ -47,6 +47,11 @@ def day_folder(day: Column) -> Column:
     return F.concat(F.lit("year="), year, F.lit("/month="), month, F.lit("/day="), day_of_month)
 
 
+def utc_time(since_epoch: Column, unit: str) -> Column:
+    """The time in UTC that lies so many units, such as SECOND, after the start of 1970."""
+    return F.timestamp_add(unit, since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def two_digits(number: Column) -> Column:
     """An hour, month or day of the month with its leading zero."""
     return F.lpad(number.cast("string"), 2, "0")

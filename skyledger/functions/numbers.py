@@ -17,3 +17,17 @@ def two_places(value: Column) -> Column:
 def float_or_zero(value: Column) -> Column:
     """The value as a 32-bit float, with 0 for null."""
     return F.coalesce(value, F.lit(0.0)).cast("float")
+
+
+def shortest_double(value: Column) -> Column:
+    """The double of a 32-bit float's shortest decimal spelling: 29.92, and not 29.920000076."""
+
+    def with_digits(count: Column) -> Column:
+        pattern = F.concat(F.lit("%."), count, F.lit("g"))
+        return F.printf(pattern, value.cast("double")).cast("double")
+
+    # Java may spell a float with a digit too many where it uses an exponent, so those are searched.
+    spellings = F.transform(F.sequence(F.lit(1), F.lit(9)), with_digits)
+    searched = F.get(F.filter(spellings, lambda number: number.cast("float") == value), 0)
+    is_plain = (value == 0) | F.abs(value).between(1e-3, 1e6)
+    return F.when(is_plain, value.cast("string").cast("double")).when(~is_plain, searched)

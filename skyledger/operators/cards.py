@@ -130,17 +130,30 @@ def condition_counts(daily: DataFrame, since: datetime.date | None = None) -> Da
     )
 
 
-def condition_totals(daily: DataFrame, today: datetime.date) -> DataFrame:
-    """The three condition cards side by side, from a table or from a stream."""
-    rows = daily.select(
-        "station",
-        condition_label(F.col("forecast_desc")).alias("forecast"),
-        days.day_of(daily).alias("day"),
-    )
-    return rows.groupBy("station", "forecast").agg(
-        F.count("*").alias("all_time"),
-        F.count_if(F.col("day") >= past_month_start(today)).alias("past_month"),
-        F.count_if(F.col("day") >= past_week_start(today)).alias("past_week"),
+def condition_tallies(daily: DataFrame, *keep: Column) -> DataFrame:
+    """Each row of a table or a stream as `n` = 1 under its `station`, `forecast` and `day`."""
+    label = condition_label(F.col("forecast_desc")).alias("forecast")
+    day = days.day_of(daily).alias("day")
+    return daily.select("station", label, day, F.lit(1).alias("n"), *keep)
+
+
+def merge_tallies(tallies: DataFrame, today: datetime.date, *keep: str) -> DataFrame:
+    """Add tallies up. Days before the past month become one null day, so the result stays small."""
+    recent = F.when(F.col("day") >= past_month_start(today), F.col("day")).alias("day")
+    merged = tallies.groupBy("station", "forecast", recent, *keep).agg(F.sum("n").alias("n"))
+    return merged.where(F.col("n") != 0)
+
+
+def condition_totals(tallies: DataFrame, today: datetime.date) -> DataFrame:
+    """The three condition cards side by side."""
+
+    def since(first: datetime.date) -> Column:
+        return F.sum(F.when(F.col("day") >= first, F.col("n")).otherwise(0))
+
+    return tallies.groupBy("station", "forecast").agg(
+        F.sum("n").alias("all_time"),
+        since(past_month_start(today)).alias("past_month"),
+        since(past_week_start(today)).alias("past_week"),
     )
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import cells
 from skyledger.functions.dates import compact_text, dashed_text, parse_day
-from skyledger.schemas import INT, MEASURE_TYPES, MEASURES, TEXT_MEASURES
+from skyledger.functions.numbers import shortest_double
+from skyledger.operators import days
+from skyledger.schemas import FLOAT, INT, MEASURE_TYPES, MEASURES, TEXT_MEASURES
 
 CELLS = ("date", *MEASURES)
 BLANK_TEXT = "Unknown"
@@ -53,18 +55,38 @@ def _strict(name: str) -> Column:
     return _number(name).cast("double") if name == "temperature" else _number(name)
 
 
-def cast_strictly(lines: DataFrame) -> DataFrame:
+def cast_strictly(lines: DataFrame, problem: Column | None = None) -> DataFrame:
     """Type every line's cells. An empty cell is null, or empty text; any other must fit.
 
     A line with a cell that does not fit names the first such in `bad_column`, and keeps its
-    original `cells`. Both are null on a good line.
+    original `cells`. Both are null on a good line. Any `problem` of the line itself comes first.
     """
     typed = lines.withColumns({"cells": F.struct(*CELLS)} | {name: _strict(name) for name in CELLS})
     failures = [F.when((F.col("cells")[name] != "") & F.isnull(name), name) for name in CELLS]
-    judged = typed.withColumn("bad_column", F.coalesce(*failures))
+    judged = typed.withColumn("bad_column", F.coalesce(F.lit(problem), *failures))
     return judged.withColumn("cells", F.when(F.isnotnull("bad_column"), F.col("cells")))
 
 
+def type_daily_rows(daily: DataFrame) -> DataFrame:
+    """Daily rows under the types of the extract. Floats keep the value that they are shown with."""
+
+    def typed(name: str) -> Column:
+        if name in TEXT_MEASURES:
+            return F.coalesce(name, F.lit(""))
+        if MEASURE_TYPES[name] == FLOAT:
+            return shortest_double(F.col(name).cast("float"))
+        return F.col(name).cast("double" if name == "temperature" else "int")
+
+    measures = [typed(name).alias(name) for name in MEASURES]
+    return daily.select("station", days.day_of(daily).alias("date"), *measures)
+
+
+def has_bad_date(daily: DataFrame) -> Column:
+    """Whether a row's date is filled in but is no real day."""
+    is_filled = F.coalesce(F.col("date").cast("string"), F.lit("")) != ""
+    return is_filled & days.day_of(daily).isNull()
+
+
 def export_record() -> Column:
     """A dated daily row as a CSV record: text stripped and quoted, numbers bare, null empty."""
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from skyledger import frames
 from skyledger.functions import bodies
 from skyledger.functions.dates import compact_text
-from skyledger.schemas import DOCUMENT_KEY
+from skyledger.schemas import DOCUMENT_KEY, LANDING
 
 ARRIVAL = ("fetched_at", "response_id")
 HTTP_OK = 200
+# Request Timeout, Too Early and Too Many Requests: the client errors that pass with time.
+PASSING_REFUSALS = (408, 425, 429)
 
 
 def with_reading_count(responses: DataFrame) -> DataFrame:
@@ -23,6 +25,26 @@ def is_usable() -> Column:
     return F.col("n_readings").isNotNull()
 
 
+def is_worth_retrying() -> Column:
+    """Whether another answer can be expected after a timeout, a busy server or a broken body.
+
+    A refusal of the request itself is final, and so is a sound body, with readings or without.
+    """
+    status = F.col("status")
+    is_broken = bodies.judge_body(F.col("body"))["verdict"].isin("empty", "malformed")
+    passes = status.isNull() | (status >= 500) | status.isin(*PASSING_REFUSALS)
+    return F.when(status == HTTP_OK, is_broken).otherwise(passes)
+
+
+def as_document(doc_id: str, landed_at: str) -> Column:
+    """A good `body` as it lands: stamped with its `request_date`, and with its identity added."""
+    identity = F.struct(
+        F.col(doc_id).alias("doc_id"), "station", F.col(landed_at).cast("string").alias("landed_at")
+    )
+    stamp = compact_text(F.col("request_date"))
+    return bodies.stamp_body(F.col("body"), stamp, {LANDING: identity})
+
+
 def until_usable(responses: DataFrame) -> DataFrame:
     """Each request's responses up to and including its first usable one; all if none is."""
     usable = with_reading_count(responses).where(is_usable())
@@ -36,24 +58,21 @@ def outcomes(responses: DataFrame) -> DataFrame:
     """One row per answered request, with the document to land if any answer was usable.
 
     `response_id`, `fetched_at`, `n_readings` and `document` come from the latest usable answer.
-    The document is its body with the request date stamped on every reading, under the fields
-    that identify a landing. `last_response_id` and `last_status` describe the very last answer.
+    `last_response_id` and `last_status` describe the very last answer. A request is `exhausted`
+    if one of its answers is.
     """
     arrival = F.struct(*ARRIVAL)
     answer = F.when(is_usable(), F.struct(*ARRIVAL, "n_readings", "body"))
+    exhausted = F.col("exhausted") if "exhausted" in responses.columns else F.lit(False)
     per_request = with_reading_count(responses).groupBy(*DOCUMENT_KEY)
     chosen = per_request.agg(
         F.count("*").alias("n_responses"),
         F.max_by("response_id", arrival).alias("last_response_id"),
         F.max_by("status", arrival).alias("last_status"),
+        F.bool_or(exhausted).alias("exhausted"),
         F.max(answer).alias("best"),
     ).select("*", "best.*")
-    identity = {
-        "doc_id": F.col("response_id"),
-        "station": F.col("station"),
-        "landed_at": F.col("fetched_at").cast("string"),
-    }
-    document = bodies.stamp_body(F.col("body"), compact_text(F.col("request_date")), identity)
+    document = as_document("response_id", "fetched_at")
     return chosen.withColumn("document", F.when(is_usable(), document)).drop("best", "body")
 
 

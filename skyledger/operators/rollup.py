@@ -127,8 +127,10 @@ def _summarize_days(readings: Column, formulas: dict[str, Formula]) -> Column:
     return F.coalesce(F.filter(summaries, lambda summary: summary["date"].isNotNull()), F.array())
 
 
-def summarize_documents(documents: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Replace each document's readings by `days`, one summary per valid date text in them."""
+def summarize_documents(
+    documents: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each document's identity, columns to `keep` and `days`: a summary per valid date text."""
     formulas = {name: FORMULAS[name] for name in measures}
     fields = ["date", "valid_time_gmt", *(formula.field for formula in formulas.values())]
     # Zipping the needed fields, rather than passing whole readings, lets the scan skip the rest.
@@ -137,7 +139,7 @@ def summarize_documents(documents: DataFrame, measures: Sequence[str] = MEASURES
         *[F.col("observations")[field].alias(field) for field in fields],
     )
     days = arrays.let(readings, lambda bound: _summarize_days(bound, formulas))
-    return documents.select(*DOCUMENT_KEY, *DOCUMENT_VERSION, days.alias("days"))
+    return documents.select(*DOCUMENT_KEY, *DOCUMENT_VERSION, *keep, days.alias("days"))
 
 
 def current_day_summaries(summaries: DataFrame) -> DataFrame:
@@ -146,12 +148,13 @@ def current_day_summaries(summaries: DataFrame) -> DataFrame:
     return current.select("station", "doc_id", F.inline("days"))
 
 
-def merge_day_summaries(day_summaries: DataFrame) -> DataFrame:
-    """Merge summaries to one row per station and day, with `n_readings` and their measures."""
+def merge_day_summaries(day_summaries: DataFrame, *more: Column) -> DataFrame:
+    """One row per station and day, with its measures, `n_readings` and any `more` aggregates."""
     measures = [name for name in MEASURES if name in day_summaries.columns]
     return day_summaries.groupBy(*STATION_DAY).agg(
         *[FORMULAS[name].merge(F.col(name)).alias(name) for name in measures],
         F.sum("n_readings").alias("n_readings"),
+        *more,
     )
 
 

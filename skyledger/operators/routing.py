@@ -30,7 +30,7 @@ def route_files(files: DataFrame, rows: DataFrame, key: str = "file_id") -> Data
         .when(F.col("size_bytes") < SPLIT_BELOW_BYTES, "split")
         .otherwise(HISTORICAL)
     )
-    parquet_files = files.where(F.col("path").endswith(".parquet"))
+    parquet_files = files.where(F.col("path").endswith(".parquet")).drop("n_rows")
     return parquet_files.join(contents, key, "left").select(
         key,
         "path",
@@ -48,4 +48,4 @@ def with_folder(rows: DataFrame, routes: DataFrame, key: str = "file_id") -> Dat
     day = F.when(F.col("route") == "split", days.day_of(rows)).otherwise(F.col("only_day"))
     routed = frames.join_lookup(rows, taken, [key], "inner").withColumn("only_day", day)
     folder = F.coalesce(day_folder(F.col("only_day")), F.lit(HISTORICAL))
-    return routed.select(folder.alias("folder"), *[rows[name] for name in rows.columns])
+    return routed.select(folder.alias("folder"), *map(frames.column_named, rows.columns))

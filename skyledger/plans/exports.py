@@ -3,10 +3,11 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import frames
 from skyledger.operators import days, extracts, lookup
-from skyledger.sources import formats, outputs, storage
+from skyledger.sources import csv_files, outputs, storage
 from skyledger.sources.csv_export import CsvExport
 
 
@@ -25,17 +26,45 @@ def export_csv(spark: SparkSession, daily: DataFrame, target: str, today: dateti
         export.add_batch(new_rows, today)
 
 
-def export_typed_extract(
+def _extract_from_download(
     spark: SparkSession, source: str, target: str, rejects_folder: str
 ) -> None:
-    """Replace a typed Parquet extract by the good lines of a CSV one, keeping bad lines aside."""
     storage.require_apart(spark, source, target)
-    # A download is often one file that cannot be split, so its lines are spread before typing.
-    lines = formats.read_downloaded_csv(spark, source).hint("rebalance")
-    judged = storage.checkpoint(extracts.cast_strictly(lines))
-    is_good = judged["bad_column"].isNull()
+    problem = csv_files.problem(list(extracts.CELLS))
+    with csv_files.records(spark, source) as records:
+        headers = records.where(problem.isNull()).select("header").distinct()
+        places = headers.select(F.posexplode("header")).dropna().groupBy("col").agg(F.min("pos"))
+        found = [name for name, _ in places.orderBy("min(pos)", "col").collect()]
+        origin = F.struct("path", "line_no", "text", problem.alias("problem")).alias("origin")
+        cells = map(csv_files.cell, dict.fromkeys([*found, *extracts.CELLS]))
+        judged = extracts.cast_strictly(records.select(*cells, origin), F.col("origin.problem"))
+        is_good = F.isnull("bad_column")
+        judged = storage.checkpoint(judged.withColumn("origin", F.when(~is_good, F.col("origin"))))
     outputs.set_aside(judged.where(~is_good).drop(*extracts.CELLS), rejects_folder)
-    outputs.replace_parquet(judged.where(is_good).drop("bad_column", "cells"), target)
+    outputs.replace_parquet(judged.where(is_good).drop("bad_column", "cells", "origin"), target)
+
+
+def export_typed_extract(
+    spark: SparkSession,
+    source: str | None,
+    target: str,
+    rejects_folder: str,
+    daily: DataFrame | None = None,
+) -> None:
+    """Replace a typed Parquet extract, from a CSV download if there is one and else from `daily`.
+
+    Bad lines of a download are kept aside with their `bad_column` and `origin`, and daily rows
+    with a bad date as they are. An extract of daily rows is in date order.
+    """
+    if source is not None and storage.exists(spark, source):
+        _extract_from_download(spark, source, target, rejects_folder)
+        return
+    if daily is None:
+        raise FileNotFoundError(f"there is no download at {source}, and no daily table is given")
+    is_bad = extracts.has_bad_date(daily)
+    outputs.set_aside(days.undated(daily).where(is_bad), rejects_folder)
+    rows = extracts.type_daily_rows(daily.where(~is_bad))
+    outputs.replace_parquet(frames.sort_evenly(rows, F.asc_nulls_last("date")), target)
 
 
 def answer_lookups(

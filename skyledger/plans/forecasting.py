@@ -23,6 +23,31 @@ def refresh_series(
     return history.read().select(SERIES.names)
 
 
+def _digests(points: DataFrame) -> DataFrame:
+    """Per year, figures that differ if any point does."""
+    digest = F.sum(F.xxhash64(*SERIES.names).cast("decimal(38, 0)"))
+    years = points.groupBy(F.trunc("date", "year")).agg(F.count("*"), digest)
+    return years.toDF("date", "n_points", "digest")
+
+
+def align_series(
+    spark: SparkSession, daily: DataFrame, series_folder: str, today: datetime.date
+) -> DataFrame:
+    """Refresh the history, and bring in the days that were backfilled or corrected since.
+
+    Only the years that differ from the daily table are rewritten.
+    """
+    history, points = tables.series_table(spark, series_folder), series.temperatures(daily)
+    was_loaded, stored = history.is_loaded(), refresh_series(spark, daily, series_folder, today)
+    if not was_loaded:
+        return stored
+    both = _digests(stored).union(_digests(points))
+    stale = storage.checkpoint(both.groupBy(both.columns).count().where("count = 1").select("date"))
+    if years := {first.year for (first,) in stale.collect()}:
+        history.replace_partitions(points.where(F.year("date").isin(years)), outdated=stale)
+    return history.read().select(SERIES.names)
+
+
 def fit_models(spark: SparkSession, daily: DataFrame, model_folder: str) -> DataFrame:
     """Train one model per station and store them all, for `score_models` to use later."""
     models = forecasts.fit_stations(daily)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import frames
+from skyledger.functions import cells
 from skyledger.operators import snapshots as snapshot_operators
 from skyledger.operators.snapshots import SNAPSHOT_VERSION, STATION_HOUR
 from skyledger.schemas import LONG, SNAPSHOTS, struct
-from skyledger.sources import formats, outputs, snapshot_table, storage, tables
+from skyledger.sources import csv_files, formats, outputs, snapshot_table, storage, tables
 
 TABLE_NAME = "snapshots"
 # New rows are numbered in this many interleaved lanes, which share the work between tasks.
@@ -24,12 +25,16 @@ def archive_snapshots(spark: SparkSession, snapshots: DataFrame, archive_folder:
     )
 
 
+def _flat_schema(spark: SparkSession) -> StructType:
+    return snapshot_operators.flatten(frames.empty(spark, SNAPSHOTS)).schema.toNullable()
+
+
 def open_table(
     spark: SparkSession, address: str, name: str = TABLE_NAME
 ) -> snapshot_table.SnapshotTable:
     """The table of flat snapshots at a JDBC URL or a folder."""
-    flat = snapshot_operators.flatten(frames.empty(spark, SNAPSHOTS)).schema.toNullable()
-    return snapshot_table.open_table(spark, address, name, StructType([*struct(id=LONG), *flat]))
+    schema = StructType([*struct(id=LONG), *_flat_schema(spark)])
+    return snapshot_table.open_table(spark, address, name, schema)
 
 
 def _with_ids(rows: DataFrame, last_id: int) -> DataFrame:
@@ -61,3 +66,42 @@ def load_snapshots(
     table = open_table(spark, address, name)
     load_flat_rows(table, formats.read_csv(spark, backup, flat.schema))
     return table.read()
+
+
+def _typed_backup(records: DataFrame, schema: StructType) -> DataFrame:
+    """Each record as a flat snapshot, with its `path`, `line_no` and any `problem`."""
+    texts = F.struct(*map(csv_files.cell, schema.names))
+    foreign = F.get(F.array_except("header", F.lit(["id", *schema.names])), 0)
+    unsound = F.coalesce(csv_files.problem(["snapshot_id"]), foreign)
+    split = frames.with_computed(records.withColumn("problem", unsound), "texts", texts)
+    text = F.col("texts")
+    typed = split.withColumns({f.name: cells.parse_as(text[f.name], f.dataType) for f in schema})
+    misfits = [F.when((text[name] != "") & F.isnull(name), name) for name in schema.names]
+    problem = F.coalesce("problem", *misfits, F.when(F.isnull("snapshot_id"), "snapshot_id"))
+    return typed.select("path", "line_no", problem.alias("problem"), *schema.names)
+
+
+def restore_snapshots(
+    spark: SparkSession, backup: str, address: str, rejects_folder: str, name: str = TABLE_NAME
+) -> DataFrame:
+    """Add the snapshots of a flat CSV file or folder that the table at `address` does not hold.
+
+    Cells load by their header's names. A file with a bad line, cell or column loads nothing; it is
+    listed under `rejects_folder` with its first problem, as a missing backup is.
+    """
+    table, schema = open_table(spark, address, name), _flat_schema(spark)
+    table.create_if_absent()
+    if not storage.exists(spark, backup):
+        missing = F.lit(backup), F.lit(None).cast("bigint"), F.lit("(missing)")
+        report = spark.range(1).select(*missing).toDF("path", "line_no", "problem")
+        outputs.set_aside(report, rejects_folder)
+        return table.read()
+    with csv_files.records(spark, backup) as records:
+        typed = storage.checkpoint(_typed_backup(records, schema))
+    first_problem = F.min(F.struct("line_no", "problem")).alias("first")
+    refused = typed.dropna(subset="problem").groupBy("path").agg(first_problem)
+    outputs.set_aside(refused.select("path", "first.*"), rejects_folder)
+    loadable = frames.join_lookup(typed, refused, ["path"], "left_anti")
+    rows = frames.latest(loadable, ["snapshot_id"], ["path", "line_no"]).select(schema.names)
+    load_flat_rows(table, storage.checkpoint(rows))
+    return table.read()

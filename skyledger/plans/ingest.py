@@ -1,16 +1,16 @@
 """Fetch readings from a provider and land them in the raw folder."""
 
 import datetime
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import clock, frames
-from skyledger.functions.dates import parse_compact_day
-from skyledger.operators import gaps, responses
+from skyledger.operators import gaps, responses, saved
 from skyledger.plans import rollups
-from skyledger.schemas import DOCUMENT_KEY, DOCUMENT_VERSION
-from skyledger.sources import files, json_files, outputs, storage, tables
+from skyledger.schemas import DOCUMENT_KEY, DOCUMENT_VERSION, RESPONSES
+from skyledger.sources import json_files, outputs, storage, tables
 from skyledger.sources.provider import Provider
 
 
@@ -19,38 +19,58 @@ def _as_requests(station_days: DataFrame) -> DataFrame:
 
 
 def _report(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    answered = requests.join(outcomes.drop("document"), list(DOCUMENT_KEY), "left")
-    outcome = F.when(responses.is_usable(), "landed").otherwise("failed")
-    return answered.withColumn("outcome", outcome).fillna(0, ["n_responses", "n_readings"])
+    """Each request with the outcome of its last delivery, and its answers in all of them."""
+    last = [name for name in outcomes.columns if name not in (*DOCUMENT_KEY, "n_responses")]
+    merged = outcomes.groupBy(*DOCUMENT_KEY).agg(
+        F.sum("n_responses").alias("n_responses"),
+        F.max_by(F.struct(last), "delivery").alias("last"),
+    )
+    answered = requests.join(merged, list(DOCUMENT_KEY), "left").select("*", "last.*")
+    outcome = F.when(responses.is_usable(), "landed").when(F.col("exhausted"), "exhausted")
+    reported = answered.withColumn("outcome", outcome.otherwise("failed"))
+    return reported.drop("last", "delivery", "exhausted").fillna(0, ["n_responses", "n_readings"])
 
 
 def land(
-    spark: SparkSession, requests: DataFrame, answers: DataFrame, raw_folder: str
+    spark: SparkSession,
+    requests: DataFrame,
+    deliveries: Iterable[DataFrame],
+    raw_folder: str,
+    after_each: Callable[[DataFrame], object] = lambda landed: None,
 ) -> DataFrame:
     """Land each request's latest usable answer, and report every request's `outcome`.
 
-    A document replaces only an older one of its station and day, so neither a failure nor a
-    repeated run changes what has landed. The report's columns are those of `responses.outcomes`,
-    and its failed requests are also recorded in the raw folder.
+    Each delivery of answers is landed, and its landed requests are passed to `after_each`, before
+    the next is fetched. A document replaces only an older one of its station and day, so neither
+    a failure nor a repeated run changes what has landed.
+
+    The outcome is landed, failed, or exhausted where the budget of attempts ran out. The report's
+    other columns are those of `responses.outcomes`. What did not land is also recorded in the raw
+    folder.
     """
-    with storage.staged(spark, responses.outcomes(answers)) as outcomes:
-        documents = outcomes.where(responses.is_usable()).withColumnsRenamed(
-            {"response_id": "doc_id", "fetched_at": "landed_at"}
-        )
-        tables.raw_lines(spark, raw_folder).upsert_newer(documents, DOCUMENT_KEY, DOCUMENT_VERSION)
-        report = storage.checkpoint(_report(requests, outcomes))
-    failed = report.where(F.col("outcome") == "failed")
-    outputs.record_failures(failed.select(*DOCUMENT_KEY, "n_responses", "last_status"), raw_folder)
+    raw = tables.raw_lines(spark, raw_folder)
+    nothing = responses.outcomes(frames.empty(spark, RESPONSES))
+
+    def narrow(outcomes: DataFrame, delivery: int) -> DataFrame:
+        return outcomes.drop("document").withColumn("delivery", F.lit(delivery))
+
+    with storage.scratch_folder(spark) as log:
+        for number, answers in enumerate(deliveries):
+            with storage.staged(spark, responses.outcomes(answers)) as outcomes:
+                documents = outcomes.where(responses.is_usable()).withColumnsRenamed(
+                    {"response_id": "doc_id", "fetched_at": "landed_at"}
+                )
+                raw.upsert_newer(documents, DOCUMENT_KEY, DOCUMENT_VERSION)
+                after_each(documents.select(*DOCUMENT_KEY))
+                narrow(outcomes, number).write.parquet(log, mode="append")
+        logged = spark.read.schema(narrow(nothing, 0).schema).parquet(log)
+        report = storage.checkpoint(_report(requests, logged))
+    failed = report.where(F.col("outcome") != "landed")
+    details = "outcome", "n_responses", "last_status"
+    outputs.record_failures(failed.select(*DOCUMENT_KEY, *details), raw_folder)
     return report
 
 
-def landed_documents(spark: SparkSession, raw_folder: str, report: DataFrame) -> DataFrame:
-    """The raw documents of the requests that a report shows as landed."""
-    landed = report.where(F.col("outcome") == "landed").select(*DOCUMENT_KEY)
-    documents = tables.raw_documents(spark, raw_folder).read_beside(landed)
-    return frames.join_lookup(documents, landed, DOCUMENT_KEY, "left_semi")
-
-
 def fetch_range(
     spark: SparkSession,
     stations: DataFrame,
@@ -68,7 +88,7 @@ def fetch_range(
     if skip_landed:
         landed = tables.raw_lines(spark, raw_folder).read_beside(requests).select(*DOCUMENT_KEY)
         requests = storage.checkpoint(requests.subtract(landed))
-    return land(spark, requests, provider.fetch(requests), raw_folder)
+    return land(spark, requests, provider.deliveries(requests), raw_folder)
 
 
 def fetch_day(
@@ -83,23 +103,37 @@ def fetch_day(
     return fetch_range(spark, stations, provider, raw_folder, day, day)
 
 
+def land_saved_files(
+    spark: SparkSession, saved_files: DataFrame, raw_folder: str, prefix: str = saved.NAME_PREFIX
+) -> DataFrame:
+    """Land the latest usable file of each station and day in place of that day's document.
+
+    Returns every file's `outcome`; see `saved.judge` and `saved.with_outcome`. Files that did not
+    land are also recorded in the raw folder.
+    """
+    with storage.staged(spark, saved.with_document(saved.judge(saved_files, prefix))) as judged:
+        newest = frames.latest(judged.dropna(subset="document"), DOCUMENT_KEY, saved.FILE_VERSION)
+        tables.raw_lines(spark, raw_folder).upsert(newest, DOCUMENT_KEY)
+        outcomes = saved.with_outcome(judged.drop("document"))
+        report = storage.checkpoint(outcomes.select("path", *DOCUMENT_KEY, "doc_id", "outcome"))
+    outputs.record_failures(report.where(F.col("outcome") != "landed").drop("doc_id"), raw_folder)
+    return report
+
+
 def import_files(
-    spark: SparkSession, source: str, raw_folder: str, station: str | None = None
+    spark: SparkSession,
+    source: str,
+    raw_folder: str,
+    station: str | None = None,
+    prefix: str = saved.NAME_PREFIX,
 ) -> DataFrame:
-    """Land saved answers, one per file whose name ends in <yyyyMMdd>.json.
+    """Land saved answers named <prefix><yyyyMMdd>.json, and account for every file.
 
-    They belong to `station` or, without it, to the station that their subfolder is named after.
+    They belong to `station` or, without it, to the station that their top folder is named after.
     """
-    saved = json_files.read_documents(spark, source)
-    answers = saved.select(
-        F.xxhash64("path").alias("response_id"),
-        (files.folder_of(F.col("path")) if station is None else F.lit(station)).alias("station"),
-        parse_compact_day(F.regexp_extract("path", r"([0-9]{8})\.json$", 1)).alias("request_date"),
-        F.col("modified_at").alias("fetched_at"),
-        F.lit(responses.HTTP_OK).alias("status"),
-        "body",
-    ).dropna(subset="request_date")
-    return land(spark, answers.select(*DOCUMENT_KEY).distinct(), answers, raw_folder)
+    storage.require_apart(spark, source, raw_folder)
+    found = json_files.read_saved_files(spark, source, station)
+    return land_saved_files(spark, found, raw_folder, prefix)
 
 
 def backfill(
@@ -114,12 +148,16 @@ def backfill(
 ) -> DataFrame:
     """Fetch, land and roll up the days that the daily table lacks.
 
-    The report has a row per day that was missing; those that `failed` still are. With `retry`,
-    failed requests are repeated until no further answer can come.
+    The report has a row per day that was missing; those that have not landed still are. With
+    `retry`, requests are repeated until no further answer can come. Days are added as they land,
+    so a stopped run loses at most one delivery.
     """
+
+    def add_days(landed: DataFrame) -> None:
+        nearby = tables.raw_documents(spark, raw_folder).read_beside(landed)
+        documents = frames.join_lookup(nearby, landed, DOCUMENT_KEY, "left_semi")
+        rollups.append_new_days(spark, documents, daily_table)
+
     stored = tables.daily_table(spark, daily_table).read()
     requests = storage.checkpoint(_as_requests(gaps.missing_days(stations, stored, start, today)))
-    answers = provider.fetch_until_usable(requests) if retry else provider.fetch(requests)
-    report = land(spark, requests, answers, raw_folder)
-    rollups.append_new_days(spark, landed_documents(spark, raw_folder, report), daily_table)
-    return report
+    return land(spark, requests, provider.deliveries(requests, retry), raw_folder, add_days)

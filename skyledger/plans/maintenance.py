@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import days, quality, routing
+from skyledger.schemas import MEASURES
 from skyledger.sources import files, outputs, parquet_files, storage, tables
 from skyledger.sources.parquet_files import SOURCE_FILE
 
@@ -43,12 +44,14 @@ def compact_daily_table(
 ) -> DataFrame:
     """Write one row per station-day in well-sized files, keeping rows with bad dates aside.
 
-    `stored` may be the daily table itself.
+    `stored` may be the daily table itself. Undated rows that the table holds are moved aside too.
     """
-    outputs.set_aside(days.undated(stored), rejects_folder)
     rows = quality.compact(stored)
     table = tables.monthly_table(spark, daily_table, rows.schema)
-    table.replace_partitions(rows)
+    undated, held = days.undated(stored), table.read().where(F.isnull("year"))
+    others = held.select("station", *MEASURES).exceptAll(undated.select("station", *MEASURES))
+    outputs.set_aside(undated.unionByName(others, allowMissingColumns=True), rejects_folder)
+    table.replace_partitions(rows, outdated=held)
     return table.read().select(rows.columns)
 
 
@@ -61,20 +64,22 @@ def partition_rows(
     """
     routes = storage.checkpoint(routing.route_files(listing, rows, key))
     outputs.replace_folders(routing.with_folder(rows, routes, key), target)
-    outputs.record_failures(routes.where(F.col("route") == "error").select("path"), target)
+    refused = listing.join(routes.where(F.col("route") == "error"), key, "left_semi")
+    outputs.record_failures(refused.drop(SOURCE_FILE), target)
     return routes
 
 
 def partition_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy a folder of Parquet files into year=/month=/day= folders and historical/.
 
-    Files that cannot be read or have no date column are reported with the route error.
+    Files that cannot be read, have no date column or clash with the others get the route error.
     """
     storage.require_apart(spark, source, target)
-    listing = parquet_files.inventory(spark, source)
-    rows = parquet_files.read_rows(spark, source, listing)
-    keyed = listing.withColumn(SOURCE_FILE, F.col("path"))
-    return partition_rows(keyed, rows, target, SOURCE_FILE).drop(SOURCE_FILE)
+    with parquet_files.open_folder(spark, source) as folder:
+        rows, listing = folder.read(needs_date=True)
+        as_read = {SOURCE_FILE: F.col("path"), "date_type": F.when(F.isnull("error"), "string")}
+        routes = partition_rows(listing.withColumns(as_read), rows, target, SOURCE_FILE)
+    return routes.drop(SOURCE_FILE)
 
 
 def repair_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -83,9 +88,16 @@ def repair_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     Rows keep their relative folders. Returns how each file stored its date, or its `error`.
     """
     storage.require_apart(spark, source, target)
-    listing = parquet_files.inventory(spark, source)
-    rows = parquet_files.read_rows(spark, source, listing)
-    placed = rows.withColumn("folder", files.folder_of(F.col(SOURCE_FILE)))
-    outputs.replace_folders(placed.drop(SOURCE_FILE), target)
+    with parquet_files.open_folder(spark, source) as folder:
+        rows, listing = folder.read()
+        placed = rows.withColumn("folder", files.folder_of(F.col(SOURCE_FILE)))
+        outputs.replace_folders(placed.drop(SOURCE_FILE), target)
     outputs.record_failures(listing.select("path", "error").dropna(), target)
-    return listing.select("path", "size_bytes", "date_type", "error")
+    date_type = F.when(F.isnull("error"), F.col("date_type")).alias("date_type")
+    return listing.select("path", "size_bytes", date_type, "error")
+
+
+def scan_folder(spark: SparkSession, source: str) -> DataFrame:
+    """Take stock of a Parquet folder: each file's size, rows, date type and damage."""
+    with parquet_files.open_folder(spark, source) as folder:
+        return folder.inventory.select(parquet_files.INVENTORY.names)

@@ -23,11 +23,12 @@ def daily_refresh(
     """Fetch and land today, roll it up, extend the temperature history, forecast and publish.
 
     Each stage reads what the one before it stored, and skips work that is done. An error stops
-    the later stages, and running again continues from there.
+    the later stages, and running again continues from there. The history also gains the days that
+    other jobs have added to the daily table or corrected in it.
     """
     ingest.fetch_day(spark, stations, provider, raw_folder, today)
     landed = tables.raw_documents(spark, raw_folder).read().where(F.col("request_date") == today)
     rollups.append_new_days(spark, landed, daily_table)
     daily = tables.daily_table(spark, daily_table).read()
-    history = forecasting.refresh_series(spark, daily, series_folder, today)
+    history = forecasting.align_series(spark, daily, series_folder, today)
     return forecasting.publish_forecast(spark, history, forecast_folder, today)

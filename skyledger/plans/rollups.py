@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import archives as archive_operators
-from skyledger.operators import rollup
+from skyledger.operators import rollup, saved
 from skyledger.schemas import DAILY, LONG, STATION_DAY, TEXT
-from skyledger.sources import formats, outputs, storage, tables
+from skyledger.sources import formats, json_files, outputs, raw, storage, tables
+from skyledger.sources.folder_table import FolderTable
+
+
+def _add_days(spark: SparkSession, rows: DataFrame, daily_table: str) -> DataFrame:
+    table = tables.daily_table(spark, daily_table)
+    return table.append_missing(storage.checkpoint(rows), STATION_DAY)
 
 
 def append_new_days(spark: SparkSession, documents: DataFrame, daily_table: str) -> DataFrame:
     """Roll documents up and add the days that the table does not hold. Returns those days."""
-    rows = storage.checkpoint(rollup.daily_rollup(documents))
-    return tables.daily_table(spark, daily_table).append_missing(rows, STATION_DAY)
+    return _add_days(spark, rollup.daily_rollup(documents), daily_table)
 
 
 def upsert_days(spark: SparkSession, documents: DataFrame, daily_table: str) -> DataFrame:
@@ -28,17 +33,66 @@ def upsert_days(spark: SparkSession, documents: DataFrame, daily_table: str) ->
     return rows.select(*STATION_DAY).join(actions, list(STATION_DAY), "left").fillna("inserted")
 
 
+def _replace_table(table: FolderTable, rows: DataFrame, failures: DataFrame | None) -> None:
+    """Overwrite the table, unless that would trade its rows for none, and record any failures."""
+    if has_rows := not rows.isEmpty():
+        table.overwrite(rows)
+    if failures is not None:
+        outputs.record_failures(failures, table.location)
+    if not has_rows and not table.read().isEmpty():
+        raise ValueError(f"no document could be rolled up, so {table.location} is left as it is")
+
+
 def roll_up_raw_folder(
-    spark: SparkSession, raw_folder: str, daily_table: str, start: datetime.date | None = None
+    spark: SparkSession,
+    raw_folder: str,
+    daily_table: str,
+    start: datetime.date | None = None,
+    station: str | None = None,
 ) -> DataFrame:
     """Add the raw folder's days to the daily table. A rerun adds no day twice.
 
-    With `start`, only the documents filed under that day or later are read.
+    With `start`, only the documents filed under that day or later are read. A file without landing
+    keys belongs to `station` and to the day in its name. What cannot be used is recorded.
+    """
+    wanted = F.lit(True) if start is None else F.col("request_date") >= start
+    folder = raw.daily_documents(spark, raw_folder, station, wanted)
+    summaries, failures = folder.read(lambda found: rollup.summarize_documents(found.where(wanted)))
+    rows = rollup.merge_day_summaries(rollup.current_day_summaries(summaries))
+    added = _add_days(spark, rows, daily_table)
+    if failures is not None:
+        outputs.record_failures(failures, daily_table)
+    return added.select(DAILY.names)
+
+
+def roll_up_saved_files(
+    spark: SparkSession, saved_files: DataFrame, daily_table: str, prefix: str = saved.NAME_PREFIX
+) -> DataFrame:
+    """Add the days of saved answers to the daily table, and return them with their counts.
+
+    Files that cannot be used are recorded with their problem; see `saved.judge`.
+    """
+    summaries = storage.checkpoint(saved.summarize(saved.judge(saved_files, prefix)))
+    added = _add_days(spark, saved.daily_rollup(summaries), daily_table)
+    unusable = summaries.select(F.col("doc_id").alias("path"), "problem").dropna()
+    outputs.record_failures(unusable, daily_table)
+    return added
+
+
+def roll_up_files(
+    spark: SparkSession,
+    source: str,
+    daily_table: str,
+    station: str | None = None,
+    prefix: str = saved.NAME_PREFIX,
+) -> DataFrame:
+    """Roll saved answers named <prefix><yyyyMMdd>.json straight into the daily table.
+
+    They belong to `station` or, without it, to the station that their top folder is named after.
     """
-    documents = tables.read_raw_documents(spark, raw_folder)
-    if start is not None:
-        documents = documents.where(F.col("request_date") >= start)
-    return append_new_days(spark, documents, daily_table).select(DAILY.names)
+    storage.require_apart(spark, source, daily_table)
+    found = json_files.read_saved_files(spark, source, station)
+    return roll_up_saved_files(spark, found, daily_table, prefix)
 
 
 def roll_up_archives(
@@ -46,13 +100,13 @@ def roll_up_archives(
 ) -> DataFrame:
     """Replace the daily table by the historical rollup of a folder of monthly documents.
 
-    Documents that name no station belong to `station`.
+    Documents that name no station belong to `station`. Those that cannot be used are recorded,
+    and if none can, the table stays as it is.
     """
     storage.require_apart(spark, archive_folder, daily_table)
-    archives = tables.read_archives(spark, archive_folder)
-    named = archives.withColumn("station", F.coalesce("station", F.lit(station)))
     table = tables.daily_table(spark, daily_table)
-    table.overwrite(archive_operators.historical_rollup(named))
+    folder = raw.archives(spark, archive_folder, station)
+    _replace_table(table, *folder.read(archive_operators.historical_rollup))
     return table.read().select(DAILY.names)
 
 
@@ -61,7 +115,7 @@ def rebuild_timeline(
 ) -> DataFrame:
     """Replace the daily table by one row per station-day of the daily and monthly documents."""
     table = tables.daily_table(spark, daily_table, source=TEXT, n_readings=LONG)
-    table.overwrite(archive_operators.timeline(documents, archives))
+    _replace_table(table, storage.checkpoint(archive_operators.timeline(documents, archives)), None)
     return table.read().drop(*table.partitions)
 
 

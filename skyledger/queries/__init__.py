@@ -3,9 +3,10 @@
 The dataset is never changed. A job that writes does so in a new folder under
 `spark.checkpoint.dir`, and its function returns what it stored there. Where a result can be
 stated exactly, a `..._SQL` constant beside the function states it again, for DuckDB, and the
-tests compare the two.
+tests compare the two. A function whose result depends on the day also takes `today`.
 """
 
+import datetime
 import importlib
 import inspect
 import pkgutil
@@ -19,6 +20,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def by_name() -> dict[str, Query]:
     """All queries of this package."""
     signature = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+    signatures = signature, signature | {"today": datetime.date}
     modules = [
         importlib.import_module(f"{__name__}.{module.name}")
         for module in pkgutil.iter_modules(__path__)
@@ -27,5 +29,5 @@ def by_name() -> dict[str, Query]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and inspect.get_annotations(function) == signature
+        if not name.startswith("_") and inspect.get_annotations(function) in signatures
     }

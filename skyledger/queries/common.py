@@ -9,10 +9,13 @@ from skyledger.sources import storage
 from skyledger.sources.dataset import read_table
 from skyledger.sources.provider import RecordedProvider
 
-# The day on which the dataset was taken.
+# The day on which the sample datasets were taken. A query answers for it unless given another.
 TODAY = datetime.date(2025, 3, 30)
-YESTERDAY = TODAY - datetime.timedelta(days=1)
-YEAR_START = TODAY.replace(month=1, day=1)
+
+
+def year_start(today: datetime.date) -> datetime.date:
+    """The first day of the current year."""
+    return today.replace(month=1, day=1)
 
 
 def new_daily_table(spark: SparkSession, data_dir: str) -> str:

@@ -1,11 +1,13 @@
 """The dashboard cards, one by one and all together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import cards
 from skyledger.plans.dashboard import refresh_dashboard
 from skyledger.queries import sql
-from skyledger.queries.common import TODAY, YESTERDAY
+from skyledger.queries.common import TODAY
 from skyledger.sources import storage
 from skyledger.sources.dataset import read_table
 
@@ -64,65 +66,65 @@ def _conditions_sql(rows: str) -> str:
     FROM {rows} GROUP BY ALL ORDER BY station, forecast_count DESC, forecast"""
 
 
-def today_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def today_raw(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Today's stored weather, with the raw phrase."""
-    return cards.day_weather(_daily(spark, data_dir), TODAY)
+    return cards.day_weather(_daily(spark, data_dir), today)
 
 
 TODAY_RAW_SQL = f"SELECT station, {sql.MEASURES} FROM {_TODAY_ROWS}"
 
 
-def today_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def today_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Today's weather, with a condition label and icon."""
-    return cards.day_summary(_daily(spark, data_dir), TODAY)
+    return cards.day_summary(_daily(spark, data_dir), today)
 
 
 TODAY_SUMMARY_SQL = _summary_sql(_TODAY_ROWS)
 
 
-def yesterday_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def yesterday_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Yesterday's weather, with a condition label and icon."""
-    return cards.day_summary(_daily(spark, data_dir), YESTERDAY)
+    return cards.day_summary(_daily(spark, data_dir), today - cards.ONE_DAY)
 
 
 YESTERDAY_SUMMARY_SQL = _summary_sql(_YESTERDAY_ROWS)
 
 
-def today_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def today_humidity(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The dial that mixes yesterday's humidity with today's remainder."""
-    return cards.mixed_humidity_dial(_daily(spark, data_dir), TODAY)
+    return cards.mixed_humidity_dial(_daily(spark, data_dir), today)
 
 
 TODAY_HUMIDITY_SQL = _humidity_sql(_YESTERDAY_ROWS, _TODAY_ROWS)
 
 
-def yesterday_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def yesterday_humidity(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Yesterday's humidity and its remainder to 100."""
-    return cards.humidity_dial(_daily(spark, data_dir), YESTERDAY)
+    return cards.humidity_dial(_daily(spark, data_dir), today - cards.ONE_DAY)
 
 
 YESTERDAY_HUMIDITY_SQL = _humidity_sql(_YESTERDAY_ROWS, _YESTERDAY_ROWS)
 
 
-def today_temp_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+def today_temp_gauge(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Today's temperature on the fixed gauge."""
-    return cards.temperature_gauge(_daily(spark, data_dir), TODAY)
+    return cards.temperature_gauge(_daily(spark, data_dir), today)
 
 
 TODAY_TEMP_GAUGE_SQL = _gauge_sql(_TODAY_ROWS)
 
 
-def yesterday_temp_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+def yesterday_temp_gauge(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Yesterday's temperature on the fixed gauge."""
-    return cards.temperature_gauge(_daily(spark, data_dir), YESTERDAY)
+    return cards.temperature_gauge(_daily(spark, data_dir), today - cards.ONE_DAY)
 
 
 YESTERDAY_TEMP_GAUGE_SQL = _gauge_sql(_YESTERDAY_ROWS)
 
 
-def today_temp_vs_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def today_temp_vs_record(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Today's temperature against the station's all-time lowest."""
-    return cards.record_gauge(_daily(spark, data_dir), TODAY)
+    return cards.record_gauge(_daily(spark, data_dir), today)
 
 
 TODAY_TEMP_VS_RECORD_SQL = f"""
@@ -133,17 +135,17 @@ TODAY_TEMP_VS_RECORD_SQL = f"""
         USING (station)"""
 
 
-def today_rain_snow(spark: SparkSession, data_dir: str) -> DataFrame:
+def today_rain_snow(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Today's rain and snow totals."""
-    return cards.rain_and_snow(_daily(spark, data_dir), TODAY)
+    return cards.rain_and_snow(_daily(spark, data_dir), today)
 
 
 TODAY_RAIN_SNOW_SQL = _rain_snow_sql(_TODAY_ROWS)
 
 
-def yesterday_rain_snow(spark: SparkSession, data_dir: str) -> DataFrame:
+def yesterday_rain_snow(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Yesterday's rain and snow totals."""
-    return cards.rain_and_snow(_daily(spark, data_dir), YESTERDAY)
+    return cards.rain_and_snow(_daily(spark, data_dir), today - cards.ONE_DAY)
 
 
 YESTERDAY_RAIN_SNOW_SQL = _rain_snow_sql(_YESTERDAY_ROWS)
@@ -173,17 +175,17 @@ def conditions_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
 CONDITIONS_ALL_TIME_SQL = _conditions_sql("daily_weather")
 
 
-def conditions_past_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def conditions_past_week(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Kinds of weather over the past week."""
-    return cards.condition_counts(_daily(spark, data_dir), cards.past_week_start(TODAY))
+    return cards.condition_counts(_daily(spark, data_dir), cards.past_week_start(today))
 
 
 CONDITIONS_PAST_WEEK_SQL = _conditions_sql(f"{sql.DATED} WHERE date >= '2025-03-24'")
 
 
-def conditions_past_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def conditions_past_month(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Kinds of weather over the past month."""
-    return cards.condition_counts(_daily(spark, data_dir), cards.past_month_start(TODAY))
+    return cards.condition_counts(_daily(spark, data_dir), cards.past_month_start(today))
 
 
 CONDITIONS_PAST_MONTH_SQL = _conditions_sql(f"{sql.DATED} WHERE date >= '2025-02-28'")
@@ -216,9 +218,9 @@ WIND_SPEED_VS_CHILL_SQL = """
     SELECT station, wind_chill, wind_speed FROM daily_weather WHERE wind_speed > 0"""
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Store all 18 cards, and count the rows and stations of each."""
-    return refresh_dashboard(spark, _daily(spark, data_dir), storage.new_folder(spark), TODAY)
+    return refresh_dashboard(spark, _daily(spark, data_dir), storage.new_folder(spark), today)
 
 
 _CARD_STATEMENTS = {

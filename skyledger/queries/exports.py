@@ -1,5 +1,7 @@
 """Exports, typed extracts and lookups."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import extracts, lookup
@@ -43,10 +45,10 @@ def _strict_sql(name: str) -> str:
     return f"({_number_sql(name)})::DOUBLE" if name == "temperature" else _number_sql(name)
 
 
-def export_csv_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_csv_full(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Export the whole daily table as CSV in date order, and read the export back."""
     export = CsvExport(spark, storage.new_folder(spark))
-    exports.export_csv(spark, read_table(spark, data_dir, "daily_weather"), export.location, TODAY)
+    exports.export_csv(spark, read_table(spark, data_dir, "daily_weather"), export.location, today)
     return export.read().select(DAILY.names)
 
 
@@ -76,6 +78,32 @@ EXPORT_TYPED_EXTRACT_SQL = f"""
     FROM (SELECT *, CASE {_FIRST_BAD_COLUMN} END AS bad_column FROM extract_lines)"""
 
 
+def export_typed_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the typed extract from the daily rows. A rejected row has only its `bad_date`."""
+    download, target, rejects = (storage.new_folder(spark) for _ in range(3))
+    daily = read_table(spark, data_dir, "daily_weather")
+    exports.export_typed_extract(spark, download, target, rejects, daily)
+    rejected = spark.read.parquet(rejects).select("station", "date").toDF("station", "bad_date")
+    return rejected.unionByName(spark.read.parquet(target), allowMissingColumns=True)
+
+
+def _retyped_sql(name: str) -> str:
+    if name in TEXT_MEASURES:
+        return f"coalesce({name}, '')"
+    is_whole = MEASURE_TYPES[name] == INT and name != "temperature"
+    return name if is_whole else f"{name}::VARCHAR::DOUBLE"
+
+
+_RETYPED_MEASURES = ", ".join(
+    f"if(bad_date IS NULL, {_retyped_sql(name)}, NULL) AS {name}" for name in MEASURES
+)
+EXPORT_TYPED_FROM_TABLE_SQL = f"""
+    SELECT station, bad_date, day AS date, {_RETYPED_MEASURES}
+    FROM (
+        SELECT *, {sql.day("date")} AS day, if(day IS NULL, nullif(date, ''), NULL) AS bad_date
+        FROM daily_weather)"""
+
+
 def safe_cast_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the downloaded extract leniently, keeping every line."""
     return extracts.cast_leniently(read_table(spark, data_dir, "extract_lines"))

@@ -1,6 +1,6 @@
 """Temperature series, models and forecasts."""
 
-import datetime
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.operators import forecasts, model, runs, series
 from skyledger.plans import forecasting, refresh
 from skyledger.queries import sql
-from skyledger.queries.common import TODAY, YEAR_START, network, new_daily_table
+from skyledger.queries.common import TODAY, network, new_daily_table, year_start
 from skyledger.sources import catalog, storage, tables
 from skyledger.sources.dataset import read_table
 
-BACKTEST_CUTOFFS = [TODAY - datetime.timedelta(weeks=weeks) for weeks in (4, 3, 2, 1)]
-
 _FINAL_RUNS = """(
     SELECT * FROM forecast_runs
     QUALIFY run_id = max(run_id) OVER (PARTITION BY station, run_date))"""
@@ -31,17 +29,17 @@ def series_all(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_ALL_SQL = f"SELECT station, date, temperature FROM {sql.TEMPERATURES} ORDER BY station, date"
 
 
-def series_past_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_past_year(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each station's temperature series for the last 365 days."""
-    return series.past_year(_daily(spark, data_dir), TODAY)
+    return series.past_year(_daily(spark, data_dir), today)
 
 
 SERIES_PAST_YEAR_SQL = f"SELECT * FROM ({SERIES_ALL_SQL}) WHERE date >= '2024-03-30'"
 
 
-def series_today(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_today(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The points that today adds to the temperature series."""
-    return series.on_day(_daily(spark, data_dir), TODAY)
+    return series.on_day(_daily(spark, data_dir), today)
 
 
 SERIES_TODAY_SQL = f"SELECT * FROM ({SERIES_ALL_SQL}) WHERE date = '2025-03-30'"
@@ -75,31 +73,38 @@ def forecast_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.score_models(spark, daily, model_folder)
 
 
-def forecast_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_temperature(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Forecast each station's coming week, and read back the published run."""
     daily = _daily(spark, data_dir)
-    return forecasting.publish_forecast(spark, daily, storage.new_folder(spark), TODAY)
+    return forecasting.publish_forecast(spark, daily, storage.new_folder(spark), today)
+
+
+def backtest_cutoffs(today: date) -> list[date]:
+    """The days after which each of the last four weeks began."""
+    return [today - timedelta(weeks=weeks) for weeks in (4, 3, 2, 1)]
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The forecast of each of the last four weeks, made without seeing it."""
-    return forecasts.backtest(_daily(spark, data_dir), BACKTEST_CUTOFFS)
+    return forecasts.backtest(_daily(spark, data_dir), backtest_cutoffs(today))
 
 
-def impute_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_temperatures(
+    spark: SparkSession, data_dir: str, today: date = TODAY
+) -> DataFrame:
     """This year's temperature series with its missing days estimated."""
-    return forecasts.impute(_daily(spark, data_dir), YEAR_START, TODAY)
+    return forecasts.impute(_daily(spark, data_dir), year_start(today), today)
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Run the daily job, and show its forecast beside the history that it was learned from."""
     raw, history, published = (storage.new_folder(spark) for _ in range(3))
     folders = raw, new_daily_table(spark, data_dir), history, published
-    forecast = refresh.daily_refresh(spark, *network(spark, data_dir), *folders, TODAY)
+    forecast = refresh.daily_refresh(spark, *network(spark, data_dir), *folders, today)
     per_station = model.history(tables.series_table(spark, history).read()).groupBy("station")
     learned_from = per_station.agg(
         F.count("*").alias("history_days"),
-        F.max(F.when(F.col("ds") == TODAY, F.col("y"))).alias("today_temperature"),
+        F.max(F.when(F.col("ds") == today, F.col("y"))).alias("today_temperature"),
     )
     return forecast.join(learned_from, "station")
 
@@ -116,10 +121,10 @@ PUBLISH_FORECAST_TABLE_SQL = f"""
     SELECT station, ds, yhat, yhat_lower, yhat_upper, run_date FROM {_FINAL_RUNS}"""
 
 
-def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The newest forecast of each coming day, with its change since the run before."""
     published = runs.final_runs(read_table(spark, data_dir, "forecast_runs"))
-    return runs.latest_forecast(published, TODAY)
+    return runs.latest_forecast(published, today)
 
 
 LATEST_FORECAST_SQL = f"""

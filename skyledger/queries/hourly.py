@@ -1,6 +1,6 @@
 """Hourly snapshots: archived, loaded and audited."""
 
-import datetime
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,10 +69,10 @@ FLAT_SNAPSHOTS_SQL = f"""
     FROM hourly_snapshots"""
 
 
-def snapshot_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_hour_coverage(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The hours that each station missed on each of the last three days."""
     stations, polls = read_tables(spark, data_dir, "stations", "hourly_snapshots")
-    return snapshots.hour_coverage(stations, polls, TODAY - datetime.timedelta(days=2), TODAY)
+    return snapshots.hour_coverage(stations, polls, today - timedelta(days=2), today)
 
 
 SNAPSHOT_HOUR_COVERAGE_SQL = f"""

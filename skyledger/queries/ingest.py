@@ -1,20 +1,21 @@
 """Fetching and backfilling, with the dataset's recorded responses as the provider."""
 
-import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import frames
-from skyledger.operators import days, gaps, responses
+from skyledger.functions import arrays, bodies
+from skyledger.operators import days, filing, gaps, responses
 from skyledger.plans import ingest
 from skyledger.queries import sql
-from skyledger.queries.common import TODAY, YEAR_START, network, new_daily_table
+from skyledger.queries.common import TODAY, network, new_daily_table, year_start
 from skyledger.schemas import DOCUMENT_KEY, STATION_DAY
 from skyledger.sources import storage, tables
 from skyledger.sources.dataset import read_table, read_tables
 
-HISTORY_START = datetime.date(2024, 1, 1)
+HISTORY_START = date(2024, 1, 1)
 
 _LANDED_READINGS = f"""(
     SELECT station, request_date, position, response_id,
@@ -28,10 +29,10 @@ _LANDED_READINGS = f"""(
         FROM {sql.LATEST_USABLE}))"""
 
 
-def fetch_and_land_today(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_and_land_today(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Fetch and land today for every station, and report on each."""
     raw = tables.raw_documents(spark, storage.new_folder(spark))
-    report = ingest.fetch_day(spark, *network(spark, data_dir), raw.location, TODAY)
+    report = ingest.fetch_day(spark, *network(spark, data_dir), raw.location, today)
     stamps = raw.read().select("station", F.array_max("observations.date").alias("stamp"))
     return report.join(stamps, "station", "left").select(
         "station", "outcome", "n_responses", "response_id", "n_readings", "stamp"
@@ -50,10 +51,10 @@ FETCH_AND_LAND_TODAY_SQL = f"""
         WHERE request_date = '2025-03-30' GROUP BY station) USING (station)"""
 
 
-def fetch_and_land_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_and_land_history(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Fetch and land every day since the start of 2024, and list the landed readings."""
     raw = tables.raw_documents(spark, storage.new_folder(spark))
-    ingest.fetch_range(spark, *network(spark, data_dir), raw.location, HISTORY_START, TODAY)
+    ingest.fetch_range(spark, *network(spark, data_dir), raw.location, HISTORY_START, today)
     landed = raw.read().select("*", F.posexplode("observations").alias("index", "reading"))
     return landed.select(
         *DOCUMENT_KEY,
@@ -72,19 +73,71 @@ FETCH_AND_LAND_HISTORY_SQL = f"""
     FROM {_LANDED_READINGS} WHERE request_date BETWEEN '2024-01-01' AND '2025-03-30'"""
 
 
-def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the saved answers, and show each file's outcome beside what the raw folder holds."""
+    raw = tables.raw_lines(spark, storage.new_folder(spark))
+    saved_files = read_table(spark, data_dir, "saved_files")
+    report = ingest.land_saved_files(spark, saved_files, raw.location)
+
+    document = F.col("document")
+    field_counts = F.transform(bodies.readings_with_blank_strings(document), F.size)
+    landed = frames.with_computed(raw.read(), "readings", bodies.typed_readings(document)).select(
+        "doc_id",
+        F.array_max("readings.date").alias("stamp"),
+        F.array_size("readings").alias("n_readings"),
+        arrays.present_sum(field_counts).cast("bigint").alias("n_fields"),
+        arrays.present_mean(F.col("readings.temp")).alias("mean_temp"),
+    )
+    joined = report.join(landed, "doc_id", "left").drop("doc_id")
+    return joined.withColumnRenamed("request_date", "date")
+
+
+def find_misfiled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw document is filed under the day of its readings, and what to fetch again."""
+    return filing.find_misfiled(*read_tables(spark, data_dir, "raw_days", "stations"))
+
+
+FIND_MISFILED_DOCUMENTS_SQL = """
+    WITH current AS (
+        SELECT station, request_date, doc_id, timezone,
+            [r.valid_time_gmt FOR r IN observations IF r.valid_time_gmt IS NOT NULL] AS times
+        FROM raw_days LEFT JOIN (
+            SELECT * FROM stations WHERE timezone IN (SELECT name FROM pg_timezone_names()))
+        USING (station)
+        QUALIFY row_number() OVER (
+            PARTITION BY station, request_date ORDER BY landed_at DESC, doc_id DESC) = 1),
+    days AS (
+        SELECT station, request_date, count(*) AS n, timezone(
+            timezone, to_timestamp(least(greatest(time, -62135510400), 253402128000)))::DATE AS day
+        FROM (SELECT *, unnest(times) AS time FROM current WHERE timezone IS NOT NULL)
+        GROUP BY ALL),
+    placed AS (
+        SELECT station, request_date, coalesce(sum(n) FILTER (day <> request_date), 0) AS n_outside,
+            first(day ORDER BY n DESC, day <> request_date, day) AS actual_date
+        FROM days GROUP BY station, request_date)
+    SELECT station, request_date, doc_id, coalesce(len(times), 0)::INT AS n_timed,
+        n_outside::INT AS n_outside, actual_date,
+        CASE WHEN actual_date IS NULL THEN 'unknown' WHEN actual_date = request_date THEN 'ok'
+            ELSE 'misfiled' END AS status,
+        status = 'misfiled' AND held IS NULL AS refetch
+    FROM current LEFT JOIN placed USING (station, request_date)
+    LEFT JOIN (SELECT DISTINCT station, actual_date AS request_date, true AS held FROM placed)
+        USING (station, request_date)"""
+
+
+def missing_dates(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The days of this year for which a station has no stored row."""
     stations, daily = read_tables(spark, data_dir, "stations", "daily_weather")
-    return gaps.missing_dates(stations, daily, YEAR_START, TODAY)
+    return gaps.missing_dates(stations, daily, year_start(today), today)
 
 
 MISSING_DATES_SQL = f"""
     SELECT station, strftime(date, '%Y%m%d') AS date FROM {sql.MISSING_DAYS} ORDER BY ALL"""
 
 
-def missing_date_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_date_runs(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every unbroken run of missing days in each station's history, as ranges to refetch."""
-    return gaps.missing_runs(read_table(spark, data_dir, "daily_weather"), TODAY)
+    return gaps.missing_runs(read_table(spark, data_dir, "daily_weather"), today)
 
 
 MISSING_DATE_RUNS_SQL = f"""
@@ -102,18 +155,20 @@ MISSING_DATE_RUNS_SQL = f"""
     GROUP BY station, run"""
 
 
-def _backfill(spark: SparkSession, data_dir: str, daily_table: str, retry: bool) -> DataFrame:
-    folders = storage.new_folder(spark), daily_table
-    report = ingest.backfill(spark, *network(spark, data_dir), *folders, YEAR_START, TODAY, retry)
+def _backfill(
+    spark: SparkSession, data_dir: str, daily_table: str, today: date, retry: bool
+) -> DataFrame:
+    folders, span = (storage.new_folder(spark), daily_table), (year_start(today), today)
+    report = ingest.backfill(spark, *network(spark, data_dir), *folders, *span, retry)
     filled = F.col("outcome") == "landed"
     return report.withColumnRenamed("request_date", "date").withColumn("filled", filled)
 
 
-def backfill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_missing(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Fill this year's missing days, and show what the daily table then holds for each."""
     table = tables.daily_table(spark, new_daily_table(spark, data_dir))
-    report = _backfill(spark, data_dir, table.location, retry=False)
-    this_year = days.between(table.read(), YEAR_START, TODAY)
+    report = _backfill(spark, data_dir, table.location, today, retry=False)
+    this_year = days.between(table.read(), year_start(today), today)
     added = frames.join_lookup(this_year, report, STATION_DAY, "left_semi")
     return report.join(added, list(STATION_DAY), "left").select(
         *STATION_DAY,
@@ -138,9 +193,9 @@ BACKFILL_MISSING_SQL = f"""
     USING (station, date)"""
 
 
-def backfill_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_with_retries(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Fill this year's missing days, asking again for each until an answer is usable."""
-    return _backfill(spark, data_dir, new_daily_table(spark, data_dir), retry=True).select(
+    return _backfill(spark, data_dir, new_daily_table(spark, data_dir), today, retry=True).select(
         *STATION_DAY,
         F.col("n_responses").cast("int").alias("attempts"),
         "filled",

@@ -38,6 +38,11 @@ COMPACT_DAILY_TABLE_SQL = f"""
         FROM {sql.DATED} GROUP BY station, date) USING (station, date)"""
 
 
+def scan_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, rows, date type and damage of each Parquet file that the dataset holds."""
+    return parquet_files.inspect_contents(read_table(spark, data_dir, "parquet_folder"))
+
+
 def route_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored file's number of days, and where the reorganisation sends it."""
     listing, rows = read_tables(spark, data_dir, "stored_files", "daily_weather")

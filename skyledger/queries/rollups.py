@@ -71,6 +71,12 @@ _DAILY_ROWS = f"""(
 DAILY_ROLLUP_SQL = f"SELECT station, date, {sql.MEASURES} FROM {_DAILY_ROWS}"
 
 
+def rollup_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the saved answers straight into a new daily table, and list the days that it gained."""
+    saved_files = read_table(spark, data_dir, "saved_files")
+    return rollups.roll_up_saved_files(spark, saved_files, storage.new_folder(spark))
+
+
 def historical_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the monthly documents as JSON and roll that folder up into a new daily table."""
     with storage.scratch_folder(spark) as archive_folder:

@@ -1,5 +1,7 @@
 """The streaming jobs, each run over a dataset table until it has caught up."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +50,11 @@ STREAM_DISTINCT_READINGS_SQL = """
     QUALIFY lead(doc_id) OVER oldest_first IS NULL"""
 
 
-def stream_condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_condition_counts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The live condition counts after all daily rows have streamed in."""
     target, state = storage.new_folder(spark), storage.new_folder(spark)
     rows = stream_table(spark, data_dir, "daily_weather")
-    live.stream_condition_counts(spark, rows, target, state, TODAY).awaitTermination()
+    live.stream_condition_counts(spark, rows, target, state, today).awaitTermination()
     return tables.station_table(spark, target, live.CONDITION_COUNTS).read().drop("bucket")
 
 

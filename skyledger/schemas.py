@@ -9,6 +9,7 @@ FLOAT = T.FloatType()
 DOUBLE = T.DoubleType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
+BYTES = T.BinaryType()
 
 
 def struct(**fields: T.DataType) -> T.StructType:
@@ -20,6 +21,10 @@ STATION_DAY = ("station", "date")
 DOCUMENT_KEY = ("station", "request_date")
 DOCUMENT_VERSION = ("landed_at", "doc_id")
 
+# Landing puts a document's identity under this one field, so that it displaces none of the body's.
+LANDING = "_landing"
+IDENTITY = struct(doc_id=LONG, station=TEXT, landed_at=TIMESTAMP)
+
 # The 17 measures of a day, in table order. forecast_desc is the observed phrase, no prediction.
 MEASURE_TYPES = {
     "temperature": INT,
@@ -137,3 +142,7 @@ FORECAST_RUNS = struct(run_id=LONG, station=TEXT, **_FORECAST_TYPES, run_date=DA
 
 EXTRACT_LINES = struct(line_id=LONG, station=TEXT, date=TEXT, **dict.fromkeys(MEASURES, TEXT))
 LOOKUP_REQUESTS = struct(request_id=LONG, station=TEXT, date=TEXT, requested_at=TIMESTAMP)
+
+# Folders held as tables, with each file's exact bytes.
+SAVED_FILES = struct(saved_id=LONG, station=TEXT, path=TEXT, modified_at=TIMESTAMP, content=BYTES)
+PARQUET_FOLDER = struct(entry_id=LONG, path=TEXT, content=BYTES)

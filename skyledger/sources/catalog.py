@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources import storage
 
+# Spark's name for the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -24,6 +27,29 @@ def name_for(spark: SparkSession, prefix: str, location: str) -> str:
     return f"{prefix}_{digest[:12]}"
 
 
+def require_location(spark: SparkSession, name: str, location: str) -> None:
+    """Refuse a declared table that lies anywhere else."""
+    description = spark.sql(f"DESCRIBE EXTENDED {_identifier(name)} AS JSON").first()[0]
+    declared = json.loads(description)["location"]
+    if storage.qualified(spark, declared) != storage.qualified(spark, location):
+        raise ValueError(f"the table {name} is already declared at {declared}")
+
+
+def add_partitions(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
+    """Register partitions, given as folders such as day=2025-03-30, without listing the others."""
+
+    def clause(folder: str) -> str:
+        values = (
+            f"{key} = {'NULL' if text == NULL_PARTITION else _literal(text)}"
+            for key, text in (part.split("=", 1) for part in folder.split("/"))
+        )
+        return f"PARTITION ({', '.join(values)})"
+
+    if folders:
+        clauses = " ".join(map(clause, folders))
+        spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {clauses}")
+
+
 def declare_table(
     spark: SparkSession,
     name: str,
@@ -47,7 +73,5 @@ def declare_table(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) "
         f"USING {file_format} OPTIONS ({pairs}) {partitioning}"
     )
-    declared = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])["location"]
-    if storage.qualified(spark, declared) != settings["path"]:
-        raise ValueError(f"the table {name} is already declared at {declared}")
+    require_location(spark, name, location)
     spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS" if partition_by else f"REFRESH TABLE {table}")

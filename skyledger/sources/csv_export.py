@@ -14,7 +14,7 @@ from skyledger import frames
 from skyledger.functions.dates import parse_compact_day
 from skyledger.operators import days, extracts
 from skyledger.schemas import DAILY, DATE, MEASURE_TYPES, STATION_DAY, TEXT, struct
-from skyledger.sources import formats, storage
+from skyledger.sources import files, formats, storage
 
 # Each batch lists its station-days from its own day on here, where CSV readers do not look.
 # Later runs consult these small lists instead of parsing the whole export.
@@ -26,14 +26,7 @@ def _write_in_date_order(rows: DataFrame, folder: str) -> None:
     # Spark's CSV writer cannot quote all text but no numbers, so records are written as text.
     ordered = frames.sort_evenly(rows.select(DAILY.names), F.asc_nulls_last("date"))
     header = ",".join(f'"{name}"' for name in extracts.EXPORT_HEADER)
-    # Each partition becomes one file, and the low 33 bits of this id count a partition's rows.
-    starts_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    lines = ordered.select(F.concat_ws("\n", F.when(starts_file, header), extracts.export_record()))
-    lines.write.option("maxRecordsPerFile", 0).text(folder)
-    for name in storage.names_in(rows.sparkSession, folder):
-        if name.endswith(".txt"):
-            stem = storage.join(folder, name.removesuffix(".txt"))
-            storage.rename(rows.sparkSession, f"{stem}.txt", f"{stem}.csv")
+    files.write_lines(ordered.select(extracts.export_record()), folder, header, ".csv")
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,8 @@ TABLES = {
     "forecast_runs": schemas.FORECAST_RUNS,
     "extract_lines": schemas.EXTRACT_LINES,
     "lookup_requests": schemas.LOOKUP_REQUESTS,
+    "saved_files": schemas.SAVED_FILES,
+    "parquet_folder": schemas.PARQUET_FOLDER,
 }
 
 

@@ -1,33 +1,41 @@
-"""Work on individual files from inside tasks.
+"""Account for every file of a folder, and write files under chosen names.
 
-Spark's own readers pass over empty files and spend milliseconds opening each of the others, and
-its writers choose their own file names. Jobs that must account for every one of very many small
-files, or name their outputs, use these helpers. Paths in frames are relative to a root folder,
-on any file system that Arrow can open.
+Spark's readers pass over empty files and over names that start with _ or ., and its writers choose
+their own file names. The helpers here fill these gaps from inside tasks, on any file system that
+Arrow can open. Paths in frames are relative to a root folder.
 """
 
 import posixpath
+import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger import frames
-from skyledger.schemas import LONG, TEXT, TIMESTAMP, struct
+from skyledger.functions.dates import utc_time
+from skyledger.schemas import BYTES, LONG, TEXT, TIMESTAMP, struct
+from skyledger.session import with_settings
 from skyledger.sources import storage
 
 LISTING = struct(path=TEXT, size_bytes=LONG, modified_at=TIMESTAMP)
-TEXTS = struct(path=TEXT, modified_at=TIMESTAMP, body=TEXT)
+CONTENTS = struct(path=TEXT, modified_at=TIMESTAMP, content=BYTES)
+# The folders in which Spark and this library keep unfinished work and reports.
+BOOKKEEPING = frozenset({"_temporary", "_pending", "_staging", "_reports"})
 BYTES_PER_TASK = 32 * 2**20
 FILES_PER_BATCH = 256
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Folder(NamedTuple):
@@ -47,6 +55,16 @@ class Folder(NamedTuple):
         """The file system's name for a relative path."""
         return posixpath.join(self.root, path).rstrip("/")
 
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """A stream to a file that appears only when it is whole."""
+        target = self.locate(path)
+        self.filesystem.create_dir(parent := posixpath.dirname(target))
+        unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}")
+        with self.filesystem.open_output_stream(unfinished) as stream:
+            yield stream
+        self.filesystem.move(unfinished, target)
+
 
 def map_rows(
     rows: DataFrame, root: str, work: Callable[[Folder, dict], Iterable[dict]], schema: StructType
@@ -65,61 +83,83 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
-def _entries(folder: Folder, path: str, recursive: bool) -> Iterator[dict]:
-    """The visible files under a path; unless `recursive`, also its folders, which have no size."""
-    selector = fs.FileSelector(folder.locate(path), recursive=recursive)
-    for entry in folder.filesystem.get_file_info(selector):
-        relative = entry.path.removeprefix(folder.root).lstrip("/")
-        if any(name.startswith(("_", ".")) for name in relative.split("/")):
-            continue
+def _entries(folder: Folder, path: str) -> Iterator[dict]:
+    """The files and folders directly under a path. Folders have no size."""
+    for entry in folder.filesystem.get_file_info(fs.FileSelector(folder.locate(path))):
+        relative = posixpath.join(path, entry.base_name)
         if entry.is_file:
             yield {"path": relative, "size_bytes": entry.size, "modified_at": entry.mtime}
-        elif not recursive:
-            yield {"path": relative}
+        elif entry.base_name not in BOOKKEEPING:
+            yield {"path": relative, "size_bytes": None}
 
 
-def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     """A `LISTING`, taken now, of the files at any depth whose names end in `suffix`.
 
-    Subfolders are listed in parallel. As in Spark, names that start with _ or . are hidden.
+    Only `BOOKKEEPING` folders are left out. Tasks share the subfolders, and hold one at a time.
     """
 
-    def descend(folder: Folder, entry: dict) -> Iterable[dict]:
-        return _entries(folder, entry["path"], True) if entry["size_bytes"] is None else [entry]
+    def walk(folder: Folder, entry: dict) -> Iterator[dict]:
+        if entry["size_bytes"] is not None:
+            yield entry
+            return
+        for child in _entries(folder, entry["path"]):
+            yield from walk(folder, child)
 
     start = spark.range(1, numPartitions=1)
-    top = map_rows(start, root, lambda folder, _: _entries(folder, "", False), LISTING)
-    found = map_rows(frames.spread(top, "path"), root, descend, LISTING)
+    top = map_rows(start, root, lambda folder, _: _entries(folder, ""), LISTING)
+    found = map_rows(frames.spread(top, "path"), root, walk, LISTING)
     return storage.checkpoint(frames.of_unknown_size(found.where(F.col("path").endswith(suffix))))
 
 
-def tasks_for(listing: DataFrame) -> int:
-    """How many tasks it takes to give none more than `BYTES_PER_TASK` of the listed files."""
-    return (listing.agg(F.sum("size_bytes")).first()[0] or 0) // BYTES_PER_TASK + 1
+def is_hidden(path: Column) -> Column:
+    """Whether Spark's readers may pass over a file because of its name or that of a folder."""
+    return path.rlike(r"(\A|/)[_.]")
+
+
+def overlooked(listing: DataFrame) -> DataFrame:
+    """The listed files for which Spark's readers give no row."""
+    return listing.where(is_hidden(F.col("path")) | (F.col("size_bytes") == 0))
+
+
+def for_many_files(spark: SparkSession) -> SparkSession:
+    """A session that looks files up in one task per core, where Spark would use one per file."""
+    return with_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
 
 
-def _read_text(folder: Folder, listed: dict) -> list[dict]:
-    with folder.filesystem.open_input_file(folder.locate(listed["path"])) as file:
-        return [listed | {"body": file.read().decode("utf-8", errors="replace")}]
+def spread_by_size(listing: DataFrame) -> DataFrame:
+    """Deal listed files out so that no task gets much more than `BYTES_PER_TASK`."""
+    n_tasks = (listing.agg(F.sum("size_bytes")).first()[0] or 0) // BYTES_PER_TASK + 1
+    return frames.spread(listing, "path", at_least=n_tasks)
 
 
-def read_texts(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    """The whole `body` of every file that `list_files` finds."""
-    listing = list_files(spark, root, suffix)
-    shares = frames.spread(listing, "path", at_least=tasks_for(listing))
-    return map_rows(shares, root, _read_text, TEXTS)
+def read_listed(listing: DataFrame, root: str) -> DataFrame:
+    """The `CONTENTS` of just the listed files, which tasks open one by one."""
+
+    def read(folder: Folder, listed: dict) -> list[dict]:
+        with folder.filesystem.open_input_file(folder.locate(listed["path"])) as file:
+            return [listed | {"content": file.read()}]
+
+    return map_rows(spread_by_size(listing), root, read, CONTENTS)
+
+
+def read_files(
+    spark: SparkSession, root: str, suffix: str, listing: DataFrame | None = None
+) -> DataFrame:
+    """The `CONTENTS` of every file of `list_files`: Spark's own scan, plus what it overlooks."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
+    scan = for_many_files(spark).read.load(storage.literal(root), "binaryFile", **options)
+    path = relative_path(spark, root)
+    found = scan.where(~is_hidden(path)).select(path, modified_at(), "content")
+    listing = list_files(spark, root, suffix) if listing is None else listing
+    others = read_listed(overlooked(listing.where(F.col("path").endswith(suffix))), root)
+    return found.toDF(*CONTENTS.names).union(others)
 
 
 def _write_file(folder: Folder, row: dict) -> list[dict]:
     if row["content"] is not None:
-        target = folder.locate(row["target"])
-        parent = posixpath.dirname(target)
-        folder.filesystem.create_dir(parent)
-        # The file gets its name only when it is whole, so a task that dies leaves no half file.
-        unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}")
-        with folder.filesystem.open_output_stream(unfinished) as stream:
+        with folder.create(row["target"]) as stream:
             stream.write(row["content"])
-        folder.filesystem.move(unfinished, target)
     return [row]
 
 
@@ -133,13 +173,58 @@ def writing_files(rows: DataFrame, root: str) -> DataFrame:
     return map_rows(files, root, _write_file, rows.drop("content").schema)
 
 
+def write_lines(lines: DataFrame, root: str, header: str, suffix: str) -> None:
+    """Write each partition of one text column to a file of its number, after the `header`."""
+    location = storage.qualified(lines.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():06d}{suffix}"
+        with Folder.open(location).create(name) as stream:
+            stream.write(f"{header}\n".encode())
+            for batch in batches:
+                whole = pa.ListArray.from_arrays([0, len(batch)], batch.column(0))
+                stream.write(pc.binary_join(whole, "")[0].as_buffer())
+        return iter(())
+
+    ended = lines.select(F.concat(*lines.columns, F.lit("\n")))
+    ended.mapInArrow(write, "nothing int").write.save(format="noop", mode="append")
+
+
+def transfer(listing: DataFrame, source: str, target: str, keep_source: bool) -> None:
+    """Copy or move each listed `path` under `source` to its `new_path` under `target`."""
+    location = storage.qualified(listing.sparkSession, target)
+
+    def send(folder: Folder, listed: dict) -> tuple:
+        there = Folder.open(location)
+        old, new = folder.locate(listed["path"]), there.locate(listed["new_path"])
+        if keep_source:
+            with folder.filesystem.open_input_file(old) as file:
+                with there.create(listed["new_path"]) as stream:
+                    shutil.copyfileobj(file, stream)
+        elif not there.filesystem.get_file_info(new).is_file:
+            there.filesystem.create_dir(posixpath.dirname(new))
+            there.filesystem.move(old, new)
+        return ()
+
+    map_rows(spread_by_size(listing), source, send, LISTING).write.save(None, "noop", "append")
+
+
+def modified_at() -> Column:
+    """For a frame that Spark reads from files, when each row's file was last changed, in UTC."""
+    return utc_time(F.unix_micros("_metadata.file_modification_time"), "MICROSECOND")
+
+
 def relative_path(spark: SparkSession, root: str) -> Column:
-    """For a frame that Spark reads from `root`, the relative path of each row's file."""
-    prefix = storage.qualified(spark, root).split(":", 1)[1] + "/"
+    """For a frame that Spark reads from `root`, the relative path of each row's file.
+
+    If `root` is that file itself, this is its name.
+    """
+    prefix = storage.qualified(spark, root).split(":", 1)[1].rstrip("/") + "/"
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     location = F.when(uri.contains("%"), decoded).otherwise(uri)
-    return F.substr(location, F.instr(location, prefix) + len(prefix))
+    below = F.substr(location, F.instr(location, prefix) + len(prefix))
+    return F.when(location.contains(prefix), below).otherwise(F.substring_index(location, "/", -1))
 
 
 def folder_of(path: Column) -> Column:

@@ -19,8 +19,8 @@ class FolderTable:
     """A partitioned folder with one writer at a time.
 
     `partitions` derives each partition column from a row. Partitions are calendar periods or a
-    fixed number of buckets, so their names stay few however large the table grows. `decode` may
-    add columns to what is read.
+    fixed number of buckets, so their names stay few however large the table grows. Files are read
+    under `read_schema`, if there is one, and `decode` may change what is read.
 
     The keyed writes read their input more than once; checkpoint it if it is costly.
     """
@@ -32,6 +32,7 @@ class FolderTable:
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    read_schema: StructType | None = None
     decode: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def exists(self) -> bool:
@@ -51,12 +52,21 @@ class FolderTable:
         self.recover()
         return self._read_folders(self._folders_of(rows) if self.exists() else ())
 
+    def read_matching(self, pattern: str) -> DataFrame:
+        """The rows of the partition folders that match a pattern such as `year=*/month={1,2}`."""
+        found = storage.matching(self.spark, storage.join(storage.literal(self.location), pattern))
+        return self._load(found)
+
     def declare(self, name: str) -> None:
         """Declare the table in the catalog if it is absent, and register its partitions."""
         options = {**self.write_options, **self.read_options}
         layout = self.location, self.schema, self.file_format, options, list(self.partitions)
         catalog.declare_table(self.spark, name, *layout)
 
+    def declare_partitions(self, name: str, rows: DataFrame) -> None:
+        """Register, for the declared table, just the partitions in which `rows` would fall."""
+        catalog.add_partitions(self.spark, name, sorted(self._folders_of(rows)))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         outputs.replace(self.spark, self._writer(self._rebalanced(rows)), self.location)
@@ -66,11 +76,14 @@ class FolderTable:
         self.recover()
         self._overwrite_folder(folder, rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall. The rows may be read from this table."""
+    def replace_partitions(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Replace the partitions in which `rows` fall. The rows may be read from this table.
+
+        Partitions in which only `outdated` rows fall are emptied.
+        """
         self.recover()
         if self.exists():
-            self._rewrite(rows)
+            self._rewrite(rows, None if outdated is None else self._folders_of(outdated))
         else:
             self.append(rows)
 
@@ -163,23 +176,26 @@ class FolderTable:
         return rows.withColumns(dict(self.partitions)).select(self.schema.names)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return self._conform(rows).hint("rebalance", *self.partitions)
+        return frames.rebalanced(self._conform(rows), *self.partitions)
 
     def _folder(self) -> Column:
-        texts = {name: F.col(name).cast("string") for name in self.partitions}
+        texts = {
+            name: F.coalesce(F.col(name).cast("string"), F.lit(catalog.NULL_PARTITION))
+            for name in self.partitions
+        }
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), texts[name]) for name in texts])
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         folders = rows.withColumns(dict(self.partitions)).select(self._folder()).distinct()
-        return {folder for (folder,) in folders.collect() if folder}
+        return {folder for (folder,) in folders.collect()}
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         return self._load([storage.join(self.location, folder) for folder in sorted(folders)])
 
     def _load(self, locations: list[str]) -> DataFrame:
-        present = [location for location in locations if storage.exists(self.spark, location)]
+        present, schema = storage.existing(self.spark, locations), self.read_schema or self.schema
         if not present:
-            return self.decode(frames.empty(self.spark, self.schema))
+            return self.decode(frames.empty(self.spark, schema))
         reader = self.spark.read.options(**self.read_options, basePath=self.location)
-        return self.decode(reader.load(present, self.file_format, self.schema))
+        patterns = [storage.literal(location) for location in present]
+        return self.decode(reader.load(patterns, self.file_format, schema))

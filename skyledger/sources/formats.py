@@ -33,10 +33,3 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read CSV files that this library wrote. Their headers must match the schema."""
     return spark.read.options(**CSV_READ).csv(location, schema, enforceSchema=False)
-
-
-def read_downloaded_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files from elsewhere, with either line ending, as text named by their header."""
-    options = {name: value for name, value in CSV_READ.items() if name != "lineSep"}
-    cells = spark.read.options(**options).csv(location, enforceSchema=False)
-    return cells.toDF(*[name.lower() for name in cells.columns])

@@ -6,11 +6,9 @@ Documents are read as text, in `path` and `body`, so no schema is declared or in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import with_settings
-from skyledger.sources import files
+from skyledger.sources import files, storage
 
 SUFFIX = ".json"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _WATCH_OPTIONS = {
     "wholetext": "true",
     "recursiveFileLookup": "true",
@@ -20,29 +18,32 @@ _WATCH_OPTIONS = {
 }
 
 
+def as_documents(contents: DataFrame) -> DataFrame:
+    """Files with their `content` as `body`. Invalid UTF-8 is kept, so that it can be rejected."""
+    return contents.withColumn("body", F.col("content").cast("string")).drop("content")
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row per file at any depth, with the time that it was `modified_at`."""
-    return files.read_texts(spark, root, SUFFIX)
+    return as_documents(files.read_files(spark, root, SUFFIX))
+
 
+def read_saved_files(spark: SparkSession, root: str, station: str | None = None) -> DataFrame:
+    """Every file of a folder of saved answers, with `content` only if it is a JSON file.
 
-def write_documents(documents: DataFrame, root: str) -> None:
-    """Write each `body` to its `path`. A null body makes an empty file."""
-    contents = documents.select(
-        F.col("path").alias("target"), F.coalesce("body", F.lit("")).alias("content")
-    )
-    files.writing_files(contents, root).write.save(format="noop", mode="append")
+    They belong to `station` or, without it, to the station that their top folder is named after.
+    """
+    listing, path = files.list_files(spark, root), F.col("path")
+    others = listing.where(~path.endswith(SUFFIX)).drop("size_bytes")
+    found = files.read_files(spark, root, SUFFIX, listing).unionByName(others, True)
+    top_folder = F.when(path.contains("/"), F.substring_index(path, "/", 1))
+    return found.withColumn("station", F.coalesce(F.lit(station), top_folder))
 
 
 def watch_documents(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """A stream of the non-empty files as they appear. Each must appear whole."""
-    # Spark would look a batch's files up with one task per file, which outlasts reading them.
-    session = with_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
-    reader = session.readStream.options(**_WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    """A stream of the files as they appear whole, but for those that are `files.overlooked`."""
+    reader = files.for_many_files(spark).readStream
+    reader = reader.options(**_WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
     path = files.relative_path(spark, root)
-    return reader.load(root, "text").select(path.alias("path"), F.col("value").alias("body"))
-
-
-def empty_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The files of no bytes, for which `watch_documents` gives no row."""
-    listing = files.list_files(spark, root, SUFFIX)
-    return listing.where(F.col("size_bytes") == 0).select("path", F.lit("").alias("body"))
+    found = reader.load(storage.literal(root), "text").where(~files.is_hidden(path))
+    return found.select(path.alias("path"), F.col("value").alias("body"))

@@ -1,27 +1,39 @@
 """Write results that replace an earlier result, and rows that are set aside."""
 
 import datetime
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources import storage
+from skyledger import frames
+from skyledger.sources import files, storage
 
 FAILURES = "_reports/failures"
 SUCCESS = "_SUCCESS"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+UNFINISHED = "_UNFINISHED"
+_MARKING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_SUCCESS = {_MARKING: "true"}
 
+LAYOUTS_WRITTEN_IN_PLACE = 4
+# A folder name that Spark's writer gives back unchanged as a partition.
+_VALUE = "[0-9A-Za-z][0-9A-Za-z_.-]*"
+_PARTITION = f"([a-z][a-z0-9_]*)={_VALUE}"
 
-def replace(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
-    """Save in place of what an earlier run wrote to the folder.
+
+def replace(
+    spark: SparkSession, writer: DataFrameWriter, folder: str, complete: bool = True
+) -> None:
+    """Save in place of what an earlier run wrote to the folder, and mark it if that is `complete`.
 
     A folder with other content is refused, so that a mistyped location destroys nothing.
     """
-    names = storage.names_in(spark, folder)
-    if names and not {SUCCESS, "_temporary"} & set(names):
+    names = set(storage.names_in(spark, folder)) - {"_reports"}
+    if names and not {SUCCESS, UNFINISHED, "_temporary"} & names:
         raise FileExistsError(f"{folder} holds files that are not the output of a job")
-    writer.options(**MARK_SUCCESS, partitionOverwriteMode="static").save(folder, mode="overwrite")
+    writer = writer.option(_MARKING, complete).option("partitionOverwriteMode", "static")
+    writer.save(folder, mode="overwrite")
+    if not complete:
+        storage.make_marker(spark, storage.join(folder, UNFINISHED))
 
 
 def replace_parquet(rows: DataFrame, folder: str) -> None:
@@ -29,23 +41,60 @@ def replace_parquet(rows: DataFrame, folder: str) -> None:
     replace(rows.sparkSession, rows.write.format("parquet"), folder)
 
 
+def _snappy_writer(rows: DataFrame, partitions: list[str]) -> DataFrameWriter:
+    writer = frames.rebalanced(rows, *partitions).write.format("parquet").partitionBy(*partitions)
+    return writer.option("compression", "snappy").option(_MARKING, False)
+
+
+def _write_in_place(rows: DataFrame, root: str, layout: str) -> None:
+    """Write the rows of one plain folder, or of all folders that are named like year=/month=."""
+    keys = [] if layout.startswith("/") else layout.split("/")
+    parts = F.str_to_map("folder", F.lit("/"), F.lit("="))
+    placed = rows.withColumns({key: parts[key] for key in keys}).drop("folder")
+    _snappy_writer(placed, keys).save(root if keys else root + layout, mode="append")
+
+
+def _write_and_move(rows: DataFrame, root: str) -> None:
+    """Write any number of folders in one job, and let tasks give the files their real paths."""
+    spark = rows.sparkSession
+    with storage.scratch_folder(spark, storage.join(root, "_staging")) as staging:
+        numbered = rows.withColumn("folder", F.md5("folder"))
+        _snappy_writer(numbered, ["folder"]).save(staging, mode="append")
+        names = rows.select("folder").distinct()
+        written = files.list_files(spark, staging, ".parquet")
+        path = F.col("path")
+        moves = written.join(names, path.substr(len("folder=") + 1, 32) == F.md5("folder"))
+        new_path = F.concat_ws("/", F.nullif("folder", F.lit("")), F.substring_index(path, "/", -1))
+        files.transfer(moves.withColumn("new_path", new_path), staging, root, keep_source=False)
+
+
 def replace_folders(rows: DataFrame, root: str) -> None:
     """`replace` the root by the rows as Snappy Parquet, each in the relative `folder` it names.
 
-    Spark only writes folders named column=value, so they get their real names afterwards.
+    One write serves all the partition folders with the same keys, or one plain folder. The largest
+    such layouts are written in place. The root is marked as complete only at the very end.
     """
-    spark = rows.sparkSession
-    tagged = rows.withColumn("folder", F.concat(F.lit("/"), "folder")).hint("rebalance", "folder")
-    writer = tagged.write.format("parquet").option("compression", "snappy").partitionBy("folder")
-    replace(spark, writer, root)
-    top = "folder=%2F"
-    for name in storage.names_in(spark, root):
-        written = storage.join(root, name)
-        if name == top:
-            for file in storage.names_in(spark, written):
-                storage.rename(spark, storage.join(written, file), storage.join(root, file))
-        elif name.startswith(top):
-            storage.rename(spark, written, storage.join(root, unquote(name.removeprefix(top))))
+    spark, folder = rows.sparkSession, F.col("folder")
+    keys = F.split(F.regexp_replace(folder, _PARTITION, "$1"), "/")
+    is_free = F.array_except(keys, F.lit([name.lower() for name in rows.columns])) == keys
+    is_partitioned = folder.rlike(rf"\A{_PARTITION}(/{_PARTITION})*\z") & is_free
+    layout = F.when(is_partitioned, F.array_join(keys, "/")).otherwise(F.concat(F.lit("/"), folder))
+    sizes = rows.groupBy("folder").count().groupBy(layout.alias("layout")).sum("count")
+    largest = sizes.orderBy(F.desc("sum(count)"), "layout").take(LAYOUTS_WRITTEN_IN_PLACE + 1)
+
+    def in_layout(name: str) -> Column:
+        if name.startswith("/"):
+            return folder == name[1:]
+        return folder.rlike(r"\A" + "/".join(f"{key}={_VALUE}" for key in name.split("/")) + r"\z")
+
+    replace(spark, _snappy_writer(rows.limit(0), ["folder"]), root, complete=False)
+    others = rows
+    for name, _ in largest[:LAYOUTS_WRITTEN_IN_PLACE]:
+        _write_in_place(rows.where(in_layout(name)), root, name)
+        others = others.where(~in_layout(name))
+    if len(largest) > LAYOUTS_WRITTEN_IN_PLACE:
+        _write_and_move(others, root)
+    storage.rename(spark, storage.join(root, UNFINISHED), storage.join(root, SUCCESS))
 
 
 def new_run_folder(parent: str) -> str:

@@ -1,141 +1,272 @@
 """Folders of Parquet files that disagree on their schemas, or are damaged.
 
-Spark cannot scan one column as text in some files and as a timestamp in others, and refuses
-nanoseconds altogether. Here tasks read row groups with Arrow and bring them to one schema, so
-neither a large file nor a long list of files ends up in one place.
+Tasks read the footers. Files that agree on the types of their columns are then read by one of
+Spark's own scans, whatever the order of those columns and whichever they lack, and the scans are
+brought to one schema by casts.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkTypeError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from skyledger import frames
-from skyledger.schemas import INT, LONG, TEXT, struct
+from skyledger.functions.dates import utc_time
+from skyledger.schemas import DOUBLE, LONG, MEASURE_TYPES, TEXT, TIMESTAMP, struct
 from skyledger.sources import files, storage
 
+SUFFIX = ".parquet"
 SOURCE_FILE = "source_file"
-ROWS_PER_BATCH = 10_000
 TINY_FILE_BYTES = 2**20
-MAX_SCHEMAS = 1000
 
-_FOOTER = struct(
-    path=TEXT, size_bytes=LONG, date_type=TEXT, n_groups=INT, columns=BinaryType(), error=TEXT
+INVENTORY = struct(
+    path=TEXT, size_bytes=LONG, state=TEXT, n_rows=LONG, date_type=TEXT, date_unit=TEXT
 )
-_DAMAGE = struct(path=TEXT, damage=TEXT)
-_UNREADABLE = (pa.ArrowInvalid, OSError)
+_FOOTER = T.StructType([*INVENTORY, *struct(columns=T.ArrayType(struct(name=TEXT, kind=TEXT)))])
+_UNREADABLE = (pa.ArrowException, OSError)
+_COPY = "/copy"
 
+# A column's kind is its Spark type as JSON, or one of these.
+_NANOS, _UNSUPPORTED = "nanos", "unsupported"
+# How Spark reads unsigned integers, by their bits.
+_UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: LONG, 64: T.DecimalType(20)}
 
-def _open(folder: files.Folder, path: str) -> pq.ParquetFile:
-    return pq.ParquetFile(
-        folder.locate(path), filesystem=folder.filesystem, coerce_int96_timestamp_unit="us"
-    )
 
+def _kind(stored: pa.DataType, is_int96: bool) -> str:
+    if is_int96:
+        return T.TimestampType().json()
+    if pa.types.is_timestamp(stored) and stored.unit == "ns":
+        return _NANOS
+    if pa.types.is_unsigned_integer(stored):
+        return _UNSIGNED[stored.bit_width].json()
+    try:
+        return _UNSUPPORTED if pa.types.is_time(stored) else from_arrow_type(stored, True).json()
+    except PySparkTypeError:
+        return _UNSUPPORTED
 
-def _read_group(folder: files.Folder, group: dict) -> pa.Table:
-    with _open(folder, group["path"]) as file:
-        table = file.read_row_group(group["group"], use_threads=False)
-    return table.rename_columns([name.lower() for name in table.column_names])
 
+def _describe_date(stored: pa.DataType | None, is_int96: bool) -> dict:
+    if stored is None:
+        return {"date_type": "absent"}
+    if pa.types.is_timestamp(stored):
+        return {"date_type": "timestamp", "date_unit": "int96" if is_int96 else stored.unit}
+    if _kind(stored, False) == TEXT.json():
+        return {"date_type": "string"}
+    return {"date_type": "date" if pa.types.is_date(stored) else "other"}
 
-def _read_footer(folder: files.Folder, listed: dict) -> list[dict]:
-    try:
-        with _open(folder, listed["path"]) as file:
-            types = {field.name.lower(): field.type for field in file.schema_arrow}
-            n_groups = file.num_row_groups
-    except _UNREADABLE as error:
-        return [listed | {"error": str(error)}]
-    date_type = "absent"
-    if "date" in types:
-        date_type = "timestamp" if pa.types.is_temporal(types["date"]) else "string"
-        types["date"] = pa.string()
-    columns = pa.schema(types).serialize().to_pybytes()
-    return [listed | {"date_type": date_type, "n_groups": n_groups, "columns": columns}]
-
-
-def _find_damage(folder: files.Folder, group: dict) -> list[dict]:
+
+def _describe(source: pa.NativeFile) -> dict:
+    """What the footer says about a file."""
     try:
-        _read_group(folder, group)
-    except _UNREADABLE as error:
-        return [{"path": group["path"], "damage": str(error)}]
-    return []
+        schema = (footer := pq.read_metadata(source)).schema
+        fields = schema.to_arrow_schema()
+    except _UNREADABLE:
+        return {"state": "unreadable" if source.size() else "empty"}
+    int96 = {column.path for column in schema if column.physical_type == "INT96"}
+    names = [name.lower() for name in fields.names]
+    columns = [
+        (name, _kind(field.type, field.name in int96) if names.count(name) == 1 else _UNSUPPORTED)
+        for name, field in zip(names, fields)
+        if not pa.types.is_null(field.type)
+    ]
+    date = _describe_date(dict(zip(fields.names, fields.types)).get("date"), "date" in int96)
+    return {"state": "ok", "n_rows": footer.num_rows, "columns": columns, **date}
 
 
-def _row_groups(footers: DataFrame) -> DataFrame:
-    readable = footers.where(F.col("error").isNull() & (F.col("n_groups") > 0))
-    numbers = F.sequence(F.lit(0), F.col("n_groups") - 1)
-    groups = readable.select("path", F.explode(numbers).alias("group"))
-    return frames.spread(groups, "path", "group", at_least=files.tasks_for(readable))
+def inspect_contents(contents: DataFrame) -> DataFrame:
+    """The `INVENTORY` of files held in a table as `path` and `content`, out of a scan's reach."""
 
+    def inspect(path: str, content: pa.Buffer) -> dict:
+        found = {"path": path, "size_bytes": content.size} | _describe(pa.BufferReader(content))
+        try:
+            if found["state"] == "ok":
+                batches = pq.ParquetFile(pa.BufferReader(content)).iter_batches(use_threads=False)
+                found["state"] = "ok" if sum(map(len, batches)) == found["n_rows"] else "damaged"
+        except _UNREADABLE:
+            found["state"] = "damaged"
+        return found
 
-def inventory(spark: SparkSession, root: str) -> DataFrame:
-    """One row per `.parquet` file at any depth, with its `path` and `size_bytes`.
+    def inspect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [inspect(path.as_py(), data.as_buffer()) for path, data in zip(*batch.columns)]
+            yield pa.RecordBatch.from_pylist(found, to_arrow_schema(INVENTORY))
 
-    `date_type` is string, timestamp or absent. It is null, and `error` says why, if the footer
-    or any page cannot be read.
-    """
-    listing = frames.spread(files.list_files(spark, root, ".parquet"), "path")
-    footers = storage.checkpoint(files.map_rows(listing, root, _read_footer, _FOOTER))
-    damage = files.map_rows(_row_groups(footers), root, _find_damage, _DAMAGE)
-    damaged = damage.groupBy("path").agg(F.min("damage").alias("damage"))
-    checked = footers.join(damaged, "path", "left").withColumns(
-        {
-            "date_type": F.when(F.col("damage").isNull(), F.col("date_type")),
-            "error": F.coalesce("error", "damage"),
-        }
-    )
-    return storage.checkpoint(checked.drop("damage"))
-
-
-def _common_schema(listed: DataFrame) -> pa.Schema:
-    found = listed.where(F.col("error").isNull()).select("columns").distinct().take(MAX_SCHEMAS + 1)
-    if len(found) > MAX_SCHEMAS:
-        raise ValueError(f"files with over {MAX_SCHEMAS} different schemas are not one table")
-    schemas = [pa.ipc.read_schema(pa.py_buffer(row["columns"])) for row in sorted(found)]
-    added = pa.schema({"date": pa.string(), SOURCE_FILE: pa.string()})
-    widest_first = sorted(schemas, key=len, reverse=True)
-    return pa.unify_schemas([*widest_first, added], promote_options="permissive")
-
-
-def _conform(table: pa.Table, path: str, schema: pa.Schema) -> pa.Table:
-    def column(field: pa.Field) -> pa.Array | pa.ChunkedArray:
-        if field.name == SOURCE_FILE:
-            return pa.repeat(path, len(table))
-        if field.name not in table.column_names:
-            return pa.nulls(len(table), field.type)
-        values = table[field.name]
-        if field.name == "date" and pa.types.is_temporal(values.type):
-            values = values.cast(pa.date32(), safe=False)
-        return values.cast(field.type, safe=not pa.types.is_temporal(values.type))
-
-    return pa.Table.from_arrays([column(field) for field in schema], schema=schema)
-
-
-def read_rows(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame:
-    """The rows of the readable files in an `inventory`, with their `SOURCE_FILE`.
-
-    They have every column that any file has, in lower case. `date` is text: yyyy-MM-dd where it
-    was a timestamp, unchanged where it was text, and null where it was absent.
+    taken = contents.where(F.col("path").endswith(SUFFIX)).select("path", "content")
+    return taken.mapInArrow(inspect_all, INVENTORY)
+
+
+def _stored_type(kind: str) -> T.DataType:
+    if kind == _NANOS:
+        return LONG
+    return T.StructField.fromJson({"name": "", "type": json.loads(kind)}).dataType
+
+
+def _value_type(kind: str) -> T.DataType:
+    return TIMESTAMP if kind in (_NANOS, T.TimestampType().json()) else _stored_type(kind)
+
+
+def _value(name: str, kind: str) -> Column:
+    """A stored column as its `_value_type`. Every timestamp becomes a time in UTC."""
+    column = frames.column_named(name)
+    if kind == _NANOS:
+        micros = F.call_function("div", column - F.pmod(column, F.lit(1000)), F.lit(1000))
+        return utc_time(micros, "MICROSECOND")
+    is_zoned = kind == T.TimestampType().json()
+    return utc_time(F.unix_micros(column), "MICROSECOND") if is_zoned else column
+
+
+def _kinds_by_name(listed: DataFrame) -> dict[str, list[str]]:
+    """The readable kinds of each column, the most usual first. Columns keep their usual order."""
+    columns = listed.select(F.posexplode("columns")).select("pos", "col.*")
+    usage = columns.where(F.col("kind") != _UNSUPPORTED).groupBy("name", "kind")
+    found = usage.agg(-F.count("*"), F.mode("pos", True)).collect()
+    kinds = defaultdict(list)
+    for name, kind, _, position in sorted(found, key=lambda row: (row[2], row[1])):
+        kinds[name].append((position, kind))
+    in_order = sorted(kinds, key=lambda name: (kinds[name][0][0], name))
+    return {name: [kind for _, kind in kinds[name]] for name in in_order}
+
+
+def _family(kind: T.DataType) -> T.DataType:
+    return DOUBLE if isinstance(kind, T.NumericType) else kind
+
+
+def _common_type(name: str, kinds: list[str]) -> T.DataType:
+    """The type of a known measure, or else the most usual one, widened to hold all its like."""
+    types = [_value_type(kind) for kind in kinds]
+    known = [kind for kind in types if _family(kind) == _family(MEASURE_TYPES.get(name))]
+    alike = {kind for kind in types if _family(kind) == _family((known or types)[0])}
+    if len(alike) == 1:
+        return alike.pop()
+    return LONG if all(isinstance(kind, T.IntegralType) for kind in alike) else DOUBLE
+
+
+def _has_hidden_name() -> Column:
+    return files.is_hidden(F.substring_index("path", "/", -1))
+
+
+@dataclass(frozen=True)
+class _Scanner:
+    """Scans of listed files. Spark refuses hidden names, so such files are read from `copies`."""
+
+    spark: SparkSession
+    root: str
+    copies: str
+
+    def scans(self, listed: DataFrame, **options) -> Iterator[tuple[DataFrame, dict[str, str]]]:
+        """A scan with `SOURCE_FILE` for each set of files that agree, and its columns' kinds."""
+        usual = {name: kinds[0] for name, kinds in _kinds_by_name(listed).items()}
+        usual_kind = F.from_json(F.lit(json.dumps(usual)), "map<string, string>")
+        unusual = F.filter("columns", lambda c: ~c["kind"].eqNullSafe(usual_kind[c["name"]]))
+        # Like any scan of Spark's, these are planned from the names of their files.
+        placed = listed.select(F.to_json(F.sort_array(unusual)), _has_hidden_name(), "path")
+        groups = defaultdict(list)
+        for exceptions, is_copy, path in placed.toLocalIterator(prefetchPartitions=True):
+            groups[exceptions, is_copy].append(path)
+
+        reader = files.for_many_files(self.spark).read.options(recursiveFileLookup=True, **options)
+        for (exceptions, is_copy), paths in sorted(groups.items()):
+            kinds = usual | {column["name"]: column["kind"] for column in json.loads(exceptions)}
+            kinds = {name: kind for name, kind in kinds.items() if kind != _UNSUPPORTED}
+            root, ending = (self.copies, _COPY) if is_copy else (self.root, "")
+            schema = struct(**{name: _stored_type(kind) for name, kind in kinds.items()})
+            locations = [storage.literal(storage.join(root, path + ending)) for path in paths]
+            path = files.relative_path(self.spark, root)
+            source = F.left(path, F.length(path) - len(ending))
+            yield reader.schema(schema).parquet(*locations).withColumn(SOURCE_FILE, source), kinds
+
+    def readable_rows(self, listed: DataFrame) -> DataFrame:
+        """Each `path` with `n_read`, the number of rows that come before any damage."""
+        counts = [frames.empty(self.spark, struct(path=TEXT, n_read=LONG, n_values=LONG))]
+        for rows, kinds in self.scans(listed, ignoreCorruptFiles=True):
+            # Counting the values makes the scan decode every column.
+            present = (frames.column_named(name).isNotNull().cast("int") for name in kinds)
+            n_values = F.sum(sum(present, F.lit(0)))
+            counts.append(rows.groupBy(SOURCE_FILE).agg(F.count("*"), n_values))
+        return storage.checkpoint(reduce(DataFrame.union, counts)).drop("n_values")
+
+
+@dataclass(frozen=True)
+class ParquetFolder:
+    """The `inventory` of a folder, with a row for each `.parquet` file at any depth.
+
+    `state` is empty, unreadable without a sound footer, damaged if some of the data cannot be
+    read, or ok. `date_type` and `date_unit` describe the column that is named exactly date.
     """
-    schema = from_arrow_schema(_common_schema(listed), prefer_timestamp_ntz=True).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-    location = storage.qualified(spark, root)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = files.Folder.open(location)
-        for batch in batches:
-            for group in batch.to_pylist():
-                table = _conform(_read_group(folder, group), group["path"], arrow_schema)
-                yield from table.to_batches(ROWS_PER_BATCH)
+    inventory: DataFrame
+    scanner: _Scanner
+
+    def read(self, needs_date: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The rows of all usable files, with their `SOURCE_FILE`, and the inventory with `error`s.
+
+        Rows have every column that any usable file has, in lower case. `date` is text: yyyy-MM-dd
+        where it was a time, unchanged where it was text, and null where it was absent. Numbers are
+        widened to one type, and a file with a column that still clashes is not usable.
+        """
+        has_date = F.array_contains("columns.name", "date")
+        error = (
+            F.when(F.col("state") != "ok", F.col("state"))
+            .when(F.lit(needs_date) & ~has_date, "no date column")
+            .when(F.array_contains("columns.kind", _UNSUPPORTED), "a column cannot be read")
+        )
+        listed = self.inventory.withColumn("error", error)
+        kinds = _kinds_by_name(listed.where(F.isnull("error")))
+        types = {name: _common_type(name, kinds[name]) for name in kinds} | {"date": TEXT}
+        clashes = [
+            f"{name} is {kind}"
+            for name in kinds.keys() - {"date"}
+            for kind in kinds[name]
+            if _family(_value_type(kind)) != _family(types[name])
+        ]
+        stated = F.transform("columns", lambda c: F.concat_ws(" is ", c["name"], c["kind"]))
+        clash = F.get(F.filter(stated, lambda text: text.isin(clashes)), 0)
+        listed = listed.withColumn("error", F.coalesce("error", clash))
+
+        def conformed(name: str, kind: str | None) -> Column:
+            value = F.lit(None) if kind is None else _value(name, kind)
+            is_time = name == "date" and kind is not None and _value_type(kind) == TIMESTAMP
+            return (value.cast("date") if is_time else value).cast(types[name]).alias(name)
+
+        parts = [frames.empty(self.scanner.spark, struct(**types, **{SOURCE_FILE: TEXT}))]
+        for rows, own in self.scanner.scans(listed.where(F.isnull("error"))):
+            parts.append(rows.select(*[conformed(n, own.get(n)) for n in types], SOURCE_FILE))
+        return reduce(DataFrame.union, parts), listed.drop("columns")
+
+
+@contextmanager
+def open_folder(spark: SparkSession, root: str) -> Iterator[ParquetFolder]:
+    """Take stock of a folder, whose rows can be read for the length of the block."""
+
+    def read_footer(folder: files.Folder, listed: dict) -> list[dict]:
+        with folder.filesystem.open_input_file(folder.locate(listed["path"])) as source:
+            return [listed | _describe(source)]
 
-    return _row_groups(listed).mapInArrow(read, schema)
+    listing = frames.spread(files.list_files(spark, root, SUFFIX), "path")
+    footers = storage.checkpoint(files.map_rows(listing, root, read_footer, _FOOTER))
+    sound = footers.where(F.col("state") == "ok")
+    with storage.scratch_folder(spark) as copies:
+        if not (hidden := sound.where(_has_hidden_name())).isEmpty():
+            renamed = hidden.withColumn("new_path", F.concat("path", F.lit(_COPY)))
+            files.transfer(renamed, root, copies, keep_source=True)
+        scanner = _Scanner(spark, root, copies)
+        counted = footers.join(scanner.readable_rows(sound), "path", "left")
+        is_short = F.coalesce("n_read", F.lit(0)) != F.col("n_rows")
+        judged = counted.withColumn("state", F.when(is_short, "damaged").otherwise(F.col("state")))
+        yield ParquetFolder(storage.checkpoint(judged.drop("n_read")), scanner)
 
 
-def read_with_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+def read_with_folder(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read what `outputs.replace_folders` wrote, with each row's relative `folder`."""
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(root)
     # Next to many tiny files, Spark packs the large ones into few tasks. So it scans them apart.

@@ -6,6 +6,7 @@ failure is an answer like any other, so that one bad day stops nothing.
 
 import datetime
 import http.client
+import itertools
 import time
 import urllib.error
 import urllib.parse
@@ -22,19 +23,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from skyledger import frames
 from skyledger.operators import responses
 from skyledger.schemas import DOCUMENT_KEY, RESPONSES
-from skyledger.sources.storage import checkpoint
+from skyledger.sources import storage
 
 TIMEOUT_SECONDS = 30
+LONGEST_PAUSE_SECONDS = 900
 
 
 class Provider(Protocol):
     """A source of answers to distinct requests."""
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """The answers to the requests."""
+    def deliveries(self, requests: DataFrame, retry: bool = False) -> Iterator[DataFrame]:
+        """The answers, in portions that can each be stored before the next is asked for.
 
-    def fetch_until_usable(self, requests: DataFrame) -> DataFrame:
-        """The answers received by repeating each request until one is usable or none can come."""
+        With `retry`, each request is repeated until an answer is usable or no other can come.
+        """
 
 
 @dataclass(frozen=True)
@@ -43,13 +45,10 @@ class RecordedProvider:
 
     recorded: DataFrame
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Every recorded answer to the requests."""
-        return frames.join_lookup(self.recorded, requests, DOCUMENT_KEY, "left_semi")
-
-    def fetch_until_usable(self, requests: DataFrame) -> DataFrame:
-        """A recording already holds each repeat's answer, so all repeats take a single pass."""
-        return responses.until_usable(self.fetch(requests))
+    def deliveries(self, requests: DataFrame, retry: bool = False) -> Iterator[DataFrame]:
+        """A recording already holds each repeat's answer, so all come in one delivery."""
+        answers = frames.join_lookup(self.recorded, requests, DOCUMENT_KEY, "left_semi")
+        yield responses.until_usable(answers) if retry else answers
 
 
 def http_get(url: str) -> tuple[int | None, str | None]:
@@ -67,11 +66,16 @@ def http_get(url: str) -> tuple[int | None, str | None]:
 
 @dataclass(frozen=True)
 class HttpProvider:
-    """Asks a service at `url`, in which {station} and {date}, as yyyyMMdd, are filled in."""
+    """Asks a service at `url`, in which {station} and {date}, as yyyyMMdd, are filled in.
+
+    Retries go on until an answer is final, unless `max_attempts` sets a budget. A delivery has
+    about `slice_requests` answers, which is all that a stopped load has to ask for again.
+    """
 
     url: str
     max_requests: int = 10
-    max_attempts: int = 5
+    max_attempts: int | None = None
+    slice_requests: int = 10_000
     pause_seconds: float = 5.0
     get: Callable[[str], tuple[int | None, str | None]] = http_get
 
@@ -94,16 +98,39 @@ class HttpProvider:
         lanes = requests.select(*DOCUMENT_KEY).repartition(self.max_requests, *DOCUMENT_KEY)
         answers = lanes.mapInArrow(self._ask, RESPONSES)
         response_id = F.xxhash64(*DOCUMENT_KEY, "fetched_at")
-        return checkpoint(answers.withColumn("response_id", response_id))
-
-    def fetch_until_usable(self, requests: DataFrame) -> DataFrame:
-        """Ask up to `max_attempts` times, each time for only what failed, with doubling pauses."""
-        received = newest = self.fetch(requests)
-        for attempt in range(self.max_attempts - 1):
-            failed = responses.with_reading_count(newest).where(~responses.is_usable())
-            if failed.isEmpty():
-                break
-            time.sleep(self.pause_seconds * 2**attempt)
-            newest = self.fetch(failed)
-            received = received.union(newest)
-        return received
+        return storage.checkpoint(answers.withColumn("response_id", response_id))
+
+    def _slices(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Slices in the order of days, so that each lands in few folders."""
+        date, counts = F.col("request_date"), requests.groupBy("request_date").count().collect()
+        first, size = None, 0
+        for number, (day, count) in enumerate(sorted(counts), 1):
+            first, size = first or day, size + count
+            if size >= self.slice_requests or number == len(counts):
+                n_parts = max(round(size / self.slice_requests), 1)
+                part = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_parts))
+                for index in range(n_parts):
+                    yield requests.where(date.between(first, day) & (part == index))
+                first, size = None, 0
+
+    def deliveries(self, requests: DataFrame, retry: bool = False) -> Iterator[DataFrame]:
+        """Ask slice by slice, and with `retry` in rounds between which the pauses double.
+
+        An answer is `exhausted` if only the budget keeps its request from being repeated.
+        """
+        spark, pause = requests.sparkSession, self.pause_seconds
+        pending = storage.checkpoint(requests.select(*DOCUMENT_KEY))
+        for attempt in itertools.count(1):
+            out_of_budget = self.max_attempts is not None and attempt >= self.max_attempts
+            again = F.lit(retry) & responses.is_worth_retrying()
+            with storage.scratch_folder(spark) as unsettled:
+                for some in self._slices(pending):
+                    answers = self.fetch(some).withColumn("exhausted", again & out_of_budget)
+                    repeats = answers.where(again & (not out_of_budget)).select(*DOCUMENT_KEY)
+                    repeats.write.parquet(unsettled, mode="append")
+                    yield frames.spread(answers, *DOCUMENT_KEY)
+                pending = storage.checkpoint(spark.read.schema(pending.schema).parquet(unsettled))
+            if pending.isEmpty():
+                return
+            time.sleep(pause)
+            pause = min(2 * pause, LONGEST_PAUSE_SECONDS)

@@ -1,5 +1,6 @@
 """The relational table of flat snapshots, in a database or in a Parquet folder."""
 
+import posixpath
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import frames
-from skyledger.sources import tables
+from skyledger.sources import catalog, storage, tables
 from skyledger.sources.folder_table import FolderTable
 
 UNIQUE_COLUMNS = ("id", "snapshot_id")
+LAST_ID = "_last_id"
 
 
 class SnapshotTable(Protocol):
@@ -26,7 +28,7 @@ class SnapshotTable(Protocol):
         """All rows."""
 
     def last_id(self) -> int:
-        """The largest `id`, 0 for an empty table."""
+        """A number that no stored `id` exceeds; 0 for a new table."""
 
     def snapshot_ids_near(self, rows: DataFrame) -> DataFrame:
         """Stored `snapshot_id`s, including all that `rows` could share with the table."""
@@ -37,26 +39,54 @@ class SnapshotTable(Protocol):
 
 @dataclass(frozen=True)
 class ParquetSnapshotTable:
-    """A catalog table over a folder, partitioned by the day of the fetch."""
+    """A catalog table over a folder, partitioned by the day of the fetch.
+
+    A load costs what it brings: it reads and registers only its own days, and finds the highest id
+    as the name of a marker file. Rows restored without their time of fetch have a null day.
+    """
 
     folder: FolderTable
     name: str
 
     def create_if_absent(self) -> None:
-        self.folder.declare(self.name)
+        if self.folder.spark.catalog.tableExists(self.name):
+            catalog.require_location(self.folder.spark, self.name, self.folder.location)
+        else:
+            self.folder.declare(self.name)
 
     def read(self) -> DataFrame:
         return self.folder.read().drop(*self.folder.partitions)
 
+    def _markers(self) -> list[str]:
+        parent = storage.join(self.folder.location, LAST_ID)
+        return [storage.join(parent, name) for name in storage.names_in(self.folder.spark, parent)]
+
     def last_id(self) -> int:
+        if markers := self._markers():
+            return int(posixpath.basename(markers[-1]))
         return self.read().agg(F.max("id")).first()[0] or 0
 
     def snapshot_ids_near(self, rows: DataFrame) -> DataFrame:
-        return self.folder.read_beside(rows).select("snapshot_id")
+        times = rows.select("fetched_at")
+        if times.where(F.isnull("fetched_at")).isEmpty():
+            no_time = rows.sparkSession.range(1).select(F.lit(None))
+            return self.folder.read_beside(times.union(no_time)).select("snapshot_id")
+        low, high = rows.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+        return self.read().select("snapshot_id").where(F.col("snapshot_id").between(low, high))
 
     def append(self, rows: DataFrame) -> None:
+        spark, highest = self.folder.spark, rows.agg(F.max("id")).first()[0]
+        if highest is None:
+            return
+        # Ids and partitions are claimed first, so that a stop at any point leaves only a gap.
+        if highest > self.last_id():
+            marker = storage.join(self.folder.location, LAST_ID, f"{highest:019d}")
+            if markers := self._markers():
+                storage.rename(spark, markers[-1], marker)
+            storage.make_marker(spark, marker)
+        self.folder.declare_partitions(self.name, rows)
         self.folder.append(rows)
-        self.folder.declare(self.name)
+        spark.catalog.refreshTable(self.name)
 
 
 @dataclass(frozen=True)

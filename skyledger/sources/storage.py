@@ -1,15 +1,21 @@
 """Folders on whatever file system Spark is configured for, and the cluster's shared scratch."""
 
 import posixpath
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import runs_on_one_machine
 
+PROBES_AT_ONCE = 8
+
 join = posixpath.join
 
 
@@ -24,12 +30,30 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toString()
 
 
+def literal(location: str) -> str:
+    """The location for one of Spark's readers, which would take brackets or stars for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is at the location."""
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)
 
 
+def existing(spark: SparkSession, locations: Sequence[str]) -> list[str]:
+    """Those of the locations that exist. Many are probed in parallel."""
+    with ThreadPoolExecutor(PROBES_AT_ONCE) as threads:
+        probe = threads.map if len(locations) > PROBES_AT_ONCE else map
+        return list(compress(locations, probe(partial(exists, spark), locations)))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a pattern with stars or braces."""
+    filesystem, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
     filesystem, path = _resolve(spark, folder)
@@ -44,6 +68,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def make_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file if there is none."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.createNewFile(path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a location that is still free."""
     filesystem, new_path = _resolve(spark, target)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from skyledger import frames, schemas
-from skyledger.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, struct
-from skyledger.sources import catalog, formats
+from skyledger.schemas import DATE, IDENTITY, INT, LANDING, TEXT, struct
+from skyledger.sources import formats
 from skyledger.sources.folder_table import FolderTable
 
 STATION_BUCKETS = 16
+LANDED_DOCUMENTS = StructType([*struct(**{LANDING: IDENTITY}), *schemas.RAW_DAYS_JSON])
 
 _PARQUET = {"file_format": "parquet", "write_options": {"compression": "snappy"}}
 _CSV = {"file_format": "csv", "read_options": formats.CSV_READ, "write_options": formats.CSV_WRITE}
@@ -40,9 +41,14 @@ def day_table(spark: SparkSession, location: str, schema: StructType, day: Colum
     return FolderTable(spark, location, _extended(schema, day=DATE), {"day": day}, **_PARQUET)
 
 
-def station_table(spark: SparkSession, location: str, schema: StructType) -> FolderTable:
-    """Parquet in a fixed number of station buckets, for the live state of each station."""
-    partitions = {"bucket": F.pmod(F.hash("station"), F.lit(STATION_BUCKETS))}
+def station_table(
+    spark: SparkSession, location: str, schema: StructType, buckets: int = STATION_BUCKETS
+) -> FolderTable:
+    """Parquet in station buckets, for the live state of each station.
+
+    An update rewrites its station's bucket. All writes to a table must use the same `buckets`.
+    """
+    partitions = {"bucket": F.pmod(F.hash("station"), F.lit(buckets))}
     return FolderTable(spark, location, _extended(schema, bucket=INT), partitions, **_PARQUET)
 
 
@@ -69,14 +75,23 @@ def snapshot_archive(spark: SparkSession, location: str) -> FolderTable:
     return FolderTable(spark, location, schema, _as_given("date", "hour"), **_JSON)
 
 
+def with_landed_identity(documents: DataFrame) -> DataFrame:
+    """Documents under the identity that landing gave them, or else under their own fields."""
+    landed = {name: F.coalesce(F.col(LANDING)[name], name) for name in IDENTITY.names}
+    return documents.withColumns(landed).drop(LANDING)
+
+
 def raw_documents(spark: SparkSession, location: str) -> FolderTable:
     """The raw folder: one JSON line per document, by request date, with the declared fields."""
-    return FolderTable(spark, location, schemas.RAW_DAYS_JSON, _as_given("request_date"), **_JSON)
+    layout = schemas.RAW_DAYS_JSON, _as_given("request_date")
+    reading = {"read_schema": LANDED_DOCUMENTS, "decode": with_landed_identity}
+    return FolderTable(spark, location, *layout, **_JSON, **reading)
 
 
 def _with_identity(lines: DataFrame) -> DataFrame:
-    identity = F.from_json("document", struct(doc_id=LONG, station=TEXT, landed_at=TIMESTAMP))
-    return frames.with_computed(lines, "identity", identity).select("identity.*", *lines.columns)
+    fields = F.from_json("document", _extended(IDENTITY, **{LANDING: IDENTITY}))
+    parsed = frames.with_computed(lines, "fields", fields).select("fields.*", *lines.columns)
+    return with_landed_identity(parsed)
 
 
 def raw_lines(spark: SparkSession, location: str) -> FolderTable:
@@ -86,22 +101,11 @@ def raw_lines(spark: SparkSession, location: str) -> FolderTable:
     return FolderTable(spark, location, schema, partitions, "text", decode=_with_identity)
 
 
-def read_raw_documents(spark: SparkSession, location: str, name: str | None = None) -> DataFrame:
-    """Read daily JSON documents, in any folder layout, through a catalog table."""
-    name = name or catalog.name_for(spark, "raw", location)
-    catalog.declare_table(spark, name, location, schemas.RAW_DAYS_JSON, "json", formats.JSON_READ)
-    return spark.table(name).select(schemas.RAW_DAYS_JSON.names)
-
-
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """Read monthly historical JSON documents, one per line."""
-    return spark.read.options(**formats.JSON_READ).json(location, schemas.RAW_MONTHS_JSON)
-
-
 def watch(table: FolderTable) -> DataFrame:
     """The rows of a table's files as they appear. A rewritten partition shows its rows again."""
-    reader = table.spark.readStream.format(table.file_format).schema(table.schema)
-    return reader.options(**table.read_options, ignoreMissingFiles=True).load(table.location)
+    reader = table.spark.readStream.format(table.file_format).options(**table.read_options)
+    schema = table.read_schema or table.schema
+    return table.decode(reader.load(table.location, schema=schema, ignoreMissingFiles=True))
 
 
 def read_snapshots(spark: SparkSession, location: str) -> DataFrame:

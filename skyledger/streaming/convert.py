@@ -1,16 +1,20 @@
 """Convert raw JSON files to CSV as they appear in a folder."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans import convert
 from skyledger.schemas import INT, LONG, TEXT, struct
-from skyledger.sources import json_files
+from skyledger.sources import files, json_files, storage
 from skyledger.sources.folder_table import FolderTable
 from skyledger.streaming import runner
 
 FILES_PER_BATCH = 100_000
+# The batch number under which the files that a sweep finds are reported.
+SWEPT = -1
 REPORT = struct(
     path=TEXT, verdict=TEXT, header=TEXT, n_records=INT, n_filled=LONG, target=TEXT, batch=LONG
 )
@@ -21,6 +25,17 @@ def report_table(spark: SparkSession, location: str) -> FolderTable:
     return FolderTable(spark, location, REPORT, {"batch": F.col("batch")})
 
 
+def _sweep(source: str, target: str, report: FolderTable) -> None:
+    """Handle the new files that Spark's stream passes over, for being empty or hidden."""
+    spark, swept = report.spark, F.lit(SWEPT).cast("bigint")
+    known = report.read_beside(spark.range(1).select(swept.alias("batch")))
+    listing = files.overlooked(files.list_files(spark, source, json_files.SUFFIX))
+    if not (new := listing.join(known, "path", "left_anti")).isEmpty():
+        documents = json_files.as_documents(files.read_listed(new, source))
+        results = convert.converting(documents, target).withColumn("batch", swept)
+        report.append(storage.checkpoint(results))
+
+
 def stream_json_to_csv(
     spark: SparkSession,
     source: str,
@@ -29,16 +44,23 @@ def stream_json_to_csv(
     checkpoint_folder: str,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    sweep_seconds: int = 3600,
 ) -> StreamingQuery:
-    """Write each good JSON file's CSV under `target`, and report every file with its verdict."""
+    """Write each good JSON file's CSV under `target`, and report every file with its verdict.
+
+    Empty and hidden files take a listing of their own. It is made at the start, and then with the
+    first batch after every `sweep_seconds`.
+    """
     report = report_table(spark, report_folder)
+    _sweep(source, target, report)
+    last_sweep = time.monotonic()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # An empty file starts a batch but gives it no row, so those are looked up by listing.
-        known = report.read().where((F.col("batch") < batch_id) & (F.col("verdict") == "empty"))
-        empty = json_files.empty_documents(spark, source).join(known, "path", "left_anti")
-        results = convert.converting(batch.union(empty), target)
-        report.overwrite_partition(f"batch={batch_id}", results)
+        nonlocal last_sweep
+        report.overwrite_partition(f"batch={batch_id}", convert.converting(batch, target))
+        if time.monotonic() - last_sweep >= sweep_seconds:
+            _sweep(source, target, report)
+            last_sweep = time.monotonic()
 
     arriving = json_files.watch_documents(spark, source, files_per_batch)
     return runner.start(arriving, handle, checkpoint_folder, interval)

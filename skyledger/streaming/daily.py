@@ -55,16 +55,25 @@ def apply_documents(
     """Bring the daily table up to date with one batch of documents.
 
     A day can draw on documents of any request date and any earlier batch. So the summaries of
-    all documents are kept in a ledger, of which a batch reads only the months that it touches.
+    the current documents are kept in a ledger, of which a batch reads only the days that it
+    touches. Superseded ones leave the ledger last, when a repeat of the batch no longer needs them.
     """
-    entries = storage.checkpoint(_ledger_entries(rollup.summarize_documents(documents), batch_id))
-    ledger = tables.monthly_table(table.spark, ledger_folder, entries.schema)
+    newest = frames.latest(rollup.summarize_documents(documents), DOCUMENT_KEY, DOCUMENT_VERSION)
+    entries = storage.checkpoint(_ledger_entries(newest, batch_id))
+    ledger = tables.day_table(table.spark, ledger_folder, entries.schema, F.col("date"))
     ledger.append(entries)
 
-    changed = storage.checkpoint(_changed_days(_all_versions(ledger, entries), batch_id))
-    sources = rollup.current_day_summaries(_all_versions(ledger, _entered_under(ledger, changed)))
-    rows = rollup.merge_day_summaries(sources.join(changed, list(STATION_DAY), "left_semi"))
-    table.upsert(storage.checkpoint(rows), STATION_DAY, outdated=changed)
+    versions = storage.checkpoint(_all_versions(ledger, entries))
+    changed = storage.checkpoint(_changed_days(versions, batch_id))
+    current = frames.latest(versions, DOCUMENT_KEY, DOCUMENT_VERSION)
+    identity = [*DOCUMENT_KEY, *DOCUMENT_VERSION]
+    superseded = storage.checkpoint(versions.join(current, identity, "left_anti"))
+
+    sources = _entered_under(ledger, changed).join(superseded, identity, "left_anti")
+    summaries = rollup.current_day_summaries(sources).join(changed, list(STATION_DAY), "left_semi")
+    table.upsert(storage.checkpoint(rollup.merge_day_summaries(summaries)), STATION_DAY, changed)
+    if not superseded.isEmpty():
+        ledger.upsert(entries.limit(0), [*identity, "date"], _ledger_entries(superseded, batch_id))
 
 
 def stream_daily_rollup(

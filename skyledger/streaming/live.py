@@ -1,16 +1,20 @@
-"""Live tables with a few rows per station, aggregated in Spark's state store."""
+"""Live tables with a few rows per station."""
 
 import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger import clock, frames
 from skyledger.operators import cards, snapshots
-from skyledger.schemas import DOUBLE, INT, LONG, TEXT, struct
-from skyledger.sources import storage, tables
+from skyledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct
+from skyledger.sources import files, outputs, storage, tables
 from skyledger.sources.folder_table import FolderTable
 from skyledger.streaming import runner
 
+_TALLY = {"station": TEXT, "forecast": TEXT, "day": DATE, "n": LONG}
 CONDITION_COUNTS = struct(
     station=TEXT, forecast=TEXT, all_time=LONG, past_month=LONG, past_week=LONG
 )
@@ -26,20 +30,56 @@ CURRENT_CONDITIONS = struct(
 )
 
 
-def _publish(
-    totals: DataFrame,
-    table: FolderTable,
-    keys: list[str],
-    checkpoint_folder: str,
-    interval: str | None,
-) -> StreamingQuery:
-    def handle(changed: DataFrame, _: int) -> None:
-        # Passing through files updates the state once, and gives the write to the caller's
-        # session, since a stateful stream's own has adaptive execution switched off.
-        with storage.staged(table.spark, changed) as rows:
-            table.upsert(rows, keys)
+class _ConditionLedger:
+    """What each file of the daily table has added to the counts, and the running totals.
+
+    The totals keep single days only for the past month. A batch derives its totals from those of
+    the batch before it, which lie in the other of two folders, so it can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        schema = struct(**_TALLY, file=TEXT, source=TEXT, batch=LONG)
+        partitions = {"source": F.md5(files.folder_of(F.col("file"))), "batch": F.col("batch")}
+        self._entries = FolderTable(spark, storage.join(folder, "entries"), schema, partitions)
+
+    def _read_entries(self, sources: str, batch: str) -> DataFrame:
+        return self._entries.read_matching(f"source={sources}/batch={batch}")
+
+    def totals(self, batch_id: int) -> DataFrame:
+        """The tallies of all rows up to one of the last two batches; none before the first."""
+        location, schema = self._slot(batch_id), struct(**_TALLY, batch=LONG)
+        if not storage.exists(self._spark, storage.join(location, outputs.SUCCESS)):
+            return frames.empty(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(location)
+
+    def latest_totals(self) -> DataFrame:
+        """The totals of the last batch that got so far."""
+        last = self.totals(0).union(self.totals(1)).agg(F.max("batch")).first()[0]
+        return self.totals(last or 0)
 
-    return runner.start(totals, handle, checkpoint_folder, interval)
+    def _slot(self, batch_id: int) -> str:
+        return storage.join(self._folder, f"totals-{batch_id % 2}")
+
+    def _withdrawals(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Take back what is counted for files that have gone from the folders of the new ones."""
+        folders = arrived.select(self._entries.partitions["source"]).distinct().collect()
+        sources = "{" + ",".join(source for (source,) in folders) + "}"
+        earlier = self._read_entries(sources, "*").where(F.col("batch") < batch_id)
+        counted = earlier.groupBy("file").agg(F.sum("n").alias("n")).where("n != 0").collect()
+        present = set(storage.existing(self._spark, [unquote(row.file) for row in counted]))
+        gone = [row.file for row in counted if unquote(row.file) not in present]
+        return earlier.where(F.col("file").isin(gone)).withColumn("n", -F.col("n"))
+
+    def enter(self, tallies: DataFrame, batch_id: int, today: datetime.date) -> None:
+        """Count a batch of new files in place of the files that they replace."""
+        arrived = storage.checkpoint(cards.merge_tallies(tallies, today, "file"))
+        changes = arrived.union(self._withdrawals(arrived, batch_id).select(arrived.columns))
+        self._entries.replace_partitions(changes.withColumn("batch", F.lit(batch_id).cast(LONG)))
+        entered = self._read_entries("*", str(batch_id)).select(*_TALLY)
+        totals = cards.merge_tallies(self.totals(batch_id - 1).drop("batch").union(entered), today)
+        numbered = totals.withColumn("batch", F.lit(batch_id).cast(LONG))
+        outputs.replace_parquet(numbered, self._slot(batch_id))
 
 
 def stream_condition_counts(
@@ -47,17 +87,33 @@ def stream_condition_counts(
     arriving_rows: DataFrame,
     target: str,
     checkpoint_folder: str,
-    today: datetime.date,
+    today: datetime.date | None = None,
     interval: str | None = None,
+    buckets: int = tables.STATION_BUCKETS,
 ) -> StreamingQuery:
-    """Keep the condition counts live as daily rows are appended.
+    """Keep the condition counts live as files of daily rows are added or rewritten.
 
-    The past week and month move with `today`, so a stream started on a new day counts afresh.
+    The past week and month end with `today`, or without it with the day on which a batch runs.
     """
-    totals = cards.condition_totals(arriving_rows, today)
-    table = tables.station_table(spark, target, CONDITION_COUNTS)
-    state = storage.join(checkpoint_folder, today.isoformat())
-    return _publish(totals, table, ["station", "forecast"], state, interval)
+    table = tables.station_table(spark, target, CONDITION_COUNTS, buckets)
+    ledger = _ConditionLedger(spark, storage.join(checkpoint_folder, "ledger"))
+
+    def publish(totals: DataFrame, day: datetime.date) -> None:
+        counts, shown = cards.condition_totals(totals, day), table.read().drop("bucket")
+        changed = storage.checkpoint(counts.subtract(shown))
+        outdated = storage.checkpoint(shown.subtract(counts).union(changed))
+        if not outdated.isEmpty():
+            table.upsert(changed, ["station", "forecast"], outdated)
+
+    def handle(tallies: DataFrame, batch_id: int) -> None:
+        day = clock.run_day(today)
+        ledger.enter(tallies, batch_id, day)
+        publish(ledger.totals(batch_id), day)
+
+    table.recover()
+    publish(ledger.latest_totals(), clock.run_day(today))
+    tallies = cards.condition_tallies(arriving_rows, F.col("_metadata.file_path").alias("file"))
+    return runner.start(tallies, handle, checkpoint_folder, interval)
 
 
 def stream_current_conditions(
@@ -66,8 +122,16 @@ def stream_current_conditions(
     target: str,
     checkpoint_folder: str,
     interval: str | None = None,
+    buckets: int = tables.STATION_BUCKETS,
 ) -> StreamingQuery:
     """Keep a table of each station's most recently observed conditions."""
+    table = tables.station_table(spark, target, CURRENT_CONDITIONS, buckets)
+
+    def handle(changed: DataFrame, _: int) -> None:
+        # Passing through files updates the state once, and gives the write to the caller's
+        # session, since a stateful stream's own has adaptive execution switched off.
+        with storage.staged(spark, changed) as rows:
+            table.upsert(rows, ["station"])
+
     current = snapshots.current_conditions(arriving_snapshots)
-    table = tables.station_table(spark, target, CURRENT_CONDITIONS)
-    return _publish(current, table, ["station"], checkpoint_folder, interval)
+    return runner.start(current, handle, checkpoint_folder, interval)

@@ -24,6 +24,7 @@ from tests.builders import (
 )
 
 STATIONS = ["", " pad ", 'a,"b"', "é/ü=%2F", "#1", "two\nlines", "null"]
+TIME_ZONES = ["America/Chicago", "+02:00", "Asia/Kolkata", "Nowhere/Town", None, ""]
 TEXTS = [
     None,
     "",
@@ -95,6 +96,20 @@ BODIES = [
     '{"observations": [{"a,b": true, "Temp": 1, "temp": {"x": [0.5, "y"]}}, {"temp": 4, "z": 1}]}',
     json.dumps({"observations": [{"wx_phrase": text, "temp": 1.25} for text in TEXTS]}, indent=1),
 ]
+CONTENTS = [
+    *[(body or "").encode() for body in BODIES],
+    b'{"observations": [{"wx_phrase": "\xff"}]}',
+    b'\xef\xbb\xbf{"observations": [{}]}',
+    b'{"observations": [{}], "observations": 5}',
+    b'{"observations": [{}], "observations": null}',
+    b'{"observations": 5, "observations": [{"temp": 1.10}]}',
+    b'{"observations": [{"temp": 5, "temp": "M", "date": 1, "date": null}, {"temp": 4.1e1}]}',
+    b'{"observations": [{"temp": "M", "temp": 7, "date": "2025-03-01"}, {"date": ""}]}',
+]
+SAVED_NAMES = [
+    *[f"weather_data_2025{month:02d}01.json" for month in range(1, 13)],
+    *("weather_data_20250230.json", "Weather_data_20250101.json", "weather_data_20250101.JSON"),
+]
 
 
 def _cycled(count: int, *lists: list) -> zip:
@@ -120,7 +135,9 @@ def _rows() -> dict[str, list[dict]]:
     fractional = "pressure", "relative_humidity", "wind_speed"
     run_dates = ["2025-03-28", "2025-03-31"]
     return {
-        "stations": [{"station": code} for code in STATIONS[:-1]],
+        "stations": [
+            {"station": code, "timezone": zone} for code, zone in zip(STATIONS[:-1], TIME_ZONES)
+        ],
         "api_responses": [
             response(number, asked, body, station=code)
             for number, body, code, asked in _cycled(
@@ -195,6 +212,15 @@ def _rows() -> dict[str, list[dict]]:
             | {"requested_at": moment("2025-03-30")}
             for number, code, date in _cycled(200, [*STATIONS, None], DATES)
         ],
+        "saved_files": [
+            {"saved_id": number, "station": code, "path": f"{code}/{number}/{name}"}
+            | {"modified_at": moment("2025-03-30"), "content": content}
+            for number, code, name, content in _cycled(300, STATIONS, SAVED_NAMES, CONTENTS)
+        ],
+        "parquet_folder": [
+            {"entry_id": number, "path": f"{number}/.parquet", "content": content}
+            for number, content in _cycled(3, [b"", b"PAR1", b"PAR1\x00\x00\x00\x00PAR1"])
+        ],
     }
 
 

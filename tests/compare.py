@@ -43,7 +43,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the SQL statement."""
+    """The result has the columns, types and rows of the SQL statement, in any order."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()

@@ -8,7 +8,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.functions.bodies import stamp_body
 from skyledger.operators import documents
 from skyledger.plans import ingest
 from skyledger.schemas import DOCUMENT_KEY, RESPONSES
@@ -16,7 +18,7 @@ from skyledger.sources import tables
 from tests.builders import frame, response
 
 NAMES = ["observations", "temp", "date", "seal", 'a"b', "é", ""]
-SCALARS = [None, True, 0, -7, 2.5, "", "M", "12", "NaN", "a,b", '{"x": 1.0}', "\n\\"]
+SCALARS = [None, True, 0, -7, 2.5, "", "M", "12", "NaN", "a,b", "s", "#1", '{"x": 1.0}', "\n\\"]
 
 
 def random_value(dice, depth):
@@ -111,7 +113,7 @@ def test_csv_records(answers):
 
 
 def test_landed_readings_keep_their_numbers_whatever_surrounds_them(spark, at, answers):
-    ingest.land(spark, answers.select(*DOCUMENT_KEY), answers, at("raw"))
+    ingest.land(spark, answers.select(*DOCUMENT_KEY), [answers], at("raw"))
     landed = tables.raw_documents(spark, at("raw")).read().collect()
     assert {row.doc_id: [(one.date, one.temp) for one in row.observations] for row in landed} == {
         row.response_id: [
@@ -121,3 +123,13 @@ def test_landed_readings_keep_their_numbers_whatever_surrounds_them(spark, at, a
         for row in answers.collect()
         if expected_verdict(row.body) == "ok"
     }
+
+
+def test_stamping_changes_nothing_but_the_dates(answers):
+    good = documents.with_verdict(answers).where(documents.is_accepted())
+    stamping = stamp_body(F.col("body"), F.lit("D"), {"id": F.lit(7)})
+    for body, line in good.select("body", stamping).collect():
+        document = json.loads(body)
+        stamped = [reading | {"date": "D"} for reading in document["observations"]]
+        landed = json.loads(line, object_pairs_hook=unique_fields)
+        assert landed == document | {"id": 7, "observations": stamped}

@@ -8,7 +8,7 @@ import pytest
 from skyledger import cli
 from skyledger.sources import formats
 from skyledger.sources.dataset import TABLES, read_table
-from tests.builders import stored, stored_row, values
+from tests.builders import day, stored, stored_row, values
 
 # One lake's life. Later commands read what earlier ones wrote.
 SCRIPT = """
@@ -24,6 +24,8 @@ missing-dates --stations {stations} --daily {daily} --start 20250101 --today 202
 missing-runs --daily {daily} --today 20250330
 audit --stations {stations} --daily {daily}
 reconcile --documents {raw} --daily {daily}
+find-misfiled --documents {raw} --stations {stations}
+scan-files --source {daily}/year=2025
 corrected-rollup --documents {raw}
 monthly-summary --daily {daily}
 cluster-climates --daily {daily} --target {new} --k 2
@@ -43,7 +45,7 @@ rebuild-timeline --documents {raw} --archives {lake}/raw_months --daily-table {n
 hour-coverage --stations {stations} --snapshots {polls} --first 20250329 --last 20250330
 stream-distinct-readings --arriving-documents {raw} --target {new} --checkpoint-folder {state}
 stream-condition-counts --arriving-rows {daily} --target {new} --checkpoint-folder {state}
-query --name today_temp_gauge --data-dir {data}
+query --name today_temp_gauge --data-dir {data} --today 20250330
 """
 
 
@@ -90,3 +92,27 @@ def test_rows_without_a_station_column_get_the_given_station(spark, at):
 def test_a_result_without_an_output_location_is_previewed(spark, sample_dir, capsys):
     cli.main(["query", "--name", "today_temp_gauge", "--data-dir", sample_dir])
     assert "adjusted_temp" in capsys.readouterr().out
+
+
+def test_a_query_answers_for_the_day_that_it_is_given(spark, at, sample_dir):
+    options = ["--name", "series_today", "--data-dir", sample_dir, "--today", "20250115"]
+    cli.main(["query", *options, "--output", at("points")])
+    assert set(values(spark.read.parquet(at("points")), "date")) == {(day("20250115"),)}
+
+
+def test_a_single_station_moves_in_with_its_files(spark, at, tmp_path):
+    saved = tmp_path / "saved"
+    saved.mkdir()
+    (saved / "weather_data_20250102.json").write_text('{"observations": [{"temp": 5}]}')
+    (saved / "backup.csv").write_text("snapshot_id,station\n1,HOME\n")
+    source = ["--source", str(saved), "--station", "HOME"]
+    rejects = ["--rejects-folder", at("rejects")]
+
+    cli.main(["import-files", *source, "--raw-folder", at("raw")])
+    cli.main(["rollup-files", *source, "--daily-table", at("daily")])
+    cli.main(["export-extract", "--daily", at("daily"), "--target", at("extract"), *rejects])
+    table = ["--address", at("snapshots"), "--name", "moved_in"]
+    cli.main(["restore-snapshots", "--backup", str(saved / "backup.csv"), *table, *rejects])
+    assert values(spark.read.json(at("raw")), "request_date") == [(day("20250102"),)]
+    assert values(spark.read.parquet(at("extract")), "station", "temperature") == [("HOME", 5)]
+    assert values(spark.table("moved_in"), "station") == [("HOME",)]

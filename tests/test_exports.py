@@ -5,10 +5,14 @@ import itertools
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from skyledger.plans import convert, exports
 from skyledger.schemas import LOOKUP_REQUESTS, MEASURES, RESPONSES
 from skyledger.sources import formats
 from skyledger.sources.csv_export import CsvExport
+from skyledger.sources.csv_files import cell, records
 from skyledger.sources.dataset import read_table
 from tests.builders import day, frame, response, stored, stored_row, values
 
@@ -28,6 +32,9 @@ def test_any_text_survives_csv(spark, at):
     formats.write_csv(pairs, at("plain"))
     assert values(formats.read_csv(spark, at("plain"), pairs.schema)) == values(pairs)
 
+    with records(spark, at("plain")) as found:
+        assert values(found.select(*map(cell, pairs.columns))) == values(pairs)
+
     exports.export_csv(spark, rows, at("export"), TODAY)
     exported = values(CsvExport(spark, at("export")).read(), "station", "uv")
     assert sorted(exported) == sorted((text, text.strip(" \t\r\n")) for text in texts)
@@ -88,6 +95,54 @@ def test_a_downloaded_extract_keeps_its_good_lines(spark, at, tmp_path):
     ]
 
 
+def line(temperature, phrase="", n_cells=18):
+    return ",".join(["20250330", str(temperature), phrase, *[""] * (n_cells - 3)])
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_bad_line_of_a_download_affects_no_other(spark, at, tmp_path, ending):
+    lines = [
+        "\ufeff" + ",".join(["date", *MEASURES]),
+        line(1, '"a\r\nb"'),
+        line(2, n_cells=4),
+        line(3, '"never closed'),
+        line(4, '5" of snow'),
+        line(5, n_cells=19),
+        "",
+        line(6, '"never closed'),
+        line(7, '"x,""y""\n\n"'),
+        line(8, '"\n"'),
+        line(9, '"never closed'),
+        line(10, '""'),
+    ]
+    (tmp_path / "download.csv").write_bytes(ending.join(lines).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    source = str(tmp_path / "download.csv")
+    exports.export_typed_extract(session, source, at("extract"), at("rejects"))
+    assert dict(values(spark.read.parquet(at("extract")), "temperature", "forecast_desc")) == {
+        1: "a\r\nb", 4: '5" of snow', 7: 'x,"y"\n\n', 8: "\n", 10: ""
+    }
+    assert dict(values(spark.read.parquet(at("rejects")), "origin.line_no", "bad_column")) == {
+        4: "(cell count)", 5: "(syntax)", 7: "(cell count)", 9: "(syntax)", 15: "(syntax)"
+    }
+
+
+def test_without_a_download_the_extract_comes_from_the_table_in_date_order(spark, at):
+    dates = ["20250302", None, "2025-03-01", "20250230", "", "19480101"]
+    daily = stored(spark, *[stored_row(date, pressure=29.92, gust=1e23) for date in dates])
+    for _ in range(2):
+        exports.export_typed_extract(spark, at("absent"), at("extract"), at("rejects"), daily)
+    files = sorted(Path(at("extract")).glob("*.parquet"))
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    in_order = [day("19480101"), day("20250301"), day("20250302"), None, None]
+    assert [row["date"] for row in rows] == in_order
+    assert {(row["pressure"], row["gust"], row["uv"]) for row in rows} == {(29.92, 1e23, "")}
+    assert set(values(spark.read.parquet(at("rejects")), "date")) == {("20250230",)}
+    with pytest.raises(FileNotFoundError):
+        exports.export_typed_extract(spark, at("absent"), at("extract"), at("rejects"))
+
+
 def test_an_answer_is_a_json_object_with_all_five_fields(spark, at):
     request = {"request_id": 1, "station": "A", "date": "20250330"}
     requests = frame(spark, [request], LOOKUP_REQUESTS)
@@ -127,6 +182,23 @@ def test_each_json_file_becomes_a_csv_file_of_its_name(spark, at):
     assert csv_files(at("processed"))[0].read_bytes() == b'z,a\r\n1.50,"x,y"\r\n2,\r\n'
 
 
+def test_hidden_names_nested_numbers_and_bad_encodings(spark, at):
+    raw = Path(at("raw [1]"))
+    nested = "[1.10,1e2,0.12345678901234567890123]"
+    for name in ("_b.json", ".old/c.json", "_k=v/d.json", "_temporary/e.json"):
+        (raw / name).parent.mkdir(parents=True, exist_ok=True)
+        (raw / name).write_text(f'{{"observations": [{{"x": {nested}}}]}}')
+    (raw / "latin.json").write_bytes(b'{"observations": [{"x": "\xe9"}]}')
+    report = convert.convert_folder(spark, str(raw), at("processed"))
+    assert values(report, "path", "verdict") == [
+        (".old/c.json", "ok"),
+        ("_b.json", "ok"),
+        ("_k=v/d.json", "ok"),
+        ("latin.json", "malformed"),
+    ]
+    assert Path(at("processed"), "_b.csv").read_text() == f'x\n"{nested}"\n'
+
+
 def test_rejected_documents_are_kept_unchanged(spark, at):
     answers = [response(1, "20250330", '{"observations": [{}]}'), response(2, "20250330", " <p> ")]
     convert.quarantine(frame(spark, answers, RESPONSES), at("rejects"))

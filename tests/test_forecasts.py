@@ -10,7 +10,7 @@ from skyledger.operators import forecasts
 from skyledger.plans import forecasting
 from skyledger.queries import forecasting as queries
 from skyledger.queries import sql
-from skyledger.queries.common import TODAY, YESTERDAY
+from skyledger.queries.common import TODAY
 from skyledger.schemas import FORECAST_RUNS, SERIES
 from skyledger.sources import catalog, tables
 from tests.builders import day, frame, values
@@ -66,7 +66,8 @@ def test_stations_do_not_affect_each_other(spark):
 
 
 def test_a_rerun_replaces_the_days_run_and_older_runs_stay(spark, at):
-    forecasting.publish_forecast(spark, series(spark, A=[1, 1], B=[1, 1]), at("runs"), YESTERDAY)
+    yesterday = day("20250329")
+    forecasting.publish_forecast(spark, series(spark, A=[1, 1], B=[1, 1]), at("runs"), yesterday)
     forecasting.publish_forecast(spark, series(spark, A=[2, 2], B=[2, 2]), at("runs"), TODAY)
     forecasting.publish_forecast(spark, series(spark, A=[3, 3]), at("runs"), TODAY)
     published = tables.forecast_table(spark, at("runs")).read()
@@ -183,7 +184,8 @@ def test_a_check_day_does_not_inform_its_own_estimate(spark):
 def test_hidden_days_are_estimated_better_than_by_monthly_means(spark, network_dir, history):
     imputed = queries.impute_missing_temperatures(spark, network_dir)
     rows = imputed.where("kind = 'check'").toPandas()
-    visible = history[~history.date.dt.day.isin(forecasts.CHECK_DAYS)]
+    in_range = history.date.between("2025-01-01", str(TODAY))
+    visible = history[~(in_range & history.date.dt.day.isin(forecasts.CHECK_DAYS))]
     monthly = visible.groupby(["station", "month"]).temperature.mean().reset_index()
     rows = rows.assign(month=pd.to_datetime(rows.date).dt.month).merge(monthly)
     baseline = (rows.observed - rows.temperature).abs().mean()

@@ -1,10 +1,12 @@
 """The snapshot archive and the relational table."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from skyledger.operators.snapshots import flatten
 from skyledger.plans import hourly
 from skyledger.schemas import SNAPSHOTS
 from skyledger.sources import storage, tables
@@ -62,3 +64,54 @@ def test_the_database_refuses_a_partition_that_is_written_twice(spark, at, datab
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         table.append(loaded)
     assert table.read().count() == 1
+
+
+@pytest.mark.parametrize("kind", ["folder", "database"])
+def test_backups_restore_lost_rows_by_column_name(spark, at, tmp_path, database, kind):
+    address = database if kind == "database" else at("table")
+    name = f"snapshots_{uuid.uuid4().hex}"
+    # The broken backups are made up for this test.
+    backups = {
+        "a.csv": "snapshot_id,station,current_temp\n1,changed,0\n2,B,1.25\n",
+        "deep/b.csv": 'ID,TIMEZONE,snapshot_id\r\n7," a,""b""\r\n\\ ",3\r\n',
+        "bad number.csv": "snapshot_id,current_temp\n4,1\n5,41F\n",
+        "cut off.csv": "snapshot_id,station\n6,A\n7",
+        "foreign.csv": "snapshot_id,colour\n8,red\n",
+    }
+    for path, text in backups.items():
+        (tmp_path / "backups" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "backups" / path).write_bytes(text.encode())
+
+    def load(*polls):
+        batch = frame(spark, list(polls), SNAPSHOTS)
+        return hourly.load_snapshots(spark, batch, at("new"), address, name)
+
+    def restore(backup):
+        table = hourly.restore_snapshots(spark, str(tmp_path / backup), address, at(backup), name)
+        return values(table, "snapshot_id", "station", "current_temp", "timezone", "id")
+
+    ((first_id,),) = values(load(snapshot(1, "2025-03-30", temp=9.0)), "id")
+    restored = restore("backups")
+    assert [row[:-1] for row in restored] == [
+        (1, "A", 9, ""), (2, "B", 1.25, ""), (3, "", None, ' a,"b"\r\n\\ ')
+    ]
+    assert restored[0][-1] == first_id and len({row[-1] for row in restored}) == 3
+    assert values(spark.read.parquet(at("backups")), "path", "line_no", "problem") == [
+        ("bad number.csv", 3, "current_temp"),
+        ("cut off.csv", 3, "(cell count)"),
+        ("foreign.csv", 2, "colour"),
+    ]
+    assert restore("backups/a.csv") == restore("absent") == restored
+    assert values(spark.read.parquet(at("absent")), "problem") == [("(missing)",)]
+    assert load(snapshot(2, "2025-03-29")).count() == 3
+    assert kind == "database" or spark.table(name).count() == 3
+
+
+def test_a_load_does_not_read_the_days_before_its_own(spark, at):
+    table = hourly.open_table(spark, at("table"), f"snapshots_{uuid.uuid4().hex}")
+    hourly.load_flat_rows(table, flatten(frame(spark, [snapshot(1, "2025-03-29")], SNAPSHOTS)))
+    (first,) = table.read().collect()
+    for file in Path(at("table")).glob("day=2025-03-29/*.parquet"):
+        file.write_text("deliberately corrupted for this test")
+    hourly.load_flat_rows(table, flatten(frame(spark, [snapshot(2, "2025-03-30")], SNAPSHOTS)))
+    assert spark.table(table.name).where("day = '2025-03-30'").first().id > first.id

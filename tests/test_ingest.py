@@ -5,11 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.plans import forecasting, ingest, maintenance, refresh
-from skyledger.schemas import RESPONSES
+from skyledger.plans import forecasting, ingest, maintenance, refresh, rollups
+from skyledger.schemas import LANDING, RESPONSES
 from skyledger.sources import outputs, tables
 from skyledger.sources.provider import HttpProvider, RecordedProvider, http_get
-from tests.builders import day, frame, response, stations, stored, stored_row, values
+from tests.builders import (
+    day,
+    document,
+    documents,
+    frame,
+    response,
+    stations,
+    stored,
+    stored_row,
+    values,
+)
 
 
 def body(temperature):
@@ -20,10 +30,24 @@ def recorded(spark, *responses):
     return RecordedProvider(frame(spark, list(responses), RESPONSES))
 
 
-def landed(folder):
+def landed_lines(folder):
     files = Path(folder).glob("request_date=*/part-*")
-    documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    return sorted(documents, key=lambda document: document["station"])
+    return [line for file in files for line in file.read_text().splitlines()]
+
+
+def landed(folder):
+    return sorted(map(json.loads, landed_lines(folder)), key=lambda line: line[LANDING]["station"])
+
+
+def logging_service(log, answer):
+    """A service that notes each URL, and gives `answer(url, how often it was asked for)`."""
+
+    def service(url):
+        with log.open("a") as requests:
+            requests.write(url + "\n")
+        return answer(url, log.read_text().count(url))
+
+    return service
 
 
 def test_a_refetch_replaces_only_its_station_and_a_failure_nothing(spark, at):
@@ -88,8 +112,8 @@ def test_retries_ask_only_for_days_that_are_still_missing(spark, at, tmp_path):
         report = ingest.backfill(spark, *network, at("raw"), at("daily"), *span, retry=True)
         return [(row.request_date.day, row.outcome, row.n_responses) for row in report.collect()]
 
-    assert sorted(backfill()) == [(2, "landed", 1), (3, "landed", 2), (4, "failed", 3)]
-    assert backfill() == [(4, "failed", 3)]
+    assert sorted(backfill()) == [(2, "landed", 1), (3, "landed", 2), (4, "exhausted", 3)]
+    assert backfill() == [(4, "exhausted", 3)]
     assert len(log.read_text().splitlines()) == 9
     table = tables.daily_table(spark, at("daily")).read()
     assert values(table, "temperature") == [(1,), (7,), (7,)]
@@ -106,16 +130,73 @@ def test_an_unreachable_address_is_an_answer_without_status(tmp_path):
     assert http_get((tmp_path / "absent.json").as_uri()) == (None, None)
 
 
-def test_saved_files_are_landed_under_the_day_in_their_name(spark, at, tmp_path):
-    saved = tmp_path / "saved"
-    saved.mkdir()
-    (saved / "day_20250102.json").write_text(body(5))
-    (saved / "day_20250103.json").write_text("{}")
-    (saved / "notes.json").write_text(body(6))
-    report = ingest.import_files(spark, str(saved), at("raw"), station="HOME")
-    assert values(report, "outcome") == [("failed",), ("landed",)]
-    (document,) = landed(at("raw"))
-    assert (document["station"], document["observations"][0]["date"]) == ("HOME", "20250102")
+def test_retries_have_no_limit_of_their_own_and_stop_at_a_final_answer(spark, at, tmp_path):
+    good = body(7)
+
+    def answer(url, attempt):
+        final = {"20250102": (404, ""), "20250103": (200, '{"observations": []}')}
+        return final.get(url) or [(503, ""), (200, '{"obs'), (200, good)][attempt // 4]
+
+    service = logging_service(tmp_path / "log", answer)
+    network = stations(spark, "A"), HttpProvider("{date}", 1, pause_seconds=0, get=service)
+    span = day("20250101"), day("20250103")
+    report = ingest.backfill(spark, *network, at("raw"), at("daily"), *span, retry=True)
+    assert [(row.outcome, row.n_responses) for row in report.orderBy("request_date").collect()] == [
+        ("landed", 8),
+        ("failed", 1),
+        ("failed", 1),
+    ]
+
+
+def test_a_stopped_load_does_not_ask_again_for_the_slices_that_landed(
+    spark, at, tmp_path, monkeypatch
+):
+    log, good, fetch = tmp_path / "log", body(7), HttpProvider.fetch
+    service = logging_service(log, lambda *_: (200, good))
+    network = stations(spark, "A"), HttpProvider("{date}", 1, slice_requests=2, get=service)
+    span = day("20250101"), day("20250105")
+
+    def stop_at_the_second_slice(provider, requests):
+        if log.exists():
+            raise InterruptedError
+        return fetch(provider, requests)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HttpProvider, "fetch", stop_at_the_second_slice)
+        ingest.fetch_range(spark, *network, at("raw"), *span)
+    assert len(landed(at("raw"))) == 2
+    ingest.fetch_range(spark, *network, at("raw"), *span, skip_landed=True)
+    assert len(landed(at("raw"))) == len(log.read_text().split()) == 5
+
+
+def test_landing_keeps_the_bodys_own_fields_and_spellings(spark, at):
+    own = '"station":"roof","doc_id":"A-7","landed_at":[1.10],"z":{"b":1e400,"a":"s"}'
+    reading = '"temp":0.12345678901234567890123,"x":[1e2,-0]'
+    answer = response(1, "20250330", f'{{{own},"observations":[{{"date":1,{reading}}}]}}')
+    ingest.fetch_day(spark, stations(spark, "A"), recorded(spark, answer), at("raw"), "20250330")
+    (line,) = landed_lines(at("raw"))
+    assert line.endswith(f'{own},"observations":[{{{reading},"date":"20250330"}}]}}')
+    added = rollups.roll_up_raw_folder(spark, at("raw"), at("daily"))
+    assert values(added, "station", "temperature") == [("A", 0)]
+
+
+def test_the_daily_run_learns_from_backfilled_and_corrected_days(spark, at):
+    history = [stored_row(date, temperature=40) for date in ("20230101", "20240101", "20250320")]
+    maintenance.load_daily_table(spark, stored(spark, *history), at("daily"), at("rejects"))
+    answers = [response(n, f"202503{n}", body(n)) for n in range(21, 31)]
+    network = stations(spark, "A"), recorded(spark, *answers)
+    folders = list(map(at, ("raw", "daily", "series", "forecast")))
+
+    refresh.daily_refresh(spark, *network, *folders, day("20250329"))
+    untouched = set(Path(at("series"), "year=2023").iterdir())
+    ingest.backfill(spark, *network, *folders[:2], day("20250321"), day("20250329"))
+    corrected = documents(spark, document(1, "20240101", [{"temp": 5}]))
+    rollups.upsert_days(spark, corrected, at("daily"))
+    refresh.daily_refresh(spark, *network, *folders, day("20250330"))
+
+    points = values(tables.series_table(spark, at("series")).read(), "date", "temperature")
+    assert points == values(tables.daily_table(spark, at("daily")).read(), "date", "temperature")
+    assert len(points) == 13 and set(Path(at("series"), "year=2023").iterdir()) == untouched
 
 
 def test_the_daily_run_continues_after_a_failed_stage(spark, at, monkeypatch):

@@ -1,5 +1,6 @@
 """Jobs over real folders of Parquet files. The damaged files are made up for these tests."""
 
+import itertools
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.plans import maintenance
-from skyledger.schemas import DOUBLE, TEXT, struct
-from skyledger.sources import catalog, parquet_files, tables
-from tests.builders import moment, stored, stored_row, values
+from skyledger.queries.maintenance import scan_parquet_files
+from skyledger.schemas import DAILY, DOUBLE, LONG, TEXT, struct
+from skyledger.sources import catalog, outputs, parquet_files, tables
+from tests.builders import day, frame, moment, stored, stored_row, values
 
 WRITTEN = struct(date=TEXT, uv_index=DOUBLE)
 
@@ -93,6 +95,77 @@ def test_partitioning_routes_whole_files_and_splits_small_ones(spark, at, messy)
     }
 
 
+def test_hidden_files_are_taken_and_clashing_ones_reported(spark, at):
+    root = Path(at("source"))
+    write(root / "a.parquet", date=["20250307"], uv=["Low"])
+    write(root / "_old/b.parquet", Date=["20250307"], uv=["High"])
+    write(root / "copy [1] 5%/_c.parquet", date=[20250307], uv=["Extreme"])
+    write(root / "clashing.parquet", date=["20250307"], uv=[1.5])
+    for number in range(4):
+        write(root / f"dateless{number}.parquet", uv=[2.5])
+
+    routes = maintenance.partition_folder(spark, str(root), at("days"))
+    assert values(routes.where("route = 'day'"), "file_name") == [
+        ("_c.parquet",), ("a.parquet",), ("b.parquet",)
+    ]
+    written = spark.read.parquet(at("days/year=2025/month=03/day=07"))
+    assert values(written, "date", "uv") == [("20250307", uv) for uv in ("Extreme", "High", "Low")]
+    failures = spark.read.parquet(at(f"days/{outputs.FAILURES}"))
+    assert set(values(failures, "error")) == {("no date column",), ('uv is "double"',)}
+
+    report = maintenance.repair_folder(spark, str(root), at("repaired"))
+    assert report.where("error IS NULL").count() == 3
+    (file,) = Path(at("repaired"), "_old").glob("*.parquet")
+    assert pq.read_table(file).to_pylist() == [{"date": "20250307", "uv": "High"}]
+
+
+def test_any_number_of_column_orders_and_folders_takes_no_python_scan(spark, at):
+    orders = itertools.islice(itertools.permutations(["date", *"abcdef"]), 1001)
+    for number, names in enumerate(orders):
+        columns = {name: ["20250307" if name == "date" else number] for name in names}
+        write(Path(at("source"), f"in {number % 7}", f"{number}.parquet"), **columns)
+    with parquet_files.open_folder(spark, at("source")) as folder:
+        plan = folder.read()[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Arrow" not in plan
+    maintenance.repair_folder(spark, at("source"), at("target"))
+    written = parquet_files.read_with_folder(spark, at("target"), struct(a=LONG))
+    assert set(values(written)) == {(f"in {number % 7}", number) for number in range(1001)}
+
+
+def test_a_stopped_run_leaves_no_folder_that_looks_complete(spark, at, messy, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(outputs, "_write_in_place", None)
+        maintenance.repair_folder(spark, messy, at("target"))
+    assert not Path(at("target"), outputs.SUCCESS).exists()
+    maintenance.repair_folder(spark, messy, at("target"))
+    assert Path(at("target"), outputs.SUCCESS).exists()
+
+
+def test_taking_stock_of_a_folder(spark, messy):
+    assert values(maintenance.scan_folder(spark, messy).drop("size_bytes")) == [
+        ("März/a=b/int96.parquet", "ok", 1, "timestamp", "int96"),
+        ("März/nanos.parquet", "ok", 3, "timestamp", "ns"),
+        ("empty.parquet", "empty", None, None, None),
+        ("one day.parquet", "ok", 3, "string", None),
+        ("torn.parquet", "damaged", 1, "string", None),
+        ("undated.parquet", "ok", 1, "absent", None),
+    ]
+
+
+def test_files_held_in_a_table_get_the_same_stock_as_their_real_folder(spark, at, awkward_dir):
+    held = pq.read_table(Path(awkward_dir, "parquet_folder.parquet")).to_pylist()
+    for entry in held:
+        (path := Path(at("real"), entry["path"])).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(entry["content"])
+    stock = values(scan_parquet_files(spark, awkward_dir))
+    assert stock == values(maintenance.scan_folder(spark, at("real")))
+    sizes = {entry["path"]: len(entry["content"]) for entry in held}
+    assert [row[:2] for row in sorted(stock)] == [
+        item for item in sorted(sizes.items()) if item[0].endswith(".parquet")
+    ]
+    assert {row[2] for row in stock} == {"ok", "empty", "unreadable", "damaged"}
+
+
 @pytest.mark.parametrize("job", [maintenance.repair_folder, maintenance.partition_folder])
 def test_a_target_that_overlaps_the_source_is_refused(spark, messy, job):
     for target in (messy, f"{messy}/fixed", str(Path(messy).parent)):
@@ -120,3 +193,12 @@ def test_the_daily_table_compacts_in_place(spark, at):
     compacted = maintenance.compact_daily_table(spark, table.read(), at("daily"), at("rejects"))
     assert values(compacted, "temperature", "n_copies", "n_variants") == [(2, 8, 3)]
     assert len(list(Path(at("daily")).rglob("*.parquet"))) == 1
+
+
+def test_compacting_moves_undated_rows_aside_once(spark, at):
+    table = tables.daily_table(spark, at("daily"))
+    table.overwrite(frame(spark, [{"date": day("20250101")}, {"temperature": 9}], DAILY))
+    for _ in range(2):
+        compacted = maintenance.compact_daily_table(spark, table.read(), at("daily"), at("rejects"))
+        assert values(compacted, "date", "n_copies") == [(day("20250101"), 1)]
+        assert values(spark.read.parquet(at("rejects")), "temperature") == [(9,)]

@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import frames
-from skyledger.operators import archives, cards, days, gaps, rollup
+from skyledger.operators import (
+    archives,
+    cards,
+    days,
+    gaps,
+    lookup,
+    quality,
+    rollup,
+    runs,
+    snapshots,
+)
 from skyledger.queries import dashboard
 from skyledger.sources import files, storage, tables
-from skyledger.sources.dataset import read_table
-from tests.builders import day, stored, stored_row
+from skyledger.sources.dataset import TABLES, read_table
+from tests.builders import day, document, frame, moment, snapshot, stored, stored_row, values
 
 
 @pytest.fixture
@@ -51,6 +61,42 @@ def test_cards_on_the_daily_table_skip_other_months(spark, at, plan):
     assert "year" in pruning and "month" in pruning
 
 
+COMPARISONS = {
+    "lookup_requests": [lookup.answer_requests, lookup.unmet_demand],
+    "raw_days": [quality.reconcile],
+    "forecast_runs": [runs.accuracy],
+    "hourly_snapshots": [snapshots.feed_agreement],
+}
+MARCH = {
+    "lookup_requests": {"station": "A", "date": "20250330", "requested_at": moment("2025-03-31")},
+    "raw_days": document(1, "20250330", [{"temp": 1}]),
+    "forecast_runs": {"station": "A", "ds": day("20250330"), "yhat": 1.0},
+    "hourly_snapshots": snapshot(1, "2025-03-30", dt=1743300000, temp=1.0) | {"timezone_offset": 0},
+}
+
+
+@pytest.mark.parametrize("name", COMPARISONS)
+def test_a_comparison_with_few_days_reads_only_their_months(spark, at, plan, name):
+    rows = stored(spark, *[stored_row(date, temperature=1) for date in ("19480101", "20250330")])
+    rows.write.parquet(at("text"))
+    table = tables.daily_table(spark, at("daily"))
+    table.overwrite(days.dated(rows))
+    few = frame(spark, [MARCH[name]], TABLES[name])
+    for compare in COMPARISONS[name]:
+        (pruning,) = lines(plan(compare(few, table.read())), "PartitionFilters")
+        assert "year" in pruning and str(2025 * 12 + 3) in pruning
+        (pushed,) = lines(plan(compare(few, spark.read.parquet(at("text")))), "PushedFilters")
+        assert "(date,20250330)" in pushed and "(date,2025-03-30)" in pushed
+
+
+def test_many_scattered_days_are_all_found(spark):
+    dates = [f"{year}{month:02d}15" for year in range(1990, 2020, 3) for month in (1, 7)]
+    rows = stored(spark, *[stored_row(str(spell(date))) for date in dates for spell in (str, day)])
+    wanted = days.dated(rows.where(F.col("date").isin(dates[::2])))
+    assert set(values(days.around(rows, wanted), "date")) >= set(values(wanted, "date"))
+    assert days.around(rows, wanted.limit(0)).isEmpty()
+
+
 def test_the_daily_rollup_reads_only_needed_fields_and_shuffles_no_reading(spark, sample_dir, plan):
     text = plan(rollup.daily_rollup(read_table(spark, sample_dir, "raw_days"), ["temperature"]))
     (read,) = lines(text, "ReadSchema")
@@ -73,7 +119,7 @@ def test_copies_of_a_day_are_dropped_before_the_shuffle(spark, sample_dir, plan)
 def test_generated_rows_are_not_broadcast_on_the_estimate_of_their_source(spark, sample_dir, plan):
     stations = read_table(spark, sample_dir, "stations")
     requests = gaps.station_days(stations, day("20240101"), day("20250330"))
-    texts = files.read_texts(spark, sample_dir, ".json")
+    texts = files.read_files(spark, sample_dir, ".json")
     for rows in (storage.checkpoint(requests), texts):
         assert "Broadcast" not in plan(rows.join(rows.distinct(), rows.columns))
 
@@ -105,3 +151,10 @@ def test_a_lookup_join_splits_the_crowded_key(crowded):
 def test_a_sort_splits_the_crowded_key(crowded):
     sizes = frames.sort_evenly(crowded, "key").rdd.glom().map(len).collect()
     assert sum(sizes) == 100_000 and max(sizes) < 15_000
+
+
+def test_a_write_splits_copies_of_one_row_however_well_they_compress(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = session.range(64_000, numPartitions=64).select((F.col("id") % 1).alias("month"))
+    assert max(frames.rebalanced(copies, "month").rdd.glom().map(len).collect()) <= 32_000

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger import clock
 from skyledger.operators import cards, readings, rollup, snapshots
-from skyledger.plans import hourly, maintenance
+from skyledger.plans import hourly, maintenance, rollups
 from skyledger.schemas import DAILY, RAW_DAYS
 from skyledger.sources import catalog, tables
 from skyledger.sources.dataset import TABLES, read_table
@@ -81,6 +82,7 @@ def test_a_newer_document_withdraws_what_the_older_gave_and_an_older_changes_not
     older = document(1, "20250101", [{"date": "19990101", "temp": 99}])
     second = arrive(document(7, "20250330", [{"temp": 11}]), older)
     assert second == {"990101": -1, "250101": 60, "250330": 11}
+    assert values(spark.read.parquet(at("state/ledger")), "doc_id") == [(6,), (7,)]
 
 
 def test_distinct_readings(spark, at, deliver):
@@ -101,7 +103,29 @@ def test_condition_counts(spark, at, deliver):
         (FolderTable, "upsert"),
     )
     table = tables.station_table(spark, at("live"), live.CONDITION_COUNTS).read().drop("bucket")
-    assert values(table) == values(cards.condition_totals(everything, TODAY))
+    tallies = cards.condition_tallies(everything)
+    assert values(table) == values(cards.condition_totals(tallies, TODAY))
+
+
+def test_rewritten_months_are_counted_once_and_the_week_moves_with_the_day(spark, at, monkeypatch):
+    rows = [stored_row(date, forecast_desc="Rain") for date in ("19990101", "20250324", "20250330")]
+    maintenance.load_daily_table(spark, stored(spark, *rows), at("daily"), at("rejects"))
+    table = tables.daily_table(spark, at("daily"))
+
+    def count(today):
+        monkeypatch.setattr(clock, "today", lambda: day(today))
+        arriving = tables.watch(table)
+        live.stream_condition_counts(spark, arriving, at("live"), at("state")).awaitTermination()
+        counts = tables.station_table(spark, at("live"), live.CONDITION_COUNTS).read()
+        return values(counts.drop("station", "bucket"))
+
+    assert count("20250330") == [("Rainy", 3, 2, 2)]
+    refetched = documents(spark, document(1, "20250330", [{"wx_phrase": "Snow"}]))
+    rollups.upsert_days(spark, refetched, at("daily"))
+    assert count("20250330") == [("Rainy", 2, 1, 1), ("Snowy", 1, 1, 1)]
+    assert count("20250331") == [("Rainy", 2, 1, 0), ("Snowy", 1, 1, 1)]
+    maintenance.compact_daily_table(spark, table.read(), at("daily"), at("rejects"))
+    assert count("20250425") == [("Rainy", 2, 0, 0), ("Snowy", 1, 1, 0)]
 
 
 def test_current_conditions(spark, at, deliver):
@@ -143,12 +167,14 @@ def test_every_arriving_file_is_reported_once(spark, at, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         fail_after(patch, FolderTable, "overwrite_partition")
         arrive(c='{"observations": [{"x": 2}]}', d="[")
-    arrive(e="")
+    arrive(e="", _f='{"observations": [{"x": 3}]}')
+    arrive()
     assert values(convert.report_table(spark, at("report")).read(), "path", "verdict") == [
+        ("_f.json", "ok"),
         ("a.json", "ok"),
         ("b.json", "empty"),
         ("c.json", "ok"),
         ("d.json", "malformed"),
         ("e.json", "empty"),
     ]
-    assert sorted(path.name for path in Path(at("processed")).iterdir()) == ["a.csv", "c.csv"]
+    assert {path.name for path in Path(at("processed")).iterdir()} == {"_f.csv", "a.csv", "c.csv"}
