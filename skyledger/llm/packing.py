@@ -13,7 +13,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,7 +26,9 @@ MAX_SHARDS = 2**17
 MARKS_PER_SHARD = 8
 TOKENS_PER_RUN = 2**22
 SEQUENCES_PER_SHARD = 2**32
+WORDS_PER_CALL = 512
 
+_MARKER = " \x00 "
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n]["')\]”’]*\s*$""")
 _SPACING_PROBE = " It's  a\ttest ,\r\n(of 12 words).\x0b\x0cΟΔΟΣ e ́ "
 _PIECES = (
@@ -93,36 +95,50 @@ def _boundaries(
 class _Encoder:
     """A `tokenizers` vocabulary, applied once per distinct word where that changes nothing."""
 
-    def __init__(self, tokenizer_path: str, end_id: int, memo: WordMemo):
-        self._tokenizer, self._end_id, self._memo = Tokenizer.from_file(tokenizer_path), end_id, memo
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        size = max(self._tokenizer.get_vocab_size(), end_id + 1)
-        self.dtype = np.dtype(np.uint16 if size <= 2**16 else np.uint32)
-        whole, by_word = (
-            b"".join(self._encode(texts)) for texts in ([_SPACING_PROBE], _SPACING_PROBE.split())
-        )
-        self._drops_spacing = whole == by_word
-
-    def _encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        for some in batched(texts, 1024):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, self.dtype).tobytes()
+    def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._end_id = spark.sparkContext.broadcast(tokenizer), end_id
+        self._n_ids = max(tokenizer.get_vocab_size(), end_id + 1)
+        self.dtype = np.min_scalar_type(self._n_ids - 1)
+        self._memo = WordMemo(spark, self.dtype, width=11)
+        by_word = self._encode_each(_SPACING_PROBE.split()).values
+        self._drops_spacing = np.array_equal(self._encode(_SPACING_PROBE), by_word)
+
+    def _encode(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.value.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
+
+    def _encode_each(self, texts: Iterable[str]) -> Ragged:
+        return Ragged.from_bytes([self._encode(text).tobytes() for text in texts], self.dtype)
+
+    def _encode_joined(self, words: Sequence[str]) -> Ragged:
+        """Encode words in one call with a marker after each, unless they could pass for markers."""
+        marker, ids = self._encode(_MARKER), self._encode(_MARKER.join([*words, ""]))
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        return Ragged.of_sizes(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def _encode_words(self, words: list[str]) -> Ragged:
+        parts = [self._encode_each([]), *map(self._encode_joined, batched(words, WORDS_PER_CALL))]
+        values, sizes = zip(*[(part.values, part.sizes) for part in parts])
+        return Ragged.of_sizes(np.concatenate(values), np.concatenate(sizes))
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token ends a sentence."""
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
-        size = max(self._tokenizer.get_vocab_size(), self._end_id + 1)
-        tokens = (self._tokenizer.decode([number]).removesuffix(suffix) for number in range(size))
+        tokenizer = self._tokenizer.value
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        tokens = (tokenizer.decode([number]).removesuffix(suffix) for number in range(self._n_ids))
         return np.array([_SENTENCE_END.search(token) is not None for token in tokens])
 
     def __call__(self, texts: pa.Array) -> Ragged:
         if self._drops_spacing:
             words = split_words(texts)
-            table = Ragged.from_bytes(self._memo.apply(self._encode, words.distinct), self.dtype)
-            ids = words.codes.expand(table)
+            ids = words.codes.expand(self._memo.apply(self._encode_words, words.distinct))
         else:
-            ids = Ragged.from_bytes(list(self._encode(texts.to_pylist())), self.dtype)
+            ids = self._encode_each(texts.to_pylist())
         return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], self._end_id), ids.sizes + 1)
 
 
@@ -187,7 +203,7 @@ def pack(
     packed: null ids come first, and rows that share an id are ordered by their tokens.
     """
     texts = texts_of(documents)
-    encoder = _Encoder(tokenizer_path, end_id, WordMemo(documents.sparkSession))
+    encoder = _Encoder(documents.sparkSession, tokenizer_path, end_id)
     dtype, ends_sentence = encoder.dtype, encoder.sentence_ends()
     shard_starts = _shard_starts(texts, shard_bytes)
 

@@ -99,16 +99,17 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
     """
     model = open_model(model_path)
     vocabulary = Vocabulary.of(model)
-    encoder, memo = PrefixTableEncoder(vocabulary), WordMemo(documents.sparkSession)
+    encoder, dtype = PrefixTableEncoder(vocabulary), np.min_scalar_type(model.vocab_size())
+    memo = WordMemo(documents.sparkSession, dtype, width=11)
     _require_plain_bpe(model, encoder)
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return [encoder.encode(word).tobytes() for word in words]
+    def encode_words(words: list[str]) -> Ragged:
+        ids = Ragged.from_bytes([encoder.encode(word).tobytes() for word in words], np.intc)
+        return Ragged(ids.values.astype(dtype), ids.bounds)
 
     def encode_texts(doc_ids: pa.Array, texts: pa.Array) -> tuple:
         words = vocabulary.pre_tokens(texts)
-        table = Ragged.from_bytes(memo.apply(encode_words, words.distinct), np.int32)
-        return doc_ids, words.codes.expand(table).to_lists()
+        return doc_ids, words.codes.expand(memo.apply(encode_words, words.distinct)).to_lists()
 
     return map_slices(normalized(documents), encode_texts, "doc_id long, ids array<int>")
 

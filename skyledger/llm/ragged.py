@@ -78,6 +78,14 @@ class Ragged:
         taken = Ragged.from_binary(table.to_binary().take(self.values), table.values.dtype)
         return Ragged(taken.values, taken.bounds[self.bounds])
 
+    def padded(self, width: int) -> np.ndarray:
+        """A matrix of the rows: shorter ones gain zeros, and longer ones are cut."""
+        if (self.sizes == width).all():
+            return self.values.reshape(len(self), width)
+        sizes, rows = np.minimum(self.sizes, width), np.zeros((len(self), width), self.values.dtype)
+        rows[np.arange(width) < sizes[:, None]] = self.values[ranges(self.bounds[:-1], sizes)]
+        return rows
+
     def to_lists(self) -> pa.ListArray:
         """Each row as an Arrow list."""
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)

@@ -7,11 +7,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.llm.ragged import Ragged, ranges
+
 SLICE_BYTES = 3 * 2**20
 ROWS_PER_BATCH = 2048
 
@@ -91,28 +95,37 @@ def map_groups(
 
 
 class WordMemo:
-    """What a pure function gave for short words, kept by each Python worker from task to task.
+    """The numbers that a pure function gave for words, kept by each Python worker between tasks.
 
     A worker keeps its own copy of a broadcast value, which is what lets the table outlive a task.
-    It is emptied when it is full, and results never depend on what it holds.
+    A word's hash picks its slot, where it displaces any other word, so the size is fixed. Rows of
+    more than `width` numbers are not kept. Results never depend on what the table holds.
     """
 
-    MAX_WORDS = 1_000_000
-    MAX_WORD_BYTES = 32
-
-    def __init__(self, spark: SparkSession):
-        self._table = spark.sparkContext.broadcast({})
-
-    def apply(self, compute: Callable[[list[str]], Iterable], words: Sequence[bytes]) -> list:
-        """A value for each word. `compute` is given only the words that are not remembered."""
-        known = self._table.value
-        values = list(map(known.get, words))
-        missing = [index for index, value in enumerate(values) if value is None]
-        if len(known) + len(missing) > self.MAX_WORDS:
-            known.clear()
-        computed = compute([words[index].decode() for index in missing])
-        for index, value in zip(missing, computed, strict=True):
-            values[index] = value
-            if len(words[index]) <= self.MAX_WORD_BYTES:
-                known[words[index]] = value
-        return values
+    def __init__(self, spark: SparkSession, dtype: DTypeLike, width: int, n_slots: int = 2**21):
+        self._shared = spark.sparkContext.broadcast({})
+        self._entry = np.dtype([("check", "u8"), ("size", "u2"), ("row", dtype, (width,))])
+        self._width, self._n_slots = width, n_slots
+
+    def _table(self) -> np.ndarray:
+        if not self._shared.value:
+            self._shared.value["table"] = np.zeros(self._n_slots, self._entry)
+        return self._shared.value["table"]
+
+    def apply(self, compute: Callable[[list[str]], Ragged], words: Sequence[bytes]) -> Ragged:
+        """A row for each word. `compute` is given only the words that are not remembered."""
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64)
+        slots, checks = hashes[0::2] % self._n_slots, hashes[1::2]
+        entries = self._table()[slots]
+        missing = np.flatnonzero(entries["check"] != checks)
+        computed = compute([words[index].decode() for index in missing.tolist()])
+
+        fits, new = computed.sizes <= self._width, np.zeros(len(missing), self._entry)
+        new["check"], new["size"] = checks[missing], computed.sizes
+        new["row"] = computed.padded(self._width)
+        self._table()[slots[missing[fits]]] = new[fits]
+
+        starts, sizes = np.arange(len(words)) * self._width, entries["size"].astype(np.int64)
+        starts[missing], sizes[missing] = entries["row"].size + computed.bounds[:-1], computed.sizes
+        values = np.concatenate([entries["row"].ravel(), computed.values])
+        return Ragged.of_sizes(values[ranges(starts, sizes)], sizes)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.llm.pieces import Vocabulary, normalized, open_model
+from skyledger.llm.ragged import Ragged
 from skyledger.llm.tasks import WordMemo, map_slices
 
 # A cost is one integer: the loss in millionths of a nat above a count of tokens. Sums are exact,
@@ -93,15 +94,16 @@ def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     """
     vocabulary = Vocabulary.of(open_model(model_path))
     costs = UnigramCosts(log_probabilities(vocabulary.scores))
-    memo = WordMemo(documents.sparkSession)
+    memo = WordMemo(documents.sparkSession, np.int32, width=1)
 
-    def count_words(words: list[str]) -> list[int]:
+    def count_words(words: list[str]) -> Ragged:
         trie = PrefixTrie(costs)
-        return [trie.terminal_counts[trie.insert(word)] for word in words]
+        counts = [trie.terminal_counts[trie.insert(word)] for word in words]
+        return Ragged(np.array(counts, np.int32), np.arange(len(counts) + 1))
 
     def count_texts(doc_ids: pa.Array, texts: pa.Array) -> tuple:
         words = vocabulary.pre_tokens(texts)
-        counts = np.array(memo.apply(count_words, words.distinct), np.int64)
+        counts = memo.apply(count_words, words.distinct).values.astype(np.int64)
         return doc_ids, words.codes.sizes, words.codes.sums(counts[words.codes.values])
 
     schema = "doc_id long, n_pre_tokens long, n_tokens long"

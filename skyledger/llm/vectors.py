@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.ragged import Ragged, ranges
+from skyledger.llm.ragged import Ragged
 from skyledger.llm.tables import one_per_id
 
 VALUES_PER_BLOCK = 2**22
@@ -32,13 +32,7 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows of `width` components: shorter ones gain zeros, longer ones are cut."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    vectors = Ragged.from_lists(column)
-    if (vectors.sizes == width).all():
-        return vectors.values.reshape(len(vectors), width)
-    sizes = np.minimum(vectors.sizes, width)
-    rows = np.zeros((len(vectors), width), vectors.values.dtype)
-    rows[np.arange(width) < sizes[:, None]] = vectors.values[ranges(vectors.bounds[:-1], sizes)]
-    return rows
+    return Ragged.from_lists(column).padded(width)
 
 
 def best_of(queries: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple:

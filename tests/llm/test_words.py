@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,18 +52,17 @@ def test_slices_cover_a_batch_and_never_split_a_text(monkeypatch):
     assert list(tasks.slices(texts[:0])) == []
 
 
-def test_the_memo_computes_a_word_once_and_stays_bounded(spark):
-    memo, asked = tasks.WordMemo(spark), []
-    memo.MAX_WORDS = 3
+@pytest.mark.parametrize("n_slots", [1, 2**16])
+def test_the_memo_gives_the_same_rows_however_small_it_is(spark, n_slots):
+    memo, asked = tasks.WordMemo(spark, np.uint8, width=3, n_slots=n_slots), []
 
-    def lengths(words):
+    def spell(words):
         asked.extend(words)
-        return map(len, words)
+        return Ragged.from_bytes([word.strip().encode() for word in words], np.uint8)
 
-    assert memo.apply(lengths, [b"a", b"bb"]) == [1, 2]
-    assert memo.apply(lengths, [b"bb", b"ccc", b"dddd"]) == [2, 3, 4]
-    assert memo.apply(lengths, [b"a", b"dddd"]) == [1, 4]
-    assert asked == ["a", "bb", "ccc", "dddd", "a"]
+    for words in ([b"a", b"bb", b" ", b"long"], [], [b"bb", b"ccc", b"long", b" ", b"a"]):
+        assert [row.tobytes() for row in memo.apply(spell, words)] == list(map(bytes.strip, words))
+    assert n_slots == 1 or asked == ["a", "bb", " ", "long", "ccc", "long"]
 
 
 def test_one_row_per_id_keeps_all_columns_and_all_null_ids(spark):
