@@ -105,19 +105,28 @@ def record_gauge(daily: DataFrame, day: datetime.date) -> DataFrame:
     return _gauge(rows, F.col("record"), RECORD_GAUGE_CEILING)
 
 
-def _yearly_means(dated: DataFrame, measures: Sequence[str]) -> DataFrame:
+def yearly_means(daily: DataFrame) -> DataFrame:
+    """Each station's yearly mean of every measure of the two yearly cards, dated 1 January.
+
+    Those cards give the same from these rows as from the daily ones.
+    """
+    years = days.dated(daily).groupBy("station", F.trunc("date", "year").alias("date"))
+    return years.agg(*[F.avg(name).alias(name) for name in (*YEARLY_TEMPERATURES, *YEARLY_METRICS)])
+
+
+def _yearly_card(dated: DataFrame, measures: Sequence[str]) -> DataFrame:
     years = dated.groupBy("station", F.year("date").alias("year"))
     return years.agg(*[F.avg(name).alias(name) for name in measures]).orderBy("station", "year")
 
 
 def yearly_temperatures(daily: DataFrame, after_year: int = LAST_PATCHY_YEAR) -> DataFrame:
     """Yearly means of the four temperature measures."""
-    return _yearly_means(days.dated(daily).where(F.year("date") > after_year), YEARLY_TEMPERATURES)
+    return _yearly_card(days.dated(daily).where(F.year("date") > after_year), YEARLY_TEMPERATURES)
 
 
 def yearly_metrics(daily: DataFrame) -> DataFrame:
     """Yearly means of eight other measures. Precipitation and snow are averaged, not summed."""
-    return _yearly_means(days.dated(daily), YEARLY_METRICS)
+    return _yearly_card(days.dated(daily), YEARLY_METRICS)
 
 
 def condition_counts(daily: DataFrame, since: datetime.date | None = None) -> DataFrame:

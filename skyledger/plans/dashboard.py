@@ -28,10 +28,15 @@ def refresh_dashboard(
     """Store each card as Parquet under card=<name>, and count its rows and stations.
 
     All cards come from `daily`, which stands for the files that it found when it was read, so
-    they see one state of the table. The cards of recent days share a single scan.
+    they see one state of the table. The cards of recent days share a single scan, and so do the
+    two yearly ones.
     """
+    years = storage.checkpoint(cards.yearly_means(daily))
     with storage.staged(spark, days.since(daily, cards.past_month_start(today))) as recent:
-        results = {name: card(daily, today) for name, card in cards.HISTORY_CARDS.items()}
+        results = {
+            name: card(years if name.startswith("yearly_") else daily, today)
+            for name, card in cards.HISTORY_CARDS.items()
+        }
         results |= {name: card(recent, today) for name, card in cards.RECENT_CARDS.items()}
         _store(spark, results, target)
 

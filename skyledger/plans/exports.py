@@ -30,18 +30,20 @@ def _extract_from_download(
     spark: SparkSession, source: str, target: str, rejects_folder: str
 ) -> None:
     storage.require_apart(spark, source, target)
-    problem = csv_files.problem(list(extracts.CELLS))
-    with csv_files.records(spark, source) as records:
-        headers = records.where(problem.isNull()).select("header").distinct()
+    with csv_files.records(spark, source, extracts.CELLS) as records:
+        headers = records.where(F.isnull("problem")).select("header").distinct()
         places = headers.select(F.posexplode("header")).dropna().groupBy("col").agg(F.min("pos"))
         found = [name for name, _ in places.orderBy("min(pos)", "col").collect()]
-        origin = F.struct("path", "line_no", "text", problem.alias("problem")).alias("origin")
+        origin = F.struct("path", "line_no", "text", "problem").alias("origin")
         cells = map(csv_files.cell, dict.fromkeys([*found, *extracts.CELLS]))
         judged = extracts.cast_strictly(records.select(*cells, origin), F.col("origin.problem"))
         is_good = F.isnull("bad_column")
         judged = storage.checkpoint(judged.withColumn("origin", F.when(~is_good, F.col("origin"))))
     outputs.set_aside(judged.where(~is_good).drop(*extracts.CELLS), rejects_folder)
-    outputs.replace_parquet(judged.where(is_good).drop("bad_column", "cells", "origin"), target)
+    good = judged.where(is_good).drop("bad_column", "cells", "origin")
+    if storage.exists(spark, target) and good.isEmpty():
+        raise ValueError(f"{source} has no good line, so {target} is left as it is")
+    outputs.replace_parquet(good, target)
 
 
 def export_typed_extract(
@@ -54,7 +56,8 @@ def export_typed_extract(
     """Replace a typed Parquet extract, from a CSV download if there is one and else from `daily`.
 
     Bad lines of a download are kept aside with their `bad_column` and `origin`, and daily rows
-    with a bad date as they are. An extract of daily rows is in date order.
+    with a bad date as they are. An extract of daily rows is in date order. A download without a
+    good line replaces no extract.
     """
     if source is not None and storage.exists(spark, source):
         _extract_from_download(spark, source, target, rejects_folder)

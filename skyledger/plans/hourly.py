@@ -72,7 +72,7 @@ def _typed_backup(records: DataFrame, schema: StructType) -> DataFrame:
     """Each record as a flat snapshot, with its `path`, `line_no` and any `problem`."""
     texts = F.struct(*map(csv_files.cell, schema.names))
     foreign = F.get(F.array_except("header", F.lit(["id", *schema.names])), 0)
-    unsound = F.coalesce(csv_files.problem(["snapshot_id"]), foreign)
+    unsound = F.coalesce("problem", foreign)
     split = frames.with_computed(records.withColumn("problem", unsound), "texts", texts)
     text = F.col("texts")
     typed = split.withColumns({f.name: cells.parse_as(text[f.name], f.dataType) for f in schema})
@@ -96,7 +96,7 @@ def restore_snapshots(
         report = spark.range(1).select(*missing).toDF("path", "line_no", "problem")
         outputs.set_aside(report, rejects_folder)
         return table.read()
-    with csv_files.records(spark, backup) as records:
+    with csv_files.records(spark, backup, ["snapshot_id"]) as records:
         typed = storage.checkpoint(_typed_backup(records, schema))
     first_problem = F.min(F.struct("line_no", "problem")).alias("first")
     refused = typed.dropna(subset="problem").groupBy("path").agg(first_problem)

@@ -6,7 +6,7 @@ that opens a quoted cell is joined with those up to the closing quote only if th
 record; otherwise it stands alone, and is unsound.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,20 +53,47 @@ def _long_records(lines: DataFrame) -> DataFrame:
     return counted.select(sound.columns)
 
 
+def _problem(required: Sequence[str]) -> Column:
+    header = F.col("header")
+    is_complete = F.array_size(F.array_except(F.lit(list(required)), header)) == 0
+    is_usable = F.coalesce(is_complete & (F.array_distinct(header) == header), F.lit(False))
+    return (
+        F.when(~is_usable, "(header)")
+        .when(F.isnull("cells"), "(syntax)")
+        .when(F.array_size("cells") != F.array_size(header), "(cell count)")
+    )
+
+
+def _with_headers(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    tops = rows.groupBy("path").agg(F.min("line_no").alias("line_no"))
+    headers = rows.join(tops, tops.columns).select(
+        "path", F.col("line_no").alias("top"), F.transform("cells", F.lower).alias("header")
+    )
+    headed = frames.join_lookup(rows, storage.checkpoint(headers), ["path"], "inner")
+    judged = headed.withColumn("problem", _problem(required))
+    return judged.where("line_no > top OR problem IS NOT NULL").drop("top")
+
+
 @contextmanager
-def records(spark: SparkSession, location: str) -> Iterator[DataFrame]:
-    """The records after each file's header, for the length of the block. Blank lines are skipped.
+def records(spark: SparkSession, location: str, required: Sequence[str]) -> Iterator[DataFrame]:
+    """The records of a file or folder, for the length of the block. Lines end in LF or CRLF.
 
-    Each has its `path`, first `line_no` and `text`, its file's lower-cased `header`, and `cells`,
-    which are null if its quotes or its UTF-8 are unsound. Lines end in LF or CRLF.
+    Each has its `path`, first `line_no`, `text` and `cells`, and its file's lower-cased `header`.
+    `problem` says why it cannot be read by column name: a header without the `required` names,
+    unsound quotes or UTF-8, or another number of cells. Blank lines and usable headers give no
+    row. A CSV file that is empty or has a hidden name gives one, with that problem.
     """
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    scanned = reader.text(storage.literal(location)).select(
-        files.relative_path(spark, location).alias("path"),
+    path = files.relative_path(spark, location)
+    scan = reader.text(storage.literal(location)).where(~files.is_hidden(path))
+    scanned = scan.select(
+        path.alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("text"),
     )
+    unread = files.overlooked(files.list_files(spark, location, ".csv"))
+    unread = unread.select("path", F.lit("(empty or hidden file)").alias("problem"))
     with storage.staged(spark, scanned) as stored:
         lines = _numbered(stored)
         long = storage.checkpoint(_long_records(lines))
@@ -75,24 +102,7 @@ def records(spark: SparkSession, location: str) -> Iterator[DataFrame]:
         found = single.where(~F.col("text").isin("", "\r")).unionByName(long.drop("last"))
         split = found.withColumn("cells", cells.split_record(F.col("text")))
         with storage.staged(spark, split) as rows:
-            headers = rows.groupBy("path").agg(F.min("line_no").alias("line_no"))
-            headers = rows.join(headers, headers.columns).select(
-                "path", F.col("line_no").alias("top"), F.transform("cells", F.lower).alias("header")
-            )
-            headed = frames.join_lookup(rows, storage.checkpoint(headers), ["path"], "inner")
-            yield headed.where("line_no > top").drop("top")
-
-
-def problem(required: list[str]) -> Column:
-    """Why a record cannot be read by column name: its header, its quotes or its number of cells."""
-    header = F.col("header")
-    is_complete = F.array_size(F.array_except(F.lit(required), header)) == 0
-    is_usable = F.coalesce(is_complete & (F.array_distinct(header) == header), F.lit(False))
-    return (
-        F.when(~is_usable, "(header)")
-        .when(F.isnull("cells"), "(syntax)")
-        .when(F.array_size("cells") != F.array_size(header), "(cell count)")
-    )
+            yield _with_headers(rows, required).unionByName(unread, allowMissingColumns=True)
 
 
 def cell(name: str) -> Column:

@@ -84,8 +84,10 @@ def map_rows(
 
 
 def _entries(folder: Folder, path: str) -> Iterator[dict]:
-    """The files and folders directly under a path. Folders have no size."""
-    for entry in folder.filesystem.get_file_info(fs.FileSelector(folder.locate(path))):
+    """What lies directly under a path, or a root that is a file. Folders have no size."""
+    look_up = folder.filesystem.get_file_info
+    is_file = not path and look_up(folder.root).is_file
+    for entry in look_up([folder.root] if is_file else fs.FileSelector(folder.locate(path))):
         relative = posixpath.join(path, entry.base_name)
         if entry.is_file:
             yield {"path": relative, "size_bytes": entry.size, "modified_at": entry.mtime}

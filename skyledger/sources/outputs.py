@@ -1,6 +1,7 @@
 """Write results that replace an earlier result, and rows that are set aside."""
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,35 @@ def _snappy_writer(rows: DataFrame, partitions: list[str]) -> DataFrameWriter:
     return writer.option("compression", "snappy").option(_MARKING, False)
 
 
-def _write_in_place(rows: DataFrame, root: str, layout: str) -> None:
-    """Write the rows of one plain folder, or of all folders that are named like year=/month=."""
-    keys = [] if layout.startswith("/") else layout.split("/")
-    parts = F.str_to_map("folder", F.lit("/"), F.lit("="))
-    placed = rows.withColumns({key: parts[key] for key in keys}).drop("folder")
-    _snappy_writer(placed, keys).save(root if keys else root + layout, mode="append")
+class _Layout(NamedTuple):
+    """What one write can serve: all partition folders with the same `keys`, or a `plain` folder."""
+
+    keys: list[str]
+    plain: str
+
+    def holds(self, folder: Column) -> Column:
+        """Whether a relative folder is one of this layout's."""
+        pattern = "/".join(f"{key}={_VALUE}" for key in self.keys)
+        return folder.rlike(rf"\A{pattern}\z") if self.keys else folder == self.plain
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of this layout's rows, to be saved in the `plain` folder."""
+        parts = F.str_to_map("folder", F.lit("/"), F.lit("="))
+        own = rows.where(self.holds(F.col("folder"))).withColumns({k: parts[k] for k in self.keys})
+        return _snappy_writer(own.drop("folder"), self.keys)
+
+
+def _largest_layouts(rows: DataFrame, count: int) -> list[_Layout]:
+    folder = F.col("folder")
+    keys = F.split(F.regexp_replace(folder, _PARTITION, "$1"), "/")
+    are_free = F.array_except(keys, F.lit([name.lower() for name in rows.columns])) == keys
+    is_partitioned = folder.rlike(rf"\A{_PARTITION}(/{_PARTITION})*\z") & are_free
+    layouts = rows.groupBy("folder").count().groupBy(
+        F.when(is_partitioned, keys).otherwise(F.array()).alias("keys"),
+        F.when(is_partitioned, "").otherwise(folder).alias("plain"),
+    )
+    largest = layouts.sum("count").orderBy(F.desc("sum(count)"), "keys", "plain")
+    return [_Layout(row["keys"], row["plain"]) for row in largest.take(count)]
 
 
 def _write_and_move(rows: DataFrame, root: str) -> None:
@@ -71,28 +95,19 @@ def _write_and_move(rows: DataFrame, root: str) -> None:
 def replace_folders(rows: DataFrame, root: str) -> None:
     """`replace` the root by the rows as Snappy Parquet, each in the relative `folder` it names.
 
-    One write serves all the partition folders with the same keys, or one plain folder. The largest
-    such layouts are written in place. The root is marked as complete only at the very end.
+    The largest layouts of folders, such as year=/month=/day= and historical, are written in place.
+    The root is marked as complete only at the very end.
     """
-    spark, folder = rows.sparkSession, F.col("folder")
-    keys = F.split(F.regexp_replace(folder, _PARTITION, "$1"), "/")
-    is_free = F.array_except(keys, F.lit([name.lower() for name in rows.columns])) == keys
-    is_partitioned = folder.rlike(rf"\A{_PARTITION}(/{_PARTITION})*\z") & is_free
-    layout = F.when(is_partitioned, F.array_join(keys, "/")).otherwise(F.concat(F.lit("/"), folder))
-    sizes = rows.groupBy("folder").count().groupBy(layout.alias("layout")).sum("count")
-    largest = sizes.orderBy(F.desc("sum(count)"), "layout").take(LAYOUTS_WRITTEN_IN_PLACE + 1)
-
-    def in_layout(name: str) -> Column:
-        if name.startswith("/"):
-            return folder == name[1:]
-        return folder.rlike(r"\A" + "/".join(f"{key}={_VALUE}" for key in name.split("/")) + r"\z")
-
-    replace(spark, _snappy_writer(rows.limit(0), ["folder"]), root, complete=False)
-    others = rows
-    for name, _ in largest[:LAYOUTS_WRITTEN_IN_PLACE]:
-        _write_in_place(rows.where(in_layout(name)), root, name)
-        others = others.where(~in_layout(name))
-    if len(largest) > LAYOUTS_WRITTEN_IN_PLACE:
+    spark, layouts = rows.sparkSession, _largest_layouts(rows, LAYOUTS_WRITTEN_IN_PLACE + 1)
+    in_place = layouts[:LAYOUTS_WRITTEN_IN_PLACE]
+    at_root = next((layout for layout in in_place if not layout.plain), _Layout([], ""))
+    replace(spark, at_root.writer(rows), root, complete=False)
+    others = rows.where(~at_root.holds(F.col("folder")))
+    for layout in in_place:
+        if layout != at_root:
+            layout.writer(rows).save(storage.join(root, layout.plain), mode="append")
+            others = others.where(~layout.holds(F.col("folder")))
+    if layouts != in_place:
         _write_and_move(others, root)
     storage.rename(spark, storage.join(root, UNFINISHED), storage.join(root, SUCCESS))
 

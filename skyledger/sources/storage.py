@@ -1,7 +1,9 @@
 """Folders on whatever file system Spark is configured for, and the cluster's shared scratch."""
 
+import atexit
 import posixpath
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -92,14 +94,19 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, which all executors can reach."""
+    """The folder named by `spark.checkpoint.dir`, which all executors can reach.
+
+    A local session without one gets a new temporary folder, which goes when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    own_folder = tempfile.mkdtemp(prefix="skyledger-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

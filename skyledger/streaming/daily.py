@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger import frames
 from skyledger.operators import readings, rollup
 from skyledger.schemas import DOCUMENT_KEY, DOCUMENT_VERSION, RAW_DAYS, STATION_DAY
-from skyledger.sources import storage, tables
+from skyledger.sources import outputs, storage, tables
 from skyledger.sources.folder_table import FolderTable
 from skyledger.streaming import runner
 
@@ -57,8 +57,13 @@ def apply_documents(
     A day can draw on documents of any request date and any earlier batch. So the summaries of
     the current documents are kept in a ledger, of which a batch reads only the days that it
     touches. Superseded ones leave the ledger last, when a repeat of the batch no longer needs them.
+    Documents without a station or request date are recorded as failures.
     """
-    newest = frames.latest(rollup.summarize_documents(documents), DOCUMENT_KEY, DOCUMENT_VERSION)
+    arrived = storage.checkpoint(rollup.summarize_documents(documents))
+    is_keyless = F.isnull("station") | F.isnull("request_date")
+    if not (keyless := arrived.where(is_keyless)).isEmpty():
+        outputs.record_failures(keyless.drop("days"), table.location)
+    newest = frames.latest(arrived.where(~is_keyless), DOCUMENT_KEY, DOCUMENT_VERSION)
     entries = storage.checkpoint(_ledger_entries(newest, batch_id))
     ledger = tables.day_table(table.spark, ledger_folder, entries.schema, F.col("date"))
     ledger.append(entries)

@@ -32,7 +32,7 @@ def test_any_text_survives_csv(spark, at):
     formats.write_csv(pairs, at("plain"))
     assert values(formats.read_csv(spark, at("plain"), pairs.schema)) == values(pairs)
 
-    with records(spark, at("plain")) as found:
+    with records(spark, at("plain"), pairs.columns) as found:
         assert values(found.select(*map(cell, pairs.columns))) == values(pairs)
 
     exports.export_csv(spark, rows, at("export"), TODAY)
@@ -128,6 +128,15 @@ def test_a_bad_line_of_a_download_affects_no_other(spark, at, tmp_path, ending):
     }
 
 
+def test_a_download_without_a_good_line_replaces_no_extract(spark, at, tmp_path):
+    folders = at("extract"), at("rejects")
+    exports.export_typed_extract(spark, None, *folders, stored(spark, stored_row("20250330")))
+    (tmp_path / "download.csv").write_text("<html>Try again later</html>")
+    with pytest.raises(ValueError, match="left as it is"):
+        exports.export_typed_extract(spark, str(tmp_path / "download.csv"), *folders)
+    assert spark.read.parquet(at("extract")).count() == 1
+
+
 def test_without_a_download_the_extract_comes_from_the_table_in_date_order(spark, at):
     dates = ["20250302", None, "2025-03-01", "20250230", "", "19480101"]
     daily = stored(spark, *[stored_row(date, pressure=29.92, gust=1e23) for date in dates])

@@ -77,6 +77,8 @@ def test_backups_restore_lost_rows_by_column_name(spark, at, tmp_path, database,
         "bad number.csv": "snapshot_id,current_temp\n4,1\n5,41F\n",
         "cut off.csv": "snapshot_id,station\n6,A\n7",
         "foreign.csv": "snapshot_id,colour\n8,red\n",
+        "page.csv": "<html>Try again later</html>",
+        "void.csv": "",
     }
     for path, text in backups.items():
         (tmp_path / "backups" / path).parent.mkdir(parents=True, exist_ok=True)
@@ -100,6 +102,8 @@ def test_backups_restore_lost_rows_by_column_name(spark, at, tmp_path, database,
         ("bad number.csv", 3, "current_temp"),
         ("cut off.csv", 3, "(cell count)"),
         ("foreign.csv", 2, "colour"),
+        ("page.csv", 1, "(header)"),
+        ("void.csv", None, "(empty or hidden file)"),
     ]
     assert restore("backups/a.csv") == restore("absent") == restored
     assert values(spark.read.parquet(at("absent")), "problem") == [("(missing)",)]

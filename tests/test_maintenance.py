@@ -134,7 +134,8 @@ def test_any_number_of_column_orders_and_folders_takes_no_python_scan(spark, at)
 
 def test_a_stopped_run_leaves_no_folder_that_looks_complete(spark, at, messy, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(outputs, "_write_in_place", None)
+        patch.setattr(outputs, "LAYOUTS_WRITTEN_IN_PLACE", 1)
+        patch.setattr(outputs, "_write_and_move", None)
         maintenance.repair_folder(spark, messy, at("target"))
     assert not Path(at("target"), outputs.SUCCESS).exists()
     maintenance.repair_folder(spark, messy, at("target"))

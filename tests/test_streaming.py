@@ -11,7 +11,7 @@ from skyledger import clock
 from skyledger.operators import cards, readings, rollup, snapshots
 from skyledger.plans import hourly, maintenance, rollups
 from skyledger.schemas import DAILY, RAW_DAYS
-from skyledger.sources import catalog, tables
+from skyledger.sources import catalog, outputs, tables
 from skyledger.sources.dataset import TABLES, read_table
 from skyledger.sources.folder_table import FolderTable
 from skyledger.streaming import convert, daily, fanout, live
@@ -85,6 +85,14 @@ def test_a_newer_document_withdraws_what_the_older_gave_and_an_older_changes_not
     assert values(spark.read.parquet(at("state/ledger")), "doc_id") == [(6,), (7,)]
 
 
+def test_a_streamed_document_without_keys_is_recorded_and_gives_no_row(spark, at):
+    table = tables.daily_table(spark, at("daily"))
+    batch = [document(1, "20250330", [{"temp": 1}], code) for code in ("A", None)]
+    daily.apply_documents(documents(spark, *batch), 0, table, at("ledger"))
+    assert values(table.read(), "station") == [("A",)]
+    assert spark.read.parquet(at(f"daily/{outputs.FAILURES}")).count() == 1
+
+
 def test_distinct_readings(spark, at, deliver):
     everything = deliver(
         "raw_days",
