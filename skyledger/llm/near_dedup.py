@@ -81,12 +81,11 @@ def _exact_copies(signed: DataFrame) -> DataFrame:
 
 
 def _bucket_members(originals: DataFrame, scheme: Scheme, store: tables.Store) -> DataFrame:
-    """`key`, `blanked`, `doc_id` and the bucket's `first` id, for the keys that are shared."""
+    """`key`, `doc_id` and the bucket's `first` id, for the keys that are shared."""
     n_tasks = originals.count() * scheme.n_symbols // KEYS_PER_TASK + 1
     keys = frames.of_unknown_size(scheme.keys(frames.spread(originals, "doc_id", at_least=n_tasks)))
     ends = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    buckets = store(ends.where("size > 1").drop("size"))
-    return store(keys.join(tables.broadcast_if_small(buckets), "key"))
+    return store(keys.join(store(ends.where("size > 1").drop("size")), "key"))
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -96,8 +95,7 @@ def _stars(members: DataFrame) -> DataFrame:
     chosen = votes.groupBy("doc_id").agg(choices.alias("centres"))
     rays = chosen.select(F.explode("centres").alias("key"), "doc_id", F.lit(False).alias("is_left"))
     centres = rays.select("key").distinct().select("key", "key", F.lit(True))
-    blank = F.lit(None).cast("int")
-    return rays.union(centres).withColumns({"root": F.col("doc_id"), "blanked": blank})
+    return rays.union(centres).withColumns({"root": F.col("doc_id"), "is_bucket": F.lit(False)})
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -112,7 +110,7 @@ def _split_buckets(members: DataFrame, roots: DataFrame, store: tables.Store) ->
     largest = F.max(F.struct("count", "root"))["root"].alias("largest")
     split = store(parts.agg(largest, F.count("*").alias("n")).where("n > 1").drop("n"))
     sides = F.array_distinct(F.array(F.lit(False), F.col("root") != F.col("largest")))
-    found = rooted.join(tables.broadcast_if_small(split), "key")
+    found = rooted.join(split, "key").withColumn("is_bucket", F.lit(True))
     return found.withColumn("is_left", F.explode(sides)).drop("largest")
 
 
@@ -130,33 +128,41 @@ def _tiled(groups: DataFrame, similarity: Similarity) -> DataFrame:
     )
     grid = "doc_id", F.col("n_rows"), F.col("n_columns")
     tiles = F.when(is_left, tables.row_of_tiles(*grid)).otherwise(tables.column_of_tiles(*grid))
-    return frames.join_lookup(groups, grids, ["key"], "inner").withColumn("tile", F.explode(tiles))
+    placed = frames.join_lookup(groups, grids, ["key"], "inner")
+    return frames.of_unknown_size(placed.withColumn("tile", F.explode(tiles)))
 
 
 _SEAT = ("key", "tile", "is_left", "doc_id", "root")
 
 
-def _screened(tiled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each tile that have, in another component, a partner with a close signature."""
+def _screened(tiled: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """New groups, of the members that have a close signature in another component of their tile.
+
+    Similar documents share many buckets. A group is named after its tile's smallest root, so that
+    these tiles fall together and a full set has to be sent to few places.
+    """
     scheme = similarity.scheme()
 
-    def screen(tile: Iterator[tuple]) -> Iterator[tuple]:
+    def screen(tile: Iterator[tuple]) -> list[tuple]:
         rows = list(tile)
-        _, _, is_left, _, roots, sizes, signatures, blanked = zip(*rows)
+        keys, _, is_left, _, roots, sizes, signatures, is_bucket = zip(*rows)
         if (n_right := is_left.count(False)) in (0, len(rows)):
-            return
+            return []
         left, right = slice(n_right, None), slice(n_right)
+        met_on = keys[0] if is_bucket[0] else None
         roots, sizes, signatures = np.array(roots), np.array(sizes), np.array(signatures)
-        close = scheme.close_pairs(signatures[left], signatures[right], blanked[0])
+        close = scheme.close_pairs(signatures[left], signatures[right], met_on)
         close &= roots[left, None] != roots[right]
         close &= 100 * sizes[left, None] >= similarity.percent * sizes[right]
         close &= 100 * sizes[right] >= similarity.percent * sizes[left, None]
-        for index in np.flatnonzero(np.concatenate([close.any(axis=0), close.any(axis=1)])):
-            yield rows[index][: len(_SEAT)]
+        kept = np.flatnonzero(np.concatenate([close.any(axis=0), close.any(axis=1)]))
+        name = min(roots[kept].tolist(), default=None)
+        return [(name, *rows[index][2:6]) for index in kept]
 
-    seats = tiled.select(*_SEAT, "n_shingles", "signature", "blanked")
-    schema = tiled.select(*_SEAT).schema.toDDL()
-    return map_groups(seats, ["key", "tile"], screen, schema, order=["is_left"])
+    seats = tiled.join(signed.select("doc_id", "signature"), "doc_id")
+    seats = seats.select(*_SEAT, "n_shingles", "signature", "is_bucket")
+    schema = "key long, is_left boolean, doc_id long, root long, n_shingles long"
+    return map_groups(seats, ["key", "tile"], screen, schema, order=["is_left"]).distinct()
 
 
 def _confirmed(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -197,11 +203,12 @@ def _links(
     def full_sets(doc_ids: pa.Array, some_texts: pa.Array) -> tuple:
         return doc_ids, similarity.shingle_sets(some_texts).to_binary()
 
-    described = store(groups.join(signed.drop("digest"), "doc_id"))
-    seats = store(_screened(_tiled(described, similarity), similarity))
-    wanted = texts.join(tables.broadcast_if_small(seats.select("doc_id")), "doc_id", "left_semi")
-    sets = map_slices(wanted, full_sets, "doc_id long, shingles binary")
-    return _confirmed(seats, sets, similarity.percent)
+    sized = store(groups.join(signed.select("doc_id", "n_shingles"), "doc_id"))
+    close = store(_screened(_tiled(sized, similarity), signed, similarity))
+    wanted = tables.broadcast_if_small(close.select("doc_id").distinct())
+    their_texts = texts.join(wanted, "doc_id", "left_semi")
+    sets = map_slices(their_texts, full_sets, "doc_id long, shingles binary")
+    return _confirmed(_tiled(close, similarity), sets, similarity.percent)
 
 
 def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -218,8 +225,8 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
         roots = connected_components(links.union(roots).union(copies), store)
 
         rooted = _with_roots(signed.select("doc_id", "n_shingles"), roots)
-        kept = F.col("doc_id").eqNullSafe(F.col("root"))
-        return tables.stored(rooted.withColumn("kept", kept).withColumnRenamed("root", "component_id"))
+        marked = rooted.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("root")))
+        return tables.stored(marked.withColumnRenamed("root", "component_id"))
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -20,6 +20,8 @@ from skyledger.llm.words import permutations
 
 SYMBOL_BITS = 8
 SYMBOLS_PER_LONG = 8
+# A key is the number of the symbol that it leaves out, above this many bits of hash.
+_KEY_BITS = 48
 _SYMBOL_MIXER = np.uint32(0x9E3779B1)
 
 
@@ -70,26 +72,27 @@ class Scheme:
         return symbols.view("<i8")[:, :, 0]
 
     def keys(self, signed: DataFrame) -> DataFrame:
-        """`doc_id`, and a `key` for each symbol of its `signature` as the `blanked` one."""
+        """`doc_id`, and a `key` for each symbol of its `signature`: its chunk without it."""
         chunks = signed.select("doc_id", F.posexplode("signature").alias("number", "chunk"))
         masks = np.array([0xFF << 8 * place for place in range(self.chunk_symbols)], np.uint64)
         masks = F.array(*[F.lit(mask).cast("long") for mask in (~masks).view(np.int64).tolist()])
         masked = chunks.select("*", F.posexplode(masks).alias("place", "mask"))
-        blanked = F.col("number") * self.chunk_symbols + F.col("place")
-        key = F.xxhash64(blanked, F.col("chunk").bitwiseAND(F.col("mask")))
-        return masked.select(key.alias("key"), blanked.alias("blanked"), "doc_id")
+        blanked = (F.col("number") * self.chunk_symbols + F.col("place")).cast("long")
+        rest = F.xxhash64(F.col("chunk").bitwiseAND(F.col("mask")))
+        key = F.shiftleft(blanked, _KEY_BITS) + F.shiftrightunsigned(rest, 64 - _KEY_BITS)
+        return masked.select(key.alias("key"), "doc_id")
 
-    def close_pairs(self, left: np.ndarray, right: np.ndarray, blanked: int | None) -> np.ndarray:
+    def close_pairs(self, left: np.ndarray, right: np.ndarray, key: int | None) -> np.ndarray:
         """A matrix that tells which signatures of `left` and `right` are within the radius.
 
-        For signatures that met on the key of a `blanked` symbol, it leaves out the pairs that also
-        meet on an earlier key, so that over all keys each pair is found once.
+        For signatures that met on a `key`, it leaves out the pairs that also meet on an earlier
+        one, so that over all keys each pair is found once.
         """
         differs = (left[:, None, :] ^ right).view(np.uint8) != 0
         errors = np.bitwise_count(differs.view(np.uint64))
         close = errors.sum(axis=2) <= self.radius
-        if blanked is not None:
-            chunk, place = divmod(blanked, self.chunk_symbols)
+        if key is not None:
+            chunk, place = divmod(key >> _KEY_BITS, self.chunk_symbols)
             close &= (errors[:, :, :chunk] > 1).all(axis=2)
             if place:
                 close &= differs[:, :, chunk * SYMBOLS_PER_LONG + place]

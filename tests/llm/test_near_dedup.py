@@ -76,13 +76,13 @@ def test_signatures_within_the_radius_share_a_key_and_are_found_once(spark):
     signed = spark.createDataFrame(enumerate(signatures.tolist()), "doc_id long, signature array<long>")
     buckets = defaultdict(list)
     for row in SCHEME.keys(signed).collect():
-        buckets[row.key, row.blanked].append(row.doc_id)
+        buckets[row.key].append(row.doc_id)
     found = Counter(
         partner
-        for (_, blanked), members in buckets.items()
+        for key, members in buckets.items()
         if 0 in members
         for partner in np.array(members)[
-            SCHEME.close_pairs(signatures[:1], signatures[members], blanked)[0]
+            SCHEME.close_pairs(signatures[:1], signatures[members], key)[0]
         ]
     )
     assert found == Counter(range(60))
