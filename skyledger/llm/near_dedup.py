@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets collapse into one, and only that one goes on.
 2. The keys of `signatures` put every pair within the Hamming radius in a common bucket.
 3. Each document is compared with the first members of two of its buckets. That connects most
-   groups of copies, however large, at a linear cost.
+   of a group of copies, however large, at a linear cost. While many pairs remain and this thins
+   them out, the documents that are left over try other members.
 4. Where a bucket still spans several components, the members outside its largest one are compared
    with all its members, in tiles of bounded size. So no link is lost to a shortcut.
 
@@ -11,8 +12,11 @@ A comparison looks at signatures first, and then confirms on the full sets. Pair
 tasks, which emit only links that join two components.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +118,18 @@ def _split_buckets(members: DataFrame, roots: DataFrame, store: tables.Store) ->
     return found.withColumn("is_left", F.explode(sides)).drop("largest")
 
 
+def _pairs_per_member(groups: DataFrame) -> float:
+    sides = groups.groupBy("key").agg(F.count_if("is_left").alias("left"), F.count("*").alias("n"))
+    return sides.agg(F.expr("sum(double(left) * (n - left)) / sum(n)")).first()[0] or 0.0
+
+
+def _with_other_firsts(groups: DataFrame, seed: int) -> DataFrame:
+    """The left members, each with a member of its bucket that the `seed` draws as `first`."""
+    drawn = F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))).alias("first")
+    firsts = groups.groupBy("key").agg(drawn)
+    return frames.join_lookup(groups.where("is_left"), firsts, ["key"], "inner")
+
+
 def _tiled(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each group over a grid, so that each left and right member meet in one `tile`."""
     by_size = F.least(F.col("n_shingles") / similarity.tile_shingles, F.lit(1.0))
@@ -188,7 +204,8 @@ def _confirmed(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 yield root, other
 
     filled = seats.join(frames.of_unknown_size(sets), "doc_id").select(*_SEAT, "shingles")
-    return map_groups(filled, ["key", "tile"], confirm, "a long, b long", order=["is_left"])
+    # The order decides which forest it is, and a repeated task must emit the same one.
+    return map_groups(filled, ["key", "tile"], confirm, "a long, b long", ["is_left", "doc_id"])
 
 
 def _links(
@@ -219,10 +236,16 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
         originals = linkable.join(tables.broadcast_if_small(copies), "doc_id", "left_anti")
         members = _bucket_members(originals, similarity.scheme(), store)
 
-        links = _links(_stars(members), signed, texts, similarity, store)
-        roots = connected_components(links, store)
-        links = _links(_split_buckets(members, roots, store), signed, texts, similarity, store)
-        roots = connected_components(links.union(roots).union(copies), store)
+        compare = partial(_links, signed=signed, texts=texts, similarity=similarity, store=store)
+        roots, before = connected_components(compare(_stars(members)), store), math.inf
+        for seed in count():
+            split = store(_split_buckets(members, roots, store))
+            pairs = _pairs_per_member(split)
+            if pairs <= similarity.tile_documents or pairs > 0.75 * before:
+                break
+            links, before = compare(_stars(_with_other_firsts(split, seed))), pairs
+            roots = connected_components(links.union(roots), store)
+        roots = connected_components(compare(split).union(roots).union(copies), store)
 
         rooted = _with_roots(signed.select("doc_id", "n_shingles"), roots)
         marked = rooted.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("root")))

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from skyledger.llm import queries, tables
+from skyledger.llm import near_dedup, queries, tables
 from skyledger.llm.components import connected_components
 from skyledger.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from skyledger.llm.ragged import Ragged
@@ -125,6 +125,24 @@ def test_no_link_is_lost_or_invented(spark, monkeypatch, similarity, max_broadca
     assert bag(groups.collect()) == bag(brute_force(rows, similarity.shingle_words))
 
 
+def test_a_large_group_is_not_compared_pair_by_pair_even_if_its_first_ids_are_outliers(
+    spark, monkeypatch
+):
+    words = prose(1, 200)
+    rows = [(n, " ".join(words + prose(10 + n, 55))) for n in range(30)]
+    rows += [(n, " ".join(edited(words, 1, n))) for n in range(30, 630)]
+    remaining, measure = [], near_dedup._pairs_per_member
+
+    def noted(groups):
+        remaining.append(measure(groups))
+        return remaining[-1]
+
+    monkeypatch.setattr(near_dedup, "_pairs_per_member", noted)
+    groups = near_duplicate_groups(frame(spark, rows), Similarity(2, tile_documents=64))
+    assert bag(groups.collect()) == bag(brute_force(rows, 2))
+    assert remaining[0] > 200 and remaining[-1] < 30
+
+
 def test_odd_rows(spark):
     *named, nameless = odd_rows(100)
     named += [(n + 100, text and f"{text.upper()} ") for n, text in named[:-2]]
