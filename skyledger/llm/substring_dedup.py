@@ -52,7 +52,7 @@ class Repeats:
     min_hashes: int = 2
 
     def __post_init__(self):
-        if not (1 <= self.min_hashes <= self.n_hashes and 1 <= self.shingle_words <= self.min_words):
+        if not (0 < self.min_hashes <= self.n_hashes and 0 < self.shingle_words <= self.min_words):
             raise ValueError("need min_hashes <= n_hashes and shingle_words <= min_words")
 
     @property
@@ -113,13 +113,12 @@ def _windows(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _shared(rows: DataFrame, place: str, store: tables.Store) -> DataFrame:
-    """The rows whose `key` is in several documents, with its first `source_id` and `source_place`."""
+    """Rows whose `key` is in several documents, with its first `source_id` and `source_place`."""
     ends = rows.groupBy("key").agg(
         F.min(F.struct("doc_id", place)).alias("source"), F.max("doc_id").alias("last_id")
     )
     sources = ends.where("source.doc_id != last_id").select("key", "source.*")
-    sources = store(sources.toDF("key", "source_id", "source_place"))
-    return rows.join(tables.broadcast_if_small(sources), "key").drop("key")
+    return rows.join(store(sources.toDF("key", "source_id", "source_place")), "key").drop("key")
 
 
 def _wanted_blocks(pointers: DataFrame, repeats: Repeats) -> DataFrame:
@@ -146,7 +145,7 @@ def _wanted_blocks(pointers: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _texts_with(texts: DataFrame, details: DataFrame) -> DataFrame:
-    """Join one row of `details` per document to its text. Few documents spare the rest a shuffle."""
+    """Join each document's `details` to its text. If they are few, other texts stay in place."""
     ids = details.select("doc_id")
     if ids.count() <= tables.MAX_BROADCAST_ROWS:
         texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
@@ -213,7 +212,8 @@ def _verify(tokens: np.ndarray, windows: np.ndarray, blocks: list[dict], repeats
             passages.append((first + start, first + end, source, n_shared))
         unchanged = _among(prints[first : last + 1], _moving_sums(theirs, repeats.stretch))
         unexplained[first : last + 1] &= ~unchanged
-    return passages, np.flatnonzero(unexplained).astype(np.int32), prints[unexplained].view(np.int64)
+    starts = np.flatnonzero(unexplained)
+    return passages, starts.astype(np.int32), prints[starts].view(np.int64)
 
 
 def _verified(pointers: DataFrame, sources: DataFrame, texts: DataFrame, repeats: Repeats):
