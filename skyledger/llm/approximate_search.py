@@ -143,7 +143,7 @@ def build_index(
 
 @dataclass(frozen=True)
 class Scan:
-    """The test after each block of `block_columns` dimensions. A larger `epsilon` abandons later."""
+    """The test after every `block_columns` dimensions. A larger `epsilon` abandons later."""
 
     block_columns: int = 16
     epsilon: float = 1.5
@@ -172,7 +172,9 @@ class Scan:
         return rows, columns
 
 
-def _inner_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray):
+def _inner_products(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """Summed in the order of the components, so that equal vectors get equal scores anywhere."""
     scores = np.zeros(len(rows))
     for ours, theirs in zip(left.T, right.T):
@@ -181,14 +183,14 @@ def _inner_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, colum
 
 
 def _scan_list(queries: pa.Table, entries: pa.Table, width: int, k: int, scan: Scan) -> tuple:
-    """For each query, the best of the entries that reach its `threshold`, which rises as it goes."""
+    """Each query's best among the entries that reach its `threshold`, which rises as it goes."""
 
     def unpack(table: pa.Table) -> tuple:
         blocks = scan.column_blocks(vectors.matrix(table["direction"], width))
         originals = vectors.matrix(table["embedding"], width)
         return table["vec_id"].to_numpy(), table["norm"].to_numpy(), blocks, originals
 
-    vec_ids, norms, blocks, originals = unpack(entries)
+    vec_ids, norms, blocks, originals = unpack(entries.sort_by("vec_id"))
     queries, found = queries.sort_by("vec_id"), [(vec_ids[:0], vec_ids[:0], np.zeros(0))]
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         some = queries.slice(first, QUERIES_AT_ONCE)

@@ -39,9 +39,9 @@ _NAMES = [
 
 # The standard headers, or the granting paragraphs, of the licences themselves.
 _GNU_HEADER = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public"
-    " License as published by the Free Software Foundation, either version {} of the License, or"
-    " (at your option) any later version."
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}"
+    " Public License as published by the Free Software Foundation, either version {} of the"
+    " License, or (at your option) any later version."
 )
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted"

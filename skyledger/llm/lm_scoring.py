@@ -10,8 +10,10 @@ The first part needs only tables the size of the vocabulary. The gains of freque
 with the tasks too, and the others, among which no key can be hot, are found by a join.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -69,11 +71,16 @@ def _kept(model: str, discount: float) -> Column:
     return F.when(F.col(model) >= MIN_COUNT, F.col(model) - discount).otherwise(0.0)
 
 
-def _unigram_tables(counts: DataFrame, size: int, discount: float) -> tuple[np.ndarray, ...]:
-    """The count, backoff weight and add-one probability of each word, a column for each model.
+class _Unigrams(NamedTuple):
+    """The count, backoff weight and add-one probability of each word, a column for each model."""
 
-    Every token is a context exactly once, so the counts of contexts are those of words.
-    """
+    seen: np.ndarray
+    backoff: np.ndarray
+    probability: np.ndarray
+
+
+def _unigrams(counts: DataFrame, size: int, discount: float) -> _Unigrams:
+    """Every token is a context exactly once, so the counts of contexts are those of words."""
     by_context = counts.groupBy(F.shiftright("pair", 32).alias("word")).agg(
         *[F.sum(name) for name in MODELS], *[F.sum(_kept(name, discount)) for name in MODELS]
     )
@@ -81,61 +88,32 @@ def _unigram_tables(counts: DataFrame, size: int, discount: float) -> tuple[np.n
     sums = np.zeros((size, len(columns)))
     sums[words] = np.column_stack(columns)
     seen, kept = np.hsplit(sums, 2)
-    return seen, 1 - kept / np.maximum(seen, 1), (seen + 1) / (seen.sum(axis=0) + size)
+    return _Unigrams(seen, 1 - kept / np.maximum(seen, 1), (seen + 1) / (seen.sum(axis=0) + size))
 
 
-def cross_entropy_difference(
-    documents: DataFrame,
-    target: DataFrame,
-    min_word_share: float = 2**-18,
-    discount: float = 0.75,
-    max_local_pairs: int = 2**22,
-) -> DataFrame:
-    """`doc_id`, `n_tokens`, `target_loss`, `background_loss` and their difference, `score`.
+def _gains(counts: DataFrame, unigrams: _Unigrams, discount: float) -> DataFrame:
+    """Each `pair` that a model keeps, with its background count `n` and its gain in each model."""
 
-    Losses are in nats per token, so the lower the score, the more a document is like the `target`
-    documents and unlike the background, which is all of `documents`. Tokens are the lower-cased
-    words between white space, and the end of the text. The vocabulary holds the words that make up
-    `min_word_share` of the target, and one unknown word stands for the rest in both models. Pairs
-    seen once leave all their count to the backoff. At most `max_local_pairs` pairs are sent to the
-    tasks, which changes no result.
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, backoff, probability = unigrams
+        for batch in batches:
+            pairs, total, *kept = (column.to_numpy() for column in batch.columns)
+            context, word = np.divmod(pairs, 2**32)
+            floor = np.maximum(seen[context], 1) * backoff[context] * probability[word]
+            gains = np.log1p(np.column_stack(kept) / floor)
+            yield pa.record_batch([pairs, total, *gains.T], batch.column_names)
 
-    A null or empty text is one token, and long ones are scored whole. Rows that share an id, or
-    have none, are all counted and are scored as one document. An empty target is a uniform model.
-    """
-    corpora = {"target": texts_of(target), "background": texts_of(documents)}
-    with workspace(documents.sparkSession) as store:
-        vocabulary = _vocabulary(corpora["target"], min_word_share, store)
-        counts = store(_pair_counts(corpora, vocabulary))
-        seen, backoff, unigram = _unigram_tables(counts, FIRST_WORD + len(vocabulary), discount)
-
-        def gains_of(batches):
-            for batch in batches:
-                pairs, total, *kept = (column.to_numpy() for column in batch.columns)
-                context, word = pairs >> 32, pairs & 0xFFFFFFFF
-                floor = np.maximum(seen[context], 1) * backoff[context] * unigram[word]
-                gains = np.log1p(np.column_stack(kept) / floor)
-                yield pa.record_batch([pairs, total, *gains.T], ["pair", "n", *MODELS])
-
-        kept = counts.where(F.greatest(*MODELS) >= MIN_COUNT).select(
-            "pair", F.col("background").alias("n"), *[_kept(m, discount).alias(m) for m in MODELS]
-        )
-        gains = store(kept.mapInArrow(gains_of, kept.schema))
-        is_frequent = F.col("n") >= float(seen[:, 1].sum()) / max_local_pairs
-        local = gains.where(is_frequent).toArrow()
-        partial = store(_local_losses(corpora["background"], vocabulary, backoff, unigram, local))
-        return stored(_total_losses(partial, gains.where(~is_frequent)))
+    kept = counts.where(F.greatest(*MODELS) >= MIN_COUNT).select(
+        "pair", F.col("background").alias("n"), *[_kept(m, discount).alias(m) for m in MODELS]
+    )
+    return kept.mapInArrow(compute, kept.schema)
 
 
 def _local_losses(
-    texts: DataFrame,
-    vocabulary: dict[bytes, int],
-    backoff: np.ndarray,
-    unigram: np.ndarray,
-    frequent: pa.Table,
+    texts: DataFrame, vocabulary: dict[bytes, int], unigrams: _Unigrams, frequent: pa.Table
 ) -> DataFrame:
     """Each text's summed losses but for the gains of its `rare` pairs, which it lists."""
-    context_loss, word_loss = -np.log(backoff), -np.log(unigram)
+    context_loss, word_loss = -np.log(unigrams.backoff), -np.log(unigrams.probability)
     index = pd.Index(frequent["pair"].to_numpy())
     # A pair that is not found has the index -1, where it gains nothing.
     gains = np.column_stack([np.append(frequent[name].to_numpy(), 0.0) for name in MODELS])
@@ -166,3 +144,35 @@ def _total_losses(partial: DataFrame, rare_gains: DataFrame) -> DataFrame:
         .agg(F.sum("n_tokens").alias("n_tokens"), *means)
     )
     return totals.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+
+
+def cross_entropy_difference(
+    documents: DataFrame,
+    target: DataFrame,
+    min_word_share: float = 2**-18,
+    discount: float = 0.75,
+    max_local_pairs: int = 2**22,
+) -> DataFrame:
+    """`doc_id`, `n_tokens`, `target_loss`, `background_loss` and their difference, `score`.
+
+    Losses are in nats per token, so the lower the score, the more a document is like the `target`
+    documents and unlike the background, which is all of `documents`. Tokens are the lower-cased
+    words between white space, and the end of the text. The vocabulary holds the words that make up
+    `min_word_share` of the target, and one unknown word stands for the rest in both models. Pairs
+    seen once leave all their count to the backoff. At most `max_local_pairs` pairs are sent to the
+    tasks, which changes no result.
+
+    A null or empty text is one token, and long ones are scored whole. Rows that share an id, or
+    have none, are all counted and are scored as one document. An empty target is a uniform model.
+    """
+    corpora = {"target": texts_of(target), "background": texts_of(documents)}
+    with workspace(documents.sparkSession) as store:
+        vocabulary = _vocabulary(corpora["target"], min_word_share, store)
+        counts = store(_pair_counts(corpora, vocabulary))
+        unigrams = _unigrams(counts, FIRST_WORD + len(vocabulary), discount)
+        gains = store(_gains(counts, unigrams, discount))
+        n_tokens = float(unigrams.seen[:, MODELS.index("background")].sum())
+        is_frequent = F.col("n") > n_tokens / max_local_pairs
+        frequent = gains.where(is_frequent).toArrow()
+        partial = store(_local_losses(corpora["background"], vocabulary, unigrams, frequent))
+        return stored(_total_losses(partial, gains.where(~is_frequent)))

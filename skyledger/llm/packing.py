@@ -30,7 +30,7 @@ WORDS_PER_CALL = 512
 
 _MARKER = " \x00 "
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n]["')\]”’]*\s*$""")
-_SPACING_PROBE = " It's  a\ttest ,\r\n(of 12 words).\x0b\x0cΟΔΟΣ e ́ "
+_SPACING_PROBE = " It's  a\ttest ,\r\n(of 12 words).\x0b\x0cΟΔΟΣ e \u0301 "
 _PIECES = (
     "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long,"
     " ids binary"

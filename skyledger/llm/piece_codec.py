@@ -16,7 +16,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.pieces import SPACE_MARK, Vocabulary, normalized, open_model
@@ -137,7 +136,7 @@ class _Decoder:
 
     def _mend(self, ids: np.ndarray) -> str:
         """Each run of byte pieces is read alone, and each byte that is no UTF-8 is one U+FFFD."""
-        codecs.register_error("bytewise", lambda error: ("�", error.start + 1))
+        codecs.register_error("bytewise", lambda error: ("\ufffd", error.start + 1))
         runs = (run for _, run in groupby(ids.tolist(), self.is_byte.__getitem__))
         spelled = (b"".join(self.surfaces[number].tobytes() for number in run) for run in runs)
         return "".join(run.decode(errors="bytewise") for run in spelled)

@@ -127,10 +127,11 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listed = tables.broadcast_if_small(listed, passages.count())
     cleaned = substring_dedup.remove_passages(measured, passages).join(listed, "doc_id", "left")
+    removed = F.coalesce(F.col("length") - F.length("text"), F.lit(0))
     return cleaned.select(
         "doc_id",
         "text",
-        F.coalesce(F.col("length") - F.length("text"), F.lit(0)).cast("long").alias("removed_chars"),
+        removed.cast("long").alias("removed_chars"),
         F.coalesce("passages", F.array()).alias("passages"),
     )
 

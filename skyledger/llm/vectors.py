@@ -47,7 +47,9 @@ def lists_schema(score_type: str) -> str:
     return f"query_id long, part long, hits array<struct<cost: {score_type}, vec_id: long>>"
 
 
-def top_lists(part: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+def top_lists(
+    part: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray
+) -> pa.Table:
     """Hits that are ordered by query, as one list per query from this `part` of the candidates."""
     distinct, firsts = np.unique(query_ids, return_index=True)
     hits = pa.StructArray.from_arrays([-scores, vec_ids], ["cost", "vec_id"])

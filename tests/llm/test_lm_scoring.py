@@ -16,7 +16,8 @@ def brute_force(rows, target_rows, min_share):
     known = {word for word, n in seen.items() if n >= max(2, min_share * seen.total())}
 
     def pairs(text):
-        return list(pairwise(["|", *[word if word in known else "?" for word in words_of(text)], "|"]))
+        tokens = [word if word in known else "?" for word in words_of(text)]
+        return list(pairwise(["|", *tokens, "|"]))
 
     def fit(corpus):
         counts = Counter(pair for _, text in corpus for pair in pairs(text))

@@ -73,7 +73,8 @@ def test_signatures_within_the_radius_share_a_key_and_are_found_once(spark):
             chunk[draw.permutation(SCHEME.chunk_symbols)[: 2 - (number == spared)]] ^= 1
     symbols[50:, 3:] = symbols[0, 3:]
     signatures = symbols.view("<i8")[:, :, 0]
-    signed = spark.createDataFrame(enumerate(signatures.tolist()), "doc_id long, signature array<long>")
+    schema = "doc_id long, signature array<long>"
+    signed = spark.createDataFrame(enumerate(signatures.tolist()), schema)
     buckets = defaultdict(list)
     for row in SCHEME.keys(signed).collect():
         buckets[row.key].append(row.doc_id)
@@ -109,7 +110,7 @@ def test_components_of_paths_stars_and_repeated_links(spark):
     path = random.Random(1).sample(range(100, 160), 60)
     links = [*zip(path, path[1:]), *[(50, n) for n in range(30, 70)], (1, 2), (2, 1), (3, 3)]
     with tables.workspace(spark) as store:
-        found = connected_components(spark.createDataFrame(links, "a long, b long"), store).collect()
+        found = connected_components(spark.createDataFrame(links), store).collect()
     roots = roots_of({node for link in links for node in link}, links)
     assert bag(found) == bag(item for item in roots.items() if item[0] != item[1])
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from skyledger.llm import queries, tables
 from skyledger.llm.pieces import tokenizer_file
-from tests.llm.corpus import odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import bag, odd_rows, prose, with_clashing_columns
 
 DOCUMENTS = pa.schema(
     {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
@@ -38,7 +38,8 @@ def test_junk_copies_and_repeated_passages_do_not_reach_the_sequences(spark, tmp
     for piece in corpus_pipeline.run(spark, folder).orderBy("sequence_id", "offset").collect():
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
-    assert packed == {n: [*tokenizer.encode(text).ids, 1] for n, text in (clean | {62: own}).items()}
+    kept = clean | {62: own}
+    assert packed == {n: [*tokenizer.encode(text).ids, 1] for n, text in kept.items()}
 
 
 def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
@@ -49,9 +50,7 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
         docs = tables.stored(stage(spark, docs, folder))
         assert docs.dtypes == given.dtypes
     kept = {(doc_id, text, len(text)) for doc_id, text in rows if text}
-    assert sorted(map(tuple, docs.select("doc_id", "text", "n_chars").collect()), key=str) == sorted(
-        kept, key=str
-    )
+    assert bag(docs.select("doc_id", "text", "n_chars").collect()) == bag(kept)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.where("start = 0").count() == len(kept)
 

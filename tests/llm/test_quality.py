@@ -76,7 +76,7 @@ def test_the_filter_keeps_clean_rows_with_all_their_columns(spark, model):
 
 def test_partitions_and_unusable_labels_do_not_change_the_model(spark, model):
     rows, labels = labelled(spark)
-    unusable = spark.createDataFrame([(None, 1), (3, None), (5, 7), (0, 1), (999, 0)], labels.schema)
+    unusable = spark.createDataFrame([(None, 1), (3, None), (5, 7), (0, 1), (999, 0)])
     again = quality.train(frame(spark, rows[::-1], 5), labels.union(unusable), SMALL)
     assert np.array_equal(again.embeddings, model.embeddings)
 

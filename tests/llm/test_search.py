@@ -41,7 +41,8 @@ def brute_force(rows, query_ids, k):
 def test_exact_search_over_many_tiles_with_ties(spark):
     rows = list(enumerate(np.random.default_rng(1).integers(-2, 3, (240, 4)).tolist()))
     rows += [(300, [0, 0, 0, 0]), (303, [2]), (306, []), *[(n, [2] * 4) for n in range(400, 520)]]
-    table = frame(spark, [*rows, rows[3], (6, [-9] * 4), (None, [1] * 4), (9000, [1, None])], "long")
+    ignored = [rows[3], (6, [-9] * 4), (None, [1] * 4), (9000, [1, None])]
+    table = frame(spark, rows + ignored, "long")
     found = exact_search.top_k(table.where("vec_id % 3 = 0"), table, 7, block_values=60)
     assert bag(found.collect()) == bag(brute_force(rows, [n for n, _ in rows if n % 3 == 0], 7))
 
@@ -49,7 +50,7 @@ def test_exact_search_over_many_tiles_with_ties(spark):
 def test_exact_search_neither_rounds_nor_overflows(spark):
     rows = [(1, [2**29 + 1, 1]), (2, [2**29 + 1, 2]), (3, [2**29 + 1, 3])]
     table = frame(spark, rows, "long")
-    assert bag(exact_search.top_k(table, table, 5).collect()) == bag(brute_force(rows, [1, 2, 3], 5))
+    assert sorted(exact_search.top_k(table, table, 5).collect()) == brute_force(rows, [1, 2, 3], 5)
     huge = frame(spark, [(1, [2**40, 2**40]), (2, [2**40, 1 - 2**40]), (3, [2**40, 0])], "long")
     found = exact_search.top_k(huge.where("vec_id = 1"), huge, 5)
     assert sorted(found.collect()) == [(1, 1, 3, 2**63 - 1), (1, 2, 2, 2**40)]
@@ -90,7 +91,7 @@ def test_approximate_neighbours_reach_their_recall(spark, network_dir):
 
 def test_clustered_vectors_of_any_length_need_few_lists(spark):
     random = np.random.default_rng(3)
-    points = random.standard_normal((12, 40))[np.arange(900) % 12] + random.normal(0, 0.4, (900, 40))
+    points = random.normal(random.standard_normal((12, 40))[np.arange(900) % 12], 0.4)
     points *= random.uniform(0.2, 5, (900, 1))
     points[600:] = points[0]
     rows = list(enumerate(points.tolist()))

@@ -125,7 +125,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_passages_of_a_corpus(spark, sample_dir):
-    rows, result = sample_texts(sample_dir), queries.deduplicated_passages(spark, sample_dir).collect()
+    rows = sample_texts(sample_dir)
+    result = queries.deduplicated_passages(spark, sample_dir).collect()
     passages = [{"doc_id": row.doc_id, **p.asDict()} for row in result for p in row.passages]
     covered, texts = check(rows, passages), dict(rows)
     assert len(result) == len(rows)
