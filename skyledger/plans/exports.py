@@ -30,10 +30,7 @@ def _extract_from_download(
     spark: SparkSession, source: str, target: str, rejects_folder: str
 ) -> None:
     storage.require_apart(spark, source, target)
-    with csv_files.records(spark, source, extracts.CELLS) as records:
-        headers = records.where(F.isnull("problem")).select("header").distinct()
-        places = headers.select(F.posexplode("header")).dropna().groupBy("col").agg(F.min("pos"))
-        found = [name for name, _ in places.orderBy("min(pos)", "col").collect()]
+    with csv_files.records(spark, source, extracts.CELLS) as (records, found):
         origin = F.struct("path", "line_no", "text", "problem").alias("origin")
         cells = map(csv_files.cell, dict.fromkeys([*found, *extracts.CELLS]))
         judged = extracts.cast_strictly(records.select(*cells, origin), F.col("origin.problem"))

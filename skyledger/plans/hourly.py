@@ -96,7 +96,7 @@ def restore_snapshots(
         report = spark.range(1).select(*missing).toDF("path", "line_no", "problem")
         outputs.set_aside(report, rejects_folder)
         return table.read()
-    with csv_files.records(spark, backup, ["snapshot_id"]) as records:
+    with csv_files.records(spark, backup, ["snapshot_id"]) as (records, _):
         typed = storage.checkpoint(_typed_backup(records, schema))
     first_problem = F.min(F.struct("line_no", "problem")).alias("first")
     refused = typed.dropna(subset="problem").groupBy("path").agg(first_problem)

@@ -81,7 +81,8 @@ def import_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     document = F.col("document")
     field_counts = F.transform(bodies.readings_with_blank_strings(document), F.size)
-    landed = frames.with_computed(raw.read(), "readings", bodies.typed_readings(document)).select(
+    held = raw.read_beside(report)
+    landed = frames.with_computed(held, "readings", bodies.typed_readings(document)).select(
         "doc_id",
         F.array_max("readings.date").alias("stamp"),
         F.array_size("readings").alias("n_readings"),

@@ -8,6 +8,7 @@ record; otherwise it stands alone, and is unsound.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ from skyledger.sources import files, storage
 MAX_RECORD_LINES = 100_000
 
 
+class Records(NamedTuple):
+    """The `rows` of some files, and the column `names` in their usable headers."""
+
+    rows: DataFrame
+    names: list[str]
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Turn the ids that the scan gave, which run on within each split, into `line_no` from 1."""
     splits = lines.groupBy("path", "offset").agg(F.min("id").alias("low"), F.count("*").alias("n"))
@@ -53,29 +61,34 @@ def _long_records(lines: DataFrame) -> DataFrame:
     return counted.select(sound.columns)
 
 
-def _problem(required: Sequence[str]) -> Column:
+def _has_usable_header(required: Sequence[str]) -> Column:
     header = F.col("header")
     is_complete = F.array_size(F.array_except(F.lit(list(required)), header)) == 0
-    is_usable = F.coalesce(is_complete & (F.array_distinct(header) == header), F.lit(False))
+    return F.coalesce(is_complete & (F.array_distinct(header) == header), F.lit(False))
+
+
+def _problem(required: Sequence[str]) -> Column:
     return (
-        F.when(~is_usable, "(header)")
+        F.when(~_has_usable_header(required), "(header)")
         .when(F.isnull("cells"), "(syntax)")
-        .when(F.array_size("cells") != F.array_size(header), "(cell count)")
+        .when(F.array_size("cells") != F.array_size("header"), "(cell count)")
     )
 
 
-def _with_headers(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+def _headers(rows: DataFrame) -> DataFrame:
     tops = rows.groupBy("path").agg(F.min("line_no").alias("line_no"))
-    headers = rows.join(tops, tops.columns).select(
+    return rows.join(tops, tops.columns).select(
         "path", F.col("line_no").alias("top"), F.transform("cells", F.lower).alias("header")
     )
-    headed = frames.join_lookup(rows, storage.checkpoint(headers), ["path"], "inner")
-    judged = headed.withColumn("problem", _problem(required))
-    return judged.where("line_no > top OR problem IS NOT NULL").drop("top")
+
+
+def _column_names(headers: DataFrame) -> list[str]:
+    names = headers.select("header").distinct().select(F.posexplode("header")).dropna()
+    return [name for name, _ in names.groupBy("col").min("pos").sort("min(pos)", "col").collect()]
 
 
 @contextmanager
-def records(spark: SparkSession, location: str, required: Sequence[str]) -> Iterator[DataFrame]:
+def records(spark: SparkSession, location: str, required: Sequence[str]) -> Iterator[Records]:
     """The records of a file or folder, for the length of the block. Lines end in LF or CRLF.
 
     Each has its `path`, first `line_no`, `text` and `cells`, and its file's lower-cased `header`.
@@ -102,7 +115,12 @@ def records(spark: SparkSession, location: str, required: Sequence[str]) -> Iter
         found = single.where(~F.col("text").isin("", "\r")).unionByName(long.drop("last"))
         split = found.withColumn("cells", cells.split_record(F.col("text")))
         with storage.staged(spark, split) as rows:
-            yield _with_headers(rows, required).unionByName(unread, allowMissingColumns=True)
+            headers = storage.checkpoint(_headers(rows))
+            headed = frames.join_lookup(rows, headers, ["path"], "inner")
+            judged = headed.withColumn("problem", _problem(required))
+            kept = judged.where("line_no > top OR problem IS NOT NULL").drop("top")
+            names = _column_names(headers.where(_has_usable_header(required)))
+            yield Records(kept.unionByName(unread, allowMissingColumns=True), names)
 
 
 def cell(name: str) -> Column:

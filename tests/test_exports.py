@@ -32,8 +32,8 @@ def test_any_text_survives_csv(spark, at):
     formats.write_csv(pairs, at("plain"))
     assert values(formats.read_csv(spark, at("plain"), pairs.schema)) == values(pairs)
 
-    with records(spark, at("plain"), pairs.columns) as found:
-        assert values(found.select(*map(cell, pairs.columns))) == values(pairs)
+    with records(spark, at("plain"), pairs.columns) as (found, names):
+        assert values(found.select(*map(cell, names))) == values(pairs)
 
     exports.export_csv(spark, rows, at("export"), TODAY)
     exported = values(CsvExport(spark, at("export")).read(), "station", "uv")

@@ -1,11 +1,14 @@
 """Every query whose result SQL can state gives that result, on ordinary and awkward rows."""
 
 import inspect
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger import queries
 from skyledger.queries import hourly
+from skyledger.sources.dataset import TABLES
 from tests.compare import assert_matches_sql
 
 QUERIES = queries.by_name()
@@ -25,3 +28,11 @@ def test_snapshot_table_holds_each_flat_snapshot_under_its_own_id(spark, awkward
     table = hourly.load_snapshot_table(spark, awkward_dir)
     assert_matches_sql(table.drop("id"), hourly.FLAT_SNAPSHOTS_SQL, awkward_dir)
     assert table.select("id").dropna().distinct().count() == table.count()
+
+
+@pytest.mark.parametrize("name", ["import_saved_files", "export_typed_extract"])
+def test_a_job_that_reads_its_own_files_back_takes_empty_tables(spark, sample_dir, tmp_path, name):
+    for table in TABLES:
+        schema = pq.read_schema(os.path.join(sample_dir, f"{table}.parquet"))
+        pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
+    assert QUERIES[name](spark, str(tmp_path)).isEmpty()
