@@ -106,16 +106,26 @@ class RawFolder:
         return Documents(rows, None if failures.isEmpty() else failures.toDF(*FAILURES.names))
 
 
-def _with_file(spark: SparkSession, scan: DataFrame, location: str) -> DataFrame:
+def _with_file(scan: DataFrame, location: str) -> DataFrame:
     return scan.select(
         "*",
-        files.relative_path(spark, location).alias("path"),
+        files.relative_path(scan.sparkSession, location).alias("path"),
         F.col("_metadata.file_size").alias("size_bytes"),
         files.modified_at().alias("modified_at"),
         F.col("_metadata.file_block_start").alias("offset"),
     )
 
 
+def _all_lines(scan: DataFrame, location: str) -> DataFrame:
+    """The lines of a scan, and those of JSON files beside its partition folders, which it skips."""
+    spark, lines = scan.sparkSession, _with_file(scan, location)
+    partitions, loose = (storage.join(storage.literal(location), end) for end in ("*=*", "*.json"))
+    if not (storage.has_match(spark, partitions) and storage.has_match(spark, loose)):
+        return lines
+    beside = spark.read.options(**_OPTIONS).json(loose, scan.schema)
+    return lines.unionByName(_with_file(beside, location))
+
+
 def daily_documents(
     spark: SparkSession, location: str, station: str | None = None, wanted: Column | None = None
 ) -> RawFolder:
@@ -126,7 +136,7 @@ def daily_documents(
     """
     name, schema = catalog.name_for(spark, "raw_lines", location), tables.LANDED_DOCUMENTS
     catalog.declare_table(spark, name, location, _with_corrupt_text(schema), "json", _OPTIONS)
-    lines = tables.with_landed_identity(_with_file(spark, spark.table(name), location))
+    lines = tables.with_landed_identity(_all_lines(spark.table(name), location))
     if wanted is not None:
         lines = lines.where(F.isnull("request_date") | wanted)
     named_day = parse_compact_day(F.regexp_extract("path", r"(?<![0-9])([0-9]{8})\.json\z", 1))
@@ -142,6 +152,6 @@ def daily_documents(
 def archives(spark: SparkSession, location: str, station: str | None = None) -> RawFolder:
     """Monthly historical documents. Those that name no station belong to `station`."""
     reader = spark.read.options(**_OPTIONS).schema(_with_corrupt_text(RAW_MONTHS_JSON))
-    lines = _with_file(spark, reader.json(storage.literal(location)), location)
+    lines = _all_lines(reader.json(storage.literal(location)), location)
     stand_ins = {"station": F.coalesce("station", F.lit(station))}
     return RawFolder(location, lines, RAW_MONTHS_JSON, ("station",), stand_ins)

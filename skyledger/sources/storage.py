@@ -50,10 +50,19 @@ def existing(spark: SparkSession, locations: Sequence[str]) -> list[str]:
         return list(compress(locations, probe(partial(exists, spark), locations)))
 
 
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    filesystem, path = _resolve(spark, pattern)
+    return filesystem.globStatus(path) or ()
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any location matches a pattern with stars or braces."""
+    return len(_matches(spark, pattern)) > 0
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a pattern with stars or braces."""
-    filesystem, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -8,7 +8,7 @@ import pytest
 from skyledger.plans import maintenance, rollups
 from skyledger.schemas import RAW_MONTHS
 from skyledger.sources import outputs, tables
-from tests.builders import day, documents, frame, stored, stored_row, values
+from tests.builders import day, document, documents, frame, stored, stored_row, values
 
 
 def write(folder, **texts):
@@ -53,6 +53,13 @@ def test_bare_daily_files_take_their_keys_from_the_station_and_their_names(spark
     ]
 
 
+def test_bare_files_beside_landed_days_count_from_the_start_day_on(spark, at):
+    tables.raw_documents(spark, at("raw")).append(documents(spark, document(1, "20250103", [{}])))
+    folder = write(at("raw"), day_20250101=bare("20250101", 1), day_20250102=bare("20250102", 2))
+    added = rollups.roll_up_raw_folder(spark, folder, at("daily"), day("20250102"), "HOME")
+    assert values(added, "station", "date") == [("A", day("20250103")), ("HOME", day("20250102"))]
+
+
 def test_a_document_of_no_station_is_reported_and_not_rolled_up(spark, at):
     folder = write(at("raw"), day_20250101=bare("20250101", 1))
     assert rollups.roll_up_raw_folder(spark, folder, at("daily")).isEmpty()
