@@ -54,7 +54,8 @@ def test_bare_daily_files_take_their_keys_from_the_station_and_their_names(spark
 
 
 def test_bare_files_beside_landed_days_count_from_the_start_day_on(spark, at):
-    tables.raw_documents(spark, at("raw")).append(documents(spark, document(1, "20250103", [{}])))
+    landed = documents(spark, document(1, "20250103", [{"temp": 3}]))
+    tables.raw_documents(spark, at("raw")).append(landed)
     folder = write(at("raw"), day_20250101=bare("20250101", 1), day_20250102=bare("20250102", 2))
     added = rollups.roll_up_raw_folder(spark, folder, at("daily"), day("20250102"), "HOME")
     assert values(added, "station", "date") == [("A", day("20250103")), ("HOME", day("20250102"))]
