@@ -103,13 +103,13 @@ def _stars(members: DataFrame) -> DataFrame:
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(tables.broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
+    joined = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
 
 def _split_buckets(members: DataFrame, roots: DataFrame, store: tables.Store) -> DataFrame:
     """Groups that set the members outside a bucket's largest component against all members."""
-    rooted = _with_roots(members.drop("first"), roots)
+    rooted = store(_with_roots(members.select("key", "doc_id"), roots))
     parts = rooted.groupBy("key", "root").count().groupBy("key")
     largest = F.max(F.struct("count", "root"))["root"].alias("largest")
     split = store(parts.agg(largest, F.count("*").alias("n")).where("n > 1").drop("n"))
@@ -233,7 +233,7 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
         signed = store(_signed(texts, similarity))
         linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         copies = store(_exact_copies(linkable))
-        originals = linkable.join(tables.broadcast_if_small(copies), "doc_id", "left_anti")
+        originals = linkable.join(copies, "doc_id", "left_anti")
         members = _bucket_members(originals, similarity.scheme(), store)
 
         compare = partial(_links, signed=signed, texts=texts, similarity=similarity, store=store)
@@ -245,6 +245,7 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 break
             links, before = compare(_stars(_with_other_firsts(split, seed))), pairs
             roots = connected_components(links.union(roots), store)
+            members = split.where("NOT is_left")
         roots = connected_components(compare(split).union(roots).union(copies), store)
 
         rooted = _with_roots(signed.select("doc_id", "n_shingles"), roots)
