@@ -63,7 +63,7 @@ def partition_rows(
     Returns each file's route; see `routing.route_files`.
     """
     routes = storage.checkpoint(routing.route_files(listing, rows, key))
-    outputs.replace_folders(routing.with_folder(rows, routes, key), target)
+    outputs.replace_folders(routing.with_folder(rows, routes, key).drop(SOURCE_FILE), target)
     refused = listing.join(routes.where(F.col("route") == "error"), key, "left_semi")
     outputs.record_failures(refused.drop(SOURCE_FILE), target)
     return routes

@@ -26,7 +26,9 @@ from skyledger.schemas import DOUBLE, LONG, MEASURE_TYPES, TEXT, TIMESTAMP, stru
 from skyledger.sources import files, storage
 
 SUFFIX = ".parquet"
-SOURCE_FILE = "source_file"
+SOURCE_FILE = "_source_file"
+# The jobs add columns of these names to the rows.
+RESERVED_NAMES = [SOURCE_FILE, "folder", "route", "only_day"]
 TINY_FILE_BYTES = 2**20
 
 INVENTORY = struct(
@@ -219,6 +221,7 @@ class ParquetFolder:
             F.when(F.col("state") != "ok", F.col("state"))
             .when(F.lit(needs_date) & ~has_date, "no date column")
             .when(F.array_contains("columns.kind", _UNSUPPORTED), "a column cannot be read")
+            .when(F.arrays_overlap("columns.name", F.lit(RESERVED_NAMES)), "a reserved column name")
         )
         listed = self.inventory.withColumn("error", error)
         kinds = _kinds_by_name(listed.where(F.isnull("error")))

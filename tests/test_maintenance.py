@@ -109,7 +109,7 @@ def test_hidden_files_are_taken_and_clashing_ones_reported(spark, at):
         ("_c.parquet",), ("a.parquet",), ("b.parquet",)
     ]
     written = spark.read.parquet(at("days/year=2025/month=03/day=07"))
-    assert values(written, "date", "uv") == [("20250307", uv) for uv in ("Extreme", "High", "Low")]
+    assert values(written) == [("20250307", uv) for uv in ("Extreme", "High", "Low")]
     failures = spark.read.parquet(at(f"days/{outputs.FAILURES}"))
     assert set(values(failures, "error")) == {("no date column",), ('uv is "double"',)}
 
@@ -119,6 +119,21 @@ def test_hidden_files_are_taken_and_clashing_ones_reported(spark, at):
     assert pq.read_table(file).to_pylist() == [{"date": "20250307", "uv": "High"}]
 
 
+def test_unusual_columns_are_no_damage_and_are_kept_or_reported(spark, at):
+    root, late = Path(at("source")), [moment("2025-03-07 23:30")]
+    zoned = pa.array(late, pa.timestamp("ms", "UTC"))
+    odd = {"a.b": pa.array([7], pa.uint8()), "list": [[1.5]], "none": [None], "seen": late}
+    write(root / "odd.parquet", date=zoned, label=pa.array(["x"]).dictionary_encode(), **odd)
+    write(root / "clock.parquet", date=[day("20250307")], at=[late[0].time()])
+    write(root / "twice.parquet", date=["20250307"], DATE=["20250308"])
+    write(root / "reserved.parquet", folder=["mine"])
+    assert set(values(maintenance.scan_folder(spark, str(root)), "state")) == {("ok",)}
+    report = maintenance.repair_folder(spark, str(root), at("target"))
+    assert values(report.where("error IS NULL"), "path") == [("odd.parquet",)]
+    repaired = spark.read.parquet(at("target"))
+    assert repaired.collect() == [("2025-03-07", "x", 7, [1.5], late[0])]
+
+
 def test_any_number_of_column_orders_and_folders_takes_no_python_scan(spark, at):
     orders = itertools.islice(itertools.permutations(["date", *"abcdef"]), 1001)
     for number, names in enumerate(orders):
