@@ -102,7 +102,7 @@ class _Encoder:
         self._tokenizer, self._end_id = spark.sparkContext.broadcast(tokenizer), end_id
         self._n_ids = max(tokenizer.get_vocab_size(), end_id + 1)
         self.dtype = np.min_scalar_type(self._n_ids - 1)
-        self._memo = WordMemo(spark, self.dtype, width=11)
+        self._memo = WordMemo(spark, self.dtype, width=7)
         by_word = self._encode_each(_SPACING_PROBE.split()).values
         self._drops_spacing = np.array_equal(self._encode(_SPACING_PROBE), by_word)
 

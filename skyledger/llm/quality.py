@@ -13,9 +13,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from skyledger.llm.ragged import Ragged, ranges
-from skyledger.llm.tasks import slices, texts_of, whole_text
+from skyledger.llm.tasks import beside_rows, slices, texts_of, whole_text
 from skyledger.llm.words import Words, split_words
 
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -102,8 +103,8 @@ class QualityModel:
     bias: np.ndarray
     training: Training
 
-    def probability(self, text: Column) -> Column:
-        """The probability of label 1 for a whole text. One without words gets that of the bias."""
+    def judge(self, documents: DataFrame, kept: Column) -> DataFrame:
+        """Each document's `kept` columns as `row`, and its probability of label 1 as `value`."""
         # The map is linear, so tasks need only the image of each vector under it.
         logits = self.embeddings.astype(np.float64) @ self.output
         bias, training = self.bias, self.training
@@ -118,12 +119,8 @@ class QualityModel:
             means = (totals + repeats * logits[_REPEATED_WORD]) / np.maximum(counts, 1)
             return _softmax(means + bias)[:, 1]
 
-        @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
-            scores = [score_slice(texts[some]) for some in slices(texts)]
-            return pa.array(np.concatenate([np.zeros(0), *scores]))
-
-        return quality(whole_text(text))
+        text = whole_text(F.col("text"))
+        return beside_rows(documents, kept, [text], score_slice, DoubleType())
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
@@ -137,9 +134,10 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.T
     chosen, room = [], training.max_text_bytes
     for doc_id, size, label in drawn.take(training.max_examples):
         if size <= room:
-            chosen.append((doc_id, label))
+            chosen.append({"doc_id": doc_id, "label": label})
             room -= size
-    wanted = documents.sparkSession.createDataFrame(chosen, "doc_id long, label int")
+    table = pa.Table.from_pylist(chosen, pa.schema({"doc_id": "int64", "label": "int32"}))
+    wanted = documents.sparkSession.createDataFrame(table)
     sample = texts.join(F.broadcast(wanted), "doc_id").toArrow()
     return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
@@ -177,12 +175,12 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     """`doc_id`, `score` and `predicted`, which is 1 from a score of 0.5 on.
 
     Only the text counts. Nothing is shuffled, and each row gives one row, also if it repeats or
-    has a null id. Null is the empty text, and long texts are scored whole.
+    has a null id. Null and blank texts get the score of the bias, and long ones are scored whole.
     """
-    scored = documents.select("doc_id", model.probability(F.col("text")).alias("score"))
+    scored = model.judge(documents, F.col("doc_id")).select("row.*", F.col("value").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose text scores at least `threshold`."""
-    return documents.where(model.probability(F.col("text")) >= threshold)
+    return model.judge(documents, F.col("*")).where(F.col("value") >= threshold).select("row.*")

@@ -25,11 +25,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from skyledger import frames
 from skyledger.llm import tables
 from skyledger.llm.ragged import Ragged
-from skyledger.llm.tasks import map_slices, slices, texts_of
+from skyledger.llm.tasks import beside_rows, map_slices, texts_of, whole_text
 from skyledger.llm.words import permutations, shingles, split_words
 
 BLOCK_TOKENS = 64
@@ -270,13 +271,16 @@ def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> Dat
         return tables.stored(passages.unionByName(_hidden_passages(verified, repeats, store)))
 
 
-def _cut(texts: pa.Array, spans: pa.ListArray) -> Iterator[str]:
-    words = split_words(texts)
-    for index, (text, ends) in enumerate(zip(Ragged.from_binary(texts), Ragged.from_lists(spans))):
-        kept = np.ones(len(text), bool)
-        for start, end in np.append(words.offsets(index), len(text))[ends].reshape(-1, 2):
+def _cut(texts: pa.Array, spans: pa.ListArray) -> list[str | None]:
+    """Each text less its spans of words, which are listed as start, end, start, end; else null."""
+    words, data, spans = split_words(texts), Ragged.from_binary(texts), Ragged.from_lists(spans)
+    results = [None] * len(texts)
+    for index in np.flatnonzero(spans.sizes):
+        kept = np.ones(len(data[index]), bool)
+        for start, end in np.append(words.offsets(index), len(kept))[spans[index]].reshape(-1, 2):
             kept[start:end] = False
-        yield text[kept].tobytes().decode()
+        results[index] = data[index][kept].tobytes().decode()
+    return results
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -285,21 +289,12 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     Each word goes with the white space after it. All other text stays as it is, null included.
     Of rows that share an id, only the one that was searched remains.
     """
-
-    @F.arrow_udf("string")
-    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        affected = spans.is_valid()
-        ours, spans = texts.filter(affected), spans.filter(affected)
-        cut = [text for some in slices(ours) for text in _cut(ours[some], spans[some])]
-        return pa.array(cut, pa.string()).take(
-            pa.array(np.cumsum(affected) - 1, mask=~np.asarray(affected))
-        )
-
     documents = tables.one_per_id(documents, "doc_id", "text")
     ends = F.flatten(F.collect_list(F.array("start_word", "end_word"))).alias("ends")
     spans = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(ends)
     spans = tables.broadcast_if_small(spans, passages.count())
     joined = documents.join(spans, documents["doc_id"] == spans["cut_id"], "left")
-    affected = F.when(spans["ends"].isNotNull(), F.make_valid_utf8("text"))
-    text = F.coalesce(without(affected, spans["ends"]), "text")
-    return joined.withColumn("text", text).drop(spans["cut_id"], spans["ends"])
+    affected = whole_text(F.when(spans["ends"].isNotNull(), F.col("text")))
+    cut = beside_rows(joined, documents["*"], [affected, spans["ends"]], _cut, StringType())
+    cleaned = F.col("row").withField("text", F.coalesce("value", "row.text"))
+    return cut.select(cleaned.alias("row")).select("row.*")

@@ -12,12 +12,13 @@ from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from skyledger.llm.ragged import Ragged, ranges
 
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 2**20
 ROWS_PER_BATCH = 2048
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column) -> Column:
@@ -49,20 +50,50 @@ def _batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def map_slices(rows: DataFrame, work: Callable[..., Sequence], schema: str) -> DataFrame:
+def _map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow`, in small batches unless the session has chosen their size itself.
+
+    The executor and its worker each hold several copies of a batch, by default 64 MB, outside
+    the heap. A worker serves many jobs, so each task also gives back what earlier ones have freed.
+    """
+
+    def run_lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return run(batches)
+
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+    return rows.mapInArrow(run_lean, schema)
+
+
+def map_slices(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """Call `work` with the Arrow columns of each of the `slices` of the second column.
 
     It returns the result's columns. A task's memory thus follows the longest text and not the
-    size of a partition or of Spark's batches.
+    size of a partition.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(batch.column(1)):
                 yield _batch(work(*batch[some].columns), arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return _map_batches(rows, run, schema)
+
+
+def beside_rows(
+    rows: DataFrame, kept: Column, inputs: Sequence[Column], work: Callable, kind: DataType
+) -> DataFrame:
+    """The `kept` columns as a struct, `row`, beside the `value` that `work` makes of the `inputs`.
+
+    The first input is a text. Since the kept columns travel in a struct, no name can clash.
+    """
+    given = rows.select(F.struct(kept).alias("row"), *inputs)
+    schema = StructType([given.schema["row"]]).toNullable().add("value", kind)
+    return map_slices(given, lambda row, *columns: (row, work(*columns)), schema)
 
 
 def _python_values(column: pa.Array) -> list:
@@ -91,7 +122,7 @@ def map_groups(
         for some in batched(results, ROWS_PER_BATCH):
             yield _batch(zip(*some), arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return _map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
 class WordMemo:
