@@ -217,9 +217,13 @@ def _verify(tokens: np.ndarray, windows: np.ndarray, blocks: list[dict], repeats
     return passages, starts.astype(np.int32), prints[starts].view(np.int64)
 
 
-def _verified(pointers: DataFrame, sources: DataFrame, texts: DataFrame, repeats: Repeats):
-    def verify(doc_ids: pa.Array, some_texts: pa.Array, windows: pa.Array, blocks: pa.Array):
-        given = zip(repeats.tokens(some_texts), Ragged.from_lists(windows), blocks.to_pylist())
+def _verified(
+    pointers: DataFrame, sources: DataFrame, texts: DataFrame, repeats: Repeats
+) -> DataFrame:
+    """What `_verify` finds in each document that has enough shared windows to repeat anything."""
+
+    def verify(doc_ids: pa.Array, some: pa.Array, windows: pa.Array, blocks: pa.Array) -> tuple:
+        given = zip(repeats.tokens(some), Ragged.from_lists(windows), blocks.to_pylist())
         results = [_verify(ours, spans, theirs or [], repeats) for ours, spans, theirs in given]
         return doc_ids, *zip(*results)
 
@@ -231,7 +235,9 @@ def _verified(pointers: DataFrame, sources: DataFrame, texts: DataFrame, repeats
     )
     suspects = _texts_with(texts, shared.where("may_repeat").drop("may_repeat"))
     schema = f"doc_id long, passages array<struct<{_PASSAGE}>>, starts array<int>, keys array<long>"
-    return map_slices(suspects.join(sources, "doc_id", "left"), verify, schema)
+    # Copies of one passage compress so well that the table's size on disk means nothing.
+    supplied = suspects.join(frames.of_unknown_size(sources), "doc_id", "left")
+    return map_slices(supplied, verify, schema)
 
 
 def _hidden_passages(verified: DataFrame, repeats: Repeats, store: tables.Store) -> DataFrame:
@@ -241,11 +247,12 @@ def _hidden_passages(verified: DataFrame, repeats: Repeats, store: tables.Store)
     later = _shared(stretches, "start", store).where("doc_id != source_id")
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("start")
     runs = later.withColumn("run", F.col("start") - F.row_number().over(in_order))
-    return runs.groupBy("doc_id", "source_id", "run").agg(
+    passages = runs.groupBy("doc_id", "source_id", "run").agg(
         F.min("start").alias("start_word"),
         (F.max("start") + repeats.min_words).alias("end_word"),
         (F.count("*") + repeats.stretch - 1).cast("int").alias("shared_shingles"),
-    ).drop("run")
+    )
+    return passages.drop("run")
 
 
 def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:

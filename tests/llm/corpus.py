@@ -23,10 +23,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two   words ",
-    "a\x00b   c d\x1ce\x85f",
-    "ÉCOLE école Straße İstanbul ΟΔΟΣ é ́",
+    "a\x00b \u00a0 c\u2003d\x1ce\x85f",
+    "ÉCOLE école Straße İstanbul ΟΔΟΣ e\u0301 \u0301",
     "▁marked▁▁text ▁",
-    "漢字かな交じり文🙂👩‍👩‍👧 𝔘𝔫𝔦 �",
+    "漢字かな交じり文🙂👩\u200d👩\u200d👧 𝔘𝔫𝔦 \ufffd",
     "<s> </s> <unk> <0x41> <|endoftext|> it's 3.14159, isn't it?!",
     "x" + " " * 77 + "y\r\n);\r\n" + "-" * 101,
 ]

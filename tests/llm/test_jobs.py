@@ -3,8 +3,10 @@
 import re
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from skyledger.llm import __main__ as command_line
 from skyledger.llm import queries, tables, tasks
@@ -46,10 +48,19 @@ def test_only_counted_small_sides_are_broadcast(spark, monkeypatch, capsys):
         assert ("Broadcast" in plan) == expected
 
 
+def test_columns_of_any_type_pass_through_a_task_unchanged(spark):
+    rows = spark.sql(
+        "SELECT 'ab' AS text, map('k', array(1)) AS `a.b`, TIMESTAMP '2025-03-30 01:02' AS row,"
+        " named_struct('x', 1.50) AS value, NULL AS nothing, DATE '1947-01-01' AS day"
+    )
+    mapped = tasks.beside_rows(rows, F.col("*"), [F.col("text")], pc.utf8_length, LongType())
+    assert mapped.collect() == [(rows.first(), 2)]
+
+
 def test_invalid_utf8_is_read_as_replacement_characters(spark):
     # Deliberately corrupted text, made up for the test.
     rows = spark.range(1).select("id", F.lit(b"a\xffb").cast("string")).toDF("doc_id", "text")
-    assert tasks.texts_of(rows).toArrow()["text"].to_pylist() == ["a�b"]
+    assert tasks.texts_of(rows).toArrow()["text"].to_pylist() == ["a\ufffdb"]
 
 
 def test_the_command_line_stores_a_result_and_explains_itself(spark, sample_dir, at, capsys):

@@ -11,7 +11,7 @@ from skyledger.llm.ragged import Ragged
 from skyledger.llm.words import shingles, split_words
 from tests.llm.corpus import frame, words_of
 
-TEXTS = st.lists(st.text("aAbé \t\n\x0b\x1c ", max_size=14), max_size=6)
+TEXTS = st.lists(st.text("aAbé \t\n\x0b\x1c\u00a0", max_size=14), max_size=6)
 QUICK = settings(deadline=None, database=None)
 
 
