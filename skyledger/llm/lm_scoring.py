@@ -1,23 +1,28 @@
 """Score documents by how much better a target language model predicts them than the corpus does.
 
-Both are bigram models with the same vocabulary and smoothing (Moore and Lewis, "Intelligent
-Selection of Language Model Training Data", 2010). With `kept` as the discounted count of a pair,
-
-    P(word | context) = kept / count(context) + backoff(context) * P(word)
-
-so the loss of a token is that of the second term, less a *gain* if its pair has a kept count.
-The first part needs only tables the size of the vocabulary. The gains of frequent pairs travel
-with the tasks too, and the others, among which no key can be hot, are found by a join.
+The two models have the same smoothing and the same vocabulary: every word that the target has
+twice (Moore and Lewis, "Intelligent Selection of Language Model Training Data", 2010). They are
+bigram models over classes (Brown et al., "Class-Based n-gram Models of Natural Language", 1992).
+Each frequent word, of the *head*, is a class of its own, and all others form the *tail*. With
+`kept` as the discounted count of a pair of classes,
+
+    P(word | context) = (kept / count(context) + backoff(context) * P(class)) * P(word | class)
+
+So the loss of a token is that of an unseen pair and an unknown word, less a *gain* if its pair
+has a kept count, and less another if it is a known word of the tail. The first part needs only
+tables the size of the head. Gains go by a *key*, that of a pair or of a word, and their table grows
+with the corpus. Those of frequent keys travel with the tasks, and the others, among which no key
+can be hot, are found by a join.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,115 +30,149 @@ from skyledger import frames
 from skyledger.llm.ragged import Ragged
 from skyledger.llm.tables import Store, stored, workspace
 from skyledger.llm.tasks import map_slices, texts_of
-from skyledger.llm.words import split_words
+from skyledger.llm.words import Words, split_words
 
 MODELS = ("target", "background")
-BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
+BOUNDARY, TAIL, FIRST_WORD = 0, 1, 2
 MIN_COUNT = 2
-MAX_WORD_BYTES = 64
 
 
-def _vocabulary(target: DataFrame, min_share: float, store: Store) -> dict[bytes, int]:
-    """Numbers for the target's frequent words, of which there are at most `1 / min_share`."""
+def _word_keys(words: Words) -> np.ndarray:
+    """A negative hash of each distinct word. The key of a pair is never negative."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64)
+    return (hashes | np.uint64(2**63)).view(np.int64)
+
+
+def _head(target: DataFrame, min_share: float, store: Store) -> pd.Index:
+    """The keys of the target's frequent words, of which there are at most `1 / min_share`."""
 
     def count_words(_: pa.Array, texts: pa.Array) -> tuple:
         words = split_words(texts, lower=True)
-        return words.distinct, np.bincount(words.codes.values)
+        return _word_keys(words), np.bincount(words.codes.values)
 
-    partial = map_slices(target, count_words, "word binary, n long")
-    counts = store(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    partial = map_slices(target, count_words, "key long, n long")
+    counts = store(partial.groupBy("key").agg(F.sum("n").alias("n")))
     least = max(MIN_COUNT, min_share * (counts.agg(F.sum("n")).first()[0] or 0))
-    frequent = counts.where((F.col("n") >= least) & (F.length("word") <= MAX_WORD_BYTES))
-    words = sorted(frequent.toArrow()["word"].to_pylist())
-    return {word: number for number, word in enumerate(words, FIRST_WORD)}
+    return pd.Index(np.sort(counts.where(F.col("n") >= least).toArrow()["key"].to_numpy()))
+
 
+def _keys(texts: pa.Array, head: pd.Index) -> tuple[Ragged, Ragged]:
+    """The keys of each text's pairs, and those of its tail words.
 
-def _pairs(texts: pa.Array, vocabulary: dict[bytes, int]) -> Ragged:
-    """`context << 32 | word` for each word of each text, and for the boundary that ends it."""
+    There is a pair, `context << 32 | class`, for each word and for the boundary that ends the text.
+    """
     words = split_words(texts, lower=True)
-    numbers = np.fromiter(map(vocabulary.get, words.distinct, repeat(UNKNOWN)), np.int64)
-    tokens = np.insert(numbers[words.codes.values], words.codes.bounds[1:], BOUNDARY)
-    return Ragged.of_sizes(np.roll(tokens, 1) << 32 | tokens, words.codes.sizes + 1)
+    codes, keys = words.codes, _word_keys(words)
+    # A word outside the head has the index -1, which makes its class the tail.
+    classes = (head.get_indexer(keys) + FIRST_WORD)[codes.values]
+    tokens = np.insert(classes, codes.bounds[1:], BOUNDARY)
+    pairs = Ragged.of_sizes(np.roll(tokens, 1) << 32 | tokens, codes.sizes + 1)
+    tail = codes.where(classes == TAIL)
+    return pairs, Ragged(keys[tail.values], tail.bounds)
 
 
-def _pair_counts(corpora: dict[str, DataFrame], vocabulary: dict[bytes, int]) -> DataFrame:
-    """One row per `pair`, with its count in each of the `MODELS`."""
+def _counts(corpora: dict[str, DataFrame], head: pd.Index) -> DataFrame:
+    """One row per `key` of a pair or a tail word, with its count in each of the `MODELS`."""
 
-    def count_pairs(_: pa.Array, texts: pa.Array) -> tuple:
-        return np.unique(_pairs(texts, vocabulary).values, return_counts=True)
+    def count_keys(_: pa.Array, texts: pa.Array) -> tuple:
+        pairs, tail = _keys(texts, head)
+        return np.unique(np.concatenate([pairs.values, tail.values]), return_counts=True)
 
-    partial = [map_slices(corpora[name], count_pairs, f"pair long, {name} long") for name in MODELS]
+    partial = [map_slices(corpora[name], count_keys, f"key long, {name} long") for name in MODELS]
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), partial).fillna(0)
-    return both.groupBy("pair").agg(*[F.sum(name).alias(name) for name in MODELS])
+    return both.groupBy("key").agg(*[F.sum(name).alias(name) for name in MODELS])
 
 
 def _kept(model: str, discount: float) -> Column:
     return F.when(F.col(model) >= MIN_COUNT, F.col(model) - discount).otherwise(0.0)
 
 
-class _Unigrams(NamedTuple):
-    """The count, backoff weight and add-one probability of each word, a column for each model."""
+class _Classes(NamedTuple):
+    """The count, backoff weight and add-one probability of each class, a column for each model."""
 
     seen: np.ndarray
     backoff: np.ndarray
     probability: np.ndarray
 
 
-def _unigrams(counts: DataFrame, size: int, discount: float) -> _Unigrams:
-    """Every token is a context exactly once, so the counts of contexts are those of words."""
-    by_context = counts.groupBy(F.shiftright("pair", 32).alias("word")).agg(
+def _classes(pairs: DataFrame, size: int, discount: float) -> _Classes:
+    """Every token is a context exactly once, so the counts of contexts are those of classes."""
+    by_context = pairs.groupBy(F.shiftright("key", 32).alias("context")).agg(
         *[F.sum(name) for name in MODELS], *[F.sum(_kept(name, discount)) for name in MODELS]
     )
-    words, *columns = (column.to_numpy() for column in by_context.toArrow().columns)
+    contexts, *columns = (column.to_numpy() for column in by_context.toArrow().columns)
     sums = np.zeros((size, len(columns)))
-    sums[words] = np.column_stack(columns)
+    sums[contexts] = np.column_stack(columns)
     seen, kept = np.hsplit(sums, 2)
-    return _Unigrams(seen, 1 - kept / np.maximum(seen, 1), (seen + 1) / (seen.sum(axis=0) + size))
+    return _Classes(seen, 1 - kept / np.maximum(seen, 1), (seen + 1) / (seen.sum(axis=0) + size))
 
 
-def _gains(counts: DataFrame, unigrams: _Unigrams, discount: float) -> DataFrame:
-    """Each `pair` that a model keeps, with its background count `n` and its gain in each model."""
+def _pair_gains(pairs: DataFrame, classes: _Classes, discount: float) -> DataFrame:
+    """The `key` of each pair that a model keeps, its background count `n`, and its two gains."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, backoff, probability = unigrams
+        seen, backoff, probability = classes
         for batch in batches:
-            pairs, total, *kept = (column.to_numpy() for column in batch.columns)
-            context, word = np.divmod(pairs, 2**32)
-            floor = np.maximum(seen[context], 1) * backoff[context] * probability[word]
+            keys, total, *kept = (column.to_numpy() for column in batch.columns)
+            context, following = np.divmod(keys, 2**32)
+            floor = np.maximum(seen[context], 1) * backoff[context] * probability[following]
             gains = np.log1p(np.column_stack(kept) / floor)
-            yield pa.record_batch([pairs, total, *gains.T], batch.column_names)
+            yield pa.record_batch([keys, total, *gains.T], batch.column_names)
 
-    kept = counts.where(F.greatest(*MODELS) >= MIN_COUNT).select(
-        "pair", F.col("background").alias("n"), *[_kept(m, discount).alias(m) for m in MODELS]
+    kept = pairs.where(F.greatest(*MODELS) >= MIN_COUNT).select(
+        "key", F.col("background").alias("n"), *[_kept(m, discount).alias(m) for m in MODELS]
     )
     return kept.mapInArrow(compute, kept.schema)
 
 
+def _tail_model(words: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """The unknown word's add-one probabilities within the tail, and each word's gains over it.
+
+    Unknown words gain nothing. Those that repeat are listed anyway, since one may be frequent.
+    """
+    known = F.col("target") >= MIN_COUNT
+    sums = words.agg(
+        *[F.sum(F.when(~known, F.col(name))) for name in MODELS],
+        *[F.sum(F.when(known, F.col(name) + 1)) for name in MODELS],
+    )
+    n_unknown, n_known = np.array([n or 0 for n in sums.first()], np.float64).reshape(2, -1)
+    gains = [
+        F.when(known, F.log((F.col(name) + 1) / (n + 1))).otherwise(0.0).alias(name)
+        for name, n in zip(MODELS, n_unknown.tolist())
+    ]
+    repeated = words.where(F.greatest(*MODELS) >= MIN_COUNT)
+    listed = repeated.select("key", F.col("background").alias("n"), *gains)
+    return (n_unknown + 1) / (n_unknown + 1 + n_known), listed
+
+
 def _local_losses(
-    texts: DataFrame, vocabulary: dict[bytes, int], unigrams: _Unigrams, frequent: pa.Table
+    texts: DataFrame, head: pd.Index, classes: _Classes, unknown: np.ndarray, frequent: pa.Table
 ) -> DataFrame:
-    """Each text's summed losses but for the gains of its `rare` pairs, which it lists."""
-    context_loss, word_loss = -np.log(unigrams.backoff), -np.log(unigrams.probability)
-    index = pd.Index(frequent["pair"].to_numpy())
-    # A pair that is not found has the index -1, where it gains nothing.
+    """Each text's summed losses but for the gains of its `rare` keys, which it lists."""
+    # Each token of a text is also a context once, so it bears the loss of backing off from it.
+    token_loss = -np.log(classes.backoff * classes.probability)
+    token_loss[TAIL] -= np.log(unknown)
+    index = pd.Index(frequent["key"].to_numpy())
+    # A key that is not found has the index -1, where it gains nothing.
     gains = np.column_stack([np.append(frequent[name].to_numpy(), 0.0) for name in MODELS])
 
     def sum_losses(doc_ids: pa.Array, some_texts: pa.Array) -> tuple:
-        pairs = _pairs(some_texts, vocabulary)
-        found = index.get_indexer(pairs.values)
-        losses = context_loss.take(pairs.values >> 32, axis=0)
-        losses += word_loss.take(pairs.values & 0xFFFFFFFF, axis=0)
-        losses -= gains.take(found, axis=0)
-        rare = Ragged.of_sizes(pairs.values[found < 0], pairs.sums((found < 0).astype(np.int64)))
-        return doc_ids, pairs.sizes, *pairs.sums(losses).T, rare.to_lists()
+        pairs, tail = _keys(some_texts, head)
+        losses, rare = pairs.sums(token_loss.take(pairs.values >> 32, axis=0)), []
+        for keys in (pairs, tail):
+            found = index.get_indexer(keys.values)
+            losses -= keys.sums(gains.take(found, axis=0))
+            rare.append(keys.where(found < 0).to_lists())
+        return doc_ids, pairs.sizes, *losses.T, *rare
 
-    schema = "doc_id long, n_tokens long, target double, background double, rare array<long>"
-    return map_slices(texts, sum_losses, schema)
+    sums = "doc_id long, n_tokens long, target double, background double"
+    listed = map_slices(texts, sum_losses, f"{sums}, pairs array<long>, words array<long>")
+    return listed.withColumn("rare", F.concat("pairs", "words")).drop("pairs", "words")
 
 
 def _total_losses(partial: DataFrame, rare_gains: DataFrame) -> DataFrame:
-    rare = frames.of_unknown_size(partial.select("doc_id", F.explode("rare").alias("pair")))
-    relief = rare.join(rare_gains, "pair").select(
+    rare = frames.of_unknown_size(partial.select("doc_id", F.explode("rare").alias("key")))
+    relief = rare.join(rare_gains, "key").select(
         "doc_id", F.lit(0).alias("n_tokens"), *[(-F.col(name)).alias(name) for name in MODELS]
     )
     means = [(F.sum(name) / F.sum("n_tokens")).alias(f"{name}_loss") for name in MODELS]
@@ -151,28 +190,33 @@ def cross_entropy_difference(
     target: DataFrame,
     min_word_share: float = 2**-18,
     discount: float = 0.75,
-    max_local_pairs: int = 2**22,
+    max_local_keys: int = 2**22,
 ) -> DataFrame:
     """`doc_id`, `n_tokens`, `target_loss`, `background_loss` and their difference, `score`.
 
     Losses are in nats per token, so the lower the score, the more a document is like the `target`
     documents and unlike the background, which is all of `documents`. Tokens are the lower-cased
-    words between white space, and the end of the text. The vocabulary holds the words that make up
-    `min_word_share` of the target, and one unknown word stands for the rest in both models. Pairs
-    seen once leave all their count to the backoff. At most `max_local_pairs` pairs are sent to the
-    tasks, which changes no result.
+    words between white space, and the end of the text. The vocabulary holds every word that the
+    target has twice, however many or long they are, and one unknown word stands for the rest in
+    both models. A word that makes up `min_word_share` of the target is also a context of its own.
+    Pairs seen once leave all their count to the backoff. The gains of at most `max_local_keys`
+    pairs and words are sent to the tasks, which changes no result.
 
     A null or empty text is one token, and long ones are scored whole. Rows that share an id, or
-    have none, are all counted and are scored as one document. An empty target is a uniform model.
+    have none, are all counted and are scored as one document. Other columns are ignored. An empty
+    target is a uniform model, and an empty table of documents gives no rows.
     """
     corpora = {"target": texts_of(target), "background": texts_of(documents)}
     with workspace(documents.sparkSession) as store:
-        vocabulary = _vocabulary(corpora["target"], min_word_share, store)
-        counts = store(_pair_counts(corpora, vocabulary))
-        unigrams = _unigrams(counts, FIRST_WORD + len(vocabulary), discount)
-        gains = store(_gains(counts, unigrams, discount))
-        n_tokens = float(unigrams.seen[:, MODELS.index("background")].sum())
-        is_frequent = F.col("n") > n_tokens / max_local_pairs
+        head = _head(corpora["target"], min_word_share, store)
+        counts = store(_counts(corpora, head))
+        pairs, words = counts.where("key >= 0"), counts.where("key < 0")
+        classes = _classes(pairs, FIRST_WORD + len(head), discount)
+        unknown, word_gains = _tail_model(words)
+        gains = store(_pair_gains(pairs, classes, discount).union(word_gains))
+
+        seen = classes.seen[:, MODELS.index("background")]
+        is_frequent = F.col("n") > float(seen.sum() + seen[TAIL]) / max_local_keys
         frequent = gains.where(is_frequent).toArrow()
-        partial = store(_local_losses(corpora["background"], vocabulary, unigrams, frequent))
+        partial = store(_local_losses(corpora["background"], head, classes, unknown, frequent))
         return stored(_total_losses(partial, gains.where(~is_frequent)))

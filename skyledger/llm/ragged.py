@@ -73,6 +73,11 @@ class Ragged:
         totals[filled] = np.add.reduceat(terms, self.bounds[:-1][filled])
         return totals
 
+    def where(self, kept: np.ndarray) -> "Ragged":
+        """The same rows, with only the values that are `kept`."""
+        places = np.flatnonzero(kept)
+        return Ragged(self.values[places], np.searchsorted(places, self.bounds))
+
     def expand(self, table: "Ragged") -> "Ragged":
         """Replace each value by the row of `table` that it numbers."""
         taken = Ragged.from_binary(table.to_binary().take(self.values), table.values.dtype)

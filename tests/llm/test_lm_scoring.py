@@ -13,25 +13,33 @@ from tests.llm.corpus import frame, odd_rows, sample_texts, words_of
 
 def brute_force(rows, target_rows, min_share):
     seen = Counter(word for _, text in target_rows for word in words_of(text))
-    known = {word for word, n in seen.items() if n >= max(2, min_share * seen.total())}
+    known = {word for word, n in seen.items() if n >= 2}
+    least = min_share * seen.total()
+    tail = {"?", *(word for word in known if seen[word] < least)}
 
     def pairs(text):
         tokens = [word if word in known else "?" for word in words_of(text)]
         return list(pairwise(["|", *tokens, "|"]))
 
+    def classes_of(pair):
+        return tuple("tail" if word in tail else word for word in pair)
+
     def fit(corpus):
-        counts = Counter(pair for _, text in corpus for pair in pairs(text))
-        words, contexts, kept = Counter(), Counter(), Counter()
-        for (context, word), n in counts.items():
-            words[word] += n
+        all_pairs = [pair for _, text in corpus for pair in pairs(text)]
+        counts, words = Counter(map(classes_of, all_pairs)), Counter(word for _, word in all_pairs)
+        classes, contexts, kept = Counter(), Counter(), Counter()
+        for (context, following), n in counts.items():
+            classes[following] += n
             contexts[context] += n
             kept[context] += (n - 0.75) * (n > 1)
-        total = words.total() + len(known) + 2
+        total = classes.total() + len(known - tail) + 2
 
-        def loss(context, word):
-            n, size = counts[context, word], contexts[context] or 1
-            backoff = (1 - kept[context] / size) * (words[word] + 1) / total
-            return -math.log((n - 0.75) * (n > 1) / size + backoff)
+        def loss(before, word):
+            context, following = classes_of((before, word))
+            n, size = counts[context, following], contexts[context] or 1
+            backoff = (1 - kept[context] / size) * (classes[following] + 1) / total
+            within = (words[word] + 1) / (classes["tail"] + len(tail)) if word in tail else 1
+            return -math.log(((n - 0.75) * (n > 1) / size + backoff) * within)
 
         return loss
 
@@ -44,14 +52,12 @@ def brute_force(rows, target_rows, min_share):
     }
 
 
-@pytest.mark.parametrize("min_share, max_local_pairs", [(2**-18, 2**22), (1e-4, 200)])
-def test_losses_match_whether_pairs_are_local_or_joined(
-    spark, sample_dir, min_share, max_local_pairs
-):
+@pytest.mark.parametrize("min_share, max_local", [(2**-18, 2**22), (1e-4, 200), (1e-3, 2**22)])
+def test_losses_match_whether_keys_are_local_or_joined(spark, sample_dir, min_share, max_local):
     rows = sample_texts(sample_dir)[:150] + odd_rows()
     target = [*rows[:150:3], (None, None), (7, "only in the target only in the target")]
     result = cross_entropy_difference(
-        frame(spark, rows), frame(spark, target), min_share, max_local_pairs=max_local_pairs
+        frame(spark, rows), frame(spark, target), min_share, max_local_keys=max_local
     ).collect()
     expected = brute_force(rows, target, min_share)
     assert len(result) == len(expected)
@@ -68,6 +74,16 @@ def test_text_like_the_target_scores_lowest(spark):
     assert by_id[1] < 0 < by_id[2] == by_id[3]
 
 
+@pytest.mark.parametrize("word", ["sleet", "sleet" * 40])
+def test_a_word_is_known_however_rare_or_long_it_is(spark, word):
+    target = frame(spark, [(0, f"{'rain ' * 500} {word} rain {word} rain")])
+    rows = frame(spark, [(1, f"rain {word}"), *[(n, "rain lottery") for n in (2, 3, 4)]])
+    scores = cross_entropy_difference(rows, target, min_word_share=0.1)
+    by_id = {row.doc_id: row.score for row in scores.collect()}
+    # The word's odds against the unknown one are 3:1 in the target and 2:4 in the background.
+    assert by_id[2] - by_id[1] == pytest.approx(math.log(3 / (2 / 4)) / 3)
+
+
 def test_empty_tables(spark):
     nothing, one = frame(spark, []), frame(spark, [(1, "a b")])
     assert cross_entropy_difference(nothing, one).isEmpty()
@@ -80,3 +96,13 @@ def test_documents_labelled_good_score_lower(spark, sample_dir):
     labelled = scores.join(queries.quality_labels(spark, sample_dir), "doc_id")
     means = dict(labelled.groupBy("label").avg("score").collect())
     assert means[1] < means[0]
+
+
+def test_good_documents_outside_the_target_score_lower_than_bad_ones(spark, network_dir):
+    documents = queries.read_table(spark, network_dir, "documents")
+    labels = queries.quality_labels(spark, network_dir)
+    target = documents.join(labels.where("label = 1 AND doc_id % 2 = 0"), "doc_id", "left_semi")
+    held_out = labels.where("doc_id % 2 = 1")
+    scores = cross_entropy_difference(documents, target).join(held_out, "doc_id").toPandas()
+    good, bad = (scores.score[scores.label == label].to_numpy() for label in (1, 0))
+    assert (good[:, None] < bad).mean() > 0.8
