@@ -5,6 +5,7 @@ those takes one scan. Anything else gets a second look: a file may hold one docu
 and missing keys are taken from the caller's station and from the file's name and time.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from skyledger import frames
 from skyledger.functions import bodies
+from skyledger.functions.cells import strip
 from skyledger.functions.dates import parse_compact_day
 from skyledger.schemas import RAW_DAYS_JSON, RAW_MONTHS_JSON, TEXT, struct
 from skyledger.sources import catalog, files, formats, json_files, storage, tables
@@ -22,6 +24,8 @@ from skyledger.sources import catalog, files, formats, json_files, storage, tabl
 FAILURES = struct(path=TEXT, problem=TEXT, text=TEXT)
 _CORRUPT = "corrupt_text"
 _OPTIONS = {**formats.JSON_READ, "columnNameOfCorruptRecord": _CORRUPT}
+# What Spark's writers leave in a folder: partition folders, part files and their marker.
+_WRITTEN_BY_SPARK = re.compile(r"[a-z]\w*=.*|part-[0-9]{5}-.*|_SUCCESS")
 
 Reduce = Callable[[DataFrame], DataFrame]
 
@@ -116,14 +120,35 @@ def _with_file(scan: DataFrame, location: str) -> DataFrame:
     )
 
 
+def _overlooked_lines(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The lines of JSON files with hidden names, and an unreadable one for each empty file."""
+    listing = files.overlooked(files.list_files(spark, location, json_files.SUFFIX))
+    lines = json_files.as_documents(files.read_listed(listing, location)).select(
+        "path",
+        "modified_at",
+        F.octet_length("body").alias("size_bytes"),
+        F.posexplode(F.split(strip(F.col("body")), r"[\r\n]\s*")).alias("offset", "text"),
+    )
+    parsed = frames.with_computed(lines, "fields", F.from_json("text", schema, _OPTIONS))
+    corrupt = F.when(F.col("text") == "", "").otherwise(F.col(_CORRUPT))
+    return parsed.select("fields.*", *lines.columns).withColumn(_CORRUPT, corrupt).drop("text")
+
+
 def _all_lines(scan: DataFrame, location: str) -> DataFrame:
-    """The lines of a scan, and those of JSON files beside its partition folders, which it skips."""
+    """The lines of a scan and, unless Spark wrote the folder, those of the files that it skips.
+
+    These are the files beside partition folders or in other subfolders, and `files.overlooked`.
+    """
     spark, lines = scan.sparkSession, _with_file(scan, location)
-    partitions, loose = (storage.join(storage.literal(location), end) for end in ("*=*", "*.json"))
-    if not (storage.has_match(spark, partitions) and storage.has_match(spark, loose)):
+    names = storage.each_name(spark, location)
+    if all(name in files.BOOKKEEPING or _WRITTEN_BY_SPARK.fullmatch(name) for name in names):
         return lines
-    beside = spark.read.options(**_OPTIONS).json(loose, scan.schema)
-    return lines.unionByName(_with_file(beside, location))
+    reader = spark.read.options(**_OPTIONS, recursiveFileLookup=True)
+    anywhere = _with_file(reader.json(storage.literal(location), scan.schema), location)
+    in_partition = F.col("path").rlike("=.*/")
+    others = anywhere.where(~in_partition & ~files.is_hidden(F.col("path")))
+    overlooked = _overlooked_lines(spark, location, scan.schema)
+    return lines.where(in_partition).unionByName(others).unionByName(overlooked)
 
 
 def daily_documents(

@@ -50,27 +50,22 @@ def existing(spark: SparkSession, locations: Sequence[str]) -> list[str]:
         return list(compress(locations, probe(partial(exists, spark), locations)))
 
 
-def _matches(spark: SparkSession, pattern: str) -> Sequence:
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a pattern with stars or braces."""
     filesystem, path = _resolve(spark, pattern)
-    return filesystem.globStatus(path) or ()
-
-
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any location matches a pattern with stars or braces."""
-    return len(_matches(spark, pattern)) > 0
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that match a pattern with stars or braces."""
-    return [status.getPath().toString() for status in _matches(spark, pattern)]
+def each_name(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, fetched only as far as they are used."""
+    filesystem, path = _resolve(spark, folder)
+    statuses = filesystem.listStatus(path) if filesystem.exists(path) else ()
+    return (status.getPath().getName() for status in statuses)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
-    filesystem, path = _resolve(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    return sorted(each_name(spark, folder))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

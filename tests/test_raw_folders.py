@@ -61,6 +61,12 @@ def test_bare_files_beside_landed_days_count_from_the_start_day_on(spark, at):
     assert values(added, "station", "date") == [("A", day("20250103")), ("HOME", day("20250102"))]
 
 
+def test_daily_files_are_found_at_any_depth(spark, at):
+    write(at("raw/2025/01"), day_20250101=bare("20250101", 1), _day_20250102=bare("20250102", 2))
+    added = rollups.roll_up_raw_folder(spark, at("raw"), at("daily"), station="HOME")
+    assert values(added, "date", "temperature") == [(day("20250101"), 1), (day("20250102"), 2)]
+
+
 def test_a_document_of_no_station_is_reported_and_not_rolled_up(spark, at):
     folder = write(at("raw"), day_20250101=bare("20250101", 1))
     assert rollups.roll_up_raw_folder(spark, folder, at("daily")).isEmpty()
@@ -75,6 +81,15 @@ def test_archives_of_many_lines_roll_up_and_cut_off_ones_are_reported(spark, at)
     assert failures(spark, at("daily")) == [("lines.json", "unreadable")]
 
 
+def test_archives_in_subfolders_and_under_hidden_names_are_not_passed_over(spark, at):
+    folder = write(at("archives"), top=month("20240101"), _old=month("20240201", 1), empty="")
+    write(at("archives/2024/spring"), march=month("20240301"))
+    write(at("archives/.kept"), two=f"{month('20240401')}\r\n\r\n{month('20240501')}\n")
+    table = rollups.roll_up_archives(spark, folder, at("daily"), station="HOME")
+    assert values(table, "date") == [(day(f"20240{n}01"),) for n in range(1, 6)]
+    assert failures(spark, at("daily")) == [("empty.json", "unreadable")]
+
+
 @pytest.mark.parametrize("texts", [{}, {"cut": month("20240101", station="A")[:-9]}])
 def test_a_folder_without_a_usable_document_leaves_the_table_intact(spark, at, texts):
     maintenance.load_daily_table(spark, stored(spark, stored_row("19990101")), at("daily"), at("x"))
