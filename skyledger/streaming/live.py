@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger import clock, frames
 from skyledger.operators import cards, snapshots
 from skyledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct
-from skyledger.sources import files, outputs, storage, tables
+from skyledger.sources import catalog, files, outputs, storage, tables
 from skyledger.sources.folder_table import FolderTable
 from skyledger.streaming import runner
 
 _TALLY = {"station": TEXT, "forecast": TEXT, "day": DATE, "n": LONG}
+_MONTH_FOLDER = r"/year=[^/]*/month=[^/]*\z"
+_UNDATED_FOLDER = f"/year={catalog.NULL_PARTITION}/month={catalog.NULL_PARTITION}"
 CONDITION_COUNTS = struct(
     station=TEXT, forecast=TEXT, all_time=LONG, past_month=LONG, past_week=LONG
 )
@@ -62,8 +64,14 @@ class _ConditionLedger:
         return storage.join(self._folder, f"totals-{batch_id % 2}")
 
     def _withdrawals(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Take back what is counted for files that have gone from the folders of the new ones."""
-        folders = arrived.select(self._entries.partitions["source"]).distinct().collect()
+        """Take back what is counted for files that have gone from the folders of the new ones.
+
+        Compaction empties the folder of undated rows, which no new row shows, so it is checked too.
+        """
+        folder = files.folder_of(F.col("file"))
+        undated = F.regexp_replace(folder, _MONTH_FOLDER, _UNDATED_FOLDER)
+        both = F.explode(F.array(F.md5(folder), F.md5(undated)))
+        folders = arrived.select(both).distinct().collect()
         sources = "{" + ",".join(source for (source,) in folders) + "}"
         earlier = self._read_entries(sources, "*").where(F.col("batch") < batch_id)
         counted = earlier.groupBy("file").agg(F.sum("n").alias("n")).where("n != 0").collect()

@@ -15,7 +15,7 @@ from skyledger.sources import catalog, outputs, tables
 from skyledger.sources.dataset import TABLES, read_table
 from skyledger.sources.folder_table import FolderTable
 from skyledger.streaming import convert, daily, fanout, live
-from tests.builders import day, document, documents, stored, stored_row, values
+from tests.builders import day, document, documents, frame, stored, stored_row, values
 
 TODAY = day("2025-03-30")
 
@@ -136,6 +136,22 @@ def test_rewritten_months_are_counted_once_and_the_week_moves_with_the_day(spark
     assert count("20250425") == [("Rainy", 2, 0, 0), ("Snowy", 1, 1, 0)]
 
 
+def test_undated_rows_leave_the_counts_when_compaction_sets_them_aside(spark, at):
+    rows = [{"station": "A", "date": date, "forecast_desc": "Rain"} for date in (TODAY, None)]
+    table = tables.daily_table(spark, at("daily"))
+    table.append(frame(spark, rows, DAILY))
+
+    def all_time():
+        arguments = tables.watch(table), at("live"), at("state"), TODAY
+        live.stream_condition_counts(spark, *arguments).awaitTermination()
+        counts = tables.station_table(spark, at("live"), live.CONDITION_COUNTS).read()
+        return values(counts, "all_time")
+
+    assert all_time() == [(2,)]
+    maintenance.compact_daily_table(spark, table.read(), at("daily"), at("rejects"))
+    assert all_time() == [(1,)]
+
+
 def test_current_conditions(spark, at, deliver):
     everything = deliver(
         "hourly_snapshots",
