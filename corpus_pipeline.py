@@ -2,6 +2,9 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Its result
 is written as Parquet to the shared folder, and read from there by the next one.
+
+Stages decide by `doc_id` and the whole `text`, however long. All but the last pass the other
+columns on, whatever their names and even if they are null. An empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +15,39 @@ from skyledger.llm.pieces import tokenizer_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the corpus's labels, rejects. Without labels all stay."""
+    """Drop what a classifier, fitted to the corpus's labels, rejects. Without labels all stay.
+
+    Each row is judged by itself, also if it repeats or has a null id. A null text scores as an
+    empty one, and a score of exactly 0.5 stays.
+    """
     return quality.keep_good(docs, quality.train(docs, queries.quality_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates, and one row of a repeated id."""
+    """Keep the smallest id of each group of near-duplicates, and one row of a repeated id.
+
+    That row is the one with the greatest text. Rows with a null id, or a null or blank text, are
+    linked with nothing and stay.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has. Documents without any text left go."""
+    """Cut the passages that an earlier document has. Documents without any text left go.
+
+    So do those that came with a null or empty text. Rows with a null id stay uncut, of a repeated
+    id the greatest text stays, and `n_chars` is counted anew.
+    """
     cleaned = substring_dedup.remove_passages(docs, substring_dedup.repeated_passages(docs))
     return cleaned.where(F.col("text") != "").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and lay their pieces out in sequences of 2,048 tokens."""
+    """Tokenise the documents, and lay their pieces out in sequences of 2,048 tokens.
+
+    Every row is packed, null ids first and repeated ids in the order of their tokens. A null or
+    empty text is the end id alone, and a long one spans many sequences.
+    """
     return packing.pack(docs, tokenizer_file(queries.PACKING_TOKENIZER), queries.END_OF_DOCUMENT)
 
 
