@@ -13,6 +13,10 @@ length are wide enough to hold a stretch, and only these are shuffled.
 4. A source may hold just the min-hash and hide the true origin. Stretches whose min-hashes all
    occur elsewhere, but that step 3 did not find unchanged, therefore meet by a fingerprint.
    That way no exact repeat is missed.
+5. It may hide the origin of a near repeat too. So the stretches with enough shared min-hashes are
+   kept as *excerpts*, and indexed by token. One that no passage covers, although earlier documents
+   have enough of its tokens, is compared with ever more holders of its rarest tokens, until it is
+   covered or none is left.
 """
 
 import math
@@ -34,6 +38,9 @@ from skyledger.llm.tasks import beside_rows, map_slices, texts_of, whole_text
 from skyledger.llm.words import permutations, shingles, split_words
 
 BLOCK_TOKENS = 64
+EXCERPT_STRETCHES = 256
+# Each pass reaches so many times more of a token's holders than the one before.
+HOLDER_GROWTH = 32
 _PASSAGE = "start_word int, end_word int, source_id long, shared_shingles int"
 _TIE_BREAKER = np.uint32(0x9E3779B1)
 _TIE_BREAKER_INVERSE = np.uint32(pow(int(_TIE_BREAKER), -1, 2**32))
@@ -43,7 +50,7 @@ _TIE_BREAKER_INVERSE = np.uint32(pow(int(_TIE_BREAKER), -1, 2**32))
 class Repeats:
     """A stretch of `min_words` repeats another if `percent` of their joint shingles are common.
 
-    It is verified against a source to which `min_hashes` of its `n_hashes` min-hashes point.
+    The two are compared if `min_hashes` of their `n_hashes` min-hashes are equal.
     """
 
     min_words: int = 50
@@ -66,6 +73,11 @@ class Repeats:
         """The fewest common tokens with which two stretches reach `percent`."""
         return math.ceil(2 * self.stretch * self.percent / (100 + self.percent))
 
+    @property
+    def slack(self) -> int:
+        """The most tokens of a stretch that its source may lack."""
+        return self.stretch - self.min_shared
+
     def tokens(self, texts: pa.Array) -> Ragged:
         """The shingle hashes of each text, in order."""
         return shingles(split_words(texts, lower=True), self.shingle_words)
@@ -192,19 +204,26 @@ def _passages(found: np.ndarray, repeats: Repeats) -> Iterator[tuple[int, int, i
                 yield int(common[0]), int(common[-1]) + repeats.shingle_words, len(common)
 
 
+def _excerpts(tokens: np.ndarray, chosen: np.ndarray, repeats: Repeats) -> list[tuple]:
+    """The start and tokens of pieces of bounded length that hold all the `chosen` stretches."""
+    starts, tokens = np.flatnonzero(chosen), tokens.view(np.int64)
+    apart = (np.diff(starts) > repeats.stretch) | (np.diff(starts // EXCERPT_STRETCHES) > 0)
+    runs = filter(len, np.split(starts, np.flatnonzero(apart) + 1))
+    reach = repeats.stretch + repeats.slack
+    return [(int(run[0]), tokens[run[0] : run[-1] + reach]) for run in runs]
+
+
 def _verify(tokens: np.ndarray, windows: np.ndarray, blocks: list[dict], repeats: Repeats) -> tuple:
-    """One document's passages, and the starts and fingerprints of its unexplained stretches."""
+    """One document's passages, unexplained stretches' starts and fingerprints, and excerpts."""
     firsts, lasts, sources, is_source = windows.reshape(-1, 4).T
     prints = _moving_sums(tokens, repeats.stretch)
 
-    def under_all_hashes(chosen: np.ndarray | slice) -> np.ndarray:
+    def n_windows(chosen: np.ndarray | slice) -> np.ndarray:
         opened = np.bincount(firsts[chosen], minlength=len(prints) + 1)
         closed = np.bincount(lasts[chosen] + 1, minlength=len(prints) + 1)
-        return np.cumsum(opened - closed)[:-1] == repeats.n_hashes
+        return np.cumsum(opened - closed)[:-1]
 
-    # Later copies of a stretch that is the source of all its min-hashes are led right to it.
-    unexplained = under_all_hashes(slice(None)) & ~under_all_hashes(is_source == 1)
-    passages = []
+    passages, depths = [], n_windows(slice(None))
     for source, its_blocks in groupby(blocks, itemgetter("source_id")):
         theirs = np.frombuffer(b"".join(block["tokens"] for block in its_blocks), np.uint64)
         first, last = int(firsts[sources == source].min()), int(lasts[sources == source].max())
@@ -212,15 +231,17 @@ def _verify(tokens: np.ndarray, windows: np.ndarray, blocks: list[dict], repeats
         for start, end, n_shared in _passages(found, repeats):
             passages.append((first + start, first + end, source, n_shared))
         unchanged = _among(prints[first : last + 1], _moving_sums(theirs, repeats.stretch))
-        unexplained[first : last + 1] &= ~unchanged
-    starts = np.flatnonzero(unexplained)
-    return passages, starts.astype(np.int32), prints[starts].view(np.int64)
+        depths[first : last + 1][unchanged] = 0
+    # Later copies of a stretch that is the source of all its min-hashes are led right to it.
+    starts = np.flatnonzero((depths == repeats.n_hashes) & (n_windows(is_source == 1) < depths))
+    excerpts = _excerpts(tokens, depths >= repeats.min_hashes, repeats)
+    return passages, starts.astype(np.int32), prints[starts].view(np.int64), excerpts
 
 
 def _verified(
     pointers: DataFrame, sources: DataFrame, texts: DataFrame, repeats: Repeats
 ) -> DataFrame:
-    """What `_verify` finds in each document that has enough shared windows to repeat anything."""
+    """What `_verify` finds in each document that has enough shared windows for a repeat."""
 
     def verify(doc_ids: pa.Array, some: pa.Array, windows: pa.Array, blocks: pa.Array) -> tuple:
         given = zip(repeats.tokens(some), Ragged.from_lists(windows), blocks.to_pylist())
@@ -231,10 +252,13 @@ def _verified(
     window = F.array("first", "last", "source_id", is_source.cast("int"))
     shared = pointers.groupBy("doc_id").agg(
         F.flatten(F.collect_list(window)).alias("windows"),
-        ((F.count("*") >= repeats.min_hashes) & ~F.bool_and(is_source)).alias("may_repeat"),
+        (F.count("*") >= repeats.min_hashes).alias("may_repeat"),
     )
     suspects = _texts_with(texts, shared.where("may_repeat").drop("may_repeat"))
-    schema = f"doc_id long, passages array<struct<{_PASSAGE}>>, starts array<int>, keys array<long>"
+    schema = (
+        f"doc_id long, passages array<struct<{_PASSAGE}>>, starts array<int>, keys array<long>,"
+        " excerpts array<struct<start int, tokens array<long>>>"
+    )
     # Copies of one passage compress so well that the table's size on disk means nothing.
     supplied = suspects.join(frames.of_unknown_size(sources), "doc_id", "left")
     return map_slices(supplied, verify, schema)
@@ -255,13 +279,147 @@ def _hidden_passages(verified: DataFrame, repeats: Repeats, store: tables.Store)
     return passages.drop("run")
 
 
+def _holders(excerpts: DataFrame, store: tables.Store) -> DataFrame:
+    """Each `place` of a token, `key`, that several documents have: `n` times, from `first_id`."""
+    tokens = excerpts.select("doc_id", "start", F.posexplode("tokens").alias("place", "key"))
+    tokens = frames.of_unknown_size(tokens)
+    counts = tokens.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    )
+    return tokens.join(store(counts.where("first_id != last_id").drop("last_id")), "key")
+
+
+def _doubtful(
+    excerpts: DataFrame, holders: DataFrame, passages: DataFrame, repeats: Repeats
+) -> DataFrame:
+    """Excerpts with enough earlier tokens, the `counts` of these, and nearby passages' `ends`."""
+    earlier = holders.where("doc_id != first_id").groupBy("doc_id", "start")
+    counted = earlier.agg(F.flatten(F.collect_list(F.array("place", "n"))).alias("counts"))
+    enough = counted.where(F.size("counts") >= 2 * repeats.min_shared)
+    reach = EXCERPT_STRETCHES + repeats.slack + repeats.min_words
+    first, last, own = (
+        F.floor(word / EXCERPT_STRETCHES)
+        for word in (F.col("start_word") - reach, F.col("end_word"), F.col("start"))
+    )
+    nearby = passages.withColumn("block", F.explode(F.sequence(first, last)))
+    ends = nearby.groupBy("doc_id", "block").agg(
+        F.flatten(F.collect_list(F.array("start_word", "end_word"))).alias("ends")
+    )
+    placed = excerpts.join(enough, ["doc_id", "start"]).withColumn("block", own)
+    return placed.join(ends, ["doc_id", "block"], "left")
+
+
+def _probes(counts: np.ndarray, covered: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """Places of tokens such that any source of a stretch with a word not `covered` holds one.
+
+    `counts` are the tokens' numbers of holders, or 0 if none is earlier. A source has both ends of
+    the stretch and one of any `slack + 1` of its tokens, so the fewest holders decide among these.
+    """
+    width, held = repeats.stretch, counts > 0
+    possible = _moving_sums(held, width) >= repeats.min_shared
+    possible &= held[: len(possible)] & held[width - 1 :]
+    starts = np.flatnonzero(possible & (_moving_sums(~covered, repeats.min_words) > 0))
+    ends = np.where(counts[starts] <= counts[starts + width - 1], starts, starts + width - 1)
+    by_count = np.argsort(counts[starts[:, None] + np.arange(width)], kind="stable")
+    rarest = starts[:, None] + by_count[:, : repeats.slack + 1]
+    by_end = counts[ends] < counts[rarest].sum(axis=1)
+    return np.union1d(ends[by_end], rarest[~by_end])
+
+
+def _advance(doubtful: DataFrame, n_reached: int, repeats: Repeats) -> DataFrame:
+    """Keep the `passages` that cover new words, and list the `keys` that have holders left."""
+
+    def advance_one(tokens, start, pairs, ends, offered) -> tuple:
+        counts = np.zeros(len(tokens), np.int64)
+        counts[pairs[0::2]] = pairs[1::2]
+        covered, kept = np.zeros(len(tokens) + repeats.shingle_words - 1, bool), []
+        for first, end in np.maximum(ends - start, 0).reshape(-1, 2):
+            covered[first:end] = True
+        for passage in offered or []:
+            words = covered[passage["start_word"] - start : passage["end_word"] - start]
+            if not words.all():
+                words[:] = True
+                kept.append(passage)
+        places = _probes(counts, covered, repeats)
+        ends = start + np.flatnonzero(np.diff(covered, prepend=False, append=False))
+        return ends.astype(np.int32), kept, np.unique(tokens[places[counts[places] > n_reached]])
+
+    def advance(doc_ids, tokens, starts, counts, ends, passages) -> tuple:
+        ours, pairs, spans = map(Ragged.from_lists, (tokens, counts, ends))
+        results = map(advance_one, ours, starts.to_pylist(), pairs, spans, passages.to_pylist())
+        return doc_ids, tokens, starts, counts, *zip(*results)
+
+    given = doubtful.select("doc_id", "tokens", "start", "counts", "ends", "passages")
+    schema = (
+        "doc_id long, tokens array<long>, start int, counts array<long>, ends array<int>,"
+        f" passages array<struct<{_PASSAGE}>>, keys array<long>"
+    )
+    return map_slices(given, advance, schema)
+
+
+def _compared(pairs: DataFrame, repeats: Repeats) -> DataFrame:
+    """The `passages` that each excerpt's `tokens` have in common with `theirs`, by source."""
+
+    def compare(doc_ids, tokens, starts, source_ids, theirs) -> tuple:
+        found = map(_among, Ragged.from_lists(tokens), Ragged.from_lists(theirs))
+        passages = [
+            [(start + first, start + end, source, n) for first, end, n in _passages(held, repeats)]
+            for held, start, source in zip(found, starts.to_pylist(), source_ids.to_pylist())
+        ]
+        return doc_ids, starts, passages
+
+    # Most pairs share just a line. This never counts too many tokens as lacking.
+    n_lacking = F.size(F.array_except("tokens", "theirs"))
+    close = pairs.where(F.size("tokens") - n_lacking >= repeats.min_shared)
+    given = close.select("doc_id", "tokens", "start", "source_id", "theirs")
+    schema = f"doc_id long, start int, passages array<struct<{_PASSAGE}>>"
+    found = map_slices(given, compare, schema).select("doc_id", "start", F.inline("passages"))
+    passage = F.struct("source_id", "start_word", "end_word", "shared_shingles")
+    return found.groupBy("doc_id", "start").agg(
+        F.sort_array(F.collect_set(passage)).alias("passages")
+    )
+
+
+def _with_near_repeats(
+    passages: DataFrame, verified: DataFrame, repeats: Repeats, store: tables.Store
+) -> DataFrame:
+    """The `passages`, and those that only a later holder of their min-hashes explains."""
+    excerpts = frames.of_unknown_size(verified.select("doc_id", F.inline("excerpts")))
+    holders = frames.of_unknown_size(store(_holders(excerpts, store)))
+    # After the first, holders take their turns by lot, so that no task has to rank a hot token's.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
+    turn = F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(lot * F.col("n"))
+    queue = holders.select("key", "doc_id", "start", turn)
+    queue = queue.toDF("key", "source_id", "source_start", "turn")
+    sources = excerpts.toDF("source_id", "source_start", "theirs")
+
+    no_passages = F.lit(None).cast(f"array<struct<{_PASSAGE}>>")
+    doubtful = _doubtful(excerpts, holders, passages, repeats).withColumn("passages", no_passages)
+    unsettled, n_reached = F.size("keys") > 0, 0
+    state = store(_advance(doubtful, n_reached, repeats).where(unsettled))
+    while not state.where(unsettled).isEmpty():
+        n_before, n_reached = n_reached, max(n_reached, 1) * HOLDER_GROWTH
+        doubtful = frames.of_unknown_size(state.where(unsettled).drop("passages"))
+        asked = doubtful.select("doc_id", "start", F.explode("keys").alias("key"))
+        due = queue.where((F.col("turn") >= n_before) & (F.col("turn") < n_reached))
+        met = asked.join(due, "key").where("source_id < doc_id").drop("key", "turn").distinct()
+        pairs = met.join(sources, ["source_id", "source_start"]).join(
+            doubtful.select("doc_id", "start", "tokens"), ["doc_id", "start"]
+        )
+        offered = doubtful.join(_compared(pairs, repeats), ["doc_id", "start"], "left")
+        state = store(_advance(offered, n_reached, repeats))
+        passages = passages.unionByName(state.select("doc_id", F.inline("passages")))
+    return passages
+
+
 def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The passages of each `doc_id` that a document with a smaller id, `source_id`, also has.
 
     A passage runs from `start_word`, counted from 0, to before `end_word`, and the source has
     `shared_shingles` of its shingles. Passages may overlap. Together they cover every `min_words`
-    words that an earlier document has in the same order; near repeats are found with a high
-    probability. Words lie between ASCII white space, with A to Z lower-cased.
+    words that an earlier document has in the same order. They also cover every near repeat whose
+    first and last shingles and `min_hashes` min-hashes are in the earlier stretch, whatever other
+    documents hold. Words lie between ASCII white space, with A to Z lower-cased.
 
     Texts are searched whole. Null and short ones have no passages, and repeats within a single
     document do not count. Rows with a null id take no part, and of rows that share an id the one
@@ -275,7 +433,8 @@ def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> Dat
         sources = _source_tokens(store(_wanted_blocks(pointers, repeats)), texts, repeats)
         verified = store(_verified(pointers, store(sources), texts, repeats))
         passages = verified.select("doc_id", F.inline("passages"))
-        return tables.stored(passages.unionByName(_hidden_passages(verified, repeats, store)))
+        passages = store(passages.unionByName(_hidden_passages(verified, repeats, store)))
+        return tables.stored(_with_near_repeats(passages, verified, repeats, store))
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> list[str | None]:

@@ -110,6 +110,28 @@ def test_repeats_made_of_common_lines_are_not_hidden_by_them(spark, monkeypatch)
     assert check(rows, repeated_passages(frame(spark, rows), repeats).collect(), repeats)
 
 
+def test_a_partial_quote_does_not_hide_the_source_of_a_near_repeat(spark):
+    rows = []
+    for n in range(40):
+        passage = prose(n, 60)
+        texts = passage[10:50], passage, [*passage[:30], "other", *passage[31:]]
+        rows += [(100 * kind + n, " ".join(text)) for kind, text in enumerate(texts)]
+    passages = repeated_passages(frame(spark, rows)).collect()
+    assert bag(passages) == bag((200 + n, 0, 60, 100 + n, 51) for n in range(40))
+
+
+def test_a_near_repeat_is_found_behind_many_holders_of_all_its_shingles(spark):
+    rows = []
+    for n in range(5):
+        passage = prose(n, 60)
+        quotes = [passage[:40], passage[20:]] * 150
+        texts = [*quotes, passage, [*passage[:30], "other", *passage[31:]]]
+        rows += enumerate(map(" ".join, texts), 1000 * n)
+    rows = [(n, f"before{n} " * 20 + text + f" after{n}" * 20) for n, text in rows]
+    passages = repeated_passages(frame(spark, rows)).collect()
+    assert bag(passages) == bag((1000 * n + 301, 20, 80, 1000 * n + 300, 51) for n in range(5))
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(99, 60_000))
     rows = [*odd_rows(100), (None, long), (300, "so " * 9000)]
