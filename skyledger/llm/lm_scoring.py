@@ -2,28 +2,25 @@
 
 The two models have the same smoothing and the same vocabulary: every word that the target has
 twice (Moore and Lewis, "Intelligent Selection of Language Model Training Data", 2010). They are
-bigram models over classes (Brown et al., "Class-Based n-gram Models of Natural Language", 1992).
-Each frequent word, of the *head*, is a class of its own, and all others form the *tail*. With
-`kept` as the discounted count of a pair of classes,
+bigram models over that whole vocabulary. With `kept` as the discounted count of a pair of words,
 
-    P(word | context) = (kept / count(context) + backoff(context) * P(class)) * P(word | class)
+    P(word | context) = kept / count(context) + backoff(context) * P(word)
 
-So the loss of a token is that of an unseen pair and an unknown word, less a *gain* if its pair
-has a kept count, and less another if it is a known word of the tail. The first part needs only
-tables the size of the head. Gains go by a *key*, that of a pair or of a word, and their table grows
-with the corpus. Those of frequent keys travel with the tasks, and the others, among which no key
-can be hot, are found by a join.
+Words are numbered first: the frequent ones, of the *head*, inside the tasks, and the others, of the
+*tail*, by a join. The loss of a token is that of an unseen pair and a head or unknown word, less a
+*gain* if its pair has a kept count, and less another if it is a word of the tail. The first part
+needs only tables the size of the head. Gains go by a *key*, that of a pair or of a word, and their
+table grows with the corpus. Those of frequent keys travel with the tasks, and the others, among
+which no key can be hot, are found by a join.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import frames
@@ -33,52 +30,85 @@ from skyledger.llm.tasks import map_slices, texts_of
 from skyledger.llm.words import Words, split_words
 
 MODELS = ("target", "background")
-BOUNDARY, TAIL, FIRST_WORD = 0, 1, 2
+BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 MIN_COUNT = 2
+NUMBERING_LANES = 4096
 
 
-def _word_keys(words: Words) -> np.ndarray:
-    """A negative hash of each distinct word. The key of a pair is never negative."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64)
-    return (hashes | np.uint64(2**63)).view(np.int64)
+def _word_hashes(words: Words) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64).view(np.int64)
 
 
-def _head(target: DataFrame, min_share: float, store: Store) -> pd.Index:
-    """The keys of the target's frequent words, of which there are at most `1 / min_share`."""
+def _vocabulary(target: DataFrame, min_share: float, store: Store) -> tuple[pd.Index, DataFrame]:
+    """The hashes of the head, at most `1 / min_share`, and each tail word's `hash` and `number`."""
 
     def count_words(_: pa.Array, texts: pa.Array) -> tuple:
         words = split_words(texts, lower=True)
-        return _word_keys(words), np.bincount(words.codes.values)
-
-    partial = map_slices(target, count_words, "key long, n long")
-    counts = store(partial.groupBy("key").agg(F.sum("n").alias("n")))
-    least = max(MIN_COUNT, min_share * (counts.agg(F.sum("n")).first()[0] or 0))
-    return pd.Index(np.sort(counts.where(F.col("n") >= least).toArrow()["key"].to_numpy()))
-
-
-def _keys(texts: pa.Array, head: pd.Index) -> tuple[Ragged, Ragged]:
-    """The keys of each text's pairs, and those of its tail words.
-
-    There is a pair, `context << 32 | class`, for each word and for the boundary that ends the text.
+        return _word_hashes(words), np.bincount(words.codes.values)
+
+    partial = map_slices(target, count_words, "hash long, n long")
+    counts = store(partial.groupBy("hash").agg(F.sum("n").alias("n")))
+    known = counts.where(F.col("n") >= MIN_COUNT)
+    in_head = F.col("n") >= min_share * (counts.agg(F.sum("n")).first()[0] or 0)
+    head = pd.Index(np.sort(known.where(in_head).toArrow()["hash"].to_numpy()))
+
+    lane = F.pmod("hash", F.lit(NUMBERING_LANES))
+    rank = F.row_number().over(Window.partitionBy(lane).orderBy("hash")).cast("long") - 1
+    number = rank * NUMBERING_LANES + lane + FIRST_WORD + len(head)
+    checked = F.when(number < 2**31, number).otherwise(F.raise_error("too many words to number"))
+    return head, store(known.where(~in_head).select("hash", checked.alias("number")))
+
+
+def _head_type(head: pd.Index) -> np.dtype:
+    return np.min_scalar_type(FIRST_WORD + len(head))
+
+
+def _numbered(texts: DataFrame, head: pd.Index, tail: DataFrame, store: Store) -> DataFrame:
+    """Each text's packed `numbers` of head words, and its `tail` as `place << 32 | number`."""
+
+    def number_head(doc_ids: pa.Array, some_texts: pa.Array) -> tuple:
+        words = split_words(some_texts, lower=True)
+        codes, hashes = words.codes, _word_hashes(words)
+        # A word outside the head has the index -1, which makes it unknown for now.
+        numbers = (head.get_indexer(hashes) + FIRST_WORD).astype(_head_type(head))[codes.values]
+        others = Ragged(np.arange(len(numbers)), codes.bounds).where(numbers == UNKNOWN)
+        places = (others.values - codes.bounds[others.owners]).astype(np.int32)
+        asked = places, hashes[codes.values[others.values]]
+        packed = Ragged(numbers, codes.bounds).to_binary()
+        return doc_ids, packed, *[Ragged(values, others.bounds).to_lists() for values in asked]
+
+    schema = "doc_id long, numbers binary, place array<int>, hash array<long>"
+    split = map_slices(texts, number_head, schema)
+    with workspace(texts.sparkSession) as store_briefly:
+        rows = store_briefly(split.withColumn("row", F.monotonically_increasing_id()))
+        words = frames.of_unknown_size(rows.select("row", F.inline(F.arrays_zip("place", "hash"))))
+        placed = F.shiftleft(F.col("place").cast("long"), 32) + F.col("number")
+        found = words.join(tail.hint("shuffle_hash"), "hash")
+        tails = found.groupBy("row").agg(F.collect_list(placed).alias("tail"))
+        return store(rows.drop("place", "hash").join(tails, "row", "left").drop("row"))
+
+
+def _keys(numbers: pa.Array, tails: pa.ListArray, head: pd.Index) -> tuple[Ragged, Ragged]:
+    """The keys of each text's pairs, and those of its tail words, which are their numbers negated.
+
+    There is a pair, `context << 32 | word`, for each word and for the boundary that ends the text.
     """
-    words = split_words(texts, lower=True)
-    codes, keys = words.codes, _word_keys(words)
-    # A word outside the head has the index -1, which makes its class the tail.
-    classes = (head.get_indexer(keys) + FIRST_WORD)[codes.values]
-    tokens = np.insert(classes, codes.bounds[1:], BOUNDARY)
-    pairs = Ragged.of_sizes(np.roll(tokens, 1) << 32 | tokens, codes.sizes + 1)
-    tail = codes.where(classes == TAIL)
-    return pairs, Ragged(keys[tail.values], tail.bounds)
+    words, tail = Ragged.from_binary(numbers, _head_type(head)), Ragged.from_lists(tails)
+    places, tail_numbers = np.divmod(tail.values, 2**32)
+    tokens = words.values.astype(np.int64)
+    tokens[words.bounds[tail.owners] + places] = tail_numbers
+    tokens = np.insert(tokens, words.bounds[1:], BOUNDARY)
+    pairs = Ragged.of_sizes(np.roll(tokens, 1) << 32 | tokens, words.sizes + 1)
+    return pairs, Ragged(-tail_numbers, tail.bounds)
 
 
 def _counts(corpora: dict[str, DataFrame], head: pd.Index) -> DataFrame:
-    """One row per `key` of a pair or a tail word, with its count in each of the `MODELS`."""
+    """One row per `key` of a pair, with its count in each of the `MODELS`."""
 
-    def count_keys(_: pa.Array, texts: pa.Array) -> tuple:
-        pairs, tail = _keys(texts, head)
-        return np.unique(np.concatenate([pairs.values, tail.values]), return_counts=True)
+    def count_pairs(_: pa.Array, numbers: pa.Array, tails: pa.ListArray) -> tuple:
+        return np.unique(_keys(numbers, tails, head)[0].values, return_counts=True)
 
-    partial = [map_slices(corpora[name], count_keys, f"key long, {name} long") for name in MODELS]
+    partial = [map_slices(corpora[name], count_pairs, f"key long, {name} long") for name in MODELS]
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), partial).fillna(0)
     return both.groupBy("key").agg(*[F.sum(name).alias(name) for name in MODELS])
 
@@ -87,78 +117,70 @@ def _kept(model: str, discount: float) -> Column:
     return F.when(F.col(model) >= MIN_COUNT, F.col(model) - discount).otherwise(0.0)
 
 
-class _Classes(NamedTuple):
-    """The count, backoff weight and add-one probability of each class, a column for each model."""
+def _word_models(pairs: DataFrame, size: int, discount: float, store: Store) -> DataFrame:
+    """Each word's `number` and, by model, how often it is `seen`, its `backoff` and `probability`.
 
-    seen: np.ndarray
-    backoff: np.ndarray
-    probability: np.ndarray
-
-
-def _classes(pairs: DataFrame, size: int, discount: float) -> _Classes:
-    """Every token is a context exactly once, so the counts of contexts are those of classes."""
-    by_context = pairs.groupBy(F.shiftright("key", 32).alias("context")).agg(
-        *[F.sum(name) for name in MODELS], *[F.sum(_kept(name, discount)) for name in MODELS]
+    Every token is a context exactly once, so the counts of contexts are those of words.
+    """
+    unseen = pairs.sparkSession.range(FIRST_WORD, numPartitions=1).select(
+        F.shiftleft("id", 32), *[F.lit(0).alias(name) for name in MODELS]
     )
-    contexts, *columns = (column.to_numpy() for column in by_context.toArrow().columns)
-    sums = np.zeros((size, len(columns)))
-    sums[contexts] = np.column_stack(columns)
-    seen, kept = np.hsplit(sums, 2)
-    return _Classes(seen, 1 - kept / np.maximum(seen, 1), (seen + 1) / (seen.sum(axis=0) + size))
-
-
-def _pair_gains(pairs: DataFrame, classes: _Classes, discount: float) -> DataFrame:
+    by_context = pairs.union(unseen).groupBy(F.shiftright("key", 32).alias("number"))
+    kept = [F.sum(_kept(name, discount)).alias(f"{name}_kept") for name in MODELS]
+    sums = store(by_context.agg(*[F.sum(name).alias(name) for name in MODELS], *kept))
+    columns = {}
+    for name, total in zip(MODELS, sums.agg(*map(F.sum, MODELS)).first()):
+        columns[f"{name}_seen"] = seen = F.col(name)
+        columns[f"{name}_backoff"] = 1 - F.col(f"{name}_kept") / F.greatest(seen, F.lit(1))
+        columns[f"{name}_probability"] = (seen + 1) / (total + size)
+    return sums.withColumns(columns).select("number", *columns)
+
+
+def _pair_gains(pairs: DataFrame, words: DataFrame, n_local: int, discount: float) -> DataFrame:
     """The `key` of each pair that a model keeps, its background count `n`, and its two gains."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, backoff, probability = classes
-        for batch in batches:
-            keys, total, *kept = (column.to_numpy() for column in batch.columns)
-            context, following = np.divmod(keys, 2**32)
-            floor = np.maximum(seen[context], 1) * backoff[context] * probability[following]
-            gains = np.log1p(np.column_stack(kept) / floor)
-            yield pa.record_batch([keys, total, *gains.T], batch.column_names)
-
-    kept = pairs.where(F.greatest(*MODELS) >= MIN_COUNT).select(
-        "key", F.col("background").alias("n"), *[_kept(m, discount).alias(m) for m in MODELS]
+    kept = pairs.where(F.greatest(*MODELS) >= MIN_COUNT).withColumns(
+        {"context": F.shiftright("key", 32), "word": F.col("key") % 2**32}
     )
-    return kept.mapInArrow(compute, kept.schema)
+    weights = [f"{name}_{what}" for name in MODELS for what in ("seen", "backoff")]
+    for side, columns in {"context": weights, "word": [f"{m}_probability" for m in MODELS]}.items():
+        # Most pairs have a head word, and need no shuffle to meet it.
+        lookup, in_head = words.select(F.col("number").alias(side), *columns), F.col(side) < n_local
+        local = kept.where(in_head).join(F.broadcast(lookup.where(in_head)), side)
+        joined = kept.where(~in_head).join(lookup.where(~in_head).hint("merge"), side)
+        kept = local.union(joined)
 
+    def gain(name: str) -> Column:
+        weight = F.greatest(f"{name}_seen", F.lit(1)) * F.col(f"{name}_backoff")
+        return F.log1p(_kept(name, discount) / (weight * F.col(f"{name}_probability"))).alias(name)
 
-def _tail_model(words: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """The unknown word's add-one probabilities within the tail, and each word's gains over it.
+    return kept.select("key", F.col("background").alias("n"), *map(gain, MODELS))
 
-    Unknown words gain nothing. Those that repeat are listed anyway, since one may be frequent.
-    """
-    known = F.col("target") >= MIN_COUNT
-    sums = words.agg(
-        *[F.sum(F.when(~known, F.col(name))) for name in MODELS],
-        *[F.sum(F.when(known, F.col(name) + 1)) for name in MODELS],
-    )
-    n_unknown, n_known = np.array([n or 0 for n in sums.first()], np.float64).reshape(2, -1)
-    gains = [
-        F.when(known, F.log((F.col(name) + 1) / (n + 1))).otherwise(0.0).alias(name)
-        for name, n in zip(MODELS, n_unknown.tolist())
-    ]
-    repeated = words.where(F.greatest(*MODELS) >= MIN_COUNT)
-    listed = repeated.select("key", F.col("background").alias("n"), *gains)
-    return (n_unknown + 1) / (n_unknown + 1 + n_known), listed
+
+def _word_losses(words: DataFrame, n_local: int) -> tuple[np.ndarray, DataFrame]:
+    """The losses of the first `n_local` words, and each other word's gains over the unknown one."""
+    # Each token of a text is also a context once, so it bears the loss of backing off from it.
+    losses = [-F.log(F.col(f"{name}_backoff") * F.col(f"{name}_probability")) for name in MODELS]
+    is_local, local = F.col("number") < n_local, np.zeros((n_local, len(MODELS)))
+    numbers, *columns = words.where(is_local).select("number", *losses).toArrow().columns
+    local[numbers.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
+    gains = [unknown - loss for unknown, loss in zip(local[UNKNOWN].tolist(), losses)]
+    tail = words.where(~is_local).select(-F.col("number"), "background_seen", *gains)
+    return local, tail.toDF("key", "n", *MODELS)
 
 
 def _local_losses(
-    texts: DataFrame, head: pd.Index, classes: _Classes, unknown: np.ndarray, frequent: pa.Table
+    texts: DataFrame, head: pd.Index, word_losses: np.ndarray, frequent: pa.Table
 ) -> DataFrame:
     """Each text's summed losses but for the gains of its `rare` keys, which it lists."""
-    # Each token of a text is also a context once, so it bears the loss of backing off from it.
-    token_loss = -np.log(classes.backoff * classes.probability)
-    token_loss[TAIL] -= np.log(unknown)
     index = pd.Index(frequent["key"].to_numpy())
     # A key that is not found has the index -1, where it gains nothing.
     gains = np.column_stack([np.append(frequent[name].to_numpy(), 0.0) for name in MODELS])
 
-    def sum_losses(doc_ids: pa.Array, some_texts: pa.Array) -> tuple:
-        pairs, tail = _keys(some_texts, head)
-        losses, rare = pairs.sums(token_loss.take(pairs.values >> 32, axis=0)), []
+    def sum_losses(doc_ids: pa.Array, numbers: pa.Array, tails: pa.ListArray) -> tuple:
+        pairs, tail = _keys(numbers, tails, head)
+        contexts = pairs.values >> 32
+        contexts[contexts >= len(word_losses)] = UNKNOWN
+        losses, rare = pairs.sums(word_losses.take(contexts, axis=0)), []
         for keys in (pairs, tail):
             found = index.get_indexer(keys.values)
             losses -= keys.sums(gains.take(found, axis=0))
@@ -198,25 +220,27 @@ def cross_entropy_difference(
     documents and unlike the background, which is all of `documents`. Tokens are the lower-cased
     words between white space, and the end of the text. The vocabulary holds every word that the
     target has twice, however many or long they are, and one unknown word stands for the rest in
-    both models. A word that makes up `min_word_share` of the target is also a context of its own.
-    Pairs seen once leave all their count to the backoff. The gains of at most `max_local_keys`
-    pairs and words are sent to the tasks, which changes no result.
+    both models. Each of these words has bigrams of its own, and pairs seen once leave all their
+    count to the backoff. The words that make up `min_word_share` of the target, and the gains of at
+    most `max_local_keys` pairs and words, are sent to the tasks. Neither changes any result.
 
     A null or empty text is one token, and long ones are scored whole. Rows that share an id, or
     have none, are all counted and are scored as one document. Other columns are ignored. An empty
     target is a uniform model, and an empty table of documents gives no rows.
     """
-    corpora = {"target": texts_of(target), "background": texts_of(documents)}
+    texts = {"target": texts_of(target), "background": texts_of(documents)}
     with workspace(documents.sparkSession) as store:
-        head = _head(corpora["target"], min_word_share, store)
-        counts = store(_counts(corpora, head))
-        pairs, words = counts.where("key >= 0"), counts.where("key < 0")
-        classes = _classes(pairs, FIRST_WORD + len(head), discount)
-        unknown, word_gains = _tail_model(words)
-        gains = store(_pair_gains(pairs, classes, discount).union(word_gains))
-
-        seen = classes.seen[:, MODELS.index("background")]
-        is_frequent = F.col("n") > float(seen.sum() + seen[TAIL]) / max_local_keys
-        frequent = gains.where(is_frequent).toArrow()
-        partial = store(_local_losses(corpora["background"], head, classes, unknown, frequent))
+        with workspace(documents.sparkSession) as store_briefly:
+            head, tail = _vocabulary(texts["target"], min_word_share, store_briefly)
+            corpora = {name: _numbered(texts[name], head, tail, store_briefly) for name in MODELS}
+            pairs, n_local = store_briefly(_counts(corpora, head)), FIRST_WORD + len(head)
+            words = _word_models(pairs, n_local + tail.count(), discount, store_briefly)
+            word_losses, word_gains = _word_losses(words, n_local)
+            gains = store(_pair_gains(pairs, words, n_local, discount).union(word_gains))
+
+            keys_per_token = F.when(F.col("number") < n_local, 1).otherwise(2)
+            n_keys = words.agg(F.sum(F.col("background_seen") * keys_per_token)).first()[0]
+            is_frequent = F.col("n") > n_keys / max_local_keys
+            frequent = gains.where(is_frequent).toArrow()
+            partial = store(_local_losses(corpora["background"], head, word_losses, frequent))
         return stored(_total_losses(partial, gains.where(~is_frequent)))

@@ -11,35 +11,27 @@ from skyledger.llm.lm_scoring import cross_entropy_difference
 from tests.llm.corpus import frame, odd_rows, sample_texts, words_of
 
 
-def brute_force(rows, target_rows, min_share):
+def brute_force(rows, target_rows):
     seen = Counter(word for _, text in target_rows for word in words_of(text))
     known = {word for word, n in seen.items() if n >= 2}
-    least = min_share * seen.total()
-    tail = {"?", *(word for word in known if seen[word] < least)}
 
     def pairs(text):
         tokens = [word if word in known else "?" for word in words_of(text)]
         return list(pairwise(["|", *tokens, "|"]))
 
-    def classes_of(pair):
-        return tuple("tail" if word in tail else word for word in pair)
-
     def fit(corpus):
-        all_pairs = [pair for _, text in corpus for pair in pairs(text)]
-        counts, words = Counter(map(classes_of, all_pairs)), Counter(word for _, word in all_pairs)
-        classes, contexts, kept = Counter(), Counter(), Counter()
-        for (context, following), n in counts.items():
-            classes[following] += n
+        counts = Counter(pair for _, text in corpus for pair in pairs(text))
+        words, contexts, kept = Counter(), Counter(), Counter()
+        for (context, word), n in counts.items():
+            words[word] += n
             contexts[context] += n
             kept[context] += (n - 0.75) * (n > 1)
-        total = classes.total() + len(known - tail) + 2
+        total = words.total() + len(known) + 2
 
-        def loss(before, word):
-            context, following = classes_of((before, word))
-            n, size = counts[context, following], contexts[context] or 1
-            backoff = (1 - kept[context] / size) * (classes[following] + 1) / total
-            within = (words[word] + 1) / (classes["tail"] + len(tail)) if word in tail else 1
-            return -math.log(((n - 0.75) * (n > 1) / size + backoff) * within)
+        def loss(context, word):
+            n, size = counts[context, word], contexts[context] or 1
+            backoff = (1 - kept[context] / size) * (words[word] + 1) / total
+            return -math.log((n - 0.75) * (n > 1) / size + backoff)
 
         return loss
 
@@ -59,7 +51,7 @@ def test_losses_match_whether_keys_are_local_or_joined(spark, sample_dir, min_sh
     result = cross_entropy_difference(
         frame(spark, rows), frame(spark, target), min_share, max_local_keys=max_local
     ).collect()
-    expected = brute_force(rows, target, min_share)
+    expected = brute_force(rows, target)
     assert len(result) == len(expected)
     for row in result:
         assert row[1:4] == pytest.approx(expected[row.doc_id])
@@ -80,8 +72,21 @@ def test_a_word_is_known_however_rare_or_long_it_is(spark, word):
     rows = frame(spark, [(1, f"rain {word}"), *[(n, "rain lottery") for n in (2, 3, 4)]])
     scores = cross_entropy_difference(rows, target, min_word_share=0.1)
     by_id = {row.doc_id: row.score for row in scores.collect()}
-    # The word's odds against the unknown one are 3:1 in the target and 2:4 in the background.
-    assert by_id[2] - by_id[1] == pytest.approx(math.log(3 / (2 / 4)) / 3)
+    # The odds of the word and then the end, against those of the unknown word and then the end.
+    backoff = (1 - (498.25 + 1.25) / 502) / 509
+    target_odds = (1.25 / 502 + 3 * backoff) * (0.75 / 2) / backoff
+    background_odds = (1.75 / 4 * 2 / 16 * 5 / 16) / (
+        (2.25 / 4 + 1.75 / 4 * 4 / 16) * (2.25 / 3 + 0.75 / 3 * 5 / 16)
+    )
+    assert by_id[2] - by_id[1] == pytest.approx(math.log(target_odds / background_odds) / 3)
+
+
+def test_a_phrase_of_rare_words_earns_credit_for_its_order(spark):
+    target = frame(spark, [(0, "rain " * 500 + "freezing drizzle rain " * 3)])
+    rows = frame(spark, [(1, "freezing drizzle"), (2, "drizzle freezing")])
+    scores = cross_entropy_difference(rows, target, min_word_share=0.1)
+    by_id = {row.doc_id: row.score for row in scores.collect()}
+    assert by_id[1] < by_id[2] - 1
 
 
 def test_empty_tables(spark):
