@@ -1,12 +1,14 @@
 """Loading, compacting, reorganising and auditing the stored daily rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger import frames
 from skyledger.operators import outliers, quality, routing
 from skyledger.plans import maintenance
 from skyledger.queries import sql
 from skyledger.schemas import MEASURES, STATION_DAY
-from skyledger.sources import catalog, parquet_files, storage
+from skyledger.sources import catalog, files, parquet_files, storage
 from skyledger.sources.dataset import read_table, read_tables
 
 
@@ -40,7 +42,13 @@ COMPACT_DAILY_TABLE_SQL = f"""
 
 def scan_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, rows, date type and damage of each Parquet file that the dataset holds."""
-    return parquet_files.inspect_contents(read_table(spark, data_dir, "parquet_folder"))
+    held, folder = read_table(spark, data_dir, "parquet_folder"), storage.new_folder(spark)
+    # Every name gains a letter, so that no folder is passed over as a job's own bookkeeping.
+    contents = held.select(F.regexp_replace("path", r"\A|/", "$0f").alias("target"), "content")
+    written = files.writing_files(frames.spread(contents, "target"), folder)
+    written.write.save(format="noop", mode="append")
+    stock = maintenance.scan_folder(spark, folder)
+    return stock.withColumn("path", F.regexp_replace("path", r"(\A|/)f", "$1"))
 
 
 def route_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.errors import PySparkTypeError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger import frames
 from skyledger.functions.dates import utc_time
@@ -85,28 +85,6 @@ def _describe(source: pa.NativeFile) -> dict:
     return {"state": "ok", "n_rows": footer.num_rows, "columns": columns, **date}
 
 
-def inspect_contents(contents: DataFrame) -> DataFrame:
-    """The `INVENTORY` of files held in a table as `path` and `content`, out of a scan's reach."""
-
-    def inspect(path: str, content: pa.Buffer) -> dict:
-        found = {"path": path, "size_bytes": content.size} | _describe(pa.BufferReader(content))
-        try:
-            if found["state"] == "ok":
-                batches = pq.ParquetFile(pa.BufferReader(content)).iter_batches(use_threads=False)
-                found["state"] = "ok" if sum(map(len, batches)) == found["n_rows"] else "damaged"
-        except _UNREADABLE:
-            found["state"] = "damaged"
-        return found
-
-    def inspect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [inspect(path.as_py(), data.as_buffer()) for path, data in zip(*batch.columns)]
-            yield pa.RecordBatch.from_pylist(found, to_arrow_schema(INVENTORY))
-
-    taken = contents.where(F.col("path").endswith(SUFFIX)).select("path", "content")
-    return taken.mapInArrow(inspect_all, INVENTORY)
-
-
 def _stored_type(kind: str) -> T.DataType:
     if kind == _NANOS:
         return LONG

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from skyledger.plans import maintenance
 from skyledger.queries.maintenance import scan_parquet_files
@@ -182,6 +183,24 @@ def test_files_held_in_a_table_get_the_same_stock_as_their_real_folder(spark, at
     assert {row[2] for row in stock} == {"ok", "empty", "unreadable", "damaged"}
 
 
+def test_spark_scans_every_file_held_in_a_table(spark, tmp_path, monkeypatch):
+    write(tmp_path / "day.parquet", date=["20250330"])
+    paths = [".a.parquet", "_temporary/b.parquet", "f/f.parquet"]
+    content = [(tmp_path / "day.parquet").read_bytes()] * 3
+    held = pa.table({"entry_id": [1, 2, 3], "path": paths, "content": content})
+    pq.write_table(held, tmp_path / "parquet_folder.parquet")
+    scanned, read = [], DataFrameReader.parquet
+
+    def recording(reader, *locations, **options):
+        scanned.extend(location for location in locations if str(tmp_path) not in location)
+        return read(reader, *locations, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    stock = values(scan_parquet_files(spark, str(tmp_path)), "path", "state", "n_rows")
+    assert stock == [(path, "ok", 1) for path in paths]
+    assert len(scanned) == len(paths)
+
+
 @pytest.mark.parametrize("job", [maintenance.repair_folder, maintenance.partition_folder])
 def test_a_target_that_overlaps_the_source_is_refused(spark, messy, job):
     for target in (messy, f"{messy}/fixed", str(Path(messy).parent)):
