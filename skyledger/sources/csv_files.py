@@ -17,8 +17,7 @@ from skyledger import frames
 from skyledger.functions import cells
 from skyledger.sources import files, storage
 
-# A cell that runs over more lines than this counts as never closed.
-MAX_RECORD_LINES = 100_000
+LINES_PER_RUN = 4096
 
 
 class Records(NamedTuple):
@@ -37,18 +36,24 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return shifted.select("path", (F.col("id") + F.col("shift")).alias("line_no"), "text")
 
 
+def _each_line(spans: DataFrame) -> DataFrame:
+    """A row for each `line_no` from `first` to `last`, listed in runs so that no array is large."""
+    starts = F.explode(F.sequence("first", "last", F.lit(LINES_PER_RUN)))
+    run = F.sequence("line_no", F.least(F.col("line_no") + LINES_PER_RUN - 1, "last"))
+    listed = spans.withColumn("line_no", starts).withColumn("line_no", F.explode(run))
+    return frames.of_unknown_size(listed)
+
+
 def _long_records(lines: DataFrame) -> DataFrame:
     """The sound records that run from `line_no` to a later line, `last`."""
     in_order, text = Window.partitionBy("path").orderBy("line_no"), F.col("text")
     odd = lines.where((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1)
-    marks = odd.select("path", "line_no", cells.ends_inside_quotes(text).alias("opens"))
-    spans = marks.withColumn("last", F.lead("line_no").over(in_order)).where(
-        F.col("opens") & (F.col("last") - F.col("line_no") < MAX_RECORD_LINES)
-    )
-    members = spans.withColumnRenamed("line_no", "first").withColumn(
-        "line_no", F.explode(F.sequence("first", "last"))
-    )
-    parts = frames.of_unknown_size(members).join(lines, ["path", "line_no"])
+    opens, closes = cells.ends_inside_quotes(text), cells.is_record(F.concat(F.lit('"'), text))
+    marks = odd.select("path", "line_no", opens.alias("opens"), closes.alias("closes"))
+    # Judging the last line first spares gathering all that lies between two unclosed quotes.
+    ahead = {"last": F.lead("line_no").over(in_order), "closed": F.lead("closes").over(in_order)}
+    spans = marks.withColumns(ahead).where("opens AND closed")
+    parts = _each_line(spans.withColumnRenamed("line_no", "first")).join(lines, ["path", "line_no"])
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["text"], "\n")
     by_record = parts.groupBy("path", F.col("first").alias("line_no"), "last")
     sound = by_record.agg(joined.alias("text")).where(cells.is_record(text))
@@ -110,8 +115,8 @@ def records(spark: SparkSession, location: str, required: Sequence[str]) -> Iter
     with storage.staged(spark, scanned) as stored:
         lines = _numbered(stored)
         long = storage.checkpoint(_long_records(lines))
-        taken = long.select("path", F.explode(F.sequence("line_no", "last")).alias("line_no"))
-        single = lines.join(frames.of_unknown_size(taken), ["path", "line_no"], "left_anti")
+        taken = _each_line(long.select("path", F.col("line_no").alias("first"), "last"))
+        single = lines.join(taken, ["path", "line_no"], "left_anti")
         found = single.where(~F.col("text").isin("", "\r")).unionByName(long.drop("last"))
         split = found.withColumn("cells", cells.split_record(F.col("text")))
         with storage.staged(spark, split) as rows:

@@ -128,6 +128,15 @@ def test_a_bad_line_of_a_download_affects_no_other(spark, at, tmp_path, ending):
     }
 
 
+def test_a_quoted_cell_is_joined_however_many_lines_it_spans(spark, tmp_path):
+    note = "rain\n" * 100_500
+    (tmp_path / "notes.csv").write_text(f'id,note\n1,"{note}"\n2,"never closed\n3,dry\n')
+    with records(spark, str(tmp_path / "notes.csv"), ["id"]) as found:
+        assert found.rows.count() == 3
+        sound = found.rows.where("problem IS NULL").select(cell("id"), cell("note"))
+        assert dict(sound.collect()) == {"1": note, "3": "dry"}
+
+
 def test_a_download_without_a_good_line_replaces_no_extract(spark, at, tmp_path):
     folders = at("extract"), at("rejects")
     exports.export_typed_extract(spark, None, *folders, stored(spark, stored_row("20250330")))
