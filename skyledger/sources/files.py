@@ -137,9 +137,11 @@ def spread_by_size(listing: DataFrame) -> DataFrame:
 
 def read_listed(listing: DataFrame, root: str) -> DataFrame:
     """The `CONTENTS` of just the listed files, which tasks open one by one."""
+    root_is_file = storage.is_file(listing.sparkSession, root)
 
     def read(folder: Folder, listed: dict) -> list[dict]:
-        with folder.filesystem.open_input_file(folder.locate(listed["path"])) as file:
+        location = folder.root if root_is_file else folder.locate(listed["path"])
+        with folder.filesystem.open_input_file(location) as file:
             return [listed | {"content": file.read()}]
 
     return map_rows(spread_by_size(listing), root, read, CONTENTS)
@@ -148,14 +150,12 @@ def read_listed(listing: DataFrame, root: str) -> DataFrame:
 def read_files(
     spark: SparkSession, root: str, suffix: str, listing: DataFrame | None = None
 ) -> DataFrame:
-    """The `CONTENTS` of every file of `list_files`: Spark's own scan, plus what it overlooks."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
-    scan = for_many_files(spark).read.load(storage.literal(root), "binaryFile", **options)
-    path = relative_path(spark, root)
-    found = scan.where(~is_hidden(path)).select(path, modified_at(), "content")
+    """The `CONTENTS` of every file of `list_files`.
+
+    Spark's own scan would hold every name in one process, and start a task for each 32 small files.
+    """
     listing = list_files(spark, root, suffix) if listing is None else listing
-    others = read_listed(overlooked(listing.where(F.col("path").endswith(suffix))), root)
-    return found.toDF(*CONTENTS.names).union(others)
+    return read_listed(listing.where(F.col("path").endswith(suffix)), root)
 
 
 def _write_file(folder: Folder, row: dict) -> list[dict]:

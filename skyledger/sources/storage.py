@@ -43,6 +43,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a file, and not a folder, is at the location."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.isFile(path)
+
+
 def existing(spark: SparkSession, locations: Sequence[str]) -> list[str]:
     """Those of the locations that exist. Many are probed in parallel."""
     with ThreadPoolExecutor(PROBES_AT_ONCE) as threads:

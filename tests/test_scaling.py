@@ -124,6 +124,17 @@ def test_generated_rows_are_not_broadcast_on_the_estimate_of_their_source(spark,
         assert "Broadcast" not in plan(rows.join(rows.distinct(), rows.columns))
 
 
+def test_small_files_share_tasks_by_their_size_and_not_their_number(spark, tmp_path):
+    for number in range(3000):
+        (tmp_path / f"{number}.json").write_text(str(number))
+    found = files.read_files(spark, str(tmp_path), ".json")
+    assert len(rows_per_task(found)) == spark.sparkContext.defaultParallelism
+    contents = sorted((row.path, row.content) for row in found.collect())
+    assert contents == sorted((f"{number}.json", b"%d" % number) for number in range(3000))
+    alone = files.read_files(spark, str(tmp_path / "7.json"), ".json")
+    assert alone.select("path", "content").collect() == [("7.json", b"7")]
+
+
 @pytest.fixture
 def crowded(spark):
     """Rows of which half share one key, in a session that treats kilobytes as large."""
