@@ -95,8 +95,8 @@ def _entries(folder: Folder, path: str) -> Iterator[dict]:
             yield {"path": relative, "size_bytes": None}
 
 
-def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
-    """A `LISTING`, taken now, of the files at any depth whose names end in `suffix`.
+def walk_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """A `LISTING`, taken at each use, of the files at any depth whose names end in `suffix`.
 
     Only `BOOKKEEPING` folders are left out. Tasks share the subfolders, and hold one at a time.
     """
@@ -111,7 +111,12 @@ def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     start = spark.range(1, numPartitions=1)
     top = map_rows(start, root, lambda folder, _: _entries(folder, ""), LISTING)
     found = map_rows(frames.spread(top, "path"), root, walk, LISTING)
-    return storage.checkpoint(frames.of_unknown_size(found.where(F.col("path").endswith(suffix))))
+    return frames.of_unknown_size(found.where(F.col("path").endswith(suffix)))
+
+
+def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """The listing of `walk_files`, taken now."""
+    return storage.checkpoint(walk_files(spark, root, suffix))
 
 
 def is_hidden(path: Column) -> Column:
@@ -135,14 +140,22 @@ def spread_by_size(listing: DataFrame) -> DataFrame:
     return frames.spread(listing, "path", at_least=n_tasks)
 
 
-def read_listed(listing: DataFrame, root: str) -> DataFrame:
-    """The `CONTENTS` of just the listed files, which tasks open one by one."""
+def read_listed(listing: DataFrame, root: str, missing_ok: bool = False) -> DataFrame:
+    """The `CONTENTS` of just the listed files, which tasks open one by one.
+
+    A file that has gone since it was listed is an error or, with `missing_ok`, gives no row.
+    """
     root_is_file = storage.is_file(listing.sparkSession, root)
 
     def read(folder: Folder, listed: dict) -> list[dict]:
         location = folder.root if root_is_file else folder.locate(listed["path"])
-        with folder.filesystem.open_input_file(location) as file:
-            return [listed | {"content": file.read()}]
+        try:
+            with folder.filesystem.open_input_file(location) as file:
+                return [listed | {"content": file.read()}]
+        except FileNotFoundError:
+            if missing_ok:
+                return []
+            raise
 
     return map_rows(spread_by_size(listing), root, read, CONTENTS)
 

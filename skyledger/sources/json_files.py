@@ -3,6 +3,8 @@
 Documents are read as text, in `path` and `body`, so no schema is declared or inferred.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,8 @@ from skyledger.sources import files, storage
 
 SUFFIX = ".json"
 _WATCH_OPTIONS = {
-    "wholetext": "true",
     "recursiveFileLookup": "true",
-    "pathGlobFilter": f"*{SUFFIX}",
+    "maxFilesPerTrigger": "1",
     # By default a file much older than the newest one is ignored, however late it was copied in.
     "maxFileAge": "36500d",
 }
@@ -40,10 +41,23 @@ def read_saved_files(spark: SparkSession, root: str, station: str | None = None)
     return found.withColumn("station", F.coalesce(F.lit(station), top_folder))
 
 
-def watch_documents(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files as they appear whole, but for those that are `files.overlooked`."""
-    reader = files.for_many_files(spark).readStream
-    reader = reader.options(**_WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    path = files.relative_path(spark, root)
-    found = reader.load(storage.literal(root), "text").where(~files.is_hidden(path))
-    return found.select(path.alias("path"), F.col("value").alias("body"))
+def log_arrivals(spark: SparkSession, root: str, log: str, files_per_batch: int) -> None:
+    """Add the files that it lacks to `log`, a Parquet listing in parts of `files_per_batch` rows.
+
+    Tasks list the folder and a join finds what is new. A file stream on `root` itself would gather
+    and keep every name in one process, and pass over empty and hidden files.
+    """
+    storage.make_folder(spark, log)
+    known = spark.read.schema(files.LISTING).parquet(storage.literal(log), recursiveFileLookup=True)
+    listing = files.walk_files(spark, root, SUFFIX)
+    new = storage.checkpoint(listing.join(known.hint("merge"), "path", "left_anti"))
+    if n_parts := math.ceil(new.count() / files_per_batch):
+        writer = new.repartition(n_parts).write.option("maxRecordsPerFile", files_per_batch)
+        # In a folder of its own, a write cannot commit what an interrupted one has left behind.
+        writer.parquet(storage.new_folder(spark, log))
+
+
+def watch_arrivals(spark: SparkSession, log: str) -> DataFrame:
+    """A stream of the files that `log_arrivals` has listed, one part of the log in each batch."""
+    reader = spark.readStream.schema(files.LISTING).options(**_WATCH_OPTIONS)
+    return reader.parquet(storage.literal(log))

@@ -1,7 +1,5 @@
 """Convert raw JSON files to CSV as they appear in a folder."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +11,8 @@ from skyledger.sources.folder_table import FolderTable
 from skyledger.streaming import runner
 
 FILES_PER_BATCH = 100_000
-# The batch number under which the files that a sweep finds are reported.
-SWEPT = -1
+# The log of the files found so far, inside the checkpoint folder.
+ARRIVALS = "arrivals"
 REPORT = struct(
     path=TEXT, verdict=TEXT, header=TEXT, n_records=INT, n_filled=LONG, target=TEXT, batch=LONG
 )
@@ -25,15 +23,10 @@ def report_table(spark: SparkSession, location: str) -> FolderTable:
     return FolderTable(spark, location, REPORT, {"batch": F.col("batch")})
 
 
-def _sweep(source: str, target: str, report: FolderTable) -> None:
-    """Handle the new files that Spark's stream passes over, for being empty or hidden."""
-    spark, swept = report.spark, F.lit(SWEPT).cast("bigint")
-    known = report.read_beside(spark.range(1).select(swept.alias("batch")))
-    listing = files.overlooked(files.list_files(spark, source, json_files.SUFFIX))
-    if not (new := listing.join(known, "path", "left_anti")).isEmpty():
-        documents = json_files.as_documents(files.read_listed(new, source))
-        results = convert.converting(documents, target).withColumn("batch", swept)
-        report.append(storage.checkpoint(results))
+def _with_heartbeat(arrivals: DataFrame) -> DataFrame:
+    """Add a row without a path to every trigger, since Spark runs no batch without new rows."""
+    beats = arrivals.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return arrivals.unionByName(beats.select(), allowMissingColumns=True)
 
 
 def stream_json_to_csv(
@@ -44,23 +37,22 @@ def stream_json_to_csv(
     checkpoint_folder: str,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
-    sweep_seconds: int = 3600,
 ) -> StreamingQuery:
     """Write each good JSON file's CSV under `target`, and report every file with its verdict.
 
-    Empty and hidden files take a listing of their own. It is made at the start, and then with the
-    first batch after every `sweep_seconds`.
+    The folder is searched at the start. With an `interval` it is searched again at the end of every
+    batch, for the next one, so a new file can wait for two intervals. Files must appear whole. One
+    that is removed before its turn is passed over.
     """
-    report = report_table(spark, report_folder)
-    _sweep(source, target, report)
-    last_sweep = time.monotonic()
+    report, log = report_table(spark, report_folder), storage.join(checkpoint_folder, ARRIVALS)
+    json_files.log_arrivals(spark, source, log, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal last_sweep
-        report.overwrite_partition(f"batch={batch_id}", convert.converting(batch, target))
-        if time.monotonic() - last_sweep >= sweep_seconds:
-            _sweep(source, target, report)
-            last_sweep = time.monotonic()
+        if not (listed := batch.where(F.col("path").isNotNull())).isEmpty():
+            documents = json_files.as_documents(files.read_listed(listed, source, missing_ok=True))
+            report.overwrite_partition(f"batch={batch_id}", convert.converting(documents, target))
+        if interval:
+            json_files.log_arrivals(spark, source, log, files_per_batch)
 
-    arriving = json_files.watch_documents(spark, source, files_per_batch)
+    arriving = _with_heartbeat(json_files.watch_arrivals(files.for_many_files(spark), log))
     return runner.start(arriving, handle, checkpoint_folder, interval)

@@ -1,6 +1,7 @@
 """Streams equal their batch forms, whatever the order of arrival and wherever they are stopped."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -202,3 +203,51 @@ def test_every_arriving_file_is_reported_once(spark, at, monkeypatch):
         ("e.json", "empty"),
     ]
     assert {path.name for path in Path(at("processed")).iterdir()} == {"_f.csv", "a.csv", "c.csv"}
+
+
+def write_documents(folder, *names):
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name in names:
+        unfinished = Path(folder, f"{name}.part")
+        unfinished.write_text('{"observations": [{"x": 1}]}')
+        unfinished.rename(unfinished.with_suffix(".json"))
+
+
+def test_the_stream_tracks_batches_of_files_and_resumes_among_them(spark, at, monkeypatch):
+    names = [f"answer_{number}" for number in range(10, 40)]
+    write_documents(at("raw"), *names)
+    folders = list(map(at, ("raw", "processed", "report", "state")))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        fail_after(patch, FolderTable, "overwrite_partition")
+        convert.stream_json_to_csv(spark, *folders, files_per_batch=20).awaitTermination()
+    waiting = set(names) - {path.stem for path in Path(at("processed")).iterdir()}
+    assert 10 <= len(waiting) < 30
+    Path(at("raw"), f"{min(waiting)}.json").unlink()
+    convert.stream_json_to_csv(spark, *folders, files_per_batch=20).awaitTermination()
+
+    reported = values(convert.report_table(spark, at("report")).read(), "path", "verdict")
+    assert reported == [(f"{name}.json", "ok") for name in names if name != min(waiting)]
+    # Spark holds every entry of a source's log in the memory of one process.
+    tracked = "".join(path.read_text() for path in Path(at("state")).glob("sources/0/[0-9]*"))
+    assert tracked.count('"path"') == 2
+
+
+def test_a_running_stream_finds_files_that_arrive_while_it_is_idle(spark, at):
+    write_documents(at("raw"))
+    folders = list(map(at, ("raw", "processed", "report", "state")))
+    stream = convert.stream_json_to_csv(spark, *folders, interval="1 second")
+
+    def wait_for(condition):
+        deadline = time.monotonic() + 90
+        while not condition():
+            assert not stream.awaitTermination(1) and time.monotonic() < deadline
+
+    try:
+        wait_for(lambda: stream.lastProgress)
+        write_documents(at("raw"), "a", "_b")
+        wait_for(lambda: len(list(Path(at("processed")).glob("*.csv"))) == 2)
+    finally:
+        stream.stop()
+    convert.stream_json_to_csv(spark, *folders).awaitTermination()
+    reported = values(convert.report_table(spark, at("report")).read(), "path", "verdict")
+    assert reported == [("_b.json", "ok"), ("a.json", "ok")]
