@@ -101,6 +101,8 @@ class _Encoder:
         tokenizer.no_padding()
         self._tokenizer, self._end_id = spark.sparkContext.broadcast(tokenizer), end_id
         self._n_ids = max(tokenizer.get_vocab_size(), end_id + 1)
+        # The broadcast loads a copy of its own on first use, which can take this one's memory.
+        del tokenizer
         self.dtype = np.min_scalar_type(self._n_ids - 1)
         self._memo = WordMemo(spark, self.dtype, width=7)
         by_word = self._encode_each(_SPACING_PROBE.split()).values

@@ -5,7 +5,8 @@ its vectors, and a softmax over a linear map of that mean gives the label (Jouli
 Tricks for Efficient Text Classification", 2017).
 """
 
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from skyledger.llm.ragged import Ragged, ranges
-from skyledger.llm.tasks import beside_rows, slices, texts_of, whole_text
+from skyledger.llm.tasks import beside_rows, release_memory, slices, texts_of, whole_text
 from skyledger.llm.words import Words, split_words
 
+EXAMPLES_PER_BATCH = 64
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _REPEATED_WORD = 0
 
+Bag = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -75,7 +79,7 @@ def _repeats(words: Words, features: Ragged) -> np.ndarray:
     return codes.sums(np.where(repeated, features.sizes[codes.values], 0))
 
 
-def bags(texts: pa.Array, training: Training) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def bags(texts: pa.Array, training: Training) -> Iterator[Bag]:
     """The distinct buckets of each text, and their shares of its features."""
     for some in slices(texts):
         words = split_words(texts[some])
@@ -142,28 +146,37 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.T
     return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def train(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
-    """Fit by stochastic gradient descent on a bounded sample of the labelled documents.
+def _in_order(examples: Iterable[Bag], order: Iterable[int]) -> Iterator[Bag]:
+    """The examples that `order` numbers, one at a time.
 
-    `labels` has `doc_id` and `label`. Labels other than 0 and 1, or without a document, are
-    ignored, and of conflicting ones 0 counts. Without any, the model scores every text 0.5. The
-    same rows always give the same model.
+    Together they are many times the size of their texts, so they wait in a temporary file.
     """
-    sample = _sample(documents, labels, training)
-    examples = list(bags(sample["text"].combine_chunks(), training))
+    with tempfile.TemporaryFile() as file:
+        bounds = [0]
+        for buckets, shares in examples:
+            bounds.append(bounds[-1] + file.write(buckets) + file.write(shares))
+        for number in order:
+            file.seek(bounds[number])
+            packed = file.read(bounds[number + 1] - bounds[number])
+            buckets, shares = np.frombuffer(packed, np.int32).reshape(2, -1)
+            yield buckets, shares.view(np.float32)
+
+
+def _fit(sample: pa.Table, training: Training) -> QualityModel:
+    batches = sample.to_batches(EXAMPLES_PER_BATCH)
+    examples = (bag for batch in batches for bag in bags(batch["text"], training))
     targets = np.eye(2, dtype=np.float32)[sample["label"].to_numpy()]
 
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
     output = random.standard_normal((training.dimensions, 2), np.float32)
     bias = np.zeros(2, np.float32)
-    order = random.permutation(training.steps) % len(examples) if examples else []
-    for step, example in enumerate(order):
-        buckets, shares = examples[example]
+    order = random.permutation(training.steps) % len(sample) if len(sample) else []
+    for step, (buckets, shares) in enumerate(_in_order(examples, order)):
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         rate = training.learning_rate * (1 - step / training.steps)
-        error = rate * (_softmax(mean @ output + bias) - targets[example])
+        error = rate * (_softmax(mean @ output + bias) - targets[order[step]])
         embeddings[buckets] = vectors - np.outer(shares, output @ error)
         # Every example moves these two, so they take far smaller steps than a vector does.
         output -= 0.01 * np.outer(mean, error)
@@ -171,6 +184,21 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     return QualityModel(embeddings, output, bias, training)
 
 
+def train(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+    """Fit by stochastic gradient descent on a bounded sample of the labelled documents.
+
+    `labels` has `doc_id` and `label`. Labels other than 0 and 1, or without a document, are
+    ignored, and of conflicting ones 0 counts. Without any, the model scores every text 0.5. The
+    same rows always give the same model.
+    """
+    sample = _sample(documents, labels, training)
+    release_memory()
+    model = _fit(sample, training)
+    del sample
+    release_memory()
+    return model
+
+
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     """`doc_id`, `score` and `predicted`, which is 1 from a score of 0.5 on.
 

@@ -50,6 +50,12 @@ def _batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def release_memory() -> None:
+    """Give back to the system what this process has freed, which its allocators would keep."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     """`mapInArrow`, in small batches unless the session has chosen their size itself.
 
@@ -58,8 +64,7 @@ def _map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> Da
     """
 
     def run_lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
         return run(batches)
 
     if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:

@@ -1,6 +1,7 @@
 """The classifier is judged on labels that it has not seen."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger.llm import quality, queries
+from skyledger.llm import quality, queries, tasks
 from tests.llm.corpus import bag, frame, odd_rows, prose
 
 SMALL = quality.Training(steps=3000, bucket_bits=14)
@@ -93,3 +94,22 @@ def test_empty_and_odd_tables_can_be_trained_on(spark):
         trained = quality.train(frame(spark, rows), labelled(spark)[1], SMALL)
         scores = [row.score for row in quality.score(frame(spark, rows), trained).collect()]
         assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
+
+
+def test_training_does_not_hold_the_features_of_all_examples(spark):
+    random, training = np.random.default_rng(0), quality.Training(steps=100, bucket_bits=16)
+    # Random digits, made up for the test, have as many distinct features as a text can.
+    rows = [(n, random.bytes(600).hex(" ", 4)) for n in range(500)]
+    documents, labels = frame(spark, rows), labelled(spark, len(rows))[1]
+    examples = quality.bags(pa.array([text for _, text in rows]), training)
+    all_features = sum(buckets.nbytes + shares.nbytes for buckets, shares in examples)
+    quality.train(documents, labels, training)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tasks, "SLICE_BYTES", 2**12)
+        tracemalloc.start()
+        try:
+            trained = quality.train(documents, labels, training)
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+    assert peak - trained.embeddings.nbytes < all_features / 2
