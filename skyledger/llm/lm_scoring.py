@@ -12,6 +12,9 @@ Words are numbered first: the frequent ones, of the *head*, inside the tasks, an
 needs only tables the size of the head. Gains go by a *key*, that of a pair or of a word, and their
 table grows with the corpus. Those of frequent keys travel with the tasks, and the others, among
 which no key can be hot, are found by a join.
+
+Numbering the tail, counting the pairs and joining the rare keys each shuffle more than the texts
+take. So each works in `PASSES`, and frees the shuffle files of one before it starts the next.
 """
 
 from functools import reduce
@@ -33,6 +36,8 @@ MODELS = ("target", "background")
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 MIN_COUNT = 2
 NUMBERING_LANES = 4096
+# A key's pass is its remainder by this number, which is odd so that both words of a pair count.
+PASSES = 3
 
 
 def _word_hashes(words: Words) -> np.ndarray:
@@ -63,6 +68,15 @@ def _head_type(head: pd.Index) -> np.dtype:
     return np.min_scalar_type(FIRST_WORD + len(head))
 
 
+def _with_tails(rows: DataFrame, tail: DataFrame) -> DataFrame:
+    """Look up the `hash` of each word outside the head, and list those that have a number."""
+    words = frames.of_unknown_size(rows.select("row", F.inline(F.arrays_zip("place", "hash"))))
+    placed = F.shiftleft(F.col("place").cast("long"), 32) + F.col("number")
+    found = words.join(tail.hint("shuffle_hash"), "hash")
+    tails = found.groupBy("row").agg(F.collect_list(placed).alias("tail"))
+    return rows.drop("place", "hash").join(tails, "row", "left").drop("row")
+
+
 def _numbered(texts: DataFrame, head: pd.Index, tail: DataFrame, store: Store) -> DataFrame:
     """Each text's packed `numbers` of head words, and its `tail` as `place << 32 | number`."""
 
@@ -81,11 +95,8 @@ def _numbered(texts: DataFrame, head: pd.Index, tail: DataFrame, store: Store) -
     split = map_slices(texts, number_head, schema)
     with workspace(texts.sparkSession) as store_briefly:
         rows = store_briefly(split.withColumn("row", F.monotonically_increasing_id()))
-        words = frames.of_unknown_size(rows.select("row", F.inline(F.arrays_zip("place", "hash"))))
-        placed = F.shiftleft(F.col("place").cast("long"), 32) + F.col("number")
-        found = words.join(tail.hint("shuffle_hash"), "hash")
-        tails = found.groupBy("row").agg(F.collect_list(placed).alias("tail"))
-        return store(rows.drop("place", "hash").join(tails, "row", "left").drop("row"))
+        passes = [rows.where(F.col("row") % PASSES == turn) for turn in range(PASSES)]
+        return reduce(DataFrame.union, [store(_with_tails(some, tail)) for some in passes])
 
 
 def _keys(numbers: pa.Array, tails: pa.ListArray, head: pd.Index) -> tuple[Ragged, Ragged]:
@@ -102,15 +113,17 @@ def _keys(numbers: pa.Array, tails: pa.ListArray, head: pd.Index) -> tuple[Ragge
     return pairs, Ragged(-tail_numbers, tail.bounds)
 
 
-def _counts(corpora: dict[str, DataFrame], head: pd.Index) -> DataFrame:
-    """One row per `key` of a pair, with its count in each of the `MODELS`."""
+def _counts(corpora: dict[str, DataFrame], head: pd.Index, turn: int) -> DataFrame:
+    """One row per `key` of a pair in one of the passes, with its count in each of the `MODELS`."""
 
     def count_pairs(_: pa.Array, numbers: pa.Array, tails: pa.ListArray) -> tuple:
-        return np.unique(_keys(numbers, tails, head)[0].values, return_counts=True)
+        keys = _keys(numbers, tails, head)[0].values
+        return np.unique(keys[keys % PASSES == turn], return_counts=True)
 
     partial = [map_slices(corpora[name], count_pairs, f"key long, {name} long") for name in MODELS]
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), partial).fillna(0)
-    return both.groupBy("key").agg(*[F.sum(name).alias(name) for name in MODELS])
+    # The slices are counted already, and summing them again before the shuffle saves few rows.
+    return both.repartition("key").groupBy("key").agg(*[F.sum(name).alias(name) for name in MODELS])
 
 
 def _kept(model: str, discount: float) -> Column:
@@ -171,7 +184,7 @@ def _word_losses(words: DataFrame, n_local: int) -> tuple[np.ndarray, DataFrame]
 def _local_losses(
     texts: DataFrame, head: pd.Index, word_losses: np.ndarray, frequent: pa.Table
 ) -> DataFrame:
-    """Each text's summed losses but for the gains of its `rare` keys, which it lists."""
+    """Each text's summed losses but for the gains of its rare keys, which it lists by pass."""
     index = pd.Index(frequent["key"].to_numpy())
     # A key that is not found has the index -1, where it gains nothing.
     gains = np.column_stack([np.append(frequent[name].to_numpy(), 0.0) for name in MODELS])
@@ -180,27 +193,34 @@ def _local_losses(
         pairs, tail = _keys(numbers, tails, head)
         contexts = pairs.values >> 32
         contexts[contexts >= len(word_losses)] = UNKNOWN
-        losses, rare = pairs.sums(word_losses.take(contexts, axis=0)), []
-        for keys in (pairs, tail):
-            found = index.get_indexer(keys.values)
-            losses -= keys.sums(gains.take(found, axis=0))
-            rare.append(keys.where(found < 0).to_lists())
-        return doc_ids, pairs.sizes, *losses.T, *rare
+        losses = pairs.sums(word_losses.take(contexts, axis=0))
+        both = np.insert(pairs.values, pairs.bounds[1:][tail.owners], tail.values)
+        keys = Ragged(both, pairs.bounds + tail.bounds)
+        found = index.get_indexer(keys.values)
+        losses -= keys.sums(gains.take(found, axis=0))
+        rare = keys.where(found < 0)
+        turns = rare.values % PASSES
+        by_pass = [rare.where(turns == turn).to_lists() for turn in range(PASSES)]
+        return doc_ids, pairs.sizes, *losses.T, *by_pass
 
     sums = "doc_id long, n_tokens long, target double, background double"
-    listed = map_slices(texts, sum_losses, f"{sums}, pairs array<long>, words array<long>")
-    return listed.withColumn("rare", F.concat("pairs", "words")).drop("pairs", "words")
+    lists = ", ".join(f"rare_{turn} array<long>" for turn in range(PASSES))
+    return map_slices(texts, sum_losses, f"{sums}, {lists}")
 
 
-def _total_losses(partial: DataFrame, rare_gains: DataFrame) -> DataFrame:
-    rare = frames.of_unknown_size(partial.select("doc_id", F.explode("rare").alias("key")))
-    relief = rare.join(rare_gains, "key").select(
-        "doc_id", F.lit(0).alias("n_tokens"), *[(-F.col(name)).alias(name) for name in MODELS]
-    )
+def _relief(partial: DataFrame, rare_gains: DataFrame, turn: int) -> DataFrame:
+    """What the rare keys of one pass add to the losses of each `doc_id`."""
+    rare = frames.of_unknown_size(partial.select("doc_id", F.explode(f"rare_{turn}").alias("key")))
+    found = rare.join(rare_gains.where(F.pmod("key", F.lit(PASSES)) == turn), "key")
+    sums = found.groupBy("doc_id").agg(*[(-F.sum(name)).alias(name) for name in MODELS])
+    return sums.withColumn("n_tokens", F.lit(0))
+
+
+def _total_losses(partial: DataFrame, rare_gains: DataFrame, store: Store) -> DataFrame:
+    reliefs = [store(_relief(partial, rare_gains, turn)) for turn in range(PASSES)]
     means = [(F.sum(name) / F.sum("n_tokens")).alias(f"{name}_loss") for name in MODELS]
     totals = (
-        partial.drop("rare")
-        .unionByName(relief)
+        reduce(DataFrame.unionByName, reliefs, partial.select("doc_id", "n_tokens", *MODELS))
         .groupBy("doc_id")
         .agg(F.sum("n_tokens").alias("n_tokens"), *means)
     )
@@ -233,7 +253,8 @@ def cross_entropy_difference(
         with workspace(documents.sparkSession) as store_briefly:
             head, tail = _vocabulary(texts["target"], min_word_share, store_briefly)
             corpora = {name: _numbered(texts[name], head, tail, store_briefly) for name in MODELS}
-            pairs, n_local = store_briefly(_counts(corpora, head)), FIRST_WORD + len(head)
+            counts = [store_briefly(_counts(corpora, head, turn)) for turn in range(PASSES)]
+            pairs, n_local = reduce(DataFrame.union, counts), FIRST_WORD + len(head)
             words = _word_models(pairs, n_local + tail.count(), discount, store_briefly)
             word_losses, word_gains = _word_losses(words, n_local)
             gains = store(_pair_gains(pairs, words, n_local, discount).union(word_gains))
@@ -243,4 +264,4 @@ def cross_entropy_difference(
             is_frequent = F.col("n") > n_keys / max_local_keys
             frequent = gains.where(is_frequent).toArrow()
             partial = store(_local_losses(corpora["background"], head, word_losses, frequent))
-        return stored(_total_losses(partial, gains.where(~is_frequent)))
+        return stored(_total_losses(partial, gains.where(~is_frequent), store))

@@ -1,6 +1,7 @@
 """Losses are those of two bigram models written out in plain Python."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -111,3 +112,21 @@ def test_good_documents_outside_the_target_score_lower_than_bad_ones(spark, netw
     scores = cross_entropy_difference(documents, target).join(held_out, "doc_id").toPandas()
     good, bad = (scores.score[scores.label == label].to_numpy() for label in (1, 0))
     assert (good[:, None] < bad).mean() > 0.8
+
+
+def test_no_shuffle_holds_a_row_for_every_token(spark):
+    # Random words, made up for the test, so that few pairs repeat.
+    draw, words = random.Random(0), [f"w{number}" for number in range(600)]
+    rows = [(n, " ".join(draw.choices(words, k=500))) for n in range(100)]
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "scoring")
+    try:
+        cross_entropy_difference(frame(spark, rows), frame(spark, rows[:10]), max_local_keys=100)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("scoring"))
+    stages = [stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
+    largest = max(history.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    assert 0 < largest < 100 * 500 / 2
