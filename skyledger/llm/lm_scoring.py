@@ -13,6 +13,10 @@ needs only tables the size of the head. Gains go by a *key*, that of a pair or o
 table grows with the corpus. Those of frequent keys travel with the tasks, and the others, among
 which no key can be hot, are found by a join.
 
+A text does not travel to meet the numbers of its tail. Only an *excerpt* does: the words outside
+the head, and their neighbours. The excerpt accounts for the pairs that have such a word, and the
+text for all others.
+
 Numbering the tail, counting the pairs and joining the rare keys each shuffle more than the texts
 take. So each works in `PASSES`, and frees the shuffle files of one before it starts the next.
 """
@@ -44,8 +48,20 @@ def _word_hashes(words: Words) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64).view(np.int64)
 
 
-def _vocabulary(target: DataFrame, min_share: float, store: Store) -> tuple[pd.Index, DataFrame]:
-    """The hashes of the head, at most `1 / min_share`, and each tail word's `hash` and `number`."""
+def _head(known: DataFrame, min_share: float) -> tuple[Column, pd.DataFrame]:
+    """A test for the most frequent words, at most `1 / min_share`, and those words by rank."""
+    # Few counts differ: it takes k * k / 2 tokens to make k of them.
+    n_words = known.groupBy("n").count().toPandas().set_index("n")["count"]
+    n_as_frequent = n_words.sort_index(ascending=False).cumsum()
+    in_head = F.col("n") > max(n_as_frequent.index[n_as_frequent * min_share > 1], default=0)
+    words = known.where(in_head).toArrow().to_pandas()
+    return in_head, words.sort_values(["n", "hash"], ascending=False)
+
+
+def _vocabulary(
+    target: DataFrame, min_share: float, store: Store
+) -> tuple[pd.Index, int, DataFrame]:
+    """The head's hashes, how many of them have `min_share`, and the tail's `hash` and `number`."""
 
     def count_words(_: pa.Array, texts: pa.Array) -> tuple:
         words = split_words(texts, lower=True)
@@ -54,14 +70,15 @@ def _vocabulary(target: DataFrame, min_share: float, store: Store) -> tuple[pd.I
     partial = map_slices(target, count_words, "hash long, n long")
     counts = store(partial.groupBy("hash").agg(F.sum("n").alias("n")))
     known = counts.where(F.col("n") >= MIN_COUNT)
-    in_head = F.col("n") >= min_share * (counts.agg(F.sum("n")).first()[0] or 0)
-    head = pd.Index(np.sort(known.where(in_head).toArrow()["hash"].to_numpy()))
+    in_head, head = _head(known, min_share)
+    n_common = int((head["n"] >= min_share * (counts.agg(F.sum("n")).first()[0] or 0)).sum())
 
     lane = F.pmod("hash", F.lit(NUMBERING_LANES))
     rank = F.row_number().over(Window.partitionBy(lane).orderBy("hash")).cast("long") - 1
     number = rank * NUMBERING_LANES + lane + FIRST_WORD + len(head)
     checked = F.when(number < 2**31, number).otherwise(F.raise_error("too many words to number"))
-    return head, store(known.where(~in_head).select("hash", checked.alias("number")))
+    tail = store(known.where(~in_head).select("hash", checked.alias("number")))
+    return pd.Index(head["hash"]), n_common, tail
 
 
 def _head_type(head: pd.Index) -> np.dtype:
@@ -69,55 +86,70 @@ def _head_type(head: pd.Index) -> np.dtype:
 
 
 def _with_tails(rows: DataFrame, tail: DataFrame) -> DataFrame:
-    """Look up the `hash` of each word outside the head, and list those that have a number."""
+    """Look up the `hash` of each word outside the head, and give each excerpt those it finds."""
     words = frames.of_unknown_size(rows.select("row", F.inline(F.arrays_zip("place", "hash"))))
     placed = F.shiftleft(F.col("place").cast("long"), 32) + F.col("number")
     found = words.join(tail.hint("shuffle_hash"), "hash")
     tails = found.groupBy("row").agg(F.collect_list(placed).alias("tail"))
-    return rows.drop("place", "hash").join(tails, "row", "left").drop("row")
+    excerpts = rows.select("row", "doc_id", F.col("excerpt").alias("numbers"))
+    return excerpts.join(tails, "row", "left").drop("row").withColumn("is_excerpt", F.lit(True))
 
 
 def _numbered(texts: DataFrame, head: pd.Index, tail: DataFrame, store: Store) -> DataFrame:
-    """Each text's packed `numbers` of head words, and its `tail` as `place << 32 | number`."""
+    """Two rows for each text, of which one `is_excerpt`, with the packed `numbers` of head words.
+
+    An excerpt also has its `tail`, as `place << 32 | number`.
+    """
 
     def number_head(doc_ids: pa.Array, some_texts: pa.Array) -> tuple:
         words = split_words(some_texts, lower=True)
         codes, hashes = words.codes, _word_hashes(words)
         # A word outside the head has the index -1, which makes it unknown for now.
         numbers = (head.get_indexer(hashes) + FIRST_WORD).astype(_head_type(head))[codes.values]
-        others = Ragged(np.arange(len(numbers)), codes.bounds).where(numbers == UNKNOWN)
-        places = (others.values - codes.bounds[others.owners]).astype(np.int32)
-        asked = places, hashes[codes.values[others.values]]
-        packed = Ragged(numbers, codes.bounds).to_binary()
-        return doc_ids, packed, *[Ragged(values, others.bounds).to_lists() for values in asked]
-
-    schema = "doc_id long, numbers binary, place array<int>, hash array<long>"
+        whole, outside = Ragged(numbers, codes.bounds), numbers == UNKNOWN
+        near = outside | np.roll(outside, 1) | np.roll(outside, -1)
+        excerpts = whole.where(near)
+        others = Ragged(np.arange(len(excerpts.values)), excerpts.bounds).where(outside[near])
+        places = (others.values - excerpts.bounds[others.owners]).astype(np.int32)
+        asked = places, hashes[codes.values[outside]]
+        lists = [Ragged(values, others.bounds).to_lists() for values in asked]
+        return doc_ids, whole.to_binary(), excerpts.to_binary(), *lists
+
+    schema = "doc_id long, numbers binary, excerpt binary, place array<int>, hash array<long>"
     split = map_slices(texts, number_head, schema)
     with workspace(texts.sparkSession) as store_briefly:
         rows = store_briefly(split.withColumn("row", F.monotonically_increasing_id()))
         passes = [rows.where(F.col("row") % PASSES == turn) for turn in range(PASSES)]
-        return reduce(DataFrame.union, [store(_with_tails(some, tail)) for some in passes])
+        excerpts = reduce(DataFrame.union, [store(_with_tails(some, tail)) for some in passes])
+        whole = store(rows.select("doc_id", "numbers", F.lit(False).alias("is_excerpt")))
+        return excerpts.unionByName(whole, allowMissingColumns=True)
 
 
-def _keys(numbers: pa.Array, tails: pa.ListArray, head: pd.Index) -> tuple[Ragged, Ragged]:
-    """The keys of each text's pairs, and those of its tail words, which are their numbers negated.
+def _keys(
+    head_type: np.dtype, numbers: pa.Array, tails: pa.ListArray, is_excerpt: pa.Array
+) -> tuple[Ragged, Ragged]:
+    """The keys of each row's pairs, and those of its tail words, which are their numbers negated.
 
     There is a pair, `context << 32 | word`, for each word and for the boundary that ends the text.
+    It is the excerpt's if it has a word outside the head, and otherwise the whole text's.
     """
-    words, tail = Ragged.from_binary(numbers, _head_type(head)), Ragged.from_lists(tails)
+    words, tail = Ragged.from_binary(numbers, head_type), Ragged.from_lists(tails)
     places, tail_numbers = np.divmod(tail.values, 2**32)
     tokens = words.values.astype(np.int64)
     tokens[words.bounds[tail.owners] + places] = tail_numbers
     tokens = np.insert(tokens, words.bounds[1:], BOUNDARY)
     pairs = Ragged.of_sizes(np.roll(tokens, 1) << 32 | tokens, words.sizes + 1)
-    return pairs, Ragged(-tail_numbers, tail.bounds)
+    outside = np.insert(words.values == UNKNOWN, words.bounds[1:], False)
+    in_excerpt = np.repeat(is_excerpt.to_numpy(zero_copy_only=False), pairs.sizes)
+    own = pairs.where((outside | np.roll(outside, 1)) == in_excerpt)
+    return own, Ragged(-tail_numbers, tail.bounds)
 
 
-def _counts(corpora: dict[str, DataFrame], head: pd.Index, turn: int) -> DataFrame:
+def _counts(corpora: dict[str, DataFrame], head_type: np.dtype, turn: int) -> DataFrame:
     """One row per `key` of a pair in one of the passes, with its count in each of the `MODELS`."""
 
-    def count_pairs(_: pa.Array, numbers: pa.Array, tails: pa.ListArray) -> tuple:
-        keys = _keys(numbers, tails, head)[0].values
+    def count_pairs(_: pa.Array, *numbered: pa.Array) -> tuple:
+        keys = _keys(head_type, *numbered)[0].values
         return np.unique(keys[keys % PASSES == turn], return_counts=True)
 
     partial = [map_slices(corpora[name], count_pairs, f"key long, {name} long") for name in MODELS]
@@ -156,10 +188,10 @@ def _pair_gains(pairs: DataFrame, words: DataFrame, n_local: int, discount: floa
     )
     weights = [f"{name}_{what}" for name in MODELS for what in ("seen", "backoff")]
     for side, columns in {"context": weights, "word": [f"{m}_probability" for m in MODELS]}.items():
-        # Most pairs have a head word, and need no shuffle to meet it.
-        lookup, in_head = words.select(F.col("number").alias(side), *columns), F.col(side) < n_local
-        local = kept.where(in_head).join(F.broadcast(lookup.where(in_head)), side)
-        joined = kept.where(~in_head).join(lookup.where(~in_head).hint("merge"), side)
+        # Most pairs have one of the first `n_local` words, and need no shuffle to meet it.
+        lookup, common = words.select(F.col("number").alias(side), *columns), F.col(side) < n_local
+        local = kept.where(common).join(F.broadcast(lookup.where(common)), side)
+        joined = kept.where(~common).join(lookup.where(~common).hint("merge"), side)
         kept = local.union(joined)
 
     def gain(name: str) -> Column:
@@ -182,15 +214,15 @@ def _word_losses(words: DataFrame, n_local: int) -> tuple[np.ndarray, DataFrame]
 
 
 def _local_losses(
-    texts: DataFrame, head: pd.Index, word_losses: np.ndarray, frequent: pa.Table
+    texts: DataFrame, head_type: np.dtype, word_losses: np.ndarray, frequent: pa.Table
 ) -> DataFrame:
-    """Each text's summed losses but for the gains of its rare keys, which it lists by pass."""
+    """Each row's summed losses but for the gains of its rare keys, which it lists by pass."""
     index = pd.Index(frequent["key"].to_numpy())
     # A key that is not found has the index -1, where it gains nothing.
     gains = np.column_stack([np.append(frequent[name].to_numpy(), 0.0) for name in MODELS])
 
-    def sum_losses(doc_ids: pa.Array, numbers: pa.Array, tails: pa.ListArray) -> tuple:
-        pairs, tail = _keys(numbers, tails, head)
+    def sum_losses(doc_ids: pa.Array, *numbered: pa.Array) -> tuple:
+        pairs, tail = _keys(head_type, *numbered)
         contexts = pairs.values >> 32
         contexts[contexts >= len(word_losses)] = UNKNOWN
         losses = pairs.sums(word_losses.take(contexts, axis=0))
@@ -241,7 +273,7 @@ def cross_entropy_difference(
     words between white space, and the end of the text. The vocabulary holds every word that the
     target has twice, however many or long they are, and one unknown word stands for the rest in
     both models. Each of these words has bigrams of its own, and pairs seen once leave all their
-    count to the backoff. The words that make up `min_word_share` of the target, and the gains of at
+    count to the backoff. At most `1 / min_word_share` of the target's words, and the gains of at
     most `max_local_keys` pairs and words, are sent to the tasks. Neither changes any result.
 
     A null or empty text is one token, and long ones are scored whole. Rows that share an id, or
@@ -251,17 +283,20 @@ def cross_entropy_difference(
     texts = {"target": texts_of(target), "background": texts_of(documents)}
     with workspace(documents.sparkSession) as store:
         with workspace(documents.sparkSession) as store_briefly:
-            head, tail = _vocabulary(texts["target"], min_word_share, store_briefly)
+            head, n_common, tail = _vocabulary(texts["target"], min_word_share, store_briefly)
             corpora = {name: _numbered(texts[name], head, tail, store_briefly) for name in MODELS}
-            counts = [store_briefly(_counts(corpora, head, turn)) for turn in range(PASSES)]
-            pairs, n_local = reduce(DataFrame.union, counts), FIRST_WORD + len(head)
-            words = _word_models(pairs, n_local + tail.count(), discount, store_briefly)
-            word_losses, word_gains = _word_losses(words, n_local)
-            gains = store(_pair_gains(pairs, words, n_local, discount).union(word_gains))
+            head_type, n_local = _head_type(head), FIRST_WORD + len(head)
+            with workspace(documents.sparkSession) as store_counts:
+                counts = [store_counts(_counts(corpora, head_type, turn)) for turn in range(PASSES)]
+                pairs = reduce(DataFrame.union, counts)
+                words = _word_models(pairs, n_local + tail.count(), discount, store_briefly)
+                word_losses, word_gains = _word_losses(words, n_local)
+                pair_gains = _pair_gains(pairs, words, FIRST_WORD + n_common, discount)
+                gains = store(pair_gains.union(word_gains))
 
             keys_per_token = F.when(F.col("number") < n_local, 1).otherwise(2)
             n_keys = words.agg(F.sum(F.col("background_seen") * keys_per_token)).first()[0]
             is_frequent = F.col("n") > n_keys / max_local_keys
             frequent = gains.where(is_frequent).toArrow()
-            partial = store(_local_losses(corpora["background"], head, word_losses, frequent))
+            partial = store(_local_losses(corpora["background"], head_type, word_losses, frequent))
         return stored(_total_losses(partial, gains.where(~is_frequent), store))

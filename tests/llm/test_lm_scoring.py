@@ -3,13 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.lm_scoring import cross_entropy_difference
+from skyledger.llm.tables import stored
 from tests.llm.corpus import frame, odd_rows, sample_texts, words_of
+from tests.shuffles import shuffles_of
 
 
 def brute_force(rows, target_rows):
@@ -45,7 +47,9 @@ def brute_force(rows, target_rows):
     }
 
 
-@pytest.mark.parametrize("min_share, max_local", [(2**-18, 2**22), (1e-4, 200), (1e-3, 2**22)])
+@pytest.mark.parametrize(
+    "min_share, max_local", [(2**-18, 2**22), (1e-4, 200), (1e-3, 2**22), (1e-2, 200)]
+)
 def test_losses_match_whether_keys_are_local_or_joined(spark, sample_dir, min_share, max_local):
     rows = sample_texts(sample_dir)[:150] + odd_rows()
     target = [*rows[:150:3], (None, None), (7, "only in the target only in the target")]
@@ -130,3 +134,22 @@ def test_no_shuffle_holds_a_row_for_every_token(spark):
     stages = [stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
     largest = max(history.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
     assert 0 < largest < 100 * 500 / 2
+
+
+def test_texts_are_not_shuffled_to_number_their_few_rare_words(spark):
+    # Made up for the test: long texts of a few words in random order, and one rare word each.
+    draw, words = random.Random(0), [f"w{number}" for number in range(16)]
+    rows = [(n, " ".join([*draw.choices(words, k=20_000), f"rare{n // 2}"])) for n in range(40)]
+    texts = stored(frame(spark, rows))
+    shuffles = shuffles_of(spark, lambda: cross_entropy_difference(texts, texts, 0.05))
+    assert 0 < sum(shuffle.n_bytes for shuffle in shuffles) < 40 * 20_000 / 4
+
+
+def test_rare_and_unknown_words_count_once_wherever_they_stand(spark):
+    # Made up for the test: every short text of a frequent, a rare and an unknown word.
+    texts = [" ".join(text) for n in range(6) for text in product(["rain", "hail", "x"], repeat=n)]
+    rows = [*enumerate(texts), (5, "hail rain"), (-1, None), (None, "x hail"), (None, " ")]
+    target = [(0, "rain " * 9), (0, "hail rain rain hail hail"), (None, "hail hail"), (1, None)]
+    result = cross_entropy_difference(frame(spark, rows), frame(spark, target), 1, max_local_keys=9)
+    expected = {key: pytest.approx(value) for key, value in brute_force(rows, target).items()}
+    assert {row.doc_id: row[1:4] for row in result.collect()} == expected
