partition_by_date: route large files' rows without shuffling them

Symptom: Reorganising 0.03 GB of daily rows wrote and read 485 MB of shuffle.
Evidence: The join to the routes ran again for each output layout, at 144 MB a time, and the historical rows were then rebalanced for another 167 MB.
Fix: Route the rows once into a staged table and write historical/ straight from it; only files with over 1/50,000 of all rows have their routes broadcast, which bounds the broadcast at any size, and the rest keep the shuffle join.
Effect: at 1 GB of input CPU 745 -> 656 s, shuffle 4.93 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.69 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3473 -> 2392 s, shuffle 29.60 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 10.18 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 741 -> 646 MB; with hot keys, at 1 GB of input CPU 1664 -> 1662 s, shuffle 5.01 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.33 GB, longest task 86 -> 92 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,6 +11,8 @@ from skyledger.operators import days
 SPLIT_BELOW_BYTES = 10 * 1024
 HISTORICAL = "historical"
 USABLE_DATE_TYPES = ("string", "timestamp")
+# So many routes take a few megabytes, even if their key is a path.
+MAX_BROADCAST_ROUTES = 50_000
 
 
 def route_files(files: DataFrame, rows: DataFrame, key: str = "file_id") -> DataFrame:
@@ -42,10 +44,24 @@ def route_files(files: DataFrame, rows: DataFrame, key: str = "file_id") -> Data
     )
 
 
+def _with_route(rows: DataFrame, routes: DataFrame, key: str) -> DataFrame:
+    """Join rows to their file's `route` and `only_day`, leaving those of heavy files in place.
+
+    A file is heavy if it holds over one in `MAX_BROADCAST_ROUTES` of all rows. Fewer files than
+    that can do so, however large the folder grows, and only their routes are broadcast.
+    """
+    total = routes.agg(F.sum("n_rows")).first()[0] or 0
+    is_heavy, columns = F.col("n_rows") > total / MAX_BROADCAST_ROUTES, [key, "route", "only_day"]
+    heavy = F.broadcast(routes.where(is_heavy).select(columns))
+    light = routes.where(~is_heavy).select(columns)
+    others = rows.join(heavy, key, "left_anti")
+    return rows.join(heavy, key).union(frames.join_lookup(others, light, [key], "inner"))
+
+
 def with_folder(rows: DataFrame, routes: DataFrame, key: str = "file_id") -> DataFrame:
     """The rows of the routed files, each with the relative `folder` that it goes to."""
-    taken = routes.where(F.col("route") != "error").select(key, "route", "only_day")
+    taken = routes.where(F.col("route") != "error")
     day = F.when(F.col("route") == "split", days.day_of(rows)).otherwise(F.col("only_day"))
-    routed = frames.join_lookup(rows, taken, [key], "inner").withColumn("only_day", day)
+    routed = _with_route(rows, taken, key).withColumn("only_day", day)
     folder = F.coalesce(day_folder(F.col("only_day")), F.lit(HISTORICAL))
     return routed.select(folder.alias("folder"), *map(frames.column_named, rows.columns))

@@ -63,7 +63,10 @@ def partition_rows(
     Returns each file's route; see `routing.route_files`.
     """
     routes = storage.checkpoint(routing.route_files(listing, rows, key))
-    outputs.replace_folders(routing.with_folder(rows, routes, key).drop(SOURCE_FILE), target)
+    placed = routing.with_folder(rows, routes, key).drop(SOURCE_FILE)
+    # The rows are read once to find the layouts and once for each, and would be joined every time.
+    with storage.staged(rows.sparkSession, placed) as staged:
+        outputs.replace_folders(staged, target, evenly_split=True)
     refused = listing.join(routes.where(F.col("route") == "error"), key, "left_semi")
     outputs.record_failures(refused.drop(SOURCE_FILE), target)
     return routes

@@ -42,8 +42,12 @@ def replace_parquet(rows: DataFrame, folder: str) -> None:
     replace(rows.sparkSession, rows.write.format("parquet"), folder)
 
 
-def _snappy_writer(rows: DataFrame, partitions: list[str]) -> DataFrameWriter:
-    writer = frames.rebalanced(rows, *partitions).write.format("parquet").partitionBy(*partitions)
+def _snappy_writer(
+    rows: DataFrame, partitions: list[str], evenly_split: bool = False
+) -> DataFrameWriter:
+    if partitions or not evenly_split:
+        rows = frames.rebalanced(rows, *partitions)
+    writer = rows.write.format("parquet").partitionBy(*partitions)
     return writer.option("compression", "snappy").option(_MARKING, False)
 
 
@@ -58,11 +62,11 @@ class _Layout(NamedTuple):
         pattern = "/".join(f"{key}={_VALUE}" for key in self.keys)
         return folder.rlike(rf"\A{pattern}\z") if self.keys else folder == self.plain
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def writer(self, rows: DataFrame, evenly_split: bool) -> DataFrameWriter:
         """A writer of this layout's rows, to be saved in the `plain` folder."""
         parts = F.str_to_map("folder", F.lit("/"), F.lit("="))
         own = rows.where(self.holds(F.col("folder"))).withColumns({k: parts[k] for k in self.keys})
-        return _snappy_writer(own.drop("folder"), self.keys)
+        return _snappy_writer(own.drop("folder"), self.keys, evenly_split)
 
 
 def _largest_layouts(rows: DataFrame, count: int) -> list[_Layout]:
@@ -92,20 +96,21 @@ def _write_and_move(rows: DataFrame, root: str) -> None:
         files.transfer(moves.withColumn("new_path", new_path), staging, root, keep_source=False)
 
 
-def replace_folders(rows: DataFrame, root: str) -> None:
+def replace_folders(rows: DataFrame, root: str, evenly_split: bool = False) -> None:
     """`replace` the root by the rows as Snappy Parquet, each in the relative `folder` it names.
 
     The largest layouts of folders, such as year=/month=/day= and historical, are written in place.
-    The root is marked as complete only at the very end.
+    Rows that come `evenly_split` over tasks, as those of a staged table do, go to a plain folder
+    such as historical without a shuffle. The root is marked as complete only at the very end.
     """
     spark, layouts = rows.sparkSession, _largest_layouts(rows, LAYOUTS_WRITTEN_IN_PLACE + 1)
     in_place = layouts[:LAYOUTS_WRITTEN_IN_PLACE]
     at_root = next((layout for layout in in_place if not layout.plain), _Layout([], ""))
-    replace(spark, at_root.writer(rows), root, complete=False)
+    replace(spark, at_root.writer(rows, evenly_split), root, complete=False)
     others = rows.where(~at_root.holds(F.col("folder")))
     for layout in in_place:
         if layout != at_root:
-            layout.writer(rows).save(storage.join(root, layout.plain), mode="append")
+            layout.writer(rows, evenly_split).save(storage.join(root, layout.plain), mode="append")
             others = others.where(~layout.holds(F.col("folder")))
     if layouts != in_place:
         _write_and_move(others, root)

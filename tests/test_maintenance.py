@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
+from skyledger.operators import routing
 from skyledger.plans import maintenance
 from skyledger.queries.maintenance import scan_parquet_files
-from skyledger.schemas import DAILY, DOUBLE, LONG, TEXT, struct
+from skyledger.schemas import DAILY, DOUBLE, LONG, STORED_FILES, TEXT, struct
+from skyledger.session import with_settings
 from skyledger.sources import catalog, outputs, parquet_files, tables
 from tests.builders import day, frame, moment, stored, stored_row, values
+from tests.shuffles import shuffles_of
 
 WRITTEN = struct(date=TEXT, uv_index=DOUBLE)
 
@@ -96,6 +99,54 @@ def test_partitioning_routes_whole_files_and_splits_small_ones(spark, at, messy)
     }
 
 
+def listed(file_id, size_bytes, date_type="string"):
+    return dict(file_id=file_id, path="a.parquet", size_bytes=size_bytes, date_type=date_type)
+
+
+@pytest.mark.parametrize("max_routes, n_shuffles", [(10, 0), (1, 1)])
+def test_historical_rows_are_shuffled_once_at_most(spark, at, monkeypatch, max_routes, n_shuffles):
+    monkeypatch.setattr(routing, "MAX_BROADCAST_ROUTES", max_routes)
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    listing = frame(session, [listed(1, 50_000), listed(2, 100)], STORED_FILES)
+    old = [stored_row("20240101"), stored_row("20240102")] * 500
+    rows = stored(session, *old, stored_row("20250307", file_id=2))
+    shuffles = shuffles_of(session, lambda: maintenance.partition_rows(listing, rows, at("days")))
+    assert sum(shuffle.n_rows >= len(old) for shuffle in shuffles) == n_shuffles
+    assert spark.read.parquet(at("days/historical")).count() == len(old)
+
+
+@pytest.mark.parametrize("max_routes", [1, 4, 100])
+def test_odd_rows_are_placed_alike_whichever_files_are_heavy(spark, at, monkeypatch, max_routes):
+    monkeypatch.setattr(routing, "MAX_BROADCAST_ROUTES", max_routes)
+    taken = [listed(1, 100), listed(2, None), listed(3, 50_000), listed(3, 50_000), listed(4, 0)]
+    listing = frame(spark, [*taken, listed(5, 100, None), listed(None, 100)], STORED_FILES)
+    dates = {
+        1: ["20250307", "20250307", "2025-03-08", "", None],
+        2: ["20250307", "20250308"],
+        3: ["20250307", None],
+        **dict.fromkeys([5, 6, None], ["20250307"]),
+    }
+    given = [stored_row(date, file_id=file_id) for file_id in dates for date in dates[file_id]]
+    maintenance.partition_rows(listing, stored(spark, *given), at("days"))
+    written = parquet_files.read_with_folder(spark, at("days"), struct(file_id=LONG, date=TEXT))
+    assert values(written.groupBy(written.columns).count()) == [
+        ("historical", 1, "", 1),
+        ("historical", 1, None, 1),
+        ("historical", 2, "20250307", 1),
+        ("historical", 2, "20250308", 1),
+        ("year=2025/month=03/day=07", 1, "20250307", 2),
+        ("year=2025/month=03/day=07", 3, "20250307", 2),
+        ("year=2025/month=03/day=07", 3, None, 2),
+        ("year=2025/month=03/day=08", 1, "2025-03-08", 1),
+    ]
+
+
+def test_partitioning_nothing_gives_a_complete_empty_folder(spark, at):
+    maintenance.partition_rows(frame(spark, [], STORED_FILES), stored(spark), at("days"))
+    assert Path(at("days"), outputs.SUCCESS).exists()
+    assert parquet_files.read_with_folder(spark, at("days"), WRITTEN).isEmpty()
+
+
 def test_hidden_files_are_taken_and_clashing_ones_reported(spark, at):
     root = Path(at("source"))
     write(root / "a.parquet", date=["20250307"], uv=["Low"])
