json_to_csv: read flat readings without marking every value

Symptom: Converting 28,574 documents took 3824 CPU seconds per input GB: 3156 in the JVM, 535 in Python and 103 in GC.
Evidence: The conversion stage used 34 JVM seconds; it rewrote each body with two quote-tracking regular expressions and then unmarked every cell, which only nested values need.
Fix: Quote the numbers in one simpler pass and use the parsed values as they are; bodies with nested values or look-alike text inside strings are still marked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 328 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1855 -> 1353 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 408 -> 308 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,6 +28,10 @@ _NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING}|(?!-0)-?[0-9]++(?![.eE]))*+)([0-9
 # The target is a value of `_marked`. Group 2 is a number, or else groups 3 and 4 are a string.
 _NEXT_MARKED_VALUE = f'{_UP_TO_STRING_VALUE}(?:"#([^"]*+)"|(")s({_REST_OF_STRING}))'
 
+# These two are far cheaper, since they do not keep track of where strings begin and end.
+_FLAT_FIRST_READING = r'"observations"\s*+:\s*+\[\s*+\{[^\[{}]*+\}'
+_NUMBER_AFTER_NAME = r'"\s*:\s*([0-9-][0-9.eE+-]*)'
+
 
 def _marked(json_text: Column) -> Column:
     """Put an s before the text of each string value, and turn fractions into strings led by #.
@@ -135,6 +139,28 @@ def value_kind(text: Column) -> Column:
     )
 
 
+def _flat_readings_as_text(body: Column) -> Column:
+    """`readings_as_text` for readings without lists or objects, which need no marks; else null.
+
+    Numbers are put in quotes, so the parser hands them over as spelled. If a string holds text like
+    `":1`, the new quote ends it right before the number. That is corrupt, and gives null too.
+    """
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
+    all_text = F.regexp_replace(body, _NUMBER_AFTER_NAME, '":"$1"')
+    parsed = F.from_json(all_text, f"observations array<{_TEXT_FIELDS}>, corrupt string", options)
+
+    def has_brackets(reading: Column) -> Column:
+        values = F.array_join(F.map_values(reading), "")
+        return let(values, lambda text: text.contains("{") | text.contains("["))
+
+    def if_flat(found: Column) -> Column:
+        readings = found["observations"]
+        return F.when(found["corrupt"].isNull() & ~F.exists(readings, has_brackets), readings)
+
+    # A look at the first reading spares a feed of nested readings the attempt.
+    return F.when(body.rlike(_FLAT_FIRST_READING), let(parsed, if_flat))
+
+
 def readings_as_text(body: Column) -> Column:
     """Each reading as a map from field name to text, in the body's field order.
 
@@ -147,7 +173,8 @@ def readings_as_text(body: Column) -> Column:
         return scalar.when(is_nested, _unmarked(value)).otherwise(value)
 
     readings = _observations(_marked(body), _TEXT_FIELDS)
-    return F.transform(readings, lambda reading: F.transform_values(reading, as_text))
+    of_any_depth = F.transform(readings, lambda reading: F.transform_values(reading, as_text))
+    return F.coalesce(_flat_readings_as_text(body), of_any_depth)
 
 
 def _inside(json_text: Column) -> Column:

@@ -10,12 +10,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.bodies import stamp_body
+from skyledger.functions.bodies import readings_as_text, stamp_body
 from skyledger.operators import documents
 from skyledger.plans import ingest
 from skyledger.schemas import DOCUMENT_KEY, RESPONSES
 from skyledger.sources import tables
-from tests.builders import frame, response
+from tests.builders import frame, response, values
 
 NAMES = ["observations", "temp", "date", "seal", 'a"b', "é", ""]
 SCALARS = [None, True, 0, -7, 2.5, "", "M", "12", "NaN", "a,b", "s", "#1", '{"x": 1.0}', "\n\\"]
@@ -112,6 +112,46 @@ def test_csv_records(answers):
         assert row.records == [",".join(map(cell, record)) for record in table], row.body
 
 
+def test_flat_readings_are_converted_without_marking_their_values(spark, monkeypatch):
+    monkeypatch.setattr(
+        "skyledger.functions.bodies._marked", lambda body: F.raise_error(body).cast("string")
+    )
+    body = """{"metadata": {"tags": [1.0]}, "corrupt": 1, "observations" : [
+        {"a" : 1.10, "b":-1E+2, "c": -0, "at": "12:30", "name": "\\"Old\\", 2", "e": true},
+        {"e": null, "a": 12345678901234567890123, "at": ""}, {}]}"""
+    converted = documents.with_csv(spark.createDataFrame([(body,)], "body string")).first()
+    assert converted.records == [
+        "a,b,c,at,name,e",
+        '1.10,-1E+2,-0,12:30,"""Old"", 2",true',
+        "12345678901234567890123,,,,,",
+        ",,,,,",
+    ]
+    assert (converted.n_records, converted.n_filled) == (3, 7)
+
+
+def test_text_that_looks_like_json_is_kept_wherever_it_stands(spark):
+    texts = [":1", " : -1.50,", '":2', 'a" : 1.0, "b', "\\", '\\":3}', "[1.0]", "{", "#1", "s", ""]
+    readings = [{name: value, "n": "1"} for name in texts for value in [*texts, None]]
+    given = [{"observations": [*before, one]} for one in readings for before in ([], [{"a": "b"}])]
+    given += [{"metadata": one, "observations": [{"a": "b"}]} for one in readings]
+    rows = spark.createDataFrame([(json.dumps(one),) for one in given], "body string")
+    for body, found in rows.select("body", readings_as_text(F.col("body"))).collect():
+        assert found == json.loads(body)["observations"], body
+
+
+def test_missing_repeated_and_partly_nested_documents_each_keep_their_row(spark):
+    nested = '{"observations": [{"a": 1.10}, {"a": {"b": 1.10}}, {"a": [1e2, "1"]}]}'
+    twice = '{"observations": [{"a": 1.0, "a": 2}]}'
+    rows = [(1, None), (2, ""), (3, twice), (3, twice), (None, nested)]
+    converted = documents.with_csv(spark.createDataFrame(rows, "id int, body string"))
+    assert values(converted, "id", "verdict", "records") == [
+        (1, "empty", None),
+        (2, "empty", None),
+        *[(3, "ok", ["a", "1.0"])] * 2,
+        (None, "ok", ["a", "1.10", '"{""b"":1.10}"', '"[1e2,""1""]"']),
+    ]
+
+
 def test_landed_readings_keep_their_numbers_whatever_surrounds_them(spark, at, answers):
     ingest.land(spark, answers.select(*DOCUMENT_KEY), [answers], at("raw"))
     landed = tables.raw_documents(spark, at("raw")).read().collect()
