@@ -152,10 +152,14 @@ def _counts(corpora: dict[str, DataFrame], head_type: np.dtype, turn: int) -> Da
         keys = _keys(head_type, *numbered)[0].values
         return np.unique(keys[keys % PASSES == turn], return_counts=True)
 
-    partial = [map_slices(corpora[name], count_pairs, f"key long, {name} long") for name in MODELS]
-    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), partial).fillna(0)
+    # One count and a flag compress better in the shuffle than a column for each model.
+    partial, sums = [], []
+    for name in MODELS:
+        counted, flag = map_slices(corpora[name], count_pairs, "key long, n long"), name == "target"
+        partial.append(counted.withColumn("in_target", F.lit(flag)))
+        sums.append(F.sum(F.when(F.col("in_target") == flag, F.col("n")).otherwise(0)).alias(name))
     # The slices are counted already, and summing them again before the shuffle saves few rows.
-    return both.repartition("key").groupBy("key").agg(*[F.sum(name).alias(name) for name in MODELS])
+    return reduce(DataFrame.union, partial).repartition("key").groupBy("key").agg(*sums)
 
 
 def _kept(model: str, discount: float) -> Column:
@@ -242,7 +246,8 @@ def _local_losses(
 
 def _relief(partial: DataFrame, rare_gains: DataFrame, turn: int) -> DataFrame:
     """What the rare keys of one pass add to the losses of each `doc_id`."""
-    rare = frames.of_unknown_size(partial.select("doc_id", F.explode(f"rare_{turn}").alias("key")))
+    # With the key first, the shuffle compresses the rows of one document better.
+    rare = frames.of_unknown_size(partial.select(F.explode(f"rare_{turn}").alias("key"), "doc_id"))
     found = rare.join(rare_gains.where(F.pmod("key", F.lit(PASSES)) == turn), "key")
     sums = found.groupBy("doc_id").agg(*[(-F.sum(name)).alias(name) for name in MODELS])
     return sums.withColumn("n_tokens", F.lit(0))

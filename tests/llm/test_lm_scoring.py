@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise, product
 
 import pytest
 
-from skyledger.llm import queries
+from skyledger.llm import lm_scoring, queries
 from skyledger.llm.lm_scoring import cross_entropy_difference
 from skyledger.llm.tables import stored
 from tests.llm.corpus import frame, odd_rows, sample_texts, words_of
@@ -153,3 +155,18 @@ def test_rare_and_unknown_words_count_once_wherever_they_stand(spark):
     result = cross_entropy_difference(frame(spark, rows), frame(spark, target), 1, max_local_keys=9)
     expected = {key: pytest.approx(value) for key, value in brute_force(rows, target).items()}
     assert {row.doc_id: row[1:4] for row in result.collect()} == expected
+
+
+def test_the_largest_shuffles_keep_their_compact_layout(spark, capsys):
+    def shuffled(rows):
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+    table = partial(spark.createDataFrame, [])
+    texts = table("doc_id long, numbers binary, tail array<long>, is_excerpt boolean")
+    counts = lm_scoring._counts(dict.fromkeys(lm_scoring.MODELS, texts), "uint8", 0)
+    assert shuffled(counts) == [["key", "n", "in_target"]]
+    gains = table("key long, target double, background double")
+    relief = lm_scoring._relief(table("doc_id long, rare_0 array<long>"), gains, 0)
+    assert ["key", "doc_id"] in shuffled(relief)
